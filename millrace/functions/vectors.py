@@ -55,9 +55,9 @@ def is_complete(vector: ColumnOrName, length: int) -> Column:
 
 def fixed_dot(left: str, right: str, length: int) -> Column:
     """The dot product of two named columns."""
-    return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(length)))
+    return F.expr(" + ".join(f"get({left}, {i}) * get({right}, {i})" for i in range(length)))
 
 
 def fixed_sum(vector: str, length: int) -> Column:
     """An aggregate: the component-wise sum of a named column, combined on the map side."""
-    return F.expr("array(" + ", ".join(f"sum({vector}[{i}])" for i in range(length)) + ")")
+    return F.expr("array(" + ", ".join(f"sum(get({vector}, {i}))" for i in range(length)) + ")")

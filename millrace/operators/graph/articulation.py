@@ -23,8 +23,7 @@ def articulation_points(network: Network) -> DataFrame:
             for graph in map(Adjacency.unpack, batch["edges"]):
                 yield pa.record_batch({"id": graph.ids.filter(_separates(graph))})
 
-    id_type = network.vertices.schema["id"].dataType.simpleString()
-    cuts = spread(network.packed, "component").mapInArrow(search, f"id {id_type}")
+    cuts = spread(network.packed, "component").mapInArrow(search, f"id {network.id_type}")
     if network.large_edges is not None:
         cuts = cuts.union(_cuts_by_joins(network.large_edges, network.large_components))
     flagged = network.vertices.join(cuts.withColumn("articulation", F.lit(1)), "id", "left")
@@ -33,16 +32,16 @@ def articulation_points(network: Network) -> DataFrame:
 
 def _separates(graph: Adjacency) -> list[bool]:
     """Depth-first search with low points (Hopcroft and Tarjan, 1973) over one packed component."""
-    starts, neighbors = graph.starts.tolist(), graph.neighbors.tolist()
+    offsets, neighbors = graph.offsets.tolist(), graph.neighbors.tolist()
     size = len(graph.ids)
     depth, highest_reach, cut_off = [0] + [None] * (size - 1), [0] * size, [0] * size
-    path = [(0, iter(neighbors[: starts[1]]))]
+    path = [(0, iter(neighbors[: offsets[1]]))]
     while path:
         vertex, untried = path[-1]
         for other in untried:
             if depth[other] is None:
                 depth[other] = highest_reach[other] = len(path)
-                path.append((other, iter(neighbors[starts[other] : starts[other + 1]])))
+                path.append((other, iter(neighbors[offsets[other] : offsets[other + 1]])))
                 break
             highest_reach[vertex] = min(highest_reach[vertex], depth[other])
         else:

@@ -1,73 +1,29 @@
-"""Communities from edges and attributes together (SAC1; Dang and Viennet, 2012), in parallel sweeps.
+"""Communities from edges and attributes together (SAC1; Dang and Viennet, 2012).
 
 Vertices start alone and move to the community that offers the best blend of modularity and attribute
 similarity. The communities are then contracted into vertices, which move in the same way.
-
-All vertices move at once, so a sweep is a few joins. Two rules stand in for visiting them one by one:
-
-* Each sweep ranks the communities at random and allows only moves down that ranking, so two vertices
-  never swap places.
-* A vertex is offered its neighbours' communities, and that of a vertex whose attributes hash alike. This
-  finds similar strangers without comparing every vertex with every community.
 """
 
 from __future__ import annotations
 
-import random
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import vectors
 from millrace.operators.graph import modularity
+from millrace.operators.graph.components import connected_components
+from millrace.operators.graph.moves import MAX_TASK_LINKS, AttributedGraph, local_moves
 from millrace.operators.graph.simple import both_directions
-from millrace.runtime import concurrently, materialize, materialize_counted, materialize_observed, release, small_table
+from millrace.runtime import concurrently, materialize, materialize_counted, materialize_observed, small_table
 
 # Vectors are kept on a grid of this many steps. Their sums are then exact in any order, so reruns agree.
 _GRID = 2**20
-_SIGNATURE_BITS = 24
-# Successive sweeps compare this many of the signature's bits, from close matches to loose ones.
-_MATCHED_BITS = (24, 16, 12, 8, 4)
-
-
-@dataclass(frozen=True)
-class AttributedGraph:
-    """A weighted graph whose vertices stand for one or more members.
-
-    Attributes:
-        nodes: ``id``, ``size``, ``degree``, the members' summed unit ``vector``, and its hash ``signature``.
-        links: ``src``, ``dst`` and ``weight`` in both directions; a loop holds twice its weight.
-        n_nodes: the number of nodes.
-        volume: the sum of all degrees.
-        dims: the length of the vectors.
-    """
-
-    nodes: DataFrame
-    links: DataFrame
-    n_nodes: int
-    volume: int
-    dims: int
-
-    @classmethod
-    def from_members(cls, members: DataFrame, lines: DataFrame, dims: int) -> AttributedGraph:
-        """The graph of ``members`` (``id`` and unit ``vector``) and the raw edge lines between them."""
-        on_grid = f"transform(vector, x -> rint(x * {_GRID}) / {_GRID}) AS vector"
-        alone = members.selectExpr("id", "id AS community", "1L AS size", on_grid)
-        return cls.contracted(alone, both_directions(lines.selectExpr("src", "dst", "1L AS weight")), dims)
-
-    @classmethod
-    def contracted(cls, nodes: DataFrame, links: DataFrame, dims: int) -> AttributedGraph:
-        """The graph in which every ``community`` of ``nodes`` is one vertex."""
-        between = modularity.with_communities(links, nodes).groupBy("src_community", "dst_community")
-        links = materialize(between.sum("weight").toDF("src", "dst", "weight"))
-        degrees = links.groupBy("src").sum("weight").toDF("id", "degree")
-        merged = nodes.groupBy("community").agg(F.sum("size"), vectors.fixed_sum("vector", dims))
-        described = merged.toDF("id", "size", "vector").join(degrees, "id", "left").fillna({"degree": 0})
-        nodes, whole = materialize_observed(
-            described.withColumn("signature", _signature(dims)), count=F.count("*"), volume=F.sum("degree")
-        )
-        return cls(nodes, links, whole["count"], whole["volume"] or 0, dims)
+_LEVEL_SCHEMA = (
+    "alpha double, level int, n_communities long, modularity double, cohesion double, composite double, is_kept boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -79,24 +35,36 @@ class Segmentation:
 
 
 def find_communities(
-    members: DataFrame, lines: DataFrame, dims: int, alphas: list[float], max_sweeps: int = 15, settled: float = 0.02
+    members: DataFrame,
+    lines: DataFrame,
+    dims: int,
+    alphas: Sequence[float],
+    max_sweeps: int = 15,
+    max_task_links: int = MAX_TASK_LINKS,
 ) -> list[Segmentation]:
-    """Segment ``members`` once for each alpha, the weight of structure against attributes.
+    """Segment ``members`` (a whole-number ``id`` and a unit ``vector``) once for each weight alpha of structure.
 
-    A level ends after ``max_sweeps``, or once at most the share ``settled`` of its vertices could still gain
-    by moving. The level with the higher composite modularity on the original graph is kept.
+    Of the two levels, the one with the higher composite modularity on the original graph is kept, the second on
+    a tie. Communities are numbered from 0 in the order of their least id.
     """
     if not all(0 <= alpha <= 1 for alpha in alphas):
         raise ValueError("alpha must lie between 0 and 1")
     spark = members.sparkSession
-    members = materialize(members.select("id", "vector"))
-    graph = AttributedGraph.from_members(members, lines, dims)
+    members = materialize(members.select("id", "vector").join(connected_components(lines), "id", "left"))
+    alone = members.selectExpr(
+        "id",
+        "id AS community",
+        "coalesce(component, id) AS part",
+        "1L AS size",
+        f"transform(vector, x -> rint(x * {_GRID}) / {_GRID}) AS vector",
+    )
+    graph = _contract(alone, both_directions(lines.selectExpr("src", "dst", "1L AS weight")), dims)
 
     def segment(alpha: float) -> Segmentation:
-        fine = local_moves(graph, alpha, max_sweeps, settled)
-        merged = local_moves(AttributedGraph.contracted(fine, graph.links, dims), alpha, max_sweeps, settled)
-        coarse = fine.selectExpr("id", "community AS part").join(merged.selectExpr("id AS part", "community"), "part")
-        levels = [level.select("id", "community") for level in (fine, coarse)]
+        fine = local_moves(graph, alpha, max_sweeps, max_task_links)
+        contracted = _contract(graph.nodes.drop("part").join(fine, "id"), graph.links.drop("part"), dims)
+        merged = local_moves(contracted, alpha, max_sweeps, max_task_links).selectExpr("id AS first", "community")
+        levels = [fine.select("id", "community"), fine.selectExpr("id", "community AS first").join(merged, "first").drop("first")]
         scores = concurrently(
             spark, lambda level: modularity.composite_modularity(members.join(level, "id"), lines, dims).first(), levels
         )
@@ -105,84 +73,21 @@ def find_communities(
             (alpha, level + 1, score.n_communities, score.modularity, score.cohesion, score.composite, level == kept)
             for level, score in enumerate(scores)
         ]
-        schema = (
-            "alpha double, level int, n_communities long, modularity double, cohesion double, composite double, "
-            "is_kept boolean"
-        )
-        return Segmentation(modularity.renumber(levels[kept]), small_table(spark, report, schema))
+        return Segmentation(modularity.renumber(levels[kept]), small_table(spark, report, _LEVEL_SCHEMA))
 
     return concurrently(spark, segment, alphas)
 
 
-def local_moves(graph: AttributedGraph, alpha: float, max_sweeps: int = 15, settled: float = 0.02) -> DataFrame:
-    """The graph's nodes with the ``community`` that they have moved to from being alone."""
-    state = graph.nodes.selectExpr("*", "id AS community", "0 AS sweep")
-    for sweep in range(max_sweeps):
-        totals, n_communities = materialize_counted(
-            state.groupBy(F.col("community").alias("target")).agg(
-                F.sum("size").alias("target_size"),
-                F.sum("degree").alias("target_degree"),
-                vectors.fixed_sum("vector", graph.dims).alias("target_vector"),
-            )
-        )
-        options = _offers(graph, state, alpha, sweep).join(totals, "target").join(state, "id")
-        moved, found = materialize_observed(
-            _choose(state, options.withColumn("score", _score(graph, alpha, n_communities))),
-            restless=F.count_if("restless"),
-        )
-        release(state, totals)
-        state = moved
-        if found["restless"] <= settled * graph.n_nodes:
-            break
-    return state
-
-
-def _signature(dims: int) -> Column:
-    """Random-hyperplane bits: the smaller the angle between two vectors, the more of their bits agree."""
-    rng = random.Random(0)
-    planes = ", ".join(
-        "array(" + ", ".join(f"{rng.gauss(0, 1):.3f}D" for _ in range(dims)) + ")" for _ in range(_SIGNATURE_BITS)
+def _contract(nodes: DataFrame, links: DataFrame, dims: int) -> AttributedGraph:
+    """The graph in which every ``community`` of ``nodes`` is one vertex."""
+    ends = links.join(nodes.selectExpr("id AS src", "community AS home", "part"), "src").join(
+        nodes.selectExpr("id AS dst", "community"), "dst"
     )
-    return F.aggregate(
-        F.expr(f"array({planes})"),
-        F.lit(0),
-        lambda bits, plane: 2 * bits + (vectors.dot("vector", plane) > 0).cast("int"),
-    )
-
-
-def _offers(graph: AttributedGraph, state: DataFrame, alpha: float, sweep: int) -> DataFrame:
-    """The ``target`` communities that each ``id`` may choose, its own included, with its edges' ``weight`` to them."""
-    neighbors = graph.links.where("src != dst").join(state.selectExpr("id AS dst", "community"), "dst")
-    offers = neighbors.select("src", "community", "weight").union(state.selectExpr("id", "community", "0L"))
-    if alpha < 1:
-        bits = random.Random(sweep).sample(range(_SIGNATURE_BITS), _MATCHED_BITS[sweep % len(_MATCHED_BITS)])
-        hashed = state.withColumn("bucket", F.expr(f"signature & {sum(1 << bit for bit in bits)}"))
-        hosts = hashed.groupBy("bucket").agg(F.expr("min_by(community, xxhash64(sweep, community)) AS host"))
-        offers = offers.union(hashed.join(hosts, "bucket").selectExpr("id", "host", "0L"))
-    return offers.groupBy("src", "community").sum("weight").toDF("id", "target", "weight")
-
-
-def _score(graph: AttributedGraph, alpha: float, n_communities: int) -> Column:
-    """The gain from joining the target after first leaving home. Staying is scored as joining home again."""
-    at_home = F.expr("int(target = community)")
-    volume = float(max(graph.volume, 1))
-    expected_weight = F.col("degree") / volume * (F.col("target_degree") - at_home * F.col("degree"))
-    structural = (F.col("weight") - expected_weight) * (2 / volume)
-    if alpha == 1:
-        return structural
-    with_all, with_self = (vectors.fixed_dot("vector", other, graph.dims) for other in ("target_vector", "vector"))
-    staying = F.greatest(F.try_divide(with_all - with_self, F.expr("target_size - size")), F.lit(0.0))
-    similarity = F.when(at_home == 1, staying).otherwise(with_all / F.col("target_size"))
-    return alpha * structural + similarity * ((1 - alpha) / max(n_communities, 1))
-
-
-def _choose(state: DataFrame, options: DataFrame) -> DataFrame:
-    """Move every vertex to its best allowed option; ``restless`` says whether any option beat staying."""
-    allowed = "xxhash64(sweep, target) <= xxhash64(sweep, community)"
-    choices = options.groupBy("id").agg(
-        F.expr(
-            f"min(IF({allowed}, struct(-score, target != community, xxhash64(sweep, target), target), NULL)).target"
-        ).alias("community"),
-        F.expr("max(score) > max(IF(target = community, score, NULL))").alias("restless"),
+    links, n_links = materialize_counted(
+        ends.groupBy("home", "community", "part").sum("weight").toDF("src", "dst", "part", "weight")
     )
-    return state.drop("community", "restless").join(choices, "id").withColumn("sweep", F.col("sweep") + 1)
+    degrees = links.groupBy("src").agg(F.sum("weight"), F.count("*")).toDF("id", "degree", "n_links")
+    merged = nodes.groupBy("community", "part").agg(F.sum("size"), vectors.fixed_sum("vector", dims))
+    described = merged.toDF("id", "part", "size", "vector").join(degrees, "id", "left").fillna(0)
+    nodes, whole = materialize_observed(described, count=F.count("*"), volume=F.sum("degree"))
+    return AttributedGraph(nodes, links, whole["count"], n_links, whole["volume"] or 0, dims)

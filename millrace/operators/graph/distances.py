@@ -8,24 +8,18 @@ from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.arrow import to_numpy
-from millrace.functions.text import chunks
 from millrace.operators.graph.network import Adjacency, Network
 from millrace.operators.ordering import with_row_numbers
 from millrace.operators.sampling import sample_n
-from millrace.runtime import materialize, materialize_counted, spread
+from millrace.runtime import materialize, materialize_counted
 
-# A packed component with many sources is copied to several tasks, each of which takes a share of them.
-_MIN_TASK_SOURCES = 1024
-_MAX_COPIES = 128
 _SOURCES_PER_PASS = 256
 
 
@@ -41,7 +35,8 @@ def shortest_hops(network: Network, sources: DataFrame) -> DataFrame:
 
     sources = materialize(network.vertices.join(sources, "id", "left_semi"))
     itself = sources.selectExpr("id", "id AS source", "0 AS hops")
-    found = itself.unionByName(_in_tasks(network, sources, pairs, "id {0}, source {0}, hops int"))
+    schema = f"id {network.id_type}, source {network.id_type}, hops int"
+    found = itself.unionByName(network.traverse_packed(sources, pairs, schema))
     if network.large_edges is None:
         return found
     seeds = _seeds(network, sources)
@@ -90,35 +85,13 @@ def _distance_sums(network: Network, sources: DataFrame) -> DataFrame:
                 total += hops * np.bitwise_count(arrivals).sum(axis=0, dtype=np.int64)
         yield pa.record_batch({"id": graph.ids, "hops": total})
 
-    shares = _in_tasks(network, sources, sums, "id {0}, hops long")
+    shares = network.traverse_packed(sources, sums, f"id {network.id_type}, hops long")
     if network.large_edges is not None:
         arrivals = search_by_joins(network.large_edges, _seeds(network, sources))
         shares = shares.unionByName(arrivals.selectExpr("id", "bigint(hops) * bit_count(mask) AS hops"))
     return shares.groupBy("id").agg(F.sum("hops").alias("hops"))
 
 
-def _in_tasks(
-    network: Network, sources: DataFrame, search: Callable[[Adjacency, np.ndarray], Iterator], schema: str
-) -> DataFrame:
-    """Run ``search`` on every packed component and share of its sources. ``{0}`` in ``schema`` is the id type."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for edges, starts in zip(batch["edges"], batch["sources"]):
-                graph = Adjacency.unpack(edges)
-                yield from search(graph, to_numpy(pc.index_in(starts.values, graph.ids)))
-
-    if network.large_edges is not None:
-        sources = sources.join(network.large_components, "component", "left_anti")
-    listed = sources.groupBy("component").agg(F.sort_array(F.collect_list("id")).alias("sources"))
-    share = F.expr(f"int(greatest({_MIN_TASK_SOURCES}, ceil(size(sources) / {_MAX_COPIES})))")
-    work = network.packed.join(listed, "component").select(
-        "component", "edges", F.posexplode(chunks("sources", share)).alias("copy", "sources")
-    )
-    id_type = network.vertices.schema["id"].dataType.simpleString()
-    return spread(work, "component", "copy").mapInArrow(run, schema.format(id_type))
-
-
 def _passes(starts: np.ndarray, size: int) -> list[np.ndarray]:
     return np.split(starts, range(size, len(starts), size))
 
@@ -130,7 +103,7 @@ def _search_in_task(graph: Adjacency, starts: np.ndarray) -> Iterator[tuple[int,
     frontier[block, starts] = np.uint64(1) << bit.astype(np.uint64)
     unseen = ~frontier
     for hops in itertools.count(1):
-        frontier = np.bitwise_or.reduceat(frontier.take(graph.neighbors, axis=1), graph.starts[:-1], axis=1) & unseen
+        frontier = np.bitwise_or.reduceat(frontier.take(graph.neighbors, axis=1), graph.offsets[:-1], axis=1) & unseen
         if not frontier.any():
             return
         unseen &= ~frontier

@@ -41,8 +41,8 @@ class TrainedSegmenter:
     weights: np.ndarray
 
     def __call__(self, image: np.ndarray) -> np.ndarray:
-        probabilities, _ = self.network.forward(self.weights, resize(image, self.network.size)[None])
-        return resize(probabilities[0], len(image))
+        [probabilities] = self.network.predict(self.weights, resize(image, self.network.size)[None])
+        return resize(probabilities, len(image))
 
     @classmethod
     def load_best(cls, spark: SparkSession, folder: str) -> TrainedSegmenter:
@@ -62,8 +62,8 @@ def train_segmenter(
     validation: DataFrame,
     folder: str,
     network: UNet = UNet(),
-    epochs: int = 8,
-    batch_size: int = 8,
+    epochs: int = 6,
+    batch_size: int = 4,
     rate: float = 0.003,
     seed: int = 0,
 ) -> DataFrame:
@@ -97,7 +97,7 @@ def _train_epoch(
         decays = np.array(_DECAYS, np.float32)[:, None]
         seen = summed_loss = 0
         for step, examples in enumerate(itertools.batched(_decoded(batches, network.size), batch_size), 1):
-            loss, gradient = network.dice_loss(weights, *np.stack(examples, axis=1))
+            loss, gradient = network.loss(weights, *np.stack(examples, axis=1))
             moments = decays * moments + (1 - decays) * np.stack([gradient, gradient**2])
             mean, mean_square = moments / (1 - decays**step)
             weights -= rate * mean / (np.sqrt(mean_square) + 1e-7)

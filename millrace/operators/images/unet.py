@@ -51,29 +51,42 @@ class UNet:
         for kernel in kernels:
             kernel[-1] = 0
         kernels[-1] *= 0.1
-        kernels[-1][-1] = -2
+        kernels[-1][-1] = -4
         return np.concatenate([kernel.ravel() for kernel in kernels]).astype(np.float32)
 
-    def forward(self, weights: np.ndarray, images: np.ndarray) -> tuple[np.ndarray, Backward]:
-        """Pixel probabilities for (image, row, column) gray values, and the map from their gradient to the weights'."""
+    def _logits(self, weights: np.ndarray, images: np.ndarray) -> tuple[np.ndarray, Backward]:
+        """Every pixel's log odds, and the map from their gradient to that of the weights."""
         gradient = np.zeros_like(weights)
         kernels = zip(self._kernels(weights), self._kernels(gradient))
         centred = _INPUT_GAIN * (images - images.mean(axis=(1, 2), keepdims=True))
         features, back_features = _level(centred[..., None].astype(weights.dtype), kernels, self.depth)
         logits, back_logits = _convolve(features, *next(kernels))
-        probabilities = 0.5 + 0.5 * np.tanh(logits[..., 0] / 2)
 
         def backward(slope: np.ndarray) -> np.ndarray:
-            back_features(back_logits((slope * probabilities * (1 - probabilities))[..., None].astype(weights.dtype)))
+            back_features(back_logits(slope[..., None].astype(weights.dtype)))
             return gradient
 
-        return probabilities, backward
+        return logits[..., 0], backward
 
-    def dice_loss(self, weights: np.ndarray, images: np.ndarray, masks: np.ndarray) -> tuple[float, np.ndarray]:
-        """One minus the smoothed Dice coefficient over a whole batch, and its gradient."""
-        probabilities, backward = self.forward(weights, images)
-        shared, total = 2 * np.sum(masks * probabilities) + 1, masks.sum() + probabilities.sum() + 1
-        return 1 - shared / total, backward((shared / total - 2 * masks) / total)
+    def predict(self, weights: np.ndarray, images: np.ndarray) -> np.ndarray:
+        """The defect probabilities of a batch of gray values laid out as (image, row, column)."""
+        return _sigmoid(self._logits(weights, images)[0])
+
+    def loss(self, weights: np.ndarray, images: np.ndarray, masks: np.ndarray) -> tuple[float, np.ndarray]:
+        """One minus a batch's Dice coefficient plus its mean cross-entropy, and the gradient of that.
+
+        With Dice alone, a network that calls every pixel clean gets almost no gradient and stays that way.
+        """
+        logits, backward = self._logits(weights, images)
+        p = _sigmoid(logits)
+        shared, total = 2 * np.sum(masks * p) + 1, masks.sum() + p.sum() + 1
+        cross_entropy = np.mean(np.logaddexp(0, logits) - masks * logits)
+        slope = (shared / total - 2 * masks) / total * p * (1 - p) + (p - masks) / masks.size
+        return 1 - shared / total + cross_entropy, backward(slope)
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
 def _patches(x: np.ndarray) -> np.ndarray:

@@ -1,19 +1,21 @@
-"""MLlib classifiers over dense vectors, with the settings that the jobs share."""
-
-from __future__ import annotations
+"""Gaussian naive Bayes and ridge logistic regression over rows with a dense ``vector`` and a ``label``."""
 
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes, NaiveBayesModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.scalars import TOLERANCE
 from millrace.runtime import collect_bounded, small_table
-from millrace.sources import filesystem
 
-KINDS = {"naive_bayes": NaiveBayesModel, "logistic": LogisticRegressionModel}
-MAX_CLASSES = 10_000
+MAX_PARAMETERS = 5_000_000
+# This share of the largest variance of any dimension is added to all variances, so that none is zero.
+_VARIANCE_SMOOTHING = 1e-9
 
 
 def fit_ridge_logistic(examples: DataFrame, n_examples: int) -> LogisticRegressionModel:
@@ -23,55 +25,80 @@ def fit_ridge_logistic(examples: DataFrame, n_examples: int) -> LogisticRegressi
 
 @dataclass(frozen=True)
 class VectorClassifier:
-    """A model of the ``label`` of a ``vector``. ``model`` is None if the training rows held nothing to learn from.
+    """A model as a table with one row per class; it is empty if the training rows held nothing to learn from.
 
-    Attributes:
-        classes: each ``label``, with the ``prediction`` number that stands for it inside the model.
+    The log probability of a ``label`` for a vector x is, up to a constant, its ``bias``, plus ``weights`` times x,
+    minus half of ``precisions`` times the squares of x - ``centre``.
     """
 
     classes: DataFrame
-    model: NaiveBayesModel | LogisticRegressionModel | None
 
     @classmethod
-    def fit(cls, train: DataFrame, kind: str) -> VectorClassifier:
-        """Fit Gaussian ``naive_bayes`` or ridge ``logistic`` regression on rows with a non-null ``label``."""
-        if kind not in KINDS:
-            raise ValueError(f"unknown classifier {kind!r}; choose from {', '.join(KINDS)}")
-        summary = train.groupBy("label").agg(
-            F.count("*").alias("n"), F.min("vector").alias("least"), F.max("vector").alias("greatest")
-        )
-        found = sorted(collect_bounded(summary, MAX_CLASSES, "classes"))
-        numbered = [(row.label, float(number)) for number, row in enumerate(found)]
-        classes = small_table(train.sparkSession, numbered, f"label {dict(train.dtypes)['label']}, prediction double")
-        if len({tuple(vector) for row in found for vector in (row.least, row.greatest)}) < 2:
-            return cls(classes, None)
-        examples = train.join(F.broadcast(classes), "label").select(
-            F.col("prediction").alias("label"), array_to_vector(F.col("vector")).alias("features")
-        )
-        if kind == "logistic":
-            return cls(classes, fit_ridge_logistic(examples, sum(row.n for row in found)))
-        return cls(classes, NaiveBayes(modelType="gaussian").fit(examples))
+    def _of(cls, train: DataFrame, rows: list[tuple]) -> Self:
+        arrays = ", ".join(f"{name} array<double>" for name in ("weights", "centre", "precisions"))
+        return cls(small_table(train.sparkSession, rows, f"label {dict(train.dtypes)['label']}, bias double, {arrays}"))
+
+    @classmethod
+    def naive_bayes(cls, train: DataFrame) -> Self:
+        """Each dimension is normal within a class.
+
+        The variances come from Spark's stable aggregate. MLlib subtracts squared means, which leaves rounding
+        noise as large as the smoothing in a dimension that hardly varies.
+        """
+        cells = train.select("label", F.posexplode(F.col("vector").cast("array<double>")).alias("dim", "x"))
+        moments = cells.groupBy("label", "dim").agg(F.count("*"), F.avg("x"), F.var_pop("x"))
+        found = sorted(collect_bounded(moments, MAX_PARAMETERS, "parameters"))
+        labels = [row.label for row in found if row.dim == 0]
+        if not labels:
+            return cls._of(train, [])
+        sizes, means, variances = np.array([row[2:] for row in found]).T.reshape(3, len(labels), -1)
+        centred = means - means[0]
+        overall = np.average(variances + (centred - np.average(centred, 0, sizes)) ** 2, 0, sizes)
+        if not overall.any():
+            return cls._of(train, [])
+        variances += _VARIANCE_SMOOTHING * overall.max()
+        biases = np.log(sizes[:, 0]) - np.log(variances).sum(axis=1) / 2
+        return cls._of(train, list(zip(labels, biases, np.zeros_like(means), means, 1 / variances)))
+
+    @classmethod
+    def logistic(cls, train: DataFrame) -> Self:
+        """See :func:`fit_ridge_logistic`. There may be at most two classes."""
+        sizes = dict(sorted(collect_bounded(train.groupBy("label").count(), 2, "classes")))
+        rows = [(label, 0.0, [0.0], [0.0], [0.0]) for label in sizes]
+        if len(sizes) == 2:
+            first, second = sizes
+            examples = train.select(
+                (F.col("label") == second).cast("double").alias("label"), array_to_vector(F.col("vector")).alias("features")
+            )
+            model = fit_ridge_logistic(examples, sum(sizes.values()))
+            weights, zeros = model.coefficients.toArray(), np.zeros(model.numFeatures)
+            rows = [(first, 0.0, zeros, zeros, zeros), (second, model.intercept, weights, zeros, zeros)]
+        return cls._of(train, rows)
 
     def classify(self, rows: DataFrame) -> DataFrame:
-        """Add the most probable class, the least on a tie, as ``predicted``, and its ``probability``."""
-        if self.model is None:
-            scored = rows.selectExpr("*", "double(NULL) AS prediction", "double(NULL) AS probability")
-        else:
-            scored = self.model.transform(rows.withColumn("features", array_to_vector(F.col("vector"))))
-            scored = scored.withColumn("probability", F.array_max(vector_to_array(F.col("probability"))))
-        named = scored.join(self.classes.withColumnRenamed("label", "predicted"), "prediction", "left")
-        return named.select(*rows.columns, "predicted", "probability")
-
-    def save(self, folder: str) -> VectorClassifier:
-        """Store the classifier in a new folder and return the stored copy."""
-        self.classes.write.parquet(f"{folder}/classes")
-        for kind, model_class in KINDS.items():
-            if isinstance(self.model, model_class):
-                self.model.save(f"{folder}/{kind}")
-        return self.load(self.classes.sparkSession, folder)
+        """Add the most probable class, the least on a tie, as ``predicted``, and its ``probability``; null without a model."""
+        label_type, model = dict(self.classes.dtypes)["label"], sorted(self.classes.collect())
+        if not model:
+            return rows.selectExpr("*", f"cast(NULL AS {label_type}) AS predicted", "double(NULL) AS probability")
+        labels, biases, weights, centres, precisions = map(np.array, zip(*model))
+
+        @F.pandas_udf(f"predicted {label_type}, probability double")
+        def best_class(vectors: pd.Series) -> pd.DataFrame:
+            x = np.stack(vectors).astype(np.float64)
+            terms = (np.sum(w * x - p * (x - c) ** 2 / 2, axis=1) for w, c, p in zip(weights, centres, precisions))
+            scores = biases + np.column_stack(list(terms))
+            scores -= scores.max(axis=1, keepdims=True)
+            best = np.argmax(scores > -TOLERANCE, axis=1)
+            return pd.DataFrame({"predicted": labels[best], "probability": 1 / np.exp(scores).sum(axis=1)})
+
+        return rows.withColumn("best", best_class.asNondeterministic()("vector")).select(*rows.columns, "best.*")
+
+    def save(self, path: str) -> Self:
+        """Store the model as a new table and return the stored copy."""
+        self.classes.write.parquet(path)
+        return self.load(self.classes.sparkSession, path)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> VectorClassifier:
-        """Read a classifier that :meth:`save` stored."""
-        models = (KINDS[kind].load(path) for kind in KINDS for path in filesystem.glob(spark, f"{folder}/{kind}"))
-        return cls(spark.read.parquet(f"{folder}/classes"), next(models, None))
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that :meth:`save` stored."""
+        return cls(spark.read.parquet(path))

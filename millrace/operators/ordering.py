@@ -18,6 +18,7 @@ from millrace.runtime import materialize, small_table
 
 # Spark trims each group before the shuffle only for limits up to this size.
 _MAX_PUSHED_LIMIT = 1000
+_MAX_WINDOW_ROWS = 2_000_000
 # monotonically_increasing_id() holds the partition above this many bits and the row's place in it below.
 _PLACE_BITS = 33
 _PIECE_WIDTH = 65536
@@ -70,10 +71,20 @@ def with_row_numbers(
 
 
 def top_k_per_group(
-    df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k: int | Column, name: str = "place"
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnOrName],
+    k: int | Column,
+    name: str = "place",
+    largest_group: int | None = None,
 ) -> DataFrame:
-    """Keep the first ``k`` rows of each group, with their place from 1. ``k`` may differ between groups."""
-    if isinstance(k, int) and k <= _MAX_PUSHED_LIMIT:
+    """Keep the first ``k`` rows of each group, with their place from 1. ``k`` may differ between groups.
+
+    A plain window is used if Spark can trim the groups before its shuffle, or if the caller knows a small
+    bound on the rows of the ``largest_group``.
+    """
+    is_trimmed = isinstance(k, int) and k <= _MAX_PUSHED_LIMIT
+    if is_trimmed or (largest_group is not None and largest_group <= _MAX_WINDOW_ROWS):
         placed = df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     else:
         placed = with_row_numbers(df, order, name, by, start=1)

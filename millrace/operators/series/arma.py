@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.arrow import from_matrix, in_chunks, to_arrays
-from millrace.operators.series.likelihood import BOUND, coefficients, evaluate, maximize
+from millrace.operators.series.likelihood import coefficients, evaluate, maximize
 from millrace.runtime import spread
 
 Order = tuple[int, int]
@@ -19,6 +19,8 @@ Order = tuple[int, int]
 BANDS = (80, 95)
 
 _BATCH_SERIES = 128
+# A model that leaves less than this share of the variance unexplained is on its way to an infinite likelihood.
+_LEAST_UNEXPLAINED = 1e-8
 _FIT_SCHEMA = (
     "series_id long, n int, p int, q int, process_mean double, ar array<double>, ma array<double>, sigma2 double, "
     "log_likelihood double"
@@ -75,7 +77,7 @@ def _fit_batch(batch: pa.RecordBatch, orders: Sequence[Order]) -> Iterator[pa.Re
         point = maximize(values, lengths, p, start)
         ar, ma = coefficients(point, p)
         fit = evaluate(values, lengths, ar, ma)
-        exists = np.isfinite(fit.log_likelihood) & (np.abs(point[:, :p]) < BOUND - 2).all(axis=1)
+        exists = np.isfinite(fit.log_likelihood) & (fit.variance > _LEAST_UNEXPLAINED)
         log_likelihood = np.where(exists, fit.log_likelihood - lengths * np.log(scales), np.nan)
         fitted[p, q] = point, log_likelihood
         yield pa.record_batch(

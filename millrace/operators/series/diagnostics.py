@@ -1,4 +1,4 @@
-"""Autocorrelations and tests of packed series."""
+"""Autocorrelations, and tests for a unit root and for white noise."""
 
 import numpy as np
 import pandas as pd
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from millrace.functions.distributions import chi_squared_p
 from millrace.functions.scalars import TOLERANCE
 from millrace.operators.models.linear import least_squares, linear_prediction
-from millrace.operators.series.transforms import lagged_products, with_deviations
 
 # Percentiles of the Dickey-Fuller statistic with constant and trend, by sample size (Fuller, 1976).
 DICKEY_FULLER_PROBABILITIES = (0.01, 0.025, 0.05, 0.10, 0.90, 0.95, 0.975, 0.99)
@@ -25,21 +24,23 @@ DICKEY_FULLER_PERCENTILES = {
 _NOISE = 1e-10
 
 
-def autocorrelations(packed: DataFrame, max_lag: int = 24) -> DataFrame:
-    """``acf`` at every ``lag`` from 1 that the series is long enough for; null if its values are all equal."""
-    centred = with_deviations(packed.where("size(values) > 1"))
-    squares = f"IF(array_min(values) = array_max(values), NULL, {lagged_products('deviations', '0')}) AS squares"
-    products = f"transform(sequence(1, least({max_lag}, size(values) - 1)), k -> {lagged_products('deviations', 'k')})"
-    sums = centred.selectExpr("series_id", squares, f"{products} AS products")
-    return sums.selectExpr("series_id", "squares", "posexplode(products)").selectExpr(
-        "series_id", "pos + 1 AS lag", "try_divide(col, squares) AS acf"
+def autocorrelations(series: DataFrame, max_lag: int = 24) -> DataFrame:
+    """``acf`` at every ``lag`` from 1 that a series of rows is long enough for; null if its values are all equal."""
+    whole = "OVER (PARTITION BY series_id)"
+    centred = series.selectExpr("series_id", "t", f"IF(min(y) {whole} < max(y) {whole}, y - avg(y) {whole}, 0) AS e")
+    lags = range(1, max_lag + 1)
+    products = centred.selectExpr(
+        "series_id", "e", *(f"e * lag(e, {lag}) OVER (PARTITION BY series_id ORDER BY t) AS at_{lag}" for lag in lags)
     )
+    ratios = ", ".join(f"try_divide(sum(at_{lag}), sum(e * e))" for lag in lags)
+    by_series = products.groupBy("series_id").agg(F.expr(f"slice(array({ratios}), 1, int(count(1) - 1)) AS ratios"))
+    return by_series.selectExpr("series_id", "posexplode(ratios)").selectExpr("series_id", "pos + 1 AS lag", "col AS acf")
 
 
 def unit_root_test(packed: DataFrame) -> DataFrame:
-    """The augmented Dickey-Fuller test with constant and trend: ``n``, ``lags``, ``statistic`` and ``p_value``.
+    """The augmented Dickey-Fuller test of packed series: ``n``, ``lags``, ``statistic`` and ``p_value``.
 
-    The last two are null where the regression is not unique or leaves no residual.
+    It allows for a constant and a trend. The last two are null where the regression is not unique or leaves no residual.
     """
 
     @F.pandas_udf("lags int, statistic double, p_value double")

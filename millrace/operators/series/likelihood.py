@@ -13,8 +13,8 @@ from typing import NamedTuple
 import numpy as np
 
 # Coefficients are searched as the inverse tanh of partial autocorrelations, which keeps every model
-# stationary and invertible (Jones, 1980). A fit that runs out to this bound has no finite maximum.
-BOUND = 11.0
+# stationary and invertible (Jones, 1980). The search stays within this bound.
+_BOUND = 11.0
 _MA_ROOT_MARGIN = 0.9999
 _MAX_ITERATIONS = 60
 _DIFFERENCE_STEP = 1e-6
@@ -116,7 +116,7 @@ def maximize(values: np.ndarray, lengths: np.ndarray, p: int, start: np.ndarray)
     for _ in range(_MAX_ITERATIONS):
         direction = -np.matvec(inverse_hessian, gradient)
         direction *= (stride / np.maximum(1, np.abs(direction).max(axis=1)))[:, None]
-        move = np.clip(point + direction, -BOUND, BOUND) - point
+        move = np.clip(point + direction, -_BOUND, _BOUND) - point
         active = np.flatnonzero(-np.vecdot(move, gradient) * lengths > _PRECISION)
         if not len(active):
             break

@@ -82,20 +82,20 @@ def difference_until_stationary(packed: DataFrame, max_differences: int = 2) ->
     others = [name for name in packed.columns if name != "values"]
     differenced = "zip_with(slice(values, 2, size(values)), slice(values, 1, size(values) - 1), (a, b) -> a - b)"
     for _ in range(max_differences):
-        tested = with_deviations(state).withColumn("is_stationary", F.expr(f"is_stationary OR {_passes_kpss()}"))
+        tested = _with_deviations(state).withColumn("is_stationary", F.expr(f"is_stationary OR {_passes_kpss()}"))
         state = tested.selectExpr(
             *others, f"IF(is_stationary, values, {differenced}) AS values", "d + int(NOT is_stationary) AS d", "is_stationary"
         )
     return state.selectExpr(*others, "d", f"transform(values, y -> IF(abs(y) <= {TOLERANCE!r}, 0D, y)) AS values")
 
 
-def with_deviations(packed: DataFrame) -> DataFrame:
+def _with_deviations(packed: DataFrame) -> DataFrame:
     """Add the ``deviations`` of ``values`` from their mean."""
     mean = "try_divide(aggregate(values, 0D, (total, y) -> total + y), size(values))"
     return packed.selectExpr("*", f"zip_with(values, array_repeat({mean}, size(values)), (y, m) -> y - m) AS deviations")
 
 
-def lagged_products(array: str, lag: str) -> str:
+def _lagged_products(array: str, lag: str) -> str:
     """SQL for the sum of the products of an array's elements that lie ``lag`` apart."""
     pairs = f"slice({array}, 1, size({array}) - {lag}), slice({array}, {lag} + 1, size({array}))"
     return f"aggregate(zip_with({pairs}, (a, b) -> a * b), 0D, (products, product) -> products + product)"
@@ -103,7 +103,7 @@ def lagged_products(array: str, lag: str) -> str:
 
 def _passes_kpss() -> str:
     lags = "int(3 * sqrt(size(values)) / 13)"
-    weighted = f"IF(j = 0, 1, 2 - 2 * j / ({lags} + 1)) * {lagged_products('deviations', 'j')}"
+    weighted = f"IF(j = 0, 1, 2 - 2 * j / ({lags} + 1)) * {_lagged_products('deviations', 'j')}"
     long_run_squares = f"aggregate(sequence(0, {lags}), 0D, (total, j) -> total + {weighted})"
     running_squares = (
         "aggregate(deviations, array(0D, 0D), (s, e) -> array(s[0] + e, s[1] + (s[0] + e) * (s[0] + e)), s -> s[1])"

@@ -61,14 +61,15 @@ class ForecastStudy:
 
     def _stages(self) -> dict[str, DataFrame]:
         return {
-            "adjusted": self.series.selectExpr("series_id", "adjusted AS values"),
-            "differenced": self.series.select("series_id", "values"),
+            "adjusted": self.series.selectExpr("series_id", "last_t", "adjusted AS values"),
+            "differenced": self.series.select("series_id", "last_t", "values"),
         }
 
     def autocorrelations(self) -> DataFrame:
         """Each series' autocorrelations before and after differencing, told apart by ``stage``."""
         before, after = (
-            diagnostics.autocorrelations(series).withColumn("stage", F.lit(stage)) for stage, series in self._stages().items()
+            diagnostics.autocorrelations(calendar.unpack(series, y="values")).withColumn("stage", F.lit(stage))
+            for stage, series in self._stages().items()
         )
         return before.union(after)
 
@@ -135,7 +136,8 @@ def series_boxcox(spark: SparkSession, tables: str) -> DataFrame:
 
 def series_autocorrelation(spark: SparkSession, tables: str) -> DataFrame:
     """Every series' autocorrelations up to two years back."""
-    return diagnostics.autocorrelations(_packed(spark, tables), 2 * PERIOD).withColumnRenamed("lag", "lag_months")
+    by_lag = diagnostics.autocorrelations(monthly_series_filled(spark, tables), 2 * PERIOD)
+    return by_lag.withColumnRenamed("lag", "lag_months")
 
 
 def series_unit_root_test(spark: SparkSession, tables: str) -> DataFrame:

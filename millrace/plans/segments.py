@@ -77,6 +77,11 @@ def attributed_communities(spark: SparkSession, tables: str) -> DataFrame:
     return functools.reduce(DataFrame.union, results)
 
 
+def community_levels(spark: SparkSession, tables: str) -> DataFrame:
+    """For each alpha, both levels' community counts and scores, and which level was kept."""
+    return functools.reduce(DataFrame.union, (found.levels for found in _segmentations(spark, tables)))
+
+
 def run_communities(
     spark: SparkSession, attributes: str, edges: str, alpha: float, output: str, traits: int = TRAITS
 ) -> None:

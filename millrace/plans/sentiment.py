@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions import text, vectors
 from millrace.operators.embeddings import training
 from millrace.operators.embeddings.descent import Settings
-from millrace.operators.models import classifiers, evaluation
+from millrace.operators.models import evaluation
 from millrace.operators.models.classifiers import VectorClassifier
 from millrace.operators.text.documents import post_documents
 from millrace.operators.text.lexicon import build_lexicon, count_hits
@@ -84,12 +84,12 @@ def evaluate_post_vectors(documents: DataFrame, post_vectors: DataFrame, folder:
     examples.write.parquet(f"{folder}/post_vectors")
     examples = spark.read.schema(examples.schema).parquet(f"{folder}/post_vectors")
     train = examples.where("split_name = 'train'").selectExpr("polarity AS label", "vector")
+    fits = {"naive_bayes": VectorClassifier.naive_bayes, "logistic": VectorClassifier.logistic}
 
-    def predict(kind: str) -> DataFrame:
-        return VectorClassifier.fit(train, kind).save(f"{folder}/{kind}").classify(examples.where("split_name = 'test'"))
+    def predict(name: str) -> DataFrame:
+        return fits[name](train).save(f"{folder}/{name}").classify(examples.where("split_name = 'test'"))
 
-    kinds = list(classifiers.KINDS)
-    return scorecard(dict(zip(kinds, concurrently(spark, predict, kinds))))
+    return scorecard(dict(zip(fits, concurrently(spark, predict, list(fits)))))
 
 
 def load_lexicon(spark: SparkSession, tables: str) -> DataFrame:
@@ -137,7 +137,7 @@ def gaussian_nb_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every complete embedding's most probable class under Gaussian naive Bayes fitted on the labelled ones."""
     rows = load(spark, tables, "embeddings").withColumnRenamed("embedding", "vector")
     usable = rows.where(vectors.is_complete("vector", EMBEDDING_DIMS))
-    return VectorClassifier.fit(usable.dropna(subset="label"), "naive_bayes").classify(usable).drop("vector")
+    return VectorClassifier.naive_bayes(usable.dropna(subset="label")).classify(usable).drop("vector")
 
 
 def sentiment_bag_of_words(spark: SparkSession, tables: str) -> DataFrame:

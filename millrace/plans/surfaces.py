@@ -15,7 +15,7 @@ from millrace.operators.images.training import TrainedSegmenter, train_segmenter
 from millrace.operators.images.unet import UNet
 from millrace.operators.ordering import keep_last
 from millrace.operators.sampling import mark_exact_sample, sample_n
-from millrace.runtime import materialize, scratch_path, spread
+from millrace.runtime import materialize, scratch_path, spread, spread_if_small
 from millrace.sources.delimited import fixed_width_fields
 from millrace.sources.files import discover_files
 from millrace.sources.tables import is_table, load, read_table, write_tables
@@ -116,14 +116,14 @@ def mask_scores(segmented: DataFrame) -> DataFrame:
     )
 
 
-def train_on_sample(files: DataFrame, folder: str, network: UNet = UNet(), epochs: int = 8) -> DataFrame:
+def train_on_sample(files: DataFrame, folder: str, network: UNet = UNet(), epochs: int = 6) -> DataFrame:
     """Train a segmenter on the balanced training sample, saving every epoch in ``folder``."""
     sample = materialize(with_contents(training_sample(manifest(files)).where("role != 'test'"), files))
     return train_segmenter(sample.where("role = 'train'"), sample.where("role = 'validation'"), folder, network, epochs)
 
 
 def _png_files(files: DataFrame) -> DataFrame:
-    return spread(files.where(F.col("file_path").endswith(".PNG")), "file_path")
+    return spread_if_small(files.where(F.col("file_path").endswith(".PNG")), "file_path")
 
 
 def surface_image_manifest(spark: SparkSession, tables: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from millrace.sources import filesystem
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+_SPLIT_BYTES = 128 * 1024 * 1024
 _PARTIAL_RESULT_BYTES = 512 * 1024 * 1024
 
 _RUN_FOLDER = f"millrace-{uuid.uuid4().hex}"
@@ -108,9 +108,17 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *keys)
 
 
-def broadcast_if_small(df: DataFrame, rows: int, row_bytes: int) -> DataFrame:
-    """Hint a broadcast for a table of fixed-width rows that is known to fit; otherwise it is shuffled."""
-    return F.broadcast(df) if rows * row_bytes <= BROADCAST_BYTES else df
+def spread_if_small(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """:func:`spread` a scan that is too small to give every core a split of its own. A larger one is not shuffled."""
+    estimated_bytes = df._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return spread(df, *keys) if estimated_bytes < cores * _SPLIT_BYTES else df
+
+
+def spread_evenly(df: DataFrame, number: Column) -> DataFrame:
+    """Like :func:`spread` for a few heavy rows: consecutive numbers go to different tasks, where hashes might collide."""
+    tasks = task_count(df.sparkSession)
+    return df.repartitionById(tasks, F.pmod(number, F.lit(tasks)).cast("int"))
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

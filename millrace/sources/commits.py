@@ -32,10 +32,15 @@ class CommitLog:
         """The committed numbers, rising."""
         return sorted(self._paths())
 
-    def commit(self, number: int, rows: DataFrame) -> None:
-        """Store ``rows`` under ``number``, unless that number is already committed."""
+    def commit(self, number: int, rows: DataFrame, stateful: bool = False) -> None:
+        """Store ``rows`` under ``number``, unless that number is already committed.
+
+        The rows of a ``stateful`` stream are computed even then, because only that moves its state on.
+        """
         if not filesystem.finished_writes(self.spark, f"{self.folder}/{number:08d}-*"):
             rows.write.parquet(f"{self.folder}/{number:08d}-{uuid.uuid4().hex}")
+        elif stateful:
+            rows.write.format("noop").mode("append").save()
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given commits, or of all."""

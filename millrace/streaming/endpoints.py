@@ -10,7 +10,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.functions.text import strip
 from millrace.sources.tables import SCHEMAS
@@ -91,9 +91,16 @@ def run(writer: DataStreamWriter, checkpoint: str, seconds: float | None = None)
     query = writer.start()
     try:
         query.awaitTermination(seconds)
-        reported = query.lastProgress and query.lastProgress.timestamp
-        while query.status["isDataAvailable"] and (query.lastProgress and query.lastProgress.timestamp) == reported:
-            if query.awaitTermination(_POLL_SECONDS):
-                break
+        _finish_current_batch(query)
     finally:
         query.stop()
+
+
+def _finish_current_batch(query: StreamingQuery) -> None:
+    def last_report() -> str | None:
+        return query.lastProgress and query.lastProgress.timestamp
+
+    earlier = last_report()
+    while last_report() == earlier and (earlier is None or query.status["isDataAvailable"]):
+        if query.awaitTermination(_POLL_SECONDS):
+            return

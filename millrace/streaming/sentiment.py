@@ -29,7 +29,7 @@ class IntervalHistory:
         """Consume posts, storing after each batch the intervals that it changed."""
 
         def store(changed: DataFrame, batch: int) -> None:
-            self._updates.commit(batch, changed.withColumn("batch", F.lit(batch).cast("long")))
+            self._updates.commit(batch, changed.withColumn("batch", F.lit(batch).cast("long")), stateful=True)
 
         counts = count_hits(posts, "body", lexicon, F.window("sent_at", self._interval)).selectExpr(
             "window.start AS interval_start", "n_messages AS n_posts", "positive_hits", "negative_hits"
@@ -52,7 +52,7 @@ class RunningTotals:
         """Consume posts, emitting the totals after every batch."""
 
         def emit(totals: DataFrame, batch: int) -> None:
-            self._totals.commit(batch, totals.withColumn("batch", F.lit(batch).cast("long")))
+            self._totals.commit(batch, totals.withColumn("batch", F.lit(batch).cast("long")), stateful=True)
 
         totals = count_hits(posts, "body", lexicon)
         endpoints.run(totals.writeStream.outputMode("complete").foreachBatch(emit), f"{self._folder}/checkpoint", seconds)
@@ -86,7 +86,7 @@ class VerdictCounts:
             counts = verdicts.groupBy(F.window("sent_at", "1 minute").start.alias("minute_start")).agg(
                 F.expr("count_if(predicted = 'pos') AS n_pos"), F.expr("count_if(predicted = 'neg') AS n_neg")
             )
-            self._counts.commit(batch, counts)
+            self._counts.commit(batch, counts, stateful=True)
 
         fresh = posts.select("post_id", "sent_at", "body").dropna().dropDuplicates(["post_id"])
         endpoints.run(fresh.writeStream.foreachBatch(count), f"{self._folder}/checkpoint", seconds)

@@ -1,4 +1,5 @@
 import os
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -6,8 +7,7 @@ import pytest
 
 from millrace.runtime import session, small_table
 from millrace.sources.tables import SCHEMAS
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import lookup_lines
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +59,30 @@ def many_partitions(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def odd_posts(make_tables) -> str:
+    """Made-up posts with odd spacing, scripts and times, and word lists with repeated and empty entries."""
+    start = datetime(2025, 3, 9, 2, 30)
+    texts = [
+        ("train", "pos", "good Good good! bad good the the"),
+        ("train", "pos", "good\tfine\x0bfine  good\xa0bad ÉTÉ été été été été\r"),
+        ("train", "neg", " bad bad both the 雨雲 雨雲山 🙂🙂 "),
+        ("train", "neg", "a b"),
+        ("train", None, "bad the the"),
+        ("test", "pos", "fine good both"),
+        ("test", "neg", "unknown"),
+        ("test", None, "Mira/nns a/b/c ./. ko/x /NN x/ y/1a z/é-"),
+        (None, "pos", None),
+        (None, None, ""),
+        (None, None, " \t"),
+    ]
+    posts = [(i, start + timedelta(seconds=70 - 10 * i) if i != 4 else None, *text) for i, text in enumerate(texts)]
+    return make_tables(
+        posts=[*posts, posts[0], posts[5], posts[0]],
+        documents=[(1, "w \n" * 2000, *[None] * 3), (2, "X\xa0y " * 1001, *[None] * 3), (3, " ", *[None] * 3), (4, *[None] * 4)],
+        lookup_lines=lookup_lines(
+            positive=["good", "good", "", None, "both", " fine"], negative=["bad", "both"], stop=["the", "Bad", None]
+        ),
+    )

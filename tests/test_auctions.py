@@ -57,7 +57,7 @@ def reweighted_least_squares(terms, y):
         beta = np.linalg.lstsq(x * root[:, None], root * (x @ beta) + (y - p) / root)[0]
     errors = np.sqrt(np.diag(np.linalg.inv((x.T * root**2) @ x)))
     rows = [(term, b, e, b / e, math.erfc(abs(b / e) / math.sqrt(2))) for term, b, e in zip(terms, beta, errors)]
-    return rows, -2 * np.log(np.where(y == 1, p, 1 - p)).sum()
+    return rows, 2 * np.logaddexp(0, (1 - 2 * y) * (x @ beta)).sum()
 
 
 @pytest.mark.parametrize("tables", ["small", "odd"])

@@ -7,10 +7,9 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from millrace import runtime
 from millrace.operators.graph import articulation, components, distances, simple
 from millrace.operators.graph.network import Network
-from millrace.operators.graph.walks import WalkGraph, random_walks
+from millrace.operators.graph.walks import random_walks
 from millrace.plans import networks, networks_sql
 from millrace.runtime import small_table
 from millrace.sources import graph_files
@@ -174,19 +173,25 @@ def test_restarting_walks_return_as_often_as_expected(spark, tiny):
     assert at_home.visits.sum() == pytest.approx(expected, rel=0.05)
 
 
-def test_walks_are_the_same_when_the_graph_is_too_large_to_broadcast(spark, many_partitions, monkeypatch):
-    lines = sparse_graph(seed=1, size=30)
+@pytest.mark.parametrize("max_task_edges", [1000, 3], ids=["in tasks", "by joins"])
+def test_walks_ignore_the_order_of_lines_and_restart_at_their_rate(spark, max_task_edges):
+    lines = [(0, leaf) for leaf in range(10, 20)] + ODD_LINES
+    graph = neighbours(lines)
 
     def walk(rows):
-        return random_walks(WalkGraph.from_lines(small_table(spark, rows, EDGES)), [0, 5], length=6, restart=0.3)
+        return random_walks(Network.from_lines(small_table(spark, rows, EDGES), max_task_edges), range(60), 10, restart=0.3)
 
-    expected = walk(lines).collect()
-    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
-    assert_rows(walk(lines[::-1]), expected)
+    walks = walk(lines).collect()
+    assert_rows(walk(lines[::-1]), walks)
+    steps = [(row.start_id, a, b) for row in walks for a, b in itertools.pairwise(row.walk)]
+    assert all(b in graph[a] or b == start for start, a, b in steps)
+    assert np.mean([b == start for start, a, b in steps if start not in graph[a]]) == pytest.approx(0.3, abs=0.03)
+    exits = collections.Counter(b for start, a, b in steps if a == 0 and b != start)
+    assert exits == pytest.approx(dict.fromkeys(graph[0], exits.total() / len(graph[0])), rel=0.3)
 
 
 def test_an_interrupted_walk_corpus_is_finished_without_redoing_complete_shards(spark, tmp_path):
-    graph, folder = WalkGraph.from_lines(small_table(spark, ODD_LINES, EDGES)), str(tmp_path / "my walks")
+    graph, folder = Network.from_lines(small_table(spark, ODD_LINES, EDGES)), str(tmp_path / "my walks")
     expected = graph_files.read_walk_corpus(spark, graph_files.write_walk_corpus(graph, str(tmp_path / "whole"), 4, 5))
     graph_files.write_walk_corpus(graph, folder, walks=3, length=5)
     [first_run] = Path(folder).iterdir()

@@ -57,12 +57,13 @@ def test_modularity_of_two_joined_triangles(spark):
     assert_rows(scores, [(6, 2, 7, 5 / 14, 2.0, 5 / 14 + 2)])
 
 
-def test_alpha_chooses_between_planted_circles_and_planted_traits(spark):
+@pytest.mark.parametrize("max_task_links", [1000, 100], ids=["in tasks", "by joins"])
+def test_alpha_chooses_between_planted_circles_and_planted_traits(spark, max_task_links):
     """Four cliques in a ring, whose members alternate between two unrelated traits."""
     cliques = [pair for first in range(0, 24, 6) for pair in itertools.combinations(range(first, first + 6), 2)]
     lines = small_table(spark, [*cliques, (5, 6), (11, 12), (17, 18), (23, 0)], "src long, dst long")
     members = small_table(spark, [(i, [i % 2, 1.0 - i % 2]) for i in range(24)], "id long, vector array<double>")
-    by_traits, by_edges = find_communities(members, lines, 2, [0.0, 1.0])
+    by_traits, by_edges = find_communities(members, lines, 2, [0.0, 1.0], max_task_links=max_task_links)
     assert_rows(by_traits.members, [(i, i % 2) for i in range(24)])
     assert_rows(by_edges.members, [(i, i // 6) for i in range(24)])
 
