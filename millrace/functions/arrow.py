@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -59,3 +59,11 @@ def in_chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
                 pending, size = [], 0
     if pending:
         yield pa.concat_batches(pending)
+
+
+def runs(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[dict, pa.RecordBatch]]:
+    """The stretches of consecutive rows that agree in some non-null columns, each with its values of those."""
+    ends = np.unique(np.concatenate([to_numpy(pc.run_end_encode(batch[key]).run_ends) for key in keys]))
+    starts = np.concatenate([[0], ends])[:-1]
+    for values, start, end in zip(batch.select(keys).take(starts).to_pylist(), starts, ends):
+        yield values, batch[start:end]

@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.arrow import runs, to_numpy
 from millrace.functions.scalars import cents
 from millrace.operators.graph.components import connected_components
+from millrace.operators.joins import attach
 from millrace.operators.ordering import keep_last
 from millrace.runtime import materialize, spread
 
@@ -25,6 +27,7 @@ ADVERTISER = ["market_id", "advertiser_id"]
 KEYWORD = ["market_id", "keyword"]
 # Markets with more queries than this are split into their submarkets.
 BUSY_MARKET_QUERIES = 500_000
+_UNIT = ["market_id", "part", "policy"]
 
 # How each policy scores a bid from the bid, the advertiser's spend so far and its budget. No score rises
 # with the spend. 'msvv' is the rule of Mehta, Saberi, Vazirani and Vazirani (2007).
@@ -55,7 +58,7 @@ def budgets(lines: DataFrame) -> DataFrame:
 def valid_bids(lines: DataFrame) -> DataFrame:
     """The raw lines with a keyword, a positive ``bid_cents`` and an advertiser who has ``budget_cents``."""
     offers = _in_cents(lines).where("keyword IS NOT NULL AND bid_cents > 0").drop("budget_cents")
-    return offers.join(budgets(lines), ADVERTISER)
+    return attach(offers, budgets(lines), ADVERTISER)
 
 
 def with_submarkets(bids: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def with_submarkets(bids: DataFrame) -> DataFrame:
     """
     by_advertiser = bids.groupBy(*ADVERTISER).agg(F.min("line_no").alias("src"))
     by_keyword = bids.groupBy(*KEYWORD).agg(F.min("line_no").alias("dst"))
-    linked = materialize(bids.join(by_advertiser, ADVERTISER).join(by_keyword, KEYWORD))
+    linked = materialize(attach(attach(bids, by_advertiser, ADVERTISER), by_keyword, KEYWORD))
     labels = connected_components(linked).selectExpr("id AS src", "component AS submarket")
     return linked.join(labels, "src").drop("src", "dst")
 
@@ -85,9 +88,8 @@ def allocate(
     terms = "array(line_no, advertiser_id, bid_cents, budget_cents, spent_cents) AS bid"
     events = bids.selectExpr(*KEYWORD, terms).unionByName(queries.select(*KEYWORD, "seq"), allowMissingColumns=True)
     parted = _with_parts(events, queries, bids, busy_queries).withColumn("policy", F.explode(F.lit(names)))
-    unit = ["policy", "market_id", "part"]
     # Bids have no seq, and so sort before their part's queries.
-    in_order = spread(parted, *unit).sortWithinPartitions("market_id", "part", "policy", "seq")
+    in_order = spread(parted, *_UNIT).sortWithinPartitions(*_UNIT, "seq")
     return in_order.mapInArrow(_serve, "policy string, seq long, market_id long, advertiser_id long, price_cents long")
 
 
@@ -99,7 +101,7 @@ def _with_parts(events: DataFrame, queries: DataFrame, bids: DataFrame, busy_que
     busy = materialize(busy)
     parts = with_submarkets(bids.join(busy, "market_id", "left_semi")).select(*KEYWORD, "submarket").distinct()
     scattered = f"-1 - pmod(xxhash64(seq), ceil(count / {busy_queries}))"
-    located = events.join(parts, KEYWORD, "left").join(busy, "market_id", "left")
+    located = attach(events, parts, KEYWORD, "left").join(busy, "market_id", "left")
     return located.selectExpr(*events.columns, f"coalesce(submarket, {scattered}, 0) AS part")
 
 
@@ -138,17 +140,15 @@ class _Auctioneer:
 def _serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, auctioneer = None, None
     for batch in batches:
-        columns = batch.select(["policy", "market_id", "part", "keyword", "bid"]).to_pydict()
-        units = zip(columns["policy"], columns["market_id"], columns["part"])
         outcomes = []
-        for unit, keyword, bid in zip(units, columns["keyword"], columns["bid"]):
+        for unit, rows in runs(batch, _UNIT):
             if unit != current:
-                current, auctioneer = unit, _Auctioneer(unit[0])
-            if bid:
-                auctioneer.add_bid(keyword, *bid)
-            else:
-                outcomes.append(auctioneer.serve(keyword))
+                current, auctioneer = unit, _Auctioneer(unit["policy"])
+            keywords, n_bids = to_numpy(rows["keyword"]).tolist(), rows["seq"].null_count
+            for keyword, terms in zip(keywords, rows["bid"][:n_bids].to_pylist()):
+                auctioneer.add_bid(keyword, *terms)
+            outcomes.extend(map(auctioneer.serve, keywords[n_bids:]))
         if outcomes:
             winners, prices = (pa.array(values, pa.int64()) for values in zip(*outcomes))
-            served = batch.select(["policy", "seq", "market_id"]).filter(batch["bid"].is_null())
+            served = batch.select(["policy", "seq", "market_id"]).drop_null()
             yield served.append_column("advertiser_id", winners).append_column("price_cents", prices)

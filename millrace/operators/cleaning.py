@@ -1,4 +1,4 @@
-"""Table cleaning: column names, missing values, ids and summary rows."""
+"""Table cleaning: column names, missing values and summary rows."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.scalars import holds
+from millrace.operators.joins import attach
 
 # A mean is cut to this many decimals so that it does not depend on the order of addition,
 # and so that the mean of equal values is equal to them.
@@ -45,7 +46,7 @@ def impute_mean(df: DataFrame, columns: Sequence[str], by: Sequence[str], trunca
     if truncate:
         df = df.withColumns({name: F.col(name) - F.col(name) % 1 for name in columns})
     means = F.struct(*(F.round(F.avg(name), _MEAN_DECIMALS).alias(name) for name in columns))
-    with_means = df.join(df.groupBy(*by).agg(means.alias("_means")), list(by), "left")
+    with_means = attach(df, df.groupBy(*by).agg(means.alias("_means")), by, "left")
     return with_means.withColumns({name: F.coalesce(name, F.col("_means")[name]) for name in columns}).drop("_means")
 
 
@@ -55,24 +56,3 @@ def append_summary_rows(df: DataFrame, by: Sequence[str], summary: Mapping[str,
     return df.withColumn("is_summary", F.lit(False)).unionByName(
         totals.withColumn("is_summary", F.lit(True)), allowMissingColumns=True
     )
-
-
-def recode(df: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    """Replace a column's values once, by a two-column table of distinct old values and their new ones.
-
-    Values that the table does not list stay as they are.
-    """
-    recoded = df.join(mapping.toDF("_old", "_new"), F.col(column) == F.col("_old"), "left")
-    return recoded.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
-
-
-def join_with_suffixes(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str] = ("_x", "_y")
-) -> DataFrame:
-    """An inner join in which the other columns that both sides have get a suffix each."""
-    clashing = set(left.columns) & set(right.columns) - set(keys)
-    left, right = (
-        side.withColumnsRenamed({name: name + suffix for name in clashing})
-        for side, suffix in zip((left, right), suffixes)
-    )
-    return left.join(right, list(keys))

@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import vectors
-from millrace.functions.arrow import to_matrix, to_numpy
+from millrace.functions.arrow import to_arrays, to_matrix
 from millrace.functions.scalars import ColumnOrName
 from millrace.operators.embeddings import search
+from millrace.operators.joins import attach
 from millrace.runtime import materialize
 
 METHODS = ("add", "multiply")
 
-# Scores are rounded to this many decimals, so that equal vectors tie exactly; a shorter vector counts as zero.
-_DECIMALS = 12
-_ZERO_LENGTH = 10.0**-_DECIMALS
+# A sum of unit vectors that is shorter than this counts as zero.
+_ZERO_LENGTH = 1e-12
 # Keeps the multiplicative score finite when a word is the exact opposite of a negative example.
 _DIVISOR_OFFSET = 0.000001
 _COSINE_TIE = 1e-6
@@ -31,7 +31,7 @@ _COSINE_TIE = 1e-6
 def look_up(questions: DataFrame, words: ColumnOrName, word_vectors: DataFrame, column: str = "unit") -> DataFrame:
     """Add ``known``: the ``position``, ``word`` and ``vector`` of the question's words that have one, in order."""
     places = questions.select("*", F.posexplode_outer(words).alias("position", "word"))
-    found = places.join(word_vectors.select("word", F.col(column).alias("vector")), "word", "left")
+    found = attach(places, word_vectors.select("word", F.col(column).alias("vector")), "word", "left")
     known = F.expr("sort_array(collect_list(IF(vector IS NULL, NULL, struct(position, word, vector))))")
     return found.groupBy(*questions.columns).agg(known.alias("known"))
 
@@ -86,7 +86,7 @@ def most_similar(questions: DataFrame, word_vectors: DataFrame, top: int = 10, m
     if method == "add":
         signed = "transform(known, term -> transform(term.vector, x -> IF(term.position < n_positive, x, -x)))"
         targets = found.withColumn("target", _total(F.expr(signed))).where(vectors.norm("target") > _ZERO_LENGTH)
-        queries, scorer = targets.select("query_id", depth, vectors.unit("target").alias("vector")), _cosines
+        queries, scorer = targets.select("query_id", depth, vectors.unit("target").alias("vector")), search.dot_products
     else:
         is_positive = F.expr("transform(known, term -> term.position < n_positive) AS is_positive")
         queries, scorer = found.select("query_id", depth, F.col("known.vector").alias("terms"), is_positive), _products
@@ -95,17 +95,14 @@ def most_similar(questions: DataFrame, word_vectors: DataFrame, top: int = 10, m
     return search.ranked(others, top).selectExpr("query_id", "place", "item_id AS word", "score")
 
 
-def _cosines(queries: pa.Table, items: np.ndarray) -> np.ndarray:
-    return (to_matrix(queries["vector"]) @ items.T).round(_DECIMALS)
-
-
 def _products(queries: pa.Table, items: np.ndarray) -> np.ndarray:
-    similarities = (1 + to_matrix(pc.list_flatten(queries["terms"])) @ items.T) / 2
-    owners = np.repeat(np.arange(len(queries)), to_numpy(pc.list_value_length(queries["terms"])))
-    negative, positive = products = np.ones((2, len(queries), len(items)))
-    for owner, side, row in zip(owners, to_numpy(pc.list_flatten(queries["is_positive"])), similarities):
-        products[int(side), owner] *= row
-    return (positive / (negative + _DIVISOR_OFFSET)).round(_DECIMALS)
+    similarities = 0.5 * to_matrix(pc.list_flatten(queries["terms"])) @ items.T
+    similarities += 0.5
+    signs = to_arrays(queries["is_positive"])
+    scores = np.empty((len(queries), len(items)))
+    for row, terms, positive in zip(scores, np.split(similarities, np.cumsum([len(sign) for sign in signs])), signs):
+        row[:] = terms[positive].prod(axis=0) / (terms[~positive].prod(axis=0) + _DIVISOR_OFFSET)
+    return scores
 
 
 def analogy_accuracy(questions: DataFrame, word_vectors: DataFrame, method: str = "add") -> DataFrame:

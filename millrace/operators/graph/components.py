@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from millrace.functions import draws
 from millrace.functions.arrow import in_chunks, to_numpy
 from millrace.operators.graph.simple import both_directions, complete_lines
+from millrace.operators.joins import attach
 from millrace.runtime import materialize_observed
 
 BATCH_EDGES = 2_000_000
@@ -41,7 +42,7 @@ def connected_components(lines: DataFrame, batch_edges: int = BATCH_EDGES) -> Da
         merged = finer.join(labels.toDF("root", "final_root"), "root", "left")
         labels = merged.selectExpr("id", "coalesce(final_root, root) AS root")
     components = labels.groupBy("root").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
-    return labels.join(components, "root").drop("root")
+    return attach(labels, components, "root").drop("root")
 
 
 def _local_roots(edges: DataFrame, seed: int, batch_edges: int) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import attach
 from millrace.runtime import spread
 
 _TILE_MEMBERS = 1000
@@ -104,7 +105,7 @@ def pairs_within_groups(members: DataFrame, group: str, tile_members: int = _TIL
     A large group is cut into tiles, so its pairs are produced by many tasks and none holds the group.
     """
     sizes = members.groupBy(group).agg(F.ceil(F.count("*") / tile_members).alias("blocks"))
-    tiles = members.join(sizes, group).selectExpr(
+    tiles = attach(members, sizes, group).selectExpr(
         group, "id", "pmod(xxhash64(id), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
     )
     keys = [group, "row", "column"]

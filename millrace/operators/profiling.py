@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.scalars import TOLERANCE, is_finite, quoted
+from millrace.operators.joins import attach
 from millrace.operators.ordering import with_running_total
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -60,8 +61,9 @@ def _quantiles(histogram: DataFrame, probabilities: Mapping[str, float]) -> Data
         return F.expr(f"{lower} + ({upper} - {lower}) * ({position} % 1)").alias(name)
 
     sizes = histogram.groupBy("_group").agg(F.sum("copies").alias("n"))
+    is_needed = " OR ".join(f"{p!r}D * (n - 1) BETWEEN up_to - copies - 1 AND up_to" for p in probabilities.values())
     quantiles = (quantile(name, p) for name, p in probabilities.items())
-    return histogram.join(sizes, "_group").groupBy("_group", "n").agg(*quantiles)
+    return attach(histogram, sizes, "_group").where(is_needed).groupBy("_group", "n").agg(*quantiles)
 
 
 def describe(
@@ -82,7 +84,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), reach: float =
     """The numbers behind a box plot: quartiles, whiskers within ``reach`` times the box, and outlier counts."""
     histogram = _histogram(_finite_values(df, value, by))
     margin = f"({reach!r}D * (p75 - p25) + {TOLERANCE!r})"
-    sides = histogram.join(_quantiles(histogram, QUARTILES), "_group").selectExpr(
+    sides = attach(histogram, _quantiles(histogram, QUARTILES), "_group").selectExpr(
         "*", f"value < p25 - {margin} AS is_low", f"value > p75 + {margin} AS is_high"
     )
     boxes = sides.groupBy("_group", "n", *QUARTILES).agg(
@@ -115,7 +117,7 @@ def equal_width_bins(df: DataFrame, value: str, by: Sequence[str], bins: int) ->
     width = f"((_high - _low) / {bins})"
     steps = f"ceil(try_divide({quoted(value)} - _low - {TOLERANCE!r}, {width}))"
     bin_no = f"IF(_low = _high, {(bins + 1) // 2}, int(greatest(1, least({bins}, {steps})))) AS bin"
-    binned = present.join(ranges, list(by)).selectExpr("*", bin_no).drop("_low", "_high")
+    binned = attach(present, ranges, by).selectExpr("*", bin_no).drop("_low", "_high")
     edges = ranges.selectExpr("*", f"explode(sequence(1, {bins})) AS bin").selectExpr(
         *map(quoted, by),
         "bin",

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import attach
 from millrace.operators.models.evaluation import mean_squared_error
 from millrace.operators.models.linear import least_squares, linear_prediction
 from millrace.operators.series.calendar import latest_values
@@ -43,7 +44,7 @@ class PriceModel:
         blends = least_squares(examples.where("stage = 'train2'"), ESTIMATES, "y", ["series_id"])
         sized = blends.join(test.groupBy("series_id").agg(F.count("*").alias("n_test")), "series_id")
         usable = sized.where(f"weights IS NOT NULL AND least(n, n_test) >= {MIN_EXAMPLES}").withColumnRenamed("n", "n_fit")
-        return cls(test.join(usable, "series_id").withColumn("predicted", linear_prediction(ESTIMATES)))
+        return cls(attach(test, usable, "series_id").withColumn("predicted", linear_prediction(ESTIMATES)))
 
     def predictions(self) -> DataFrame:
         """The ``actual`` and the ``predicted`` change of every test example."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.scalars import duration_seconds, finite, holds, plain_number, round_half_up
 from millrace.operators import cleaning, profiling
+from millrace.operators.joins import attach, join_with_suffixes
 from millrace.operators.ordering import join_in_order, keep_first, top_k_per_group
 from millrace.runtime import materialize
 from millrace.sources.tables import is_table, load, read_table, write_tables
@@ -90,7 +91,7 @@ def pair_totals(attempts: DataFrame, first_quiz: str, second_quiz: str, fast_sec
         *WORKBOOK, "student_id", "row_no", "grade", duration_seconds("time_taken").alias("seconds")
     )
     first, second = (parsed.where(F.col("quiz") == quiz) for quiz in (first_quiz, second_quiz))
-    pairs = cleaning.join_with_suffixes(first, second, ["course", "student_id"]).select(
+    pairs = join_with_suffixes(first, second, ["course", "student_id"]).select(
         "course",
         F.col("row_no_x").alias("first_row"),
         F.col("row_no_y").alias("second_row"),
@@ -103,7 +104,7 @@ def pair_totals(attempts: DataFrame, first_quiz: str, second_quiz: str, fast_sec
         "is_fast": holds(F.col("total_seconds") < fast_seconds),
         "is_top": holds(F.col("total_grade") == F.col("best")),
     }
-    return pairs.join(best, "course").withColumns(flags).drop("best")
+    return attach(pairs, best, "course").withColumns(flags).drop("best")
 
 
 def workbook_preview(attempts: DataFrame, pattern: str, rows: int = 10) -> DataFrame:

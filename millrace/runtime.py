@@ -35,6 +35,7 @@ def session(master: str | None = None, settings: dict[str, str] | None = None) -
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("millrace").config(map=defaults | (settings or {}))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import io
 import itertools
 import posixpath
@@ -18,6 +19,7 @@ from millrace.operators.cleaning import without_white_space
 from millrace.sources.files import discover_files
 
 _BATCH_ROWS = 10_000
+_PIECE_BYTES = 16 * 1024
 # The format writes characters that XML cannot hold as _xHHHH_.
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
@@ -72,15 +74,15 @@ def _sheet_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, str]]
     """The stored rows of the first sheet: the row's number, and its cells by column number."""
     shared = []
     if "xl/sharedStrings.xml" in archive.namelist():
-        shared = [_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")]
-    number = 0
-    for row in _elements(archive, _first_sheet(archive), "row"):
+        shared = [_text(item) for item in _children(archive, "xl/sharedStrings.xml", "{*}sst")]
+    number, column_number = 0, functools.cache(_column_number)
+    for row in _children(archive, _first_sheet(archive), "{*}worksheet/{*}sheetData"):
         number = int(row.get("r", number + 1))
         cells, position = {}, 0
         for cell in row:
-            position = _column_number(cell.get("r")) if "r" in cell.attrib else position + 1
+            position = column_number(cell.get("r", "").rstrip("0123456789")) or position + 1
             for part in cell:
-                if part.tag.endswith("}is"):
+                if len(part):
                     cells[position] = _text(part)
                 elif part.tag.endswith("}v") and part.text is not None:
                     cells[position] = shared[int(part.text)] if cell.get("t") == "s" else part.text
@@ -95,25 +97,30 @@ def _first_sheet(archive: zipfile.ZipFile) -> str:
     return posixpath.join("/xl", target).lstrip("/")
 
 
-def _elements(archive: zipfile.ZipFile, member: str, tag: str) -> Iterator[ElementTree.Element]:
-    suffix = "}" + tag
+def _children(archive: zipfile.ZipFile, member: str, parent_path: str) -> Iterator[ElementTree.Element]:
+    """The children of one element of an XML member, parsed piece by piece and dropped once they are handed out."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(member) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while piece := stream.read(_PIECE_BYTES):
+            parser.feed(piece)
+            for parent in document.iterfind(parent_path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{parent_path}/*")
 
 
 def _text(item: ElementTree.Element) -> str:
     """The text of a string item, which is either plain or a series of formatted runs."""
-    runs = item if len(item) == 1 and item[0].tag.endswith("}t") else item.findall("{*}t") + item.findall("{*}r/{*}t")
-    text = "".join(run.text or "" for run in runs)
+    if len(item) == 1 and not len(item[0]):
+        text = item[0].text or ""
+    else:
+        text = "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-def _column_number(address: str) -> int:
-    """``'AB12'`` lies in column 28."""
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+def _column_number(letters: str) -> int:
+    """``'AB'`` is column 28."""
+    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))

@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators import cleaning, profiling
+from millrace.operators import cleaning, joins, profiling
 from millrace.runtime import small_table
 from millrace.sources import delimited, tables
-from tests.support import INF, NAN, assert_rows
+from tests.support import INF, NAN, assert_rows, plan_of
 
 
 def test_imputation_with_and_without_truncation(spark):
@@ -16,6 +16,16 @@ def test_imputation_with_and_without_truncation(spark):
     assert_rows(cleaning.impute_mean(scores, ["x"], ["g"], True), [("a", 1.0), ("a", 2.5), ("a", 4.0), ("b", None)])
 
 
+def test_attaching_an_aggregate_splits_a_hot_key(spark):
+    scaled_down = spark.newSession()
+    scaled_down.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scaled_down.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    scaled_down.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = scaled_down.range(0, 20_000, numPartitions=4).selectExpr("id", "IF(id % 10 = 0, id, 1) AS key")
+    attached = joins.attach(rows, rows.groupBy("key").count(), "key")
+    assert len(attached.collect()) == 20_000 and "skew=true" in plan_of(attached)
+
+
 def test_exact_quantiles_of_a_group_that_spans_many_partitions(spark, many_partitions):
     rng = np.random.default_rng(0)
     groups = {"hot": rng.normal(size=900).round(2), None: np.array([1.0, 2.0, 3.0, 4.0])}
