@@ -41,7 +41,8 @@ def nearest_neighbors(
     centres = _centres(items, n_cells, seed)
     located = materialize(_with_nearest_cells(items, centres, _cells_needed(items, centres, k, recall, seed)))
     queries = _as_queries(located, k).withColumn("block", F.explode("cells")).drop("cells")
-    return _without_itself(search.search_blocks(queries, located.selectExpr("item_id", "vector", "cells[0] AS block")), k)
+    by_home_cell = located.selectExpr("item_id", "vector", "cells[0] AS block")
+    return _without_itself(search.search_blocks(queries, by_home_cell), k)
 
 
 def _as_queries(items: DataFrame, k: int) -> DataFrame:

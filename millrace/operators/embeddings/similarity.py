@@ -59,7 +59,8 @@ def set_similarity(questions: DataFrame, word_vectors: DataFrame) -> DataFrame:
 
 def odd_one_out(questions: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """Among each question's known ``words``: the ``odd_word`` furthest from their mean, and its ``cosine``."""
-    found = look_up(questions, "words", word_vectors).where("size(known) > 0").withColumn("centre", _total("known.vector"))
+    found = look_up(questions, "words", word_vectors).where("size(known) > 0")
+    found = found.withColumn("centre", _total("known.vector"))
     cosines = F.transform(
         "known", lambda term: F.struct(term.word.alias("word"), vectors.cosine(term.vector, "centre").alias("cosine"))
     )
@@ -90,7 +91,8 @@ def most_similar(questions: DataFrame, word_vectors: DataFrame, top: int = 10, m
     else:
         is_positive = F.expr("transform(known, term -> term.position < n_positive) AS is_positive")
         queries, scorer = found.select("query_id", depth, F.col("known.vector").alias("terms"), is_positive), _products
-    candidates = search.search(materialize(queries), word_vectors.selectExpr("word AS item_id", "unit AS vector"), scorer)
+    items = word_vectors.selectExpr("word AS item_id", "unit AS vector")
+    candidates = search.search(materialize(queries), items, scorer)
     others = candidates.join(asked, "query_id").where("NOT array_contains(words, item_id)")
     return search.ranked(others, top).selectExpr("query_id", "place", "item_id AS word", "score")
 
@@ -113,9 +115,8 @@ def analogy_accuracy(questions: DataFrame, word_vectors: DataFrame, method: str
     usable = materialize(look_up(questions, "words", word_vectors).where("size(known) = 4").drop("known"))
     asked = usable.selectExpr("query_id", "slice(words, 2, 2) AS positive", "slice(words, 1, 1) AS negative")
     answered = usable.join(most_similar(asked, word_vectors, 1, method), "query_id", "left")
-    sections = materialize(
-        answered.groupBy("section").agg(F.count("*").alias("n_questions"), F.expr("count_if(word = words[3]) AS n_correct"))
-    )
+    counts = F.count("*").alias("n_questions"), F.expr("count_if(word = words[3]) AS n_correct")
+    sections = materialize(answered.groupBy("section").agg(*counts))
     total = sections.selectExpr("true", "'total'", "coalesce(sum(n_questions), 0)", "coalesce(sum(n_correct), 0)")
     rows = sections.selectExpr("false AS is_total", "*").union(total)
     return rows.withColumn("accuracy", F.try_divide("n_correct", "n_questions"))

@@ -64,7 +64,8 @@ def find_communities(
         fine = local_moves(graph, alpha, max_sweeps, max_task_links)
         contracted = _contract(graph.nodes.drop("part").join(fine, "id"), graph.links.drop("part"), dims)
         merged = local_moves(contracted, alpha, max_sweeps, max_task_links).selectExpr("id AS first", "community")
-        levels = [fine.select("id", "community"), fine.selectExpr("id", "community AS first").join(merged, "first").drop("first")]
+        coarse = fine.selectExpr("id", "community AS first").join(merged, "first")
+        levels = [level.select("id", "community") for level in (fine, coarse)]
         scores = concurrently(
             spark, lambda level: modularity.composite_modularity(members.join(level, "id"), lines, dims).first(), levels
         )

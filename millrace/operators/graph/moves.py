@@ -61,13 +61,14 @@ class AttributedGraph:
 def local_moves(
     graph: AttributedGraph, alpha: float, max_sweeps: int = 15, max_task_links: int = MAX_TASK_LINKS
 ) -> DataFrame:
-    """Each ``id`` with the ``community`` that it has moved to from being alone, and a new ``part`` that holds it whole."""
+    """Each ``id`` with the ``community`` that it has moved to, and a new ``part`` that holds whole communities."""
     nodes, links, large = graph.nodes, graph.links.where("src != dst"), None
     if graph.n_nodes + graph.n_links > max_task_links:
         loads = nodes.groupBy("part").agg(F.expr("sum(n_links + 1) AS load"))
         parts, n_large = materialize_counted(loads.where(F.col("load") > max_task_links))
         if n_large:
-            large = _sweep_by_joins(graph, *(side.join(parts, "part", "left_semi") for side in (nodes, links)), alpha, max_sweeps)
+            large_nodes, large_links = (side.join(parts, "part", "left_semi") for side in (nodes, links))
+            large = _sweep_by_joins(graph, large_nodes, large_links, alpha, max_sweeps)
             nodes, links = (side.join(parts, "part", "left_anti") for side in (nodes, links))
 
     n_nodes, volume = graph.n_nodes, max(graph.volume, 1)
@@ -138,7 +139,9 @@ class _Bundle:
         return pool[likeness.argmax(axis=1)]
 
 
-def _sweep_by_joins(graph: AttributedGraph, nodes: DataFrame, links: DataFrame, alpha: float, max_sweeps: int) -> DataFrame:
+def _sweep_by_joins(
+    graph: AttributedGraph, nodes: DataFrame, links: DataFrame, alpha: float, max_sweeps: int
+) -> DataFrame:
     """Let all vertices move at once, with a few joins per sweep.
 
     Each sweep ranks the communities at random and allows only moves down that ranking, so that two vertices

@@ -63,6 +63,11 @@ def dice(overlap: ColumnOrName, true_area: ColumnOrName, predicted_area: ColumnO
     return (2 * as_column(overlap) + 1) / (as_column(true_area) + as_column(predicted_area) + 1)
 
 
+def overall_dice() -> Column:
+    """An aggregate over the result of :func:`segment_images`: the Dice coefficient of all pixels' probabilities."""
+    return dice(F.sum("soft_overlap"), F.sum("true_area"), F.sum("soft_area"))
+
+
 def _map_images(files: DataFrame, contents: list[str], describe: Callable[..., dict], schema: str) -> DataFrame:
     """Replace the PNG columns ``contents`` by ``readable`` and what ``describe`` finds in the decoded images."""
     kept = [name for name in files.columns if name not in contents]
@@ -71,7 +76,9 @@ def _map_images(files: DataFrame, contents: list[str], describe: Callable[..., d
 
     def findings(*cells: pa.Scalar) -> dict:
         images = [decode_gray(cell.as_py()) for cell in cells]
-        return {"readable": False} if any(image is None for image in images) else {"readable": True, **describe(*images)}
+        if any(image is None for image in images):
+            return {"readable": False}
+        return {"readable": True, **describe(*images)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,12 +134,12 @@ def segment_images(pairs: DataFrame, model: Model, size: int = SIZE, with_masks:
         }
 
     schema = "true_area double, soft_area double, soft_overlap double, hard_area double, hard_overlap double"
-    return _map_images(pairs, ["image_bytes", "mask_bytes"], describe, schema + (", predicted_mask binary" if with_masks else ""))
+    if with_masks:
+        schema += ", predicted_mask binary"
+    return _map_images(pairs, ["image_bytes", "mask_bytes"], describe, schema)
 
 
 def pooled_dice(segmented: DataFrame, by: str) -> DataFrame:
     """``n_images``, ``dice`` and ``loss`` over all pixels of each group, and of all groups under a null key."""
-    pooled = segmented.where("readable").rollup(by).agg(
-        F.count("*").alias("n_images"), dice(F.sum("soft_overlap"), F.sum("true_area"), F.sum("soft_area")).alias("dice")
-    )
+    pooled = segmented.where("readable").rollup(by).agg(F.count("*").alias("n_images"), overall_dice().alias("dice"))
     return pooled.withColumn("loss", 1 - F.col("dice"))

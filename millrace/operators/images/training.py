@@ -13,12 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import draws
 from millrace.operators.images.pixels import decode_gray, resize
-from millrace.operators.images.scoring import dice, segment_images
+from millrace.operators.images.scoring import overall_dice, segment_images
 from millrace.operators.images.unet import UNet
 from millrace.runtime import materialize_counted, small_table, sum_over_tasks, task_count
 from millrace.sources.commits import CommitLog
@@ -47,11 +47,12 @@ class TrainedSegmenter:
     @classmethod
     def load_best(cls, spark: SparkSession, folder: str) -> TrainedSegmenter:
         """The saved epoch with the highest validation Dice."""
-        return cls._first_of(CommitLog(spark, folder, _EPOCH_SCHEMA).read().orderBy(F.desc("validation_dice"), F.desc("epoch")))
+        epochs = CommitLog(spark, folder, _EPOCH_SCHEMA).read()
+        return cls.from_epoch(epochs.orderBy(F.desc("validation_dice"), F.desc("epoch")).first())
 
     @classmethod
-    def _first_of(cls, epochs: DataFrame) -> TrainedSegmenter:
-        saved = epochs.first()
+    def from_epoch(cls, saved: Row | None) -> TrainedSegmenter:
+        """The model in one saved epoch's row."""
         if saved is None:
             raise ValueError("no saved epoch")
         return cls(UNet(saved.size, saved.depth, saved.filters), np.array(saved.weights, np.float32))
@@ -71,16 +72,20 @@ def train_segmenter(
     spark = train.sparkSession
     log = CommitLog(spark, folder, _EPOCH_SCHEMA)
     done = max(log.numbers(), default=0)
-    model = TrainedSegmenter._first_of(log.read([done])) if done else TrainedSegmenter(network, network.initial_weights(seed))
+    if done:
+        model = TrainedSegmenter.from_epoch(log.read([done]).first())
+    else:
+        model = TrainedSegmenter(network, network.initial_weights(seed))
     if model.network != network:
         raise ValueError(f"{folder} holds the weights of {model.network}")
     train, n_pairs = materialize_counted(train.select("image_path", "image_bytes", "mask_bytes"))
     tasks = max(1, min(task_count(spark), n_pairs // _MIN_TASK_IMAGES))
     for epoch in range(done + 1, epochs + 1):
         order = draws.random_key(seed + epoch, "image_path")
-        model, n_images, loss = _train_epoch(train.repartition(tasks, order).sortWithinPartitions(order), model, batch_size, rate)
+        shuffled = train.repartition(tasks, order).sortWithinPartitions(order)
+        model, n_images, loss = _train_epoch(shuffled, model, batch_size, rate)
         scored = segment_images(validation, model, network.size, with_masks=False)
-        [score] = scored.agg(dice(F.sum("soft_overlap"), F.sum("true_area"), F.sum("soft_area"))).first()
+        [score] = scored.agg(overall_dice()).first()
         row = (epoch, n_images, loss, score, network.size, network.depth, network.filters, model.weights)
         log.commit(epoch, small_table(spark, [row], _EPOCH_SCHEMA))
     return log.read().select("epoch", "n_images", "train_loss", "validation_dice")

@@ -38,7 +38,8 @@ class UNet:
             below = [*level(width, 2 * width, depth - 1), (3 * width, width), (width, width)] if depth else []
             return [(inputs, width), (width, width), *below]
 
-        return [(9 * inputs + 1, outputs) for inputs, outputs in [*level(1, self.filters, self.depth), (self.filters, 1)]]
+        channels = [*level(1, self.filters, self.depth), (self.filters, 1)]
+        return [(9 * inputs + 1, outputs) for inputs, outputs in channels]
 
     def _kernels(self, flat: np.ndarray) -> list[np.ndarray]:
         ends = np.cumsum([rows * columns for rows, columns in self._shapes()])

@@ -68,7 +68,8 @@ class VectorClassifier:
         if len(sizes) == 2:
             first, second = sizes
             examples = train.select(
-                (F.col("label") == second).cast("double").alias("label"), array_to_vector(F.col("vector")).alias("features")
+                (F.col("label") == second).cast("double").alias("label"),
+                array_to_vector(F.col("vector")).alias("features"),
             )
             model = fit_ridge_logistic(examples, sum(sizes.values()))
             weights, zeros = model.coefficients.toArray(), np.zeros(model.numFeatures)
@@ -76,7 +77,7 @@ class VectorClassifier:
         return cls._of(train, rows)
 
     def classify(self, rows: DataFrame) -> DataFrame:
-        """Add the most probable class, the least on a tie, as ``predicted``, and its ``probability``; null without a model."""
+        """Add the most probable class, the least on a tie, as ``predicted``, and its ``probability``."""
         label_type, model = dict(self.classes.dtypes)["label"], sorted(self.classes.collect())
         if not model:
             return rows.selectExpr("*", f"cast(NULL AS {label_type}) AS predicted", "double(NULL) AS probability")

@@ -26,7 +26,9 @@ def level_rates(df: DataFrame, factors: Sequence[str], target: str) -> DataFrame
     def cell(name: str) -> Column:
         number = F.col(name) if isinstance(df.schema[name].dataType, NumericType) else F.lit(None)
         return F.struct(
-            F.lit(name).alias("factor"), F.col(name).cast("string").alias("level"), number.cast("double").alias("number")
+            F.lit(name).alias("factor"),
+            F.col(name).cast("string").alias("level"),
+            number.cast("double").alias("number"),
         )
 
     cells = df.select(F.inline(F.array(*map(cell, factors))), target).dropna(subset=["level", target])

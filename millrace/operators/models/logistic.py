@@ -54,7 +54,8 @@ class LogisticFit:
             (term, estimate, self.std_errors[term], self.z_value(term), self.p_value(term))
             for term, estimate in self.estimates.items()
         ]
-        return small_table(spark, rows, "term string, estimate double, std_error double, z_value double, p_value double")
+        schema = "term string, estimate double, std_error double, z_value double, p_value double"
+        return small_table(spark, rows, schema)
 
     def probability(self) -> Column:
         """The fitted probability of a row."""

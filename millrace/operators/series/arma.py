@@ -105,7 +105,7 @@ def with_best_model(packed: DataFrame, candidates: DataFrame) -> DataFrame:
     def residuals(values: pd.Series, means: pd.Series, ar: pd.Series, ma: pd.Series) -> pd.Series:
         return pd.Series(map(errors, values, means, ar, ma), dtype=object)
 
-    constant = {"p": "0", "q": "0", "ar": "array()", "ma": "array()", "sigma2": "0", "process_mean": "element_at(values, -1)"}
+    constant = {"p": "0", "q": "0", "ar": "array()", "ma": "array()", "sigma2": "0", "process_mean": "values[0]"}
     modelled = packed.join(candidates.where("is_best").drop("is_best"), "series_id", "left").withColumns(
         {name: F.expr(f"coalesce({name}, {default})") for name, default in constant.items()}
     )

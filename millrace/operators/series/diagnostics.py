@@ -34,13 +34,14 @@ def autocorrelations(series: DataFrame, max_lag: int = 24) -> DataFrame:
     )
     ratios = ", ".join(f"try_divide(sum(at_{lag}), sum(e * e))" for lag in lags)
     by_series = products.groupBy("series_id").agg(F.expr(f"slice(array({ratios}), 1, int(count(1) - 1)) AS ratios"))
-    return by_series.selectExpr("series_id", "posexplode(ratios)").selectExpr("series_id", "pos + 1 AS lag", "col AS acf")
+    by_lag = by_series.selectExpr("series_id", "posexplode(ratios) AS (position, acf)")
+    return by_lag.selectExpr("series_id", "position + 1 AS lag", "acf")
 
 
 def unit_root_test(packed: DataFrame) -> DataFrame:
     """The augmented Dickey-Fuller test of packed series: ``n``, ``lags``, ``statistic`` and ``p_value``.
 
-    It allows for a constant and a trend. The last two are null where the regression is not unique or leaves no residual.
+    It allows for a constant and a trend. The result is null if the regression is not unique or leaves no residual.
     """
 
     @F.pandas_udf("lags int, statistic double, p_value double")

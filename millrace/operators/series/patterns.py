@@ -44,10 +44,12 @@ def kernel_estimates(
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for series_id, asking, library in zip(batch["series_id"].to_pylist(), batch["ticks"], batch["library"]):
-                (t, _, patterns), (_, outcomes, known) = _examples(asking, "asks", reach), _examples(library, "teaches", reach)
+                t, _, patterns = _examples(asking, "asks", reach)
+                _, outcomes, known = _examples(library, "teaches", reach)
                 columns = [np.full(len(t), series_id), t, np.full(len(t), len(outcomes))]
                 for horizon in horizons:
-                    weights = np.exp(sharpness * _standardized(patterns[:, -horizon:]) @ _standardized(known[:, -horizon:]).T)
+                    correlations = _standardized(patterns[:, -horizon:]) @ _standardized(known[:, -horizon:]).T
+                    weights = np.exp(sharpness * correlations)
                     columns += [weights @ outcomes, weights.sum(axis=1)]
                 yield pa.record_batch(columns, ["series_id", "t", "n_library", *sums])
 
@@ -58,9 +60,9 @@ def kernel_estimates(
     # Blocks are paired by their keys and spread out first, so that no task has to copy a whole series.
     pairs = spread(asking.drop("ticks").join(teaching.drop("library"), "series_id", "left"), "series_id", "block")
     tiles = pairs.join(asking, ["series_id", "block"]).join(teaching, ["series_id", "library_block"], "left")
-    partial = tiles.withColumn("library", F.coalesce("library", F.slice("ticks", 1, 0))).mapInArrow(
-        weigh, ", ".join([f"series_id long, t {dict(ticks.dtypes)['t']}, n_library long", *(f"{name} double" for name in sums)])
-    )
+    schema = "series_id long, t int, n_library long, " + ", ".join(f"{name} double" for name in sums)
+    no_ticks = F.slice("ticks", 1, 0)
+    partial = tiles.withColumn("library", F.coalesce("library", no_ticks)).mapInArrow(weigh, schema)
     estimates = partial.groupBy("series_id", "t").agg(
         F.sum("n_library").alias("n_library"),
         *(F.expr(f"try_divide(sum(weighted_{h}), sum(weight_{h})) AS estimate_{h}") for h in horizons),
@@ -70,7 +72,8 @@ def kernel_estimates(
 
 def _blocks(ticks: DataFrame, reach: int, block_ticks: int) -> DataFrame:
     """Each block's ``ticks`` in order, led by the ``reach`` ticks before it, which only complete its patterns."""
-    copies = ticks.selectExpr("*", f"explode(sequence(floor(t / {block_ticks}), floor((t + {reach}L) / {block_ticks}))) AS block")
+    blocks = f"sequence(floor(t / {block_ticks}), floor((t + {reach}L) / {block_ticks}))"
+    copies = ticks.selectExpr("*", f"explode({blocks}) AS block")
     own = F.expr(f"block = floor(t / {block_ticks})")
     return (
         copies.withColumns({role: F.col(role) & own for role in ("asks", "teaches")})

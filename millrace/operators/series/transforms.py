@@ -38,7 +38,8 @@ def decompose(packed: DataFrame, period: int = 12, passes: int = 2) -> DataFrame
         return pd.DataFrame(map(split, all_values), columns=["seasonal", "trend"])
 
     decomposed = packed.where(F.size("values") > 2 * period).withColumn("parts", parts.asNondeterministic()("values"))
-    return decomposed.selectExpr(*packed.columns, "parts.*", "zip_with(values, parts.seasonal, (y, s) -> y - s) AS adjusted")
+    adjusted = "zip_with(values, parts.seasonal, (y, season) -> y - season) AS adjusted"
+    return decomposed.selectExpr(*packed.columns, "parts.*", adjusted)
 
 
 def _loess_kernels(span: int) -> np.ndarray:
@@ -84,7 +85,10 @@ def difference_until_stationary(packed: DataFrame, max_differences: int = 2) ->
     for _ in range(max_differences):
         tested = _with_deviations(state).withColumn("is_stationary", F.expr(f"is_stationary OR {_passes_kpss()}"))
         state = tested.selectExpr(
-            *others, f"IF(is_stationary, values, {differenced}) AS values", "d + int(NOT is_stationary) AS d", "is_stationary"
+            *others,
+            f"IF(is_stationary, values, {differenced}) AS values",
+            "d + int(NOT is_stationary) AS d",
+            "is_stationary",
         )
     return state.selectExpr(*others, "d", f"transform(values, y -> IF(abs(y) <= {TOLERANCE!r}, 0D, y)) AS values")
 
@@ -92,7 +96,8 @@ def difference_until_stationary(packed: DataFrame, max_differences: int = 2) ->
 def _with_deviations(packed: DataFrame) -> DataFrame:
     """Add the ``deviations`` of ``values`` from their mean."""
     mean = "try_divide(aggregate(values, 0D, (total, y) -> total + y), size(values))"
-    return packed.selectExpr("*", f"zip_with(values, array_repeat({mean}, size(values)), (y, m) -> y - m) AS deviations")
+    deviations = f"zip_with(values, array_repeat({mean}, size(values)), (y, mean) -> y - mean)"
+    return packed.withColumn("deviations", F.expr(deviations))
 
 
 def _lagged_products(array: str, lag: str) -> str:

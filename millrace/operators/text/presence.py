@@ -64,7 +64,7 @@ class TellingWords:
 
 @dataclass(frozen=True)
 class PresenceModel:
-    """A linear model: the log odds of the positive class are ``intercept`` plus the ``weight`` of each ``word`` present.
+    """The log odds of the positive class are ``intercept`` plus the ``weight`` of each ``word`` that is present.
 
     The intercept is None, and so is every prediction, if a class had no training document.
     """
@@ -78,8 +78,10 @@ class PresenceModel:
         positive, negative = features.n_positive, features.n_negative
         odds = features.words.selectExpr(
             "word",
-            f"ln((positives + 1) / {positive + 2}) - ln((negatives + 1) / {negative + 2}) AS present",
-            f"ln(({positive + 1} - positives) / {positive + 2}) - ln(({negative + 1} - negatives) / {negative + 2}) AS absent",
+            f"(positives + 1) / {positive + 2} AS p",
+            f"(negatives + 1) / {negative + 2} AS q",
+            "ln(p / q) AS present",
+            "ln((1 - p) / (1 - q)) AS absent",
         )
         intercept = None
         if positive and negative:
@@ -102,7 +104,8 @@ class PresenceModel:
         """The documents with ``log_odds`` in place of ``tokens``."""
         others = [name for name in documents.columns if name != "tokens"]
         evidence = F.coalesce(F.sum("weight"), F.lit(0.0)) + F.lit(self.intercept)
-        return _distinct_words(documents).join(self.weights, "word", "left").groupBy(*others).agg(evidence.alias("log_odds"))
+        weighted = _distinct_words(documents).join(self.weights, "word", "left")
+        return weighted.groupBy(*others).agg(evidence.alias("log_odds"))
 
     def save(self, path: str) -> PresenceModel:
         """Store the model as a new table, with the intercept under a null word, and return the stored copy."""

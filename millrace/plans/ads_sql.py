@@ -6,7 +6,8 @@ lines AS (
            try_cast(round(bid_value * 100) AS BIGINT) AS bid, try_cast(round(budget * 100) AS BIGINT) AS funds
     FROM ad_bids),
 budgets AS (
-    SELECT market_id, advertiser_id, arg_max(funds, line_no) AS budget FROM lines WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL),
+    SELECT market_id, advertiser_id, arg_max(funds, line_no) AS budget
+    FROM lines WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL),
 bids AS (SELECT * FROM lines JOIN budgets USING (market_id, advertiser_id) WHERE keyword IS NOT NULL AND bid > 0)"""
 
 BID_BOOK_SQL = f"""
@@ -19,7 +20,8 @@ FROM bids GROUP BY market_id, keyword"""
 SUBMARKETS_SQL = f"""
 WITH RECURSIVE {_BIDS},
 rivals AS (
-    SELECT DISTINCT market_id, a.advertiser_id, b.advertiser_id AS rival FROM bids a JOIN bids b USING (market_id, keyword)),
+    SELECT DISTINCT market_id, a.advertiser_id, b.advertiser_id AS rival
+    FROM bids a JOIN bids b USING (market_id, keyword)),
 reached AS (
     SELECT * FROM rivals
     UNION SELECT r.market_id, r.advertiser_id, n.rival

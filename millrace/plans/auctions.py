@@ -132,7 +132,8 @@ def auction_reduced_model(spark: SparkSession, tables: str) -> DataFrame:
     full = fit_full_model(auctions)
     reduced = fit_logistic(auctions, full.significant(), LABEL)
     comparison = zip(_DEVIANCE_TEST_SCHEMA.items(), deviance_test(reduced, full))
-    return reduced.coefficients(spark).withColumns({name: F.lit(value).cast(kind) for (name, kind), value in comparison})
+    constants = {name: F.lit(value).cast(kind) for (name, kind), value in comparison}
+    return reduced.coefficients(spark).withColumns(constants)
 
 
 def auction_overdispersion(spark: SparkSession, tables: str) -> DataFrame:

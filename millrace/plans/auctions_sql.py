@@ -38,7 +38,7 @@ recoded AS (
     LEFT JOIN merged c ON c.factor_no = 3 AND c.level = end_day
     LEFT JOIN merged d ON d.factor_no = 4 AND d.level = duration_days::VARCHAR)
 SELECT line_no, category, currency, end_day, duration_days,
-       string_agg(CASE WHEN [category, currency, end_day, duration_days::VARCHAR][factor_no] = level THEN '1' ELSE '0' END,
+       string_agg(IF([category, currency, end_day, duration_days::VARCHAR][factor_no] = level, '1', '0'),
                   '' ORDER BY factor_no, place) AS indicators
 FROM recoded, merged WHERE parent IS NULL GROUP BY ALL"""
 

@@ -1,7 +1,8 @@
 """The corpus queries in plain DuckDB SQL, as an independent statement of their results."""
 
 TOKENIZED_POSTS_SQL = """
-SELECT * EXCLUDE (body), list_transform(regexp_extract_all(body, '[^[:space:]]{3,}'), lambda piece: lower(piece)) AS tokens
+SELECT * EXCLUDE (body),
+       list_transform(regexp_extract_all(body, '[^[:space:]]{3,}'), lambda piece: lower(piece)) AS tokens
 FROM (SELECT DISTINCT * FROM posts) WHERE len(tokens) > 0"""
 
 TAGGED_TOKENS_SQL = r"""
@@ -24,4 +25,5 @@ VOCABULARY_SQL = f"""
 WITH counts AS (
     SELECT word, count(*) AS n_occurrences, count(DISTINCT post_id) AS n_posts
     FROM (SELECT post_id, unnest(tokens) AS word FROM ({TOKENIZED_POSTS_SQL})) GROUP BY word HAVING count(*) >= 5)
-SELECT word, row_number() OVER (ORDER BY n_occurrences DESC, word) - 1 AS word_index, n_occurrences, n_posts FROM counts"""
+SELECT word, row_number() OVER (ORDER BY n_occurrences DESC, word) - 1 AS word_index, n_occurrences, n_posts
+FROM counts"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,8 @@ _CAN_BE_MODELLED = f"size(values) >= {2 * PERIOD} AND {_VARIES}"
 
 def monthly_series(lines: DataFrame) -> DataFrame:
     """The monthly series among raw observation lines, revised and without gaps."""
-    return calendar.fill_gaps(calendar.latest_values(lines.where("kind = 'monthly'").select("series_id", "t", "y", "line_no")))
+    observations = lines.where("kind = 'monthly'").select("series_id", "t", "y", "line_no")
+    return calendar.fill_gaps(calendar.latest_values(observations))
 
 
 @dataclass(frozen=True)
@@ -49,13 +51,15 @@ class ForecastStudy:
         """The forecast and its bands on the modelled scale, and ``y_forecast`` on the original one."""
         ahead = arma.with_forecast(arma.with_best_model(self.series, self.candidates), horizon)
         last, before = "element_at(adjusted, -1)", "element_at(adjusted, -2)"
-        restored = (
-            ahead.withColumn("levels", F.expr(f"IF(d = 2, {_running_sums('forecast', f'{last} - {before}')}, forecast)"))
-            .withColumn("levels", F.expr(f"IF(d > 0, {_running_sums('levels', last)}, levels)"))
-            .withColumn("levels", F.expr(f"transform(levels, (y, i) -> y + element_at(seasonal, i % {PERIOD} - {PERIOD}))"))
-            .withColumn("last_t", F.col("last_t") + horizon)
+        slopes = f"IF(d = 2, {_running_sums('forecast', f'{last} - {before}')}, forecast)"
+        levels = f"IF(d > 0, {_running_sums('slopes', last)}, slopes)"
+        with_season = f"transform({levels}, (y, i) -> y + element_at(seasonal, i % {PERIOD} - {PERIOD}))"
+        restored = ahead.withColumn("slopes", F.expr(slopes)).withColumns(
+            {"restored": F.expr(with_season), "last_t": F.col("last_t") + horizon}
+        )
+        rows = calendar.unpack(
+            restored, "d", "p", "q", forecast="forecast", std_error="std_errors", y_forecast="restored"
         )
-        rows = calendar.unpack(restored, "d", "p", "q", forecast="forecast", std_error="std_errors", y_forecast="levels")
         banded = arma.with_bands(rows)
         return banded.select(*(name for name in banded.columns if name != "y_forecast"), "y_forecast")
 
@@ -66,12 +70,13 @@ class ForecastStudy:
         }
 
     def autocorrelations(self) -> DataFrame:
-        """Each series' autocorrelations before and after differencing, told apart by ``stage``."""
-        before, after = (
+        """The autocorrelations before and after differencing, and of the model's residuals, told apart by ``stage``."""
+        residuals = arma.with_best_model(self.series, self.candidates).withColumn("values", F.col("residuals"))
+        by_stage = (
             diagnostics.autocorrelations(calendar.unpack(series, y="values")).withColumn("stage", F.lit(stage))
-            for stage, series in self._stages().items()
+            for stage, series in (self._stages() | {"residuals": residuals}).items()
         )
-        return before.union(after)
+        return functools.reduce(DataFrame.union, by_stage)
 
     def diagnostics(self) -> DataFrame:
         """One row per series with the evidence behind its forecast.
@@ -124,7 +129,8 @@ def monthly_series_filled(spark: SparkSession, tables: str) -> DataFrame:
 
 def seasonal_decomposition(spark: SparkSession, tables: str) -> DataFrame:
     """Every series of over two years split into season, trend and remainder, with its adjusted values."""
-    parts = calendar.unpack(transforms.decompose(_packed(spark, tables), PERIOD), y="values", seasonal="seasonal", trend="trend")
+    decomposed = transforms.decompose(_packed(spark, tables), PERIOD)
+    parts = calendar.unpack(decomposed, y="values", seasonal="seasonal", trend="trend")
     return parts.selectExpr("*", "y - seasonal - trend AS remainder", "y - seasonal AS adjusted")
 
 

@@ -2,7 +2,8 @@
 
 FILLED_SERIES_SQL = """
 WITH known AS (
-    SELECT series_id, t, arg_max(y, line_no) AS y FROM series_values WHERE kind = 'monthly' AND isfinite(y) GROUP BY ALL),
+    SELECT series_id, t, arg_max(y, line_no) AS y
+    FROM series_values WHERE kind = 'monthly' AND isfinite(y) GROUP BY ALL),
 months AS (SELECT series_id, unnest(generate_series(min(t), max(t)))::INT AS t FROM known GROUP BY series_id)
 SELECT m.series_id, m.t, CASE WHEN a.t = m.t THEN a.y ELSE a.y + (b.y - a.y) * (m.t - a.t) / (b.t - a.t) END AS y,
        a.t != m.t AS is_filled
@@ -41,10 +42,11 @@ WITH lagged AS (
     SELECT series_id, t, differenced AS y, lag(differenced) OVER in_time AS a, lag(differenced, 2) OVER in_time AS b
     FROM ({DIFFERENCED_SERIES_SQL})
     WINDOW in_time AS (PARTITION BY series_id ORDER BY t), whole AS (PARTITION BY series_id)
-    QUALIFY b IS NOT NULL AND count(*) OVER whole >= 24 AND max(differenced) OVER whole - min(differenced) OVER whole > 1e-9),
+    QUALIFY b IS NOT NULL AND count(*) OVER whole >= 24
+        AND max(differenced) OVER whole - min(differenced) OVER whole > 1e-9),
 fits AS (
     SELECT series_id, avg(y) AS my, avg(a) AS ma, avg(b) AS mb,
-           CASE WHEN abs(corr(a, b)) < 1 - 1e-12 THEN var_pop(a) * var_pop(b) - pow(covar_pop(a, b), 2) END AS determinant,
+           IF(abs(corr(a, b)) < 1 - 1e-12, var_pop(a) * var_pop(b) - pow(covar_pop(a, b), 2), NULL) AS determinant,
            (covar_pop(y, a) * var_pop(b) - covar_pop(y, b) * covar_pop(a, b)) / determinant AS wa,
            (covar_pop(y, b) * var_pop(a) - covar_pop(y, a) * covar_pop(a, b)) / determinant AS wb
     FROM lagged GROUP BY series_id),

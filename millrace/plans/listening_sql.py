@@ -8,7 +8,8 @@ artists AS (
     SELECT item_id, arg_max(entry, line_no) AS artist_name FROM lookup_lines
     WHERE list_name = 'artists' AND entry IS NOT NULL GROUP BY item_id),
 pairs AS (
-    SELECT user_id, coalesce(good_id, artist_id) AS artist_id, sum(play_count)::BIGINT AS total_plays, count(*) AS n_lines
+    SELECT user_id, coalesce(good_id, artist_id) AS artist_id,
+           sum(play_count)::BIGINT AS total_plays, count(*) AS n_lines
     FROM plays LEFT JOIN aliases ON artist_id = item_id WHERE artist_id IS NOT NULL AND play_count > 0 GROUP BY 1, 2)
 SELECT pairs.*, artist_name FROM pairs LEFT JOIN artists ON artist_id = item_id"""
 

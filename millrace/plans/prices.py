@@ -43,7 +43,9 @@ class PriceModel:
         test = examples.where("stage = 'test'")
         blends = least_squares(examples.where("stage = 'train2'"), ESTIMATES, "y", ["series_id"])
         sized = blends.join(test.groupBy("series_id").agg(F.count("*").alias("n_test")), "series_id")
-        usable = sized.where(f"weights IS NOT NULL AND least(n, n_test) >= {MIN_EXAMPLES}").withColumnRenamed("n", "n_fit")
+        usable = sized.withColumnRenamed("n", "n_fit").where(
+            f"weights IS NOT NULL AND least(n_fit, n_test) >= {MIN_EXAMPLES}"
+        )
         return cls(attach(test, usable, "series_id").withColumn("predicted", linear_prediction(ESTIMATES)))
 
     def predictions(self) -> DataFrame:

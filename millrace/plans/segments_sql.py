@@ -22,8 +22,9 @@ _COSINE = "coalesce(list_cosine_similarity(a.attrs, b.attrs), 0)"
 
 FRIEND_SIMILARITY_SQL = f"""
 WITH {_MEMBERS},
-friends AS (SELECT DISTINCT least(src, dst) AS member_a, greatest(src, dst) AS member_b FROM friendships WHERE src != dst)
-SELECT member_a, member_b, CASE WHEN a.member_id IS NOT NULL AND b.member_id IS NOT NULL THEN {_COSINE} END AS similarity
+friends AS (
+    SELECT DISTINCT least(src, dst) AS member_a, greatest(src, dst) AS member_b FROM friendships WHERE src != dst)
+SELECT member_a, member_b, IF(a.member_id IS NULL OR b.member_id IS NULL, NULL, {_COSINE}) AS similarity
 FROM friends LEFT JOIN described a ON a.member_id = member_a LEFT JOIN described b ON b.member_id = member_b"""
 
 HOUSE_MODULARITY_SQL = f"""

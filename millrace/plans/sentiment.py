@@ -74,7 +74,8 @@ def evaluate_bag_of_words(documents: DataFrame, stop_words: DataFrame, folder: s
     features = TellingWords.select(train, stop_words)
     features.words.write.parquet(f"{folder}/vocabulary")
     models = {"naive_bayes": PresenceModel.naive_bayes(features), "logistic": PresenceModel.logistic(features, train)}
-    return scorecard({name: with_verdict(model.save(f"{folder}/{name}").log_odds(test)) for name, model in models.items()})
+    saved = {name: model.save(f"{folder}/{name}") for name, model in models.items()}
+    return scorecard({name: with_verdict(model.log_odds(test)) for name, model in saved.items()})
 
 
 def evaluate_post_vectors(documents: DataFrame, post_vectors: DataFrame, folder: str) -> DataFrame:
@@ -107,7 +108,9 @@ def post_lexicon_scores(spark: SparkSession, tables: str) -> DataFrame:
     """The number of positive and of negative words in every post."""
     hits = count_hits(load(spark, tables, "posts"), "body", load_lexicon(spark, tables), "post_id")
     # Redelivered posts are exact copies. Dividing by their number saves shuffling the text to drop them.
-    return hits.selectExpr("post_id", *(f"{name} div n_messages AS {name}" for name in ("positive_hits", "negative_hits")))
+    return hits.selectExpr(
+        "post_id", "positive_hits div n_messages AS positive_hits", "negative_hits div n_messages AS negative_hits"
+    )
 
 
 def discriminative_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
@@ -159,7 +162,8 @@ def sentiment_frozen_vectors(spark: SparkSession, tables: str) -> DataFrame:
     everything = materialize(post_documents(posts.drop("sent_at")))
     pretrained = training.train(everything, CBOW).save(f"{folder}/pretrained")
     documents = everything.where(_LABELLED)
-    return evaluate_post_vectors(documents, training.infer_document_vectors(documents, pretrained, FROZEN_PARAGRAPHS), folder)
+    post_vectors = training.infer_document_vectors(documents, pretrained, FROZEN_PARAGRAPHS)
+    return evaluate_post_vectors(documents, post_vectors, folder)
 
 
 def run_sentiment(
@@ -184,8 +188,10 @@ def run_sentiment(
         stop_list = read_word_list(spark, stop_words) if stop_words else small_table(spark, english, "entry string")
         scores = evaluate_bag_of_words(documents, stop_list, output)
     elif method == "paragraph_vectors":
-        scores = evaluate_post_vectors(documents, training.train(documents, MEMORY_PARAGRAPHS).document_vectors(), output)
+        model = training.train(documents, MEMORY_PARAGRAPHS).save(f"{output}/embeddings")
+        scores = evaluate_post_vectors(documents, model.document_vectors(), output)
     else:
         model = training.Embeddings.load(spark, pretrained)
-        scores = evaluate_post_vectors(documents, training.infer_document_vectors(documents, model, FROZEN_PARAGRAPHS), output)
+        post_vectors = training.infer_document_vectors(documents, model, FROZEN_PARAGRAPHS)
+        scores = evaluate_post_vectors(documents, post_vectors, output)
     write_tables(output, scores=scores)

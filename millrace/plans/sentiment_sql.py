@@ -4,11 +4,12 @@ from millrace.plans.corpus_sql import TOKENIZED_POSTS_SQL
 
 HITS_PER_ROW_SQL = """
 WITH lists AS (
-    SELECT list(entry) FILTER (list_name = 'positive') AS positive, list(entry) FILTER (list_name = 'negative') AS negative
+    SELECT list(entry) FILTER (list_name = 'positive') AS positive,
+           list(entry) FILTER (list_name = 'negative') AS negative
     FROM lookup_lines WHERE entry != '')
 SELECT post_id, sent_at,
-       coalesce(len(list_filter(string_split(body, ' '), lambda piece: list_contains(positive, piece))), 0) AS positive_hits,
-       coalesce(len(list_filter(string_split(body, ' '), lambda piece: list_contains(negative, piece))), 0) AS negative_hits
+       coalesce(len(list_filter(string_split(body, ' '), lambda w: list_contains(positive, w))), 0) AS positive_hits,
+       coalesce(len(list_filter(string_split(body, ' '), lambda w: list_contains(negative, w))), 0) AS negative_hits
 FROM posts, lists"""
 
 LEXICON_SCORES_SQL = f"SELECT DISTINCT post_id, positive_hits, negative_hits FROM ({HITS_PER_ROW_SQL})"
@@ -52,7 +53,8 @@ WITH usable AS (
     SELECT * FROM embeddings WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64),
 cells AS (SELECT vec_id, label, generate_subscripts(embedding, 1) AS dim, unnest(embedding)::DOUBLE AS x FROM usable),
 smoothing AS (
-    SELECT 1e-9 * max(spread) AS epsilon FROM (SELECT var_pop(x) AS spread FROM cells WHERE label IS NOT NULL GROUP BY dim)),
+    SELECT 1e-9 * max(spread) AS epsilon
+    FROM (SELECT var_pop(x) AS spread FROM cells WHERE label IS NOT NULL GROUP BY dim)),
 classes AS (
     SELECT label AS class, dim, count(*) AS n, avg(x) AS mean, var_pop(x) + epsilon AS variance
     FROM cells, smoothing WHERE label IS NOT NULL AND epsilon > 0 GROUP BY label, dim, epsilon),
@@ -60,6 +62,6 @@ scores AS (
     SELECT vec_id, class, ln(n) - sum(ln(variance) + pow(x - mean, 2) / variance) / 2 AS score
     FROM cells JOIN classes USING (dim) GROUP BY vec_id, class, n),
 best AS (
-    SELECT vec_id, first(class ORDER BY score DESC, class) AS predicted, 1 / sum(exp(score - top)) AS probability
+    SELECT vec_id, min(class) FILTER (score > top - 1e-9) AS predicted, 1 / sum(exp(score - top)) AS probability
     FROM (SELECT *, max(score) OVER (PARTITION BY vec_id) AS top FROM scores) GROUP BY vec_id)
 SELECT vec_id, label, predicted, probability FROM usable LEFT JOIN best USING (vec_id)"""

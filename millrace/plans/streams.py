@@ -51,7 +51,9 @@ def _read_lexicon(spark: SparkSession, positive: str, negative: str) -> DataFram
     return build_lexicon(read_word_list(spark, positive), read_word_list(spark, negative))
 
 
-def run_publish_posts(spark: SparkSession, source: str, target: str, checkpoint: str, seconds: float | None = None) -> None:
+def run_publish_posts(
+    spark: SparkSession, source: str, target: str, checkpoint: str, seconds: float | None = None
+) -> None:
     """Publish the posts arriving in a folder as text messages, to a topic or to a folder."""
     endpoints.publish(endpoints.read_posts(spark, source), target, checkpoint, seconds)
 
@@ -74,7 +76,9 @@ def run_sentiment_totals(
     return totals.read()
 
 
-def run_classify_posts(spark: SparkSession, source: str, model: str, output: str, seconds: float | None = None) -> DataFrame:
+def run_classify_posts(
+    spark: SparkSession, source: str, model: str, output: str, seconds: float | None = None
+) -> DataFrame:
     """Classify the posts of a topic or a folder with a saved bag-of-words model, and count verdicts per minute."""
     verdicts = VerdictCounts(spark, output)
     verdicts.run(endpoints.read_posts(spark, source), PresenceModel.load(spark, model), seconds)

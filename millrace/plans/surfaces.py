@@ -87,7 +87,9 @@ def training_sample(pairs: DataFrame, clean_per_subset: int = CLEAN_PER_SUBSET,
     kept = materialize(pairs.where("defect = 1").union(clean))
     test = kept.where("subset = 'Test'")
     quick = sample_n(test, key, QUICK_TEST_IMAGES, seed + 1).selectExpr(*key, "true AS drawn")
-    train = mark_exact_sample(kept.where("subset = 'Train'"), key, lambda n: F.ceil(n / VALIDATION_ONE_IN), seed + 2, "drawn")
+    train = mark_exact_sample(
+        kept.where("subset = 'Train'"), key, lambda n: F.ceil(n / VALIDATION_ONE_IN), seed + 2, "drawn"
+    )
     return train.selectExpr(*pairs.columns, "IF(drawn, 'validation', 'train') AS role", "false AS quick_test").union(
         test.join(quick, key, "left").selectExpr(*pairs.columns, "'test'", "drawn IS NOT NULL")
     )
@@ -95,7 +97,8 @@ def training_sample(pairs: DataFrame, clean_per_subset: int = CLEAN_PER_SUBSET,
 
 def segment_test_images(files: DataFrame, model: Model, with_masks: bool = True) -> DataFrame:
     """Every test pair whose files exist, scored by ``model``."""
-    pairs = with_contents(listed_pairs(files).where("subset = 'Test'"), files.where(F.col("file_path").contains("/Test/")))
+    in_test_folders = files.where(F.col("file_path").contains("/Test/"))
+    pairs = with_contents(listed_pairs(files).where("subset = 'Test'"), in_test_folders)
     return scoring.segment_images(pairs, model, with_masks=with_masks)
 
 
@@ -165,8 +168,8 @@ def run_defect_scoring(spark: SparkSession, source: str, output: str, model: str
     """Score the test photographs with a model, and write the masks, the Dice report and counts of skipped files."""
     files = read_files(spark, source)
     segmented = materialize(segment_test_images(files, read_model(spark, model)))
-    listed = listed_pairs(files).where("subset = 'Test'").join(segmented.select("image_path", "readable"), "image_path", "left")
-    skipped = listed.selectExpr(
+    listed = listed_pairs(files).where("subset = 'Test'")
+    skipped = listed.join(segmented, "image_path", "left").selectExpr(
         "count(*) AS n_listed", "count_if(readable IS NULL) AS n_missing", "count_if(NOT readable) AS n_unreadable"
     )
     write_tables(output, masks=mask_scores(segmented), dice=dice_by_class(segmented), skipped=skipped)

@@ -18,7 +18,8 @@ ANALOGY_VOCABULARY = 30_000
 
 
 def _pretrained(spark: SparkSession, tables: str) -> DataFrame:
-    return vector_files.parse_word_vectors(load_list(spark, tables, "vectors"), DIMS, load_list(spark, tables, "counts"))
+    vector_lines, count_lines = load_list(spark, tables, "vectors"), load_list(spark, tables, "counts")
+    return vector_files.parse_word_vectors(vector_lines, DIMS, count_lines)
 
 
 def _questions(spark: SparkSession, tables: str) -> DataFrame:

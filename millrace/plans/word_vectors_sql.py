@@ -25,7 +25,8 @@ _MULTIPLIED = """(1 + list_dot_product(w.unit, b.unit)) / 2 * (1 + list_dot_prod
 
 def _completions(vocabulary: str, score: str, top: int) -> str:
     return f"""
-    SELECT line_no, (row_number() OVER (PARTITION BY line_no ORDER BY round(score, 12) DESC, word))::INT AS place, word, score
+    SELECT line_no, (row_number() OVER (PARTITION BY line_no ORDER BY round(score, 12) DESC, word))::INT AS place,
+           word, score
     FROM (SELECT line_no, w.word, {score} AS score
           FROM questions JOIN {vocabulary} a ON a.word = asked[1] JOIN {vocabulary} b ON b.word = asked[2]
           JOIN {vocabulary} c ON c.word = asked[3] JOIN {vocabulary} w ON w.word NOT IN (a.word, b.word, c.word))
@@ -63,7 +64,8 @@ MOST_SIMILAR_MULTIPLIED_SQL = f"WITH {_INPUTS} {_completions('words', _MULTIPLIE
 
 ODD_WORD_SQL = f"""
 WITH {_INPUTS},
-known AS (SELECT line_no, word, unit FROM (SELECT line_no, unnest(asked) AS word FROM questions) JOIN words USING (word)),
+known AS (
+    SELECT line_no, word, unit FROM (SELECT line_no, unnest(asked) AS word FROM questions) JOIN words USING (word)),
 centres AS (
     SELECT line_no, list(total ORDER BY i) AS centre
     FROM (SELECT line_no, i, sum(unit[i]) AS total FROM known, range(1, 33) dims(i) GROUP BY ALL) GROUP BY line_no),

@@ -117,7 +117,7 @@ def spread_if_small(df: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def spread_evenly(df: DataFrame, number: Column) -> DataFrame:
-    """Like :func:`spread` for a few heavy rows: consecutive numbers go to different tasks, where hashes might collide."""
+    """Like :func:`spread` for a few heavy rows, whose hashes might collide: consecutive numbers get different tasks."""
     tasks = task_count(df.sparkSession)
     return df.repartitionById(tasks, F.pmod(number, F.lit(tasks)).cast("int"))
 

@@ -46,4 +46,6 @@ class CommitLog:
         """The rows of the given commits, or of all."""
         paths = self._paths()
         chosen = [paths[number] for number in (paths if numbers is None else numbers)]
-        return self.spark.read.schema(self.schema).parquet(*chosen) if chosen else small_table(self.spark, [], self.schema)
+        if not chosen:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*chosen)

@@ -57,16 +57,20 @@ def rejected_lines(lines: DataFrame, dims: int) -> DataFrame:
 
 
 def parse_word_vectors(lines: DataFrame, dims: int, count_lines: DataFrame | None = None) -> DataFrame:
-    """Each ``word`` with its last usable ``vector``, that at ``unit`` length, and its last count as ``n_occurrences``."""
+    """Each ``word`` with its last usable ``vector``, that at ``unit`` length, and its last ``n_occurrences``.
+
+    Without ``count_lines`` the counts fall by one per line, which keeps the order of the file.
+    """
     usable = _checked(lines, dims).where("problem IS NULL").select("word", "line_no", "vector")
-    words = keep_last(usable, ["word"], "line_no").select("word", "vector", vectors.unit("vector").alias("unit"))
+    words = keep_last(usable, ["word"], "line_no").withColumn("unit", vectors.unit("vector"))
     if count_lines is None:
-        return words.withColumn("n_occurrences", F.lit(None).cast("long"))
+        last_line = lines.agg(F.max("line_no")).scalar()
+        return words.withColumn("n_occurrences", last_line - F.col("line_no") + 1).drop("line_no")
     fields = count_lines.select("line_no", pieces("entry").alias("fields"))
     counts = fields.where((F.size("fields") == 2) & F.get("fields", 1).rlike(_WHOLE_NUMBER)).selectExpr(
         "get(fields, 0) AS word", "line_no", "try_cast(get(fields, 1) AS long) AS n_occurrences"
     )
-    return words.join(keep_last(counts, ["word"], "line_no").drop("line_no"), "word", "left")
+    return words.join(keep_last(counts, ["word"], "line_no"), "word", "left").drop("line_no")
 
 
 def write_word_vectors(word_vectors: DataFrame, dims: int, vector_path: str, count_path: str | None = None) -> None:
@@ -91,7 +95,7 @@ def parse_questions(lines: DataFrame) -> DataFrame:
 
 
 def parse_sectioned_questions(lines: DataFrame) -> DataFrame:
-    """The questions with the ``section`` named by the nearest earlier ``: name`` line. Those before any are left out."""
+    """The questions that follow a ``: name`` line, with the nearest such name as their ``section``."""
     marked = lines.dropna(subset="entry").select(
         "line_no", "entry", F.col("entry").startswith(_SECTION_PREFIX).cast("int").alias("opens")
     )

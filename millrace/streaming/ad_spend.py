@@ -23,8 +23,9 @@ class AdSpend:
     def __init__(self, bid_lines: DataFrame, folder: str, policy: str = "msvv"):
         spark = bid_lines.sparkSession
         self._bid_lines, self._folder, self._policy = bid_lines, folder, allocation.check_policy(policy)
-        self._decisions = CommitLog(spark, f"{folder}/decisions", "seq long, market_id long, advertiser_id long, price_cents long")
-        self._ledgers = CommitLog(spark, f"{folder}/ledgers", "market_id long, advertiser_id long, n_wins long, spent_cents long")
+        account = "market_id long, advertiser_id long"
+        self._decisions = CommitLog(spark, f"{folder}/decisions", f"seq long, {account}, price_cents long")
+        self._ledgers = CommitLog(spark, f"{folder}/ledgers", f"{account}, n_wins long, spent_cents long")
 
     def run(self, queries: DataFrame, seconds: float | None = None) -> None:
         """Consume a stream of queries."""

@@ -6,8 +6,6 @@ need Spark's Kafka connector on the class path.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -55,13 +53,13 @@ def from_records(records: DataFrame) -> DataFrame:
     keyed = records.withColumn("ours", F.from_json(F.col("key").cast("string"), "post_id long, sent_at string"))
     return keyed.selectExpr(
         "coalesce(ours.post_id, xxhash64(topic, partition, offset)) AS post_id",
-        "IF(ours.post_id IS NULL, convert_timezone('UTC', timestamp), try_cast(ours.sent_at AS timestamp_ntz)) AS sent_at",
+        "IF(ours.post_id IS NULL, convert_timezone('UTC', timestamp), to_timestamp_ntz(ours.sent_at)) AS sent_at",
         "string(value) AS body",
     )
 
 
 def read_posts(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of ``post_id``, ``sent_at`` and ``body`` from a topic, or from a folder of posts or published messages."""
+    """A stream of ``post_id``, ``sent_at`` and ``body`` from a topic, or from a folder of posts or messages."""
     if topic := _topic(source):
         options = {"kafka.bootstrap.servers": topic[0], "subscribe": topic[1], "startingOffsets": "earliest"}
         return from_records(spark.readStream.format("kafka").options(**options).load())

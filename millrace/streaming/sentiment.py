@@ -34,7 +34,8 @@ class IntervalHistory:
         counts = count_hits(posts, "body", lexicon, F.window("sent_at", self._interval)).selectExpr(
             "window.start AS interval_start", "n_messages AS n_posts", "positive_hits", "negative_hits"
         )
-        endpoints.run(counts.writeStream.outputMode("update").foreachBatch(store), f"{self._folder}/checkpoint", seconds)
+        writer = counts.writeStream.outputMode("update").foreachBatch(store)
+        endpoints.run(writer, f"{self._folder}/checkpoint", seconds)
 
     def read(self) -> DataFrame:
         """The current counts of every interval that holds a post."""
@@ -55,7 +56,8 @@ class RunningTotals:
             self._totals.commit(batch, totals.withColumn("batch", F.lit(batch).cast("long")), stateful=True)
 
         totals = count_hits(posts, "body", lexicon)
-        endpoints.run(totals.writeStream.outputMode("complete").foreachBatch(emit), f"{self._folder}/checkpoint", seconds)
+        writer = totals.writeStream.outputMode("complete").foreachBatch(emit)
+        endpoints.run(writer, f"{self._folder}/checkpoint", seconds)
 
     def history(self) -> DataFrame:
         """The totals as they stood after each ``batch``."""
@@ -93,4 +95,5 @@ class VerdictCounts:
 
     def read(self) -> DataFrame:
         """The current counts of every minute that holds a post."""
-        return self._counts.read().groupBy("minute_start").agg(F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"))
+        shares = self._counts.read()
+        return shares.groupBy("minute_start").sum("n_pos", "n_neg").toDF(*shares.columns)

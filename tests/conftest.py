@@ -81,7 +81,9 @@ def odd_posts(make_tables) -> str:
     posts = [(i, start + timedelta(seconds=70 - 10 * i) if i != 4 else None, *text) for i, text in enumerate(texts)]
     return make_tables(
         posts=[*posts, posts[0], posts[5], posts[0]],
-        documents=[(1, "w \n" * 2000, *[None] * 3), (2, "X\xa0y " * 1001, *[None] * 3), (3, " ", *[None] * 3), (4, *[None] * 4)],
+        documents=[
+            (1, "w \n" * 2000, *[None] * 3), (2, "X\xa0y " * 1001, *[None] * 3), (3, " ", *[None] * 3), (4, *[None] * 4)
+        ],
         lookup_lines=lookup_lines(
             positive=["good", "good", "", None, "both", " fine"], negative=["bad", "both"], stop=["the", "Bad", None]
         ),

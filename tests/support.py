@@ -64,6 +64,8 @@ def lines_in(folder) -> list[str]:
 def lookup_lines(**lists) -> list[tuple]:
     """Rows of ``lookup_lines``. An element of a list is an entry, or a tuple of item id, good id and entry."""
     rows = [
-        (name, *(line if isinstance(line, tuple) else (None, None, line))) for name, lines in lists.items() for line in lines
+        (name, *(line if isinstance(line, tuple) else (None, None, line)))
+        for name, lines in lists.items()
+        for line in lines
     ]
     return [(line_no, *row) for line_no, row in enumerate(rows)]

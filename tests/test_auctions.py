@@ -39,7 +39,9 @@ def design(small):
     """The full model's terms and the labels, built from the SQL level map."""
     columns, rows = run_sql("FROM auctions WHERE COLUMNS(*) IS NOT NULL AND competitive IN (0, 1)", small)
     data = dict(zip(columns, zip(*rows)))
-    merged = {(factor, level): label for factor, level, _, _, label in run_sql(auctions_sql.MERGED_LEVELS_SQL, small)[1]}
+    merged = {
+        (factor, level): label for factor, level, _, _, label in run_sql(auctions_sql.MERGED_LEVELS_SQL, small)[1]
+    }
     terms = {"intercept": np.ones(len(rows))} | {name: np.array(data[name], float) for name in auctions.MEASURES}
     for factor in auctions.FACTORS:
         labels = np.array([merged[factor, str(level)] for level in data[factor]])
@@ -138,7 +140,9 @@ def test_overdispersion(spark, values, expected):
 def test_least_squares_has_no_weights_without_a_unique_fit(spark):
     groups = {"exact": lambda i: i * i, "collinear": lambda i: 0.1 * i + 3, "constant": lambda i: 0.1}
     rows = [(name, i, b(i), 1 + 2 * i - 3 * b(i)) for name, b in groups.items() for i in range(6)]
-    fits = linear.least_squares(small_table(spark, rows, "g string, a double, b double, y double"), ["a", "b"], "y", ["g"])
+    fits = linear.least_squares(
+        small_table(spark, rows, "g string, a double, b double, y double"), ["a", "b"], "y", ["g"]
+    )
     weights = {row.g: row.weights for row in fits.collect()}
     assert weights == {"exact": pytest.approx([1, 2, -3]), "collinear": None, "constant": None}
 

@@ -27,7 +27,9 @@ DOCUMENTS = "doc_id long, tokens array<string>"
 def known_words(tables):
     """The vocabulary's counts, and every post's words that are in it."""
     posts = dict(run_sql(f"SELECT post_id, tokens FROM ({corpus_sql.TOKENIZED_POSTS_SQL})", tables)[1])
-    counts = {word: n for word, n in collections.Counter(w for tokens in posts.values() for w in tokens).items() if n >= 5}
+    counts = {
+        word: n for word, n in collections.Counter(w for tokens in posts.values() for w in tokens).items() if n >= 5
+    }
     return counts, {post: [word for word in tokens if word in counts] for post, tokens in posts.items()}
 
 
@@ -64,9 +66,13 @@ class TestOnPosts:
     def test_context_windows_follow_their_radius(self, spark, folder):
         _, posts = known_words(folder)
         rows = corpus.word_context_windows(spark, folder).collect()
-        assert sorted(row[:3] for row in rows) == sorted((p, i, w) for p, words in posts.items() for i, w in enumerate(words))
+        assert sorted(row[:3] for row in rows) == sorted(
+            (p, i, w) for p, words in posts.items() for i, w in enumerate(words)
+        )
         for post, pos, _, radius, context in rows:
-            assert context == " ".join(posts[post][max(pos - radius, 0) : pos] + posts[post][pos + 1 : pos + radius + 1])
+            assert context == " ".join(
+                posts[post][max(pos - radius, 0) : pos] + posts[post][pos + 1 : pos + radius + 1]
+            )
         radii = np.bincount([row.radius - 1 for row in rows], minlength=5)
         assert len(radii) == 5 and np.abs(radii - len(rows) / 5).max() <= 2.5 * math.sqrt(len(rows)) + 2
 
@@ -94,7 +100,10 @@ def test_word_vectors_group_words_of_one_sentiment(spark, large, query):
     rows = query(spark, large).collect()
     assert {row.word: row.n_occurrences for row in rows} == known_words(large)[0]
     assert all(len(row.vector) == 100 and 0 < np.linalg.norm(row.vector) < np.inf for row in rows)
-    lists = {name: set(entries) for name, entries in run_sql("SELECT list_name, list(entry) FROM lookup_lines GROUP BY 1", large)[1]}
+    lists = {
+        name: set(entries)
+        for name, entries in run_sql("SELECT list_name, list(entry) FROM lookup_lines GROUP BY 1", large)[1]
+    }
     positive = [row.vector for row in rows if row.word in lists["positive"] - lists["negative"]]
     negative = [row.vector for row in rows if row.word in lists["negative"] - lists["positive"]]
     assert mean_cosine(positive, positive) > mean_cosine(positive, negative) + 0.05
@@ -102,7 +111,9 @@ def test_word_vectors_group_words_of_one_sentiment(spark, large, query):
 
 def test_post_vectors_predict_held_out_labels(spark, large):
     vectors = corpus.post_paragraph_vectors(spark, large).toPandas().set_index("post_id")
-    _, posts = run_sql(f"SELECT post_id, split_name, polarity, len(tokens) FROM ({corpus_sql.TOKENIZED_POSTS_SQL})", large)
+    _, posts = run_sql(
+        f"SELECT post_id, split_name, polarity, len(tokens) FROM ({corpus_sql.TOKENIZED_POSTS_SQL})", large
+    )
     assert vectors.n_tokens.to_dict() == {post: n_tokens for post, _, _, n_tokens in posts}
     ids, splits, polarities, _ = map(np.array, zip(*(post for post in posts if post[2])))
     x, y = np.column_stack([np.stack(vectors.vector[ids]), np.ones(len(ids))]), np.where(polarities == "pos", 1, -1)

@@ -13,7 +13,7 @@ QUERIES = [
     (forecasting.series_autocorrelation, forecasting_sql.AUTOCORRELATION_SQL),
     (forecasting.series_differenced, forecasting_sql.DIFFERENCED_SERIES_SQL),
 ]
-CONSTANT, LINEAR, ALTERNATING, SEASONAL, ACCELERATING = range(5)
+ALTERNATING, SEASONAL, ACCELERATING = 2, 3, 4
 SEASON = 10 * np.sin(np.arange(200) * np.pi / 6)
 
 
@@ -123,7 +123,8 @@ def test_decomposition_matches_the_textbook_procedure(spark, folder):
     for rows in found.values():
         y = rows.y.to_numpy()
         assert np.allclose([rows.seasonal, rows.trend], textbook_stl(y), rtol=0, atol=1e-4 * y.std() + 1e-9)
-        assert np.allclose(rows.seasonal + rows.trend + rows.remainder, y) and np.allclose(rows.adjusted + rows.seasonal, y)
+        assert np.allclose(rows.seasonal + rows.trend + rows.remainder, y)
+        assert np.allclose(rows.adjusted + rows.seasonal, y)
 
 
 def test_box_cox_exponent_minimises_the_variation_between_years(spark, folder):
@@ -147,7 +148,9 @@ def test_unit_root_statistic_matches_a_plain_regression(spark, folder):
     for series_id, n, lags, statistic, p_value in rows:
         y = series[series_id]
         assert n == len(y) and lags**3 <= n - 1 < (lags + 1) ** 3
-        x = np.array([[y[t - 1], 1, t, *(y[t - j] - y[t - j - 1] for j in range(1, lags + 1))] for t in range(lags + 1, n)])
+        x = np.array(
+            [[y[t - 1], 1, t, *(y[t - j] - y[t - j - 1] for j in range(1, lags + 1))] for t in range(lags + 1, n)]
+        )
         weights, squares, rank, _ = np.linalg.lstsq(x, np.diff(y)[lags:])
         if rank < x.shape[1]:
             assert statistic is None and p_value is None
@@ -165,7 +168,9 @@ def test_autoregressions_attain_the_maximum_of_the_exact_likelihood(spark, small
         best, k = np.array([fit.process_mean, fit.sigma2, *fit.coefficients]), fit.p + 2
         assert fit.aicc == pytest.approx(-2 * fit.log_likelihood + 2 * k + 2 * k * (k + 1) / (fit.n - k - 1))
         steps = 0.005 * np.diag([math.sqrt(fit.sigma2), fit.sigma2, *[1] * fit.p])
-        here, *nearby = (log_density(series[fit.series_id], m, s, ar) for m, s, *ar in [best, *(best + steps), *(best - steps)])
+        here, *nearby = (
+            log_density(series[fit.series_id], m, s, ar) for m, s, *ar in [best, *(best + steps), *(best - steps)]
+        )
         assert fit.log_likelihood == pytest.approx(here) and max(nearby) < here + 1e-3
 
 
@@ -218,10 +223,11 @@ def test_job_continues_planted_series_and_reports_its_evidence(spark, odd, tmp_p
     forecasting.run_forecasts(spark, f"{odd}/series_values.parquet", str(tmp_path))
     found = by_series(spark.read.parquet(str(tmp_path / "forecasts.parquet")))
     assert np.allclose(found[SEASONAL].y_forecast, 100 + 0.5 * np.arange(101, 125) + SEASON[101:125], atol=0.5)
-    assert set(found[ACCELERATING].d) == {2} and np.allclose(found[ACCELERATING].y_forecast, np.arange(101, 125) ** 2, rtol=0.01)
+    assert set(found[ACCELERATING].d) == {2}
+    assert np.allclose(found[ACCELERATING].y_forecast, np.arange(101, 125) ** 2, rtol=0.01)
 
     report = {row.series_id: row for row in spark.read.parquet(str(tmp_path / "diagnostics.parquet")).collect()}
     assert set(report) == set(found) and report[SEASONAL].residual_p > 0.01
     assert report[SEASONAL].aicc <= min(report[SEASONAL][f"ar{p}_aicc"] for p in (2, 3, 4))
     assert report[ACCELERATING].differenced_adf_p == 0.01
-    assert spark.read.parquet(str(tmp_path / "autocorrelations.parquet")).count() == 2 * 24 * len(found)
+    assert spark.read.parquet(str(tmp_path / "autocorrelations.parquet")).count() == 3 * 24 * len(found)

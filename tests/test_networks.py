@@ -2,7 +2,6 @@ import collections
 import itertools
 import math
 import random
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -58,7 +57,9 @@ def hops_from(graph, start, without=None):
 
 
 def flags_by_removal(graph):
-    return [(v, int(bool(near) and not near <= hops_from(graph, min(near), without=v).keys())) for v, near in graph.items()]
+    return [
+        (v, int(bool(near) and not near <= hops_from(graph, min(near), without=v).keys())) for v, near in graph.items()
+    ]
 
 
 def sparse_graph(seed, size):
@@ -179,7 +180,9 @@ def test_walks_ignore_the_order_of_lines_and_restart_at_their_rate(spark, max_ta
     graph = neighbours(lines)
 
     def walk(rows):
-        return random_walks(Network.from_lines(small_table(spark, rows, EDGES), max_task_edges), range(60), 10, restart=0.3)
+        return random_walks(
+            Network.from_lines(small_table(spark, rows, EDGES), max_task_edges), range(60), 10, restart=0.3
+        )
 
     walks = walk(lines).collect()
     assert_rows(walk(lines[::-1]), walks)
@@ -190,15 +193,17 @@ def test_walks_ignore_the_order_of_lines_and_restart_at_their_rate(spark, max_ta
     assert exits == pytest.approx(dict.fromkeys(graph[0], exits.total() / len(graph[0])), rel=0.3)
 
 
-def test_an_interrupted_walk_corpus_is_finished_without_redoing_complete_shards(spark, tmp_path):
-    graph, folder = Network.from_lines(small_table(spark, ODD_LINES, EDGES)), str(tmp_path / "my walks")
-    expected = graph_files.read_walk_corpus(spark, graph_files.write_walk_corpus(graph, str(tmp_path / "whole"), 4, 5))
-    graph_files.write_walk_corpus(graph, folder, walks=3, length=5)
-    [first_run] = Path(folder).iterdir()
+def test_an_interrupted_walk_corpus_is_finished_without_redoing_complete_shards(spark, odd, tmp_path):
+    def write(folder, walks):
+        return networks.run_walk_corpus(spark, f"{odd}/friendships.parquet", str(folder), walks=walks, length=5)
+
+    expected = graph_files.read_walk_corpus(spark, write(tmp_path / "whole", walks=4))
+    write(tmp_path / "my walks", walks=3)
+    [first_run] = (tmp_path / "my walks").iterdir()
     cut_off = max((first_run / "walk_no=1").glob("part-*"), key=lambda part: part.stat().st_size)
     cut_off.write_text(cut_off.read_text().rpartition(" ")[0])
     cut_off.with_name(f".{cut_off.name}.crc").unlink()
 
-    shards = graph_files.write_walk_corpus(graph, folder, walks=4, length=5)
+    shards = write(tmp_path / "my walks", walks=4)
     assert [first_run.name in shard for shard in shards] == [True, False, True, False]
     assert_rows(graph_files.read_walk_corpus(spark, shards).drop("shard"), expected.drop("shard").collect())

@@ -49,7 +49,9 @@ def test_numbering_an_empty_table(spark):
 
 @pytest.mark.parametrize("limit_is_column", [False, True])
 def test_top_k_per_group(spark, rows, limit_is_column):
-    top = ordering.top_k_per_group(small_table(spark, rows, SCHEMA), ["grp"], ["id"], F.lit(3) if limit_is_column else 3)
+    top = ordering.top_k_per_group(
+        small_table(spark, rows, SCHEMA), ["grp"], ["id"], F.lit(3) if limit_is_column else 3
+    )
     assert_rows(top, [(*row, place) for group in by_group(rows) for place, row in enumerate(group[:3], 1)])
 
 
@@ -68,7 +70,9 @@ def test_keep_first_and_last(spark, rows):
 def test_join_in_order_skips_nulls_but_keeps_empty_texts(spark):
     rows = [(1, -70000, "a"), (1, 5, None), (1, 70000, ""), (1, 140000, "c"), (1, 140001, "d"), (2, 1, None)]
     df = small_table(spark, rows, "grp int, position long, text string").withColumn("n", F.lit(1))
-    assert_rows(ordering.join_in_order(df, ["grp"], "position", "text", "|", {"n": F.sum}), [(1, "a||c|d", 5), (2, "", 1)])
+    assert_rows(
+        ordering.join_in_order(df, ["grp"], "position", "text", "|", {"n": F.sum}), [(1, "a||c|d", 5), (2, "", 1)]
+    )
 
 
 def test_weighted_subsets_ignore_partitioning(spark):

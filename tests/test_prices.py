@@ -18,7 +18,13 @@ def odd(make_tables):
     stages = ["train1"] * 380 + ["train2"] * 20 + [None] + ["test"] * 19
     flat = np.concatenate([rng.normal(size=280), np.full(105, 0.1), rng.normal(size=32), [NAN, 1.0, 2.0]])
     plain = rng.normal(size=420)
-    series = [zip(stages, flat), zip(["test"] * 365, plain), zip(stages, [0.3] * 420), zip(stages[-9:], flat), zip(stages, plain)]
+    series = [
+        zip(stages, flat),
+        zip(["test"] * 365, plain),
+        zip(stages, [0.3] * 420),
+        zip(stages[-9:], flat),
+        zip(stages, plain),
+    ]
     lines = [(i, "price", stage, t - 200, y) for i, ticks in enumerate(series) for t, (stage, y) in enumerate(ticks)]
     lines += [(0, "price", "train2", 170, 5.0), (0, "price", "test", 171, None)]
     return make_tables(series_values=[(line_no, *line) for line_no, line in enumerate(lines)])
@@ -27,7 +33,8 @@ def odd(make_tables):
 def estimates_by_hand(tables, horizons=prices.HORIZONS):
     """Rows of series, t, stage, y, library size and the estimates."""
     series, rows = collections.defaultdict(dict), []
-    for _, series_id, _, stage, t, y in run_sql("FROM series_values WHERE kind = 'price' AND isfinite(y) ORDER BY 1", tables)[1]:
+    _, lines = run_sql("FROM series_values WHERE kind = 'price' AND isfinite(y) ORDER BY line_no", tables)
+    for _, series_id, _, stage, t, y in lines:
         series[series_id][t] = stage, y
     for series_id, ticks in series.items():
         runs = {t: [ticks[s][1] for s in range(t - max(horizons), t) if s in ticks] for t in ticks}
@@ -62,7 +69,9 @@ def test_estimates_blends_and_predictions_match_a_computation_by_hand(spark, req
         )
         if min(len(fit), len(test)) >= 10 and np.linalg.matrix_rank(fit[:, 2:]) == 4:
             weights = np.linalg.lstsq(fit[:, 2:], fit[:, 1])[0]
-            report.append((series_id, len(fit), len(test), *weights, np.mean((test[:, 2:] @ weights - test[:, 1]) ** 2)))
+            report.append(
+                (series_id, len(fit), len(test), *weights, np.mean((test[:, 2:] @ weights - test[:, 1]) ** 2))
+            )
             predictions += [(series_id, int(t), y, x @ weights) for t, y, *x in test]
     assert report
     assert_rows(prices.price_change_model(spark, folder), report, 1e-7)
@@ -73,3 +82,9 @@ def test_cutting_a_series_into_many_blocks_changes_nothing(spark, odd, many_part
     ticks = latest_values(load(spark, odd, "series_values").select("series_id", "t", "stage", "y", "line_no"))
     roles = F.expr("stage = 'train1'"), F.expr("stage != 'train1'")
     assert_rows(kernel_estimates(ticks, *roles, horizons=(4, 11), block_ticks=16), estimates_by_hand(odd, (4, 11)))
+
+
+def test_job_writes_a_prediction_for_every_test_example(spark, odd, tmp_path):
+    prices.run_price_model(spark, f"{odd}/series_values.parquet", str(tmp_path))
+    predicted = spark.read.parquet(str(tmp_path / "predictions.parquet")).groupBy("series_id").count()
+    assert_rows(spark.read.parquet(str(tmp_path / "report.parquet")).select("series_id", "n_test"), predicted.collect())

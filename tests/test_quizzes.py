@@ -20,7 +20,9 @@ QUERIES = [
 
 
 def attempt(quiz, row_no, student, time_taken, grade, *scores, course="c"):
-    return (course, quiz, row_no, student, "Finished", None, "-", time_taken, grade, *scores, *[None] * (6 - len(scores)))
+    return (
+        course, quiz, row_no, student, "Finished", None, "-", time_taken, grade, *scores, *[None] * (6 - len(scores))
+    )
 
 
 @pytest.fixture(scope="module")

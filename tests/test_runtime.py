@@ -40,7 +40,7 @@ def test_collecting_more_than_the_bound_fails(spark):
 
 def test_command_line_arguments_follow_the_job_signature():
     arguments = cli.build_parser().parse_args("gradient-descent in.csv out --rate 0.5 --steps 3 --by shop".split())
-    assert (arguments.source, arguments.rate, arguments.steps, arguments.by, arguments.slope) == ("in.csv", 0.5, 3, "shop", 0)
+    assert vars(arguments).items() >= {"source": "in.csv", "rate": 0.5, "steps": 3, "by": "shop", "slope": 0}.items()
 
 
 def test_command_line_runs_a_job(spark, tmp_path):

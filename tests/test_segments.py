@@ -52,7 +52,9 @@ def test_query_matches_sql(spark, request, tables, query, sql):
 
 
 def test_modularity_of_two_joined_triangles(spark):
-    members = small_table(spark, [(i, i // 3, [1.0]) for i in range(6)], "id long, community long, vector array<double>")
+    members = small_table(
+        spark, [(i, i // 3, [1.0]) for i in range(6)], "id long, community long, vector array<double>"
+    )
     scores = modularity.composite_modularity(members, small_table(spark, TWO_TRIANGLES, "src long, dst long"), dims=1)
     assert_rows(scores, [(6, 2, 7, 5 / 14, 2.0, 5 / 14 + 2)])
 
@@ -76,7 +78,9 @@ def test_communities_are_well_formed_and_better_than_chance(spark, small):
         assert list(rows.community.unique()) == list(range(rows.community.nunique()))
 
     label = found[found.alpha == 1].set_index("member_id").community.to_dict()
-    ends = np.array([(label[a], label[b]) for a, b in run_sql("FROM friendships", small)[1] if a in label and b in label])
+    ends = np.array(
+        [(label[a], label[b]) for a, b in run_sql("FROM friendships", small)[1] if a in label and b in label]
+    )
     assert np.mean(ends[:, 0] == ends[:, 1]) - np.sum((np.bincount(ends.ravel()) / ends.size) ** 2) > 0.8
 
     vectors = np.array([attrs or traits() for _, attrs in profiles])

@@ -56,27 +56,41 @@ def test_gaussian_naive_bayes_matches_sql(spark, small, make_tables, rows):
 
 def test_bag_of_words_classifiers_match_their_definitions(spark, small):
     results = {row.model: row for row in sentiment.sentiment_bag_of_words(spark, small).collect()}
-    cells = collections.Counter((truth, guess) for _, truth, _, guess in run_sql(sentiment_sql.BERNOULLI_SCORES_SQL, small)[1])
-    assert results["naive_bayes"][3:7] == tuple(cells[truth, guess] for truth in ("pos", "neg") for guess in ("pos", "neg"))
+    cells = collections.Counter(
+        (truth, guess) for _, truth, _, guess in run_sql(sentiment_sql.BERNOULLI_SCORES_SQL, small)[1]
+    )
+    assert results["naive_bayes"][3:7] == tuple(
+        cells[truth, guess] for truth in ("pos", "neg") for guess in ("pos", "neg")
+    )
 
     words = [word for word, *_ in run_sql(sentiment_sql.TELLING_WORDS_SQL, small)[1]]
-    posts = run_sql(f"SELECT split_name, polarity, tokens FROM ({corpus_sql.TOKENIZED_POSTS_SQL}) WHERE polarity != ''", small)[1]
+    posts = run_sql(
+        f"SELECT split_name, polarity, tokens FROM ({corpus_sql.TOKENIZED_POSTS_SQL}) WHERE polarity != ''", small
+    )[1]
     x = np.array([[1.0, *(word in tokens for word in words)] for _, _, tokens in posts])
     y, splits = np.array([post[1] == "pos" for post in posts]), np.array([post[0] for post in posts])
     train, penalty, weights = splits == "train", np.diag([0.0, *[1.0] * len(words)]), np.zeros(x.shape[1])
     for _ in range(20):
         p = 1 / (1 + np.exp(-x[train] @ weights))
-        weights += np.linalg.solve((x[train].T * p * (1 - p)) @ x[train] + penalty, x[train].T @ (y[train] - p) - penalty @ weights)
-    assert results["logistic"].tp + results["logistic"].tn == pytest.approx(np.sum(((x @ weights > 0) == y)[splits == "test"]), abs=1)
+        weights += np.linalg.solve(
+            (x[train].T * p * (1 - p)) @ x[train] + penalty, x[train].T @ (y[train] - p) - penalty @ weights
+        )
+    assert results["logistic"].tp + results["logistic"].tn == pytest.approx(
+        np.sum(((x @ weights > 0) == y)[splits == "test"]), abs=1
+    )
 
 
 @pytest.mark.parametrize(
-    "query, bar", [(sentiment.sentiment_paragraph_vectors, 0.6), (sentiment.sentiment_frozen_vectors, 0.65)], ids=name_of
+    "query, bar",
+    [(sentiment.sentiment_paragraph_vectors, 0.6), (sentiment.sentiment_frozen_vectors, 0.65)],
+    ids=name_of,
 )
 def test_vector_classifiers_beat_chance_on_test_posts(spark, large, query, bar):
     sql = f"SELECT polarity, count(*) FROM ({corpus_sql.TOKENIZED_POSTS_SQL}) WHERE split_name = 'test' GROUP BY 1"
     sizes, rows = dict(run_sql(sql, large)[1]), query(spark, large).collect()
-    assert sorted(row[:3] for row in rows) == [(model, sizes["pos"], sizes["neg"]) for model in ("logistic", "naive_bayes")]
+    assert sorted(row[:3] for row in rows) == [
+        (model, sizes["pos"], sizes["neg"]) for model in ("logistic", "naive_bayes")
+    ]
     assert all((row.tp + row.fn, row.fp + row.tn) == (row.n_pos, row.n_neg) for row in rows)
     assert max(row.accuracy for row in rows) > bar
 
@@ -102,12 +116,16 @@ def test_job_reads_the_four_files_and_saves_its_models(spark, labelled_files, tm
     sentiment.run_sentiment(spark, labelled_files, "bag_of_words", str(tmp_path / "out"))
     scores = spark.read.parquet(str(tmp_path / "out" / "scores.parquet"))
     assert_rows(scores, [(model, 1, 2, 1, 0, 0, 2, 1.0) for model in ("naive_bayes", "logistic")])
-    assert_rows(PresenceModel.load(spark, str(tmp_path / "out" / "logistic")).weights.select("word"), [("awful",), ("great",)])
+    assert_rows(
+        PresenceModel.load(spark, str(tmp_path / "out" / "logistic")).weights.select("word"), [("awful",), ("great",)]
+    )
 
 
 def test_job_loads_a_pretrained_model(spark, labelled_files, tmp_path):
     corpus.run_vector_training(spark, labelled_files, str(tmp_path / "words"), "cbow", dims=6, min_count=1)
-    sentiment.run_sentiment(spark, labelled_files, "frozen_vectors", str(tmp_path / "out"), pretrained=str(tmp_path / "words/model"))
+    sentiment.run_sentiment(
+        spark, labelled_files, "frozen_vectors", str(tmp_path / "out"), pretrained=str(tmp_path / "words/model")
+    )
     scores = spark.read.parquet(str(tmp_path / "out" / "scores.parquet"))
     assert_rows(scores.select("model", "n_pos", "n_neg"), [("naive_bayes", 1, 2), ("logistic", 1, 2)])
 

@@ -25,7 +25,8 @@ class Restarts:
     """Deliver parts of a table to an inbox, running a job after each as if it had crashed just before its commit."""
 
     def __init__(self, folder):
-        self.inbox, self.output, self._commits = str(folder / "inbox"), str(folder / "out"), folder / "out/checkpoint/commits"
+        self.inbox, self.output = str(folder / "inbox"), str(folder / "out")
+        self._commits = folder / "out" / "checkpoint" / "commits"
 
     def deliver(self, parts, job):
         for batch, part in enumerate(parts):
@@ -64,18 +65,24 @@ def test_query_matches_sql(spark, request, tables, query, sql):
 
 def test_a_restart_publishes_no_copies(spark, odd_posts, late_posts, restarts):
     topic = f"{restarts.output}/topic"
-    restarts.deliver(late_posts, lambda: streams.run_publish_posts(spark, restarts.inbox, topic, f"{restarts.output}/checkpoint"))
+    restarts.deliver(
+        late_posts, lambda: streams.run_publish_posts(spark, restarts.inbox, topic, f"{restarts.output}/checkpoint")
+    )
     assert_matches_sql(spark.read.parquet(topic), streams_sql.PUBLISHED_MESSAGES_SQL, odd_posts)
 
 
 def test_late_posts_count_in_their_own_interval_across_restarts(spark, odd_posts, late_posts, word_lists, restarts):
-    history = restarts.deliver(late_posts, lambda: streams.run_sentiment_intervals(spark, restarts.inbox, *word_lists, restarts.output))
+    history = restarts.deliver(
+        late_posts, lambda: streams.run_sentiment_intervals(spark, restarts.inbox, *word_lists, restarts.output)
+    )
     assert_matches_sql(history, streams_sql.INTERVAL_HISTORY_SQL, odd_posts)
 
 
 def test_totals_survive_restarts(spark, late_posts, word_lists, restarts):
     assert_rows(RunningTotals(spark, restarts.output).read(), [("positive", 0), ("negative", 0)])
-    totals = restarts.deliver(late_posts, lambda: streams.run_sentiment_totals(spark, restarts.inbox, *word_lists, restarts.output))
+    totals = restarts.deliver(
+        late_posts, lambda: streams.run_sentiment_totals(spark, restarts.inbox, *word_lists, restarts.output)
+    )
     assert_rows(totals, [("positive", 11), ("negative", 9)])
     assert_rows(RunningTotals(spark, restarts.output).history(), [(0, 5, 6), (1, 11, 9)])
 
@@ -83,7 +90,9 @@ def test_totals_survive_restarts(spark, late_posts, word_lists, restarts):
 def test_redelivered_posts_are_classified_once_across_restarts(spark, odd_posts, late_posts, restarts, tmp_path):
     model = str(tmp_path / "model")
     PresenceModel.naive_bayes(sentiment.select_features(spark, odd_posts)).save(model)
-    counts = restarts.deliver(late_posts, lambda: streams.run_classify_posts(spark, restarts.inbox, model, restarts.output))
+    counts = restarts.deliver(
+        late_posts, lambda: streams.run_classify_posts(spark, restarts.inbox, model, restarts.output)
+    )
     assert_matches_sql(counts, streams_sql.VERDICT_COUNTS_SQL, odd_posts)
 
 
@@ -99,7 +108,12 @@ def test_messages_pass_through_topic_records_unchanged(spark, odd_posts):
     messages = endpoints.as_messages(load(spark, odd_posts, "posts"))
     records = endpoints.to_records(messages).union(small_table(spark, [(None, "foreign")], "key string, value string"))
     delivered = records.selectExpr(
-        "binary(key) AS key", "binary(value) AS value", "'t' AS topic", "0 AS partition", "7L AS offset", "timestamp(60) AS timestamp"
+        "binary(key) AS key",
+        "binary(value) AS value",
+        "'posts' AS topic",
+        "0 AS partition",
+        "7L AS offset",
+        "timestamp(60) AS timestamp",
     )
     posts = endpoints.from_records(delivered)
     assert_rows(posts.where("body != 'foreign'"), messages.collect())
@@ -110,7 +124,9 @@ def test_streamed_allocation_equals_one_pass_over_the_log(spark, tiny, restarts)
     queries = load(spark, tiny, "ad_queries")
     [middle] = queries.agg(F.median("seq")).first()
     parts = [queries.where(F.col("seq") <= middle), queries.where(F.col("seq") > middle)]
-    accounts = restarts.deliver(parts, lambda: streams.run_ad_spend(spark, f"{tiny}/ad_bids.parquet", restarts.inbox, restarts.output))
+    accounts = restarts.deliver(
+        parts, lambda: streams.run_ad_spend(spark, f"{tiny}/ad_bids.parquet", restarts.inbox, restarts.output)
+    )
 
     decisions = ads.ad_allocate_msvv(spark, tiny)
     assert_rows(AdSpend(load(spark, tiny, "ad_bids"), restarts.output).decisions(), decisions.collect())
@@ -122,7 +138,11 @@ def test_streamed_allocation_equals_one_pass_over_the_log(spark, tiny, restarts)
 def test_older_and_invalid_ratings_never_replace_stored_ones(spark, restarts):
     batches = [[(5, 1, 2.5), (6, 2, 0.5), (9, 2, 0.0)], [(1, 1, 5.0), (7, 2, 4.5), (8, 1, NAN), (2, 3, None)]]
     parts = [
-        small_table(spark, [(line, "train", 1, movie, rating, *[None] * 6) for line, movie, rating in batch], SCHEMAS["movie_ratings"])
+        small_table(
+            spark,
+            [(line, "train", 1, movie, rating, *[None] * 6) for line, movie, rating in batch],
+            SCHEMAS["movie_ratings"],
+        )
         for batch in batches
     ]
     table = restarts.deliver(parts, lambda: streams.run_ratings_upsert(spark, restarts.inbox, restarts.output))

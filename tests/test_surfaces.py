@@ -10,8 +10,7 @@ from millrace.operators.images import scoring
 from millrace.operators.images.pixels import decode_gray, resize
 from millrace.operators.images.unet import UNet
 from millrace.plans import surfaces
-from millrace.runtime import small_table
-from millrace.sources.tables import SCHEMAS, load
+from millrace.sources.tables import load
 from tests.support import assert_rows
 
 
@@ -28,12 +27,16 @@ def encode_png(pixels, filters=(0,)):
     header = struct.pack(">IIBBBBB", pixels.shape[1], pixels.shape[0], 8, pixels.shape[2] - 1, 0, 0, 0)
     packed = zlib.compress(data)
     chunks = [b"IHDR" + header, b"IDAT" + packed[:5], b"IDAT" + packed[5:], b"IEND"]
-    return b"\x89PNG\r\n\x1a\n" + b"".join(struct.pack(">I", len(c) - 4) + c + struct.pack(">I", zlib.crc32(c)) for c in chunks)
+    return b"\x89PNG\r\n\x1a\n" + b"".join(
+        struct.pack(">I", len(c) - 4) + c + struct.pack(">I", zlib.crc32(c)) for c in chunks
+    )
 
 
 def resize_by_interpolation(image, size=512):
     def weights(length):
-        return np.array([np.interp((np.arange(size) + 0.5) * length / size - 0.5, range(length), row) for row in np.eye(length)])
+        return np.array(
+            [np.interp((np.arange(size) + 0.5) * length / size - 0.5, range(length), row) for row in np.eye(length)]
+        )
 
     return weights(image.shape[0]).T @ image @ weights(image.shape[1])
 
@@ -58,11 +61,18 @@ def odd_files():
     contents = {
         "Label/Labels.txt": "\r\n".join(lines).encode() + b"\n\xff",
         **{name: encode_png(spot) for name in ("head.PNG", "a.PNG", "Label/other.PNG", "noma.PNG", "case.png")},
-        **{name: encode_png(blank) for name in ("b.c.PNG", *(f"Label/{n}_label.PNG" for n in ("a", "b", "cut", "case")))},
+        **{
+            name: encode_png(blank)
+            for name in ("b.c.PNG", *(f"Label/{n}_label.PNG" for n in ("a", "b", "cut", "case")))
+        },
         "cut.PNG": encode_png(spot)[:-20],
         "empty.PNG": b"",
     }
-    return {f"lot/{folder}/{name}": content for folder in ("Class2/Test", "Class7/Test") for name, content in contents.items()}
+    return {
+        f"lot/{folder}/{name}": content
+        for folder in ("Class2/Test", "Class7/Test")
+        for name, content in contents.items()
+    }
 
 
 @pytest.fixture(scope="module")
@@ -118,8 +128,9 @@ def test_manifest(spark, request, tables):
 
 
 def test_prepared_images(spark, folder):
+    images = {path: decode_gray(content) for path, content in files_in(folder).items() if path.endswith(".PNG")}
     expected = []
-    for path, image in ((path, decode_gray(content)) for path, content in files_in(folder).items() if path.endswith(".PNG")):
+    for path, image in images.items():
         if image is None:
             expected.append((path, False, *[None] * 6))
         else:
@@ -128,9 +139,11 @@ def test_prepared_images(spark, folder):
     assert_rows(surfaces.surface_images_prepared(spark, folder), expected)
 
 
-def test_pixels_are_delivered_row_by_row(spark):
-    files = small_table(spark, [("a", encode_png([[0, 255], [0, 0]])), ("b", b"")], SCHEMAS["surface_files"])
-    assert_rows(scoring.prepare_images(files, size=2).select("file_path", "pixels"), [("a", [0.0, 1.0, 0.0, 0.0]), ("b", None)])
+def test_preparation_job_delivers_pixels_row_by_row(spark, make_tables, tmp_path):
+    tables = make_tables(surface_files=[("a.PNG", encode_png([[0, 255], [0, 0]])), ("b.PNG", b"")])
+    surfaces.run_image_preparation(spark, f"{tables}/surface_files.parquet", str(tmp_path), size=2)
+    images = spark.read.parquet(str(tmp_path / "images.parquet"))
+    assert_rows(images.select("file_path", "pixels"), [("a.PNG", [0.0, 1.0, 0.0, 0.0]), ("b.PNG", None)])
 
 
 def test_masks_and_pooled_dice(spark, folder):
@@ -178,7 +191,9 @@ def test_onnx_models_are_run_in_the_tasks(spark, odd):
 
     float_tensor = field(2, field(1, b"\x08\x01"))
     node = field(1, field(1, b"x"), field(2, b"y"), field(4, b"Identity"))
-    graph = field(7, node, field(2, b"copy"), field(11, field(1, b"x"), float_tensor), field(12, field(1, b"y"), float_tensor))
+    graph = field(
+        7, node, field(2, b"copy"), field(11, field(1, b"x"), float_tensor), field(12, field(1, b"y"), float_tensor)
+    )
     model = scoring.OnnxModel(b"\x08\x08" + graph + field(8, b"\x10\x0d"))
     for row in surfaces.segment_test_images(load(spark, odd, "surface_files"), model).where("readable").collect():
         assert row.soft_area == pytest.approx(row.true_area)
@@ -204,7 +219,9 @@ def test_trained_network_finds_defects_on_test_photographs(spark, large, tmp_pat
 
 def test_resumed_training_equals_uninterrupted_training(spark, tiny, tmp_path):
     def train(name, epochs, filters=2):
-        return surfaces.run_segmenter_training(spark, f"{tiny}/surface_files.parquet", str(tmp_path / name), epochs, 8, 1, filters)
+        return surfaces.run_segmenter_training(
+            spark, f"{tiny}/surface_files.parquet", str(tmp_path / name), epochs, 8, 1, filters
+        )
 
     assert train("resumed", 1).count() == 1
     assert_rows(train("resumed", 2), train("whole", 2).collect())

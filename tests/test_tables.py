@@ -43,7 +43,9 @@ def test_describing_without_groups(spark):
 
 
 def test_csv_keeps_awkward_values(spark, tmp_path):
-    texts = ['12" a, b', "", None, " padded ", "a\nb", "a\r\nb\r", "back\\slash\\", '""', '"', "#x", "Café 🙂", "null", "\t"]
+    texts = [
+        '12" a, b', "", None, " padded ", "a\nb", "a\r\nb\r", "back\\slash\\", '""', '"', "#x", "Café 🙂", "null", "\t"
+    ]
     numbers = [0.1, NAN, -INF, None, 1e-300]
     schema = "text string, number double, last string"
     rows = [(value, numbers[i % 5], value) for i, value in enumerate(texts)]

@@ -84,7 +84,8 @@ def test_approximate_neighbours_find_most_true_ones(spark, request, tables):
     wanted = min(10, len(units) - 1)
     found = word_vectors.nearest_words_approx(spark, folder).toPandas().sort_values(["word", "place"])
     rows, columns = found.word.map(index), found.neighbor.map(index)
-    assert not found.duplicated(["word", "neighbor"]).any() and (found.place == found.groupby("word").cumcount() + 1).all()
+    assert not found.duplicated(["word", "neighbor"]).any()
+    assert (found.place == found.groupby("word").cumcount() + 1).all()
     assert np.allclose(found.cosine, cosines[rows, columns]) and found.place.max() == wanted
     assert np.sum(found.cosine >= np.sort(cosines)[rows, -wanted] - 1e-9) > 0.9 * wanted * len(units)
 
@@ -105,6 +106,14 @@ def test_unusable_lines_are_reported(spark, odd):
     assert_rows(rejected, [("a", "bad number"), ("typed", "bad number"), ("zero", "zero vector"), *wrong_width])
 
 
+def test_without_counts_the_first_words_of_a_file_are_the_frequent_ones(spark, tmp_path):
+    (tmp_path / "vectors.txt").write_text("5 2\nw 1 0\nx 1 1\ny 2 0\nz 1 2\nbetter 1 1\n")
+    (tmp_path / "questions.txt").write_text(": only\nw x y z\n")
+    vectors = vector_files.parse_word_vectors(read_entries(spark, str(tmp_path / "vectors.txt")), 2)
+    scores = word_vectors.score_analogies(vectors, read_entries(spark, str(tmp_path / "questions.txt")), vocabulary=4)
+    assert_rows(scores, [(False, "only", 1, 1, 1.0), (True, "total", 1, 1, 1.0)])
+
+
 def test_a_file_without_a_header_is_refused(spark, tmp_path):
     (tmp_path / "vectors.txt").write_text("word 1 2\n")
     with pytest.raises(ValueError, match="must start with"):
