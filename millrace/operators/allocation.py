@@ -20,7 +20,7 @@ from millrace.functions.arrow import runs, to_numpy
 from millrace.functions.scalars import cents
 from millrace.operators.graph.components import connected_components
 from millrace.operators.joins import attach
-from millrace.operators.ordering import keep_last
+from millrace.operators.ordering import keep_last, with_running_total
 from millrace.runtime import materialize, spread
 
 ADVERTISER = ["market_id", "advertiser_id"]
@@ -94,15 +94,35 @@ def allocate(
 
 
 def _with_parts(events: DataFrame, queries: DataFrame, bids: DataFrame, busy_queries: int) -> DataFrame:
-    """Add ``part``. A busy market is split by submarket, and its queries without any bid are scattered."""
+    """Add ``part``. A busy market is split by submarket, and its queries that nobody can win are scattered."""
     busy = queries.groupBy("market_id").count().where(F.col("count") > busy_queries)
     if busy.isEmpty():
         return events.withColumn("part", F.lit(0))
     busy = materialize(busy)
-    parts = with_submarkets(bids.join(busy, "market_id", "left_semi")).select(*KEYWORD, "submarket").distinct()
-    scattered = f"-1 - pmod(xxhash64(seq), ceil(count / {busy_queries}))"
+    queries, bids = (table.join(busy, "market_id", "left_semi") for table in (queries, bids))
+    keywords = materialize(
+        with_submarkets(bids.where("bid_cents <= budget_cents - spent_cents"))
+        .groupBy(*KEYWORD, "submarket")
+        .agg(F.expr("try_sum((budget_cents - spent_cents) div bid_cents) AS most_wins"))
+    )
+    parts = keywords.join(_sold_out(queries, keywords, max(busy_queries // 100, 1)), KEYWORD, "left")
     located = attach(events, parts, KEYWORD, "left").join(busy, "market_id", "left")
-    return located.selectExpr(*events.columns, f"coalesce(submarket, {scattered}, 0) AS part")
+    scattered = f"-1 - pmod(xxhash64(seq), ceil(count / {busy_queries}))"
+    part = f"coalesce(IF(seq > last_seq, NULL, submarket), {scattered}, 0) AS part"
+    return located.selectExpr(*events.columns, part)
+
+
+def _sold_out(queries: DataFrame, keywords: DataFrame, stretch: int) -> DataFrame:
+    """For the keywords that have one, a ``last_seq`` after which none of their queries can be won.
+
+    Once a query finds no bidder who can pay, no later one on its keyword does. So only a keyword's first
+    ``most_wins`` queries need to be served in order, and that work is bounded by the budgets and not by the log.
+    """
+    stretches = queries.groupBy(*KEYWORD, F.expr(f"seq div {stretch} AS stretch")).agg(
+        F.count("*").alias("n_queries"), F.max("seq").alias("last_seq")
+    )
+    counted = with_running_total(stretches, "n_queries", ["stretch"], "so_far", KEYWORD).join(keywords, KEYWORD)
+    return counted.where("so_far >= most_wins").groupBy(*KEYWORD).agg(F.min("last_seq").alias("last_seq"))
 
 
 class _Auctioneer:

@@ -12,26 +12,41 @@ import zlib
 import numpy as np
 
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
-# What each channel adds to the gray value, by PNG colour type: gray, RGB, gray with alpha, RGB with alpha.
-_GRAY_SHARES = {0: (1.0,), 2: (0.299, 0.587, 0.114), 4: (1.0, 0.0), 6: (0.299, 0.587, 0.114, 0.0)}
+_LUMA = (0.299, 0.587, 0.114)
+_PALETTE = 3
+# What each channel adds to the gray value, by PNG colour type: gray, RGB, palette, gray with alpha, RGB with alpha.
+_GRAY_SHARES = {0: (1.0,), 2: _LUMA, _PALETTE: (1.0,), 4: (1.0, 0.0), 6: (*_LUMA, 0.0)}
 
 
 def decode_gray(content: bytes | None) -> np.ndarray | None:
-    """The gray values, from 0 to 1, of an 8-bit PNG without palette or interlacing; None for anything else."""
+    """The gray values of a PNG, from 0 to 1; None if it is damaged, interlaced or not a PNG."""
     if not content or not content.startswith(_SIGNATURE):
         return None
     try:
         chunks = _chunks(content)
         width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-        if depth != 8 or interlaced or not width or not height:
+        if interlaced or not width or not height or depth not in (1, 2, 4, 8, 16):
             return None
         shares = np.array(_GRAY_SHARES[colour])
-        lines = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, 1 + width * len(shares))
-        return _unfilter(lines[:, 0], lines[:, 1:].reshape(height, width, -1)) @ shares / 255
-    except (KeyError, ValueError, struct.error, zlib.error):
+        samples = _samples(zlib.decompress(chunks[b"IDAT"]), height, width, len(shares), depth)
+        if colour == _PALETTE:
+            return (np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3) @ _LUMA / 255)[samples[..., 0]]
+        return samples @ shares / (2**depth - 1)
+    except (LookupError, ValueError, struct.error, zlib.error):
         return None
 
 
+def _samples(data: bytes, height: int, width: int, channels: int, depth: int) -> np.ndarray:
+    """The (row, column, channel) values of decompressed lines, each of which starts with its filter's number."""
+    line_bits = width * channels * depth
+    lines = np.frombuffer(data, np.uint8).reshape(height, 1 + (line_bits + 7) // 8)
+    packed = _unfilter(lines[:, 0], lines[:, 1:].reshape(height, -1, max(channels * depth // 8, 1)))
+    if depth == 8:
+        return packed
+    bits = np.unpackbits(packed.astype(np.uint8).reshape(height, -1), axis=1, count=line_bits)
+    return bits.reshape(height, width, channels, depth) @ 2 ** np.arange(depth)[::-1]
+
+
 def _chunks(content: bytes) -> dict[bytes, bytearray]:
     """The data of each kind of chunk. Fails unless the file is whole up to its end marker."""
     chunks, at = {}, len(_SIGNATURE)

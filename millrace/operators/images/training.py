@@ -20,7 +20,7 @@ from millrace.functions import draws
 from millrace.operators.images.pixels import decode_gray, resize
 from millrace.operators.images.scoring import overall_dice, segment_images
 from millrace.operators.images.unet import UNet
-from millrace.runtime import materialize_counted, small_table, sum_over_tasks, task_count
+from millrace.runtime import core_count, materialize_counted, small_table, sum_over_tasks
 from millrace.sources.commits import CommitLog
 
 _EPOCH_SCHEMA = (
@@ -79,7 +79,7 @@ def train_segmenter(
     if model.network != network:
         raise ValueError(f"{folder} holds the weights of {model.network}")
     train, n_pairs = materialize_counted(train.select("image_path", "image_bytes", "mask_bytes"))
-    tasks = max(1, min(task_count(spark), n_pairs // _MIN_TASK_IMAGES))
+    tasks = max(1, min(core_count(spark), n_pairs // _MIN_TASK_IMAGES))
     for epoch in range(done + 1, epochs + 1):
         order = draws.random_key(seed + epoch, "image_path")
         shuffled = train.repartition(tasks, order).sortWithinPartitions(order)
@@ -104,8 +104,8 @@ def _train_epoch(
         for step, examples in enumerate(itertools.batched(_decoded(batches, network.size), batch_size), 1):
             loss, gradient = network.loss(weights, *np.stack(examples, axis=1))
             moments = decays * moments + (1 - decays) * np.stack([gradient, gradient**2])
-            mean, mean_square = moments / (1 - decays**step)
-            weights -= rate * mean / (np.sqrt(mean_square) + 1e-7)
+            # The mean is not corrected for its start at zero, so each epoch eases in.
+            weights -= rate * moments[0] / (np.sqrt(moments[1] / (1 - decays[1] ** step)) + 1e-7)
             seen, summed_loss = seen + len(examples), summed_loss + loss * len(examples)
         return np.concatenate([[seen, summed_loss], seen * weights])
 

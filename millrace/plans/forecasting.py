@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.scalars import TOLERANCE
 from millrace.operators.series import arma, calendar, diagnostics, transforms
 from millrace.runtime import materialize
 from millrace.sources.tables import load, read_table, write_tables
@@ -17,7 +16,7 @@ PERIOD = 12
 AR_ORDERS = [(2, 0), (3, 0), (4, 0)]
 MAX_ORDER = 5
 
-_VARIES = f"array_max(values) - array_min(values) > {TOLERANCE!r}"
+_VARIES = "array_min(values) < array_max(values)"
 _CAN_BE_MODELLED = f"size(values) >= {2 * PERIOD} AND {_VARIES}"
 
 

@@ -42,8 +42,7 @@ WITH lagged AS (
     SELECT series_id, t, differenced AS y, lag(differenced) OVER in_time AS a, lag(differenced, 2) OVER in_time AS b
     FROM ({DIFFERENCED_SERIES_SQL})
     WINDOW in_time AS (PARTITION BY series_id ORDER BY t), whole AS (PARTITION BY series_id)
-    QUALIFY b IS NOT NULL AND count(*) OVER whole >= 24
-        AND max(differenced) OVER whole - min(differenced) OVER whole > 1e-9),
+    QUALIFY b IS NOT NULL AND count(*) OVER whole >= 24 AND min(differenced) OVER whole < max(differenced) OVER whole),
 fits AS (
     SELECT series_id, avg(y) AS my, avg(a) AS ma, avg(b) AS mb,
            IF(abs(corr(a, b)) < 1 - 1e-12, var_pop(a) * var_pop(b) - pow(covar_pop(a, b), 2), NULL) AS determinant,

@@ -54,6 +54,11 @@ def word_vectors_import(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def word_vectors_rejected(spark: SparkSession, tables: str) -> DataFrame:
+    """The lines of the vector file that hold no usable vector, each with the reason."""
+    return vector_files.rejected_lines(load_list(spark, tables, "vectors"), DIMS)
+
+
 def word_vectors_export(spark: SparkSession, tables: str) -> DataFrame:
     """Write the vectors and counts as text, most frequent word first, and return the vector file's lines."""
     folder = scratch_path(spark, "word-vectors")

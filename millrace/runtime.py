@@ -36,6 +36,7 @@ def session(master: str | None = None, settings: dict[str, str] | None = None) -
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("millrace").config(map=defaults | (settings or {}))
@@ -95,10 +96,15 @@ def release(*tables: DataFrame) -> None:
             filesystem.remove_temporary(table.sparkSession, path)
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a compute-heavy stage gets: one per core, or the configured shuffle width if larger."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+    return max(core_count(spark), int(configured or 0))
 
 
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
@@ -112,8 +118,7 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
 def spread_if_small(df: DataFrame, *keys: Column | str) -> DataFrame:
     """:func:`spread` a scan that is too small to give every core a split of its own. A larger one is not shuffled."""
     estimated_bytes = df._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return spread(df, *keys) if estimated_bytes < cores * _SPLIT_BYTES else df
+    return spread(df, *keys) if estimated_bytes < core_count(df.sparkSession) * _SPLIT_BYTES else df
 
 
 def spread_evenly(df: DataFrame, number: Column) -> DataFrame:

@@ -51,9 +51,10 @@ def to_records(messages: DataFrame) -> DataFrame:
 def from_records(records: DataFrame) -> DataFrame:
     """Kafka records as posts. One without our key is identified by its offset and dated by the broker."""
     keyed = records.withColumn("ours", F.from_json(F.col("key").cast("string"), "post_id long, sent_at string"))
+    own_time = "try_cast(ours.sent_at AS timestamp_ntz)"
     return keyed.selectExpr(
         "coalesce(ours.post_id, xxhash64(topic, partition, offset)) AS post_id",
-        "IF(ours.post_id IS NULL, convert_timezone('UTC', timestamp), to_timestamp_ntz(ours.sent_at)) AS sent_at",
+        f"IF(ours.post_id IS NULL, convert_timezone('UTC', timestamp), {own_time}) AS sent_at",
         "string(value) AS body",
     )
 

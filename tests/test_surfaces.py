@@ -26,10 +26,12 @@ def encode_png(pixels, filters=(0,)):
         data.append((pixels[y, x, channel] - [0, left, up, (left + up) // 2, paeth][filters[y % len(filters)]]) % 256)
     header = struct.pack(">IIBBBBB", pixels.shape[1], pixels.shape[0], 8, pixels.shape[2] - 1, 0, 0, 0)
     packed = zlib.compress(data)
-    chunks = [b"IHDR" + header, b"IDAT" + packed[:5], b"IDAT" + packed[5:], b"IEND"]
-    return b"\x89PNG\r\n\x1a\n" + b"".join(
-        struct.pack(">I", len(c) - 4) + c + struct.pack(">I", zlib.crc32(c)) for c in chunks
-    )
+    return png_file(b"IHDR" + header, b"IDAT" + packed[:5], b"IDAT" + packed[5:])
+
+
+def png_file(*chunks):
+    framed = (struct.pack(">I", len(c) - 4) + c + struct.pack(">I", zlib.crc32(c)) for c in [*chunks, b"IEND"])
+    return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
 
 
 def resize_by_interpolation(image, size=512):
@@ -109,6 +111,20 @@ def test_decoding_undoes_every_line_filter(filters):
     assert np.allclose(decode_gray(encode_png(colours, filters)), colours @ [0.299, 0.587, 0.114] / 255)
 
 
+@pytest.mark.parametrize(
+    "depth, colour, line, expected",
+    [
+        (1, 0, [0b10100000], [1, 0, 1]),
+        (16, 0, [255, 255, 0, 0, 51, 51], [1, 0, 0.2]),
+        (2, 3, [0b01000100], [0.2, 1, 0.2]),
+    ],
+)
+def test_other_bit_depths_and_palettes(depth, colour, line, expected):
+    header = b"IHDR" + struct.pack(">IIBBBBB", 3, 1, depth, colour, 0, 0, 0)
+    content = png_file(header, b"PLTE" + bytes([255] * 3 + [51] * 3), b"IDAT" + zlib.compress(bytes([0, *line])))
+    assert np.allclose(decode_gray(content), [expected])
+
+
 def test_damaged_files_do_not_decode():
     whole = encode_png(np.eye(3))
     assert all(decode_gray(whole[:length]) is None for length in range(len(whole)))

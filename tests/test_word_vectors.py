@@ -101,7 +101,7 @@ def test_written_vectors_import_unchanged(spark, tiny, tmp_path):
 
 
 def test_unusable_lines_are_reported(spark, odd):
-    rejected = vector_files.rejected_lines(load_list(spark, odd, "vectors"), word_vectors.DIMS).drop("line_no")
+    rejected = word_vectors.word_vectors_rejected(spark, odd).drop("line_no")
     wrong_width = [(word, "wrong width") for word in ("long", "short", None)]
     assert_rows(rejected, [("a", "bad number"), ("typed", "bad number"), ("zero", "zero vector"), *wrong_width])
 
