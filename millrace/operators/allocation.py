@@ -20,7 +20,7 @@ from millrace.functions.arrow import runs, to_numpy
 from millrace.functions.scalars import cents
 from millrace.operators.graph.components import connected_components
 from millrace.operators.joins import attach
-from millrace.operators.ordering import keep_last, with_running_total
+from millrace.operators.ordering import keep_first, keep_last, with_running_total
 from millrace.runtime import materialize, spread
 
 ADVERTISER = ["market_id", "advertiser_id"]
@@ -85,6 +85,8 @@ def allocate(
     names = [check_policy(policy) for policy in policies]
     if "spent_cents" not in bids.columns:
         bids = bids.withColumn("spent_cents", F.lit(0))
+    # A repeat of a bid never wins against its first line.
+    bids = keep_first(bids, [*ADVERTISER, "keyword", "bid_cents"], "line_no")
     terms = "array(line_no, advertiser_id, bid_cents, budget_cents, spent_cents) AS bid"
     events = bids.selectExpr(*KEYWORD, terms).unionByName(queries.select(*KEYWORD, "seq"), allowMissingColumns=True)
     parted = _with_parts(events, queries, bids, busy_queries).withColumn("policy", F.explode(F.lit(names)))

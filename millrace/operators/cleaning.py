@@ -50,9 +50,8 @@ def impute_mean(df: DataFrame, columns: Sequence[str], by: Sequence[str], trunca
     return with_means.withColumns({name: F.coalesce(name, F.col("_means")[name]) for name in columns}).drop("_means")
 
 
-def append_summary_rows(df: DataFrame, by: Sequence[str], summary: Mapping[str, Column]) -> DataFrame:
-    """Append one row of aggregates per group, told from the others by ``is_summary``."""
-    totals = df.groupBy(*by).agg(*(aggregate.alias(name) for name, aggregate in summary.items()))
+def append_summary_rows(df: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Append rows of aggregates, told from the others by ``is_summary``. Columns that they lack are null."""
     return df.withColumn("is_summary", F.lit(False)).unionByName(
-        totals.withColumn("is_summary", F.lit(True)), allowMissingColumns=True
+        summaries.withColumn("is_summary", F.lit(True)), allowMissingColumns=True
     )

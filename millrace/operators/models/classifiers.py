@@ -5,12 +5,11 @@ from typing import Self
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.scalars import TOLERANCE
+from millrace.operators.models.logistic import newton
 from millrace.runtime import collect_bounded, small_table
 
 MAX_PARAMETERS = 5_000_000
@@ -18,11 +17,6 @@ MAX_PARAMETERS = 5_000_000
 _VARIANCE_SMOOTHING = 1e-9
 
 
-def fit_ridge_logistic(examples: DataFrame, n_examples: int) -> LogisticRegressionModel:
-    """Minimise the summed log loss plus half the squared weights of unscaled ``features``; the intercept is free."""
-    return LogisticRegression(regParam=1 / n_examples, standardization=False, maxIter=200).fit(examples)
-
-
 @dataclass(frozen=True)
 class VectorClassifier:
     """A model as a table with one row per class; it is empty if the training rows held nothing to learn from.
@@ -62,18 +56,15 @@ class VectorClassifier:
 
     @classmethod
     def logistic(cls, train: DataFrame) -> Self:
-        """See :func:`fit_ridge_logistic`. There may be at most two classes."""
-        sizes = dict(sorted(collect_bounded(train.groupBy("label").count(), 2, "classes")))
-        rows = [(label, 0.0, [0.0], [0.0], [0.0]) for label in sizes]
-        if len(sizes) == 2:
-            first, second = sizes
-            examples = train.select(
-                (F.col("label") == second).cast("double").alias("label"),
-                array_to_vector(F.col("vector")).alias("features"),
-            )
-            model = fit_ridge_logistic(examples, sum(sizes.values()))
-            weights, zeros = model.coefficients.toArray(), np.zeros(model.numFeatures)
-            rows = [(first, 0.0, zeros, zeros, zeros), (second, model.intercept, weights, zeros, zeros)]
+        """Minimise the summed log loss plus half the squared weights. There may be at most two classes."""
+        lengths = dict(sorted(collect_bounded(train.groupBy("label").agg(F.max(F.size("vector"))), 2, "classes")))
+        zeros = np.zeros(max(lengths.values(), default=0))
+        rows = [(label, 0.0, zeros, zeros, zeros) for label in lengths]
+        if len(rows) == 2:
+            second = max(lengths)
+            design = train.select((F.col("label") == second).cast("int"), "vector").toDF("label", "features")
+            estimates, _, _ = newton(design, len(zeros), ridge=1.0)
+            rows[1] = (second, estimates[0], estimates[1:], zeros, zeros)
         return cls._of(train, rows)
 
     def classify(self, rows: DataFrame) -> DataFrame:
@@ -92,7 +83,7 @@ class VectorClassifier:
             best = np.argmax(scores > -TOLERANCE, axis=1)
             return pd.DataFrame({"predicted": labels[best], "probability": 1 / np.exp(scores).sum(axis=1)})
 
-        return rows.withColumn("best", best_class.asNondeterministic()("vector")).select(*rows.columns, "best.*")
+        return rows.withColumn("best", best_class("vector")).select(*rows.columns, "best.*")
 
     def save(self, path: str) -> Self:
         """Store the model as a new table and return the stored copy."""

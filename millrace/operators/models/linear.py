@@ -46,7 +46,7 @@ def least_squares(df: DataFrame, features: Sequence[str], target: str, by: Seque
             F.array(*(F.covar_pop(row, column) for row in features for column in variables)).alias("covariances"),
         )
     )
-    return moments.select(*by, "n", weights.asNondeterministic()("means", "covariances").alias("weights"))
+    return moments.select(*by, "n", weights("means", "covariances").alias("weights"))
 
 
 def linear_prediction(features: Sequence[str], weights: str = "weights") -> Column:
@@ -97,7 +97,7 @@ def gradient_descent(
         )
     )
     lines = moments.selectExpr("*", f"named_struct('b', {intercept!r}D, 'm', {slope!r}D) AS start").selectExpr(
-        "*", f"explode(array(aggregate(array_repeat(0, {steps:d}), start, (line, _) -> {step}))) AS final"
+        "*", f"aggregate(array_repeat(0, {steps:d}), start, (line, _) -> {step}) AS final"
     )
     fits = lines.selectExpr(
         *by,

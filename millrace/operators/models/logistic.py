@@ -1,8 +1,8 @@
-"""Unpenalised logistic regression with the statistics needed for inference.
+"""Logistic regression on dense features, with the statistics needed for inference.
 
 Each Newton step is one pass over the data, in which every task returns only its share of the deviance,
-the gradient and the information matrix. Unlike MLlib's generalised linear model, the fit also ends
-promptly on separable or collinear data, where no unique maximum exists.
+the gradient and the information matrix. A fit takes a handful of passes, and it also ends on separable or
+collinear data, where no unique maximum exists.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.arrow import to_numpy
+from millrace.functions.arrow import to_matrix, to_numpy
 from millrace.functions.distributions import chi_squared_p, chi_squared_tail, normal_two_sided
+from millrace.functions.scalars import TOLERANCE
 from millrace.runtime import small_table, sum_over_tasks
 
 INTERCEPT = "intercept"
-MAX_TERMS = 4096
+MAX_FEATURES = 4096
 # Smaller probabilities are reported as 0.
 SMALLEST_P = 1e-10
 # The fit ends when the squared length of the next step, in standard errors, is below this.
@@ -72,28 +73,42 @@ class LogisticFit:
         return {term: predictor for term, predictor in self.predictors.items() if self.p_value(term) < level}
 
 
-def fit_logistic(df: DataFrame, predictors: Mapping[str, Column], label: str, max_iterations: int = 500) -> LogisticFit:
-    """Fit a 0/1 ``label`` by maximum likelihood on an intercept and non-null ``predictors``."""
-    if len(predictors) > MAX_TERMS:
-        raise ValueError(f"more than {MAX_TERMS} terms")
-    columns = [F.col(label), *predictors.values()]
-    design = df.select(*(column.cast("double").alias(f"x{i}") for i, column in enumerate(columns)))
-    terms = [INTERCEPT, *predictors]
-    estimates, step, best_deviance = np.zeros(len(terms)), np.zeros(len(terms)), np.inf
+def fit_logistic(df: DataFrame, predictors: Mapping[str, Column], label: str) -> LogisticFit:
+    """Fit a 0/1 ``label`` by unpenalised maximum likelihood on an intercept and non-null ``predictors``."""
+    features = F.array(*predictors.values()).cast("array<double>")
+    design = df.select(F.col(label).alias("label"), features.alias("features"))
+    estimates, covariance, deviance = newton(design, len(predictors))
+    terms, std_errors = [INTERCEPT, *predictors], np.sqrt(np.abs(np.diag(covariance)))
+    return LogisticFit(
+        predictors, dict(zip(terms, estimates.tolist())), dict(zip(terms, std_errors.tolist())), deviance
+    )
+
+
+def newton(
+    design: DataFrame, n_features: int, ridge: float = 0.0, max_iterations: int = 500
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Minimise the deviance of a 0/1 ``label`` on an array of ``features``, plus ``ridge`` times the squared weights.
+
+    Returns the free intercept followed by the weights, their covariance, and the minimum.
+    """
+    if n_features > MAX_FEATURES:
+        raise ValueError(f"more than {MAX_FEATURES} features")
+    penalty = np.diag([0.0] + [ridge] * n_features)
+    estimates, step, minimum = np.zeros(1 + n_features), np.zeros(1 + n_features), np.inf
     for _ in range(max_iterations):
-        deviance, gradient, information = _derivatives(design, estimates + step)
-        if not deviance <= best_deviance * (1 + 1e-9):
+        trial = estimates + step
+        deviance, gradient, information = _derivatives(design, trial)
+        if not np.isfinite(information).all():
+            raise ValueError("the features must be finite")
+        loss, gradient = deviance + float(trial @ penalty @ trial), gradient - penalty @ trial
+        if loss > minimum * (1 + TOLERANCE):
             step /= 2
             continue
-        estimates, best_deviance, covariance = estimates + step, deviance, _inverse(information)
+        estimates, minimum, covariance = trial, loss, _inverse(information + penalty)
         step = covariance @ gradient
         if gradient @ step < _CONVERGED:
-            estimates += step
-            break
-    std_errors = np.sqrt(np.abs(np.diag(covariance)))
-    return LogisticFit(
-        predictors, dict(zip(terms, estimates.tolist())), dict(zip(terms, std_errors.tolist())), best_deviance
-    )
+            return estimates + step, covariance, minimum
+    return estimates, covariance, minimum
 
 
 def _derivatives(design: DataFrame, estimates: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -104,8 +119,8 @@ def _derivatives(design: DataFrame, estimates: np.ndarray) -> tuple[float, np.nd
     def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         totals = np.zeros(length)
         for batch in batches:
-            y, *predictors = map(to_numpy, batch.columns)
-            x = np.stack([np.ones(len(y)), *predictors])
+            y = to_numpy(batch["label"])
+            x = np.column_stack([np.ones(len(y)), to_matrix(batch["features"])]).T
             log_odds = estimates @ x
             log_total = np.logaddexp(0, log_odds)
             p = np.exp(log_odds - log_total)

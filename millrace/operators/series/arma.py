@@ -133,7 +133,7 @@ def with_forecast(modelled: DataFrame, horizon: int) -> DataFrame:
         return pd.DataFrame(map(predict, models.itertuples()), columns=["forecast", "std_errors"])
 
     model = F.struct(F.col("values").alias("observed"), "residuals", "process_mean", "ar", "ma", "sigma2")
-    return modelled.withColumn("ahead", ahead.asNondeterministic()(model)).select(*modelled.columns, "ahead.*")
+    return modelled.withColumn("ahead", ahead(model)).select(*modelled.columns, "ahead.*")
 
 
 def with_bands(forecasts: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def unit_root_test(packed: DataFrame) -> DataFrame:
     def test(all_values: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(_dickey_fuller, all_values), columns=["lags", "statistic", "p_value"])
 
-    tested = packed.select("series_id", F.size("values").alias("n"), test.asNondeterministic()("values").alias("test"))
+    tested = packed.select("series_id", F.size("values").alias("n"), test("values").alias("test"))
     return tested.select("series_id", "n", "test.*")
 
 

@@ -37,7 +37,7 @@ def decompose(packed: DataFrame, period: int = 12, passes: int = 2) -> DataFrame
     def parts(all_values: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(split, all_values), columns=["seasonal", "trend"])
 
-    decomposed = packed.where(F.size("values") > 2 * period).withColumn("parts", parts.asNondeterministic()("values"))
+    decomposed = packed.where(F.size("values") > 2 * period).withColumn("parts", parts("values"))
     adjusted = "zip_with(values, parts.seasonal, (y, season) -> y - season) AS adjusted"
     return decomposed.selectExpr(*packed.columns, "parts.*", adjusted)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.scalars import ColumnOrName
@@ -25,12 +25,9 @@ def count_hits(messages: DataFrame, text: str, lexicon: DataFrame, *by: ColumnOr
     Text is split on single spaces, and every piece that equals a listed word exactly is a hit.
     """
     pieces = messages.select("*", F.posexplode_outer(F.split(text, " ")).alias("position", "word"))
-    return pieces.join(lexicon, "word", "left").groupBy(*by).agg(*_counts())
-
-
-def _counts() -> list[Column]:
-    return [
+    flagged = pieces.join(lexicon, "word", "left")
+    return flagged.groupBy(*by).agg(
         F.expr("count_if(coalesce(position, 0) = 0) AS n_messages"),
         F.count_if("is_positive").alias("positive_hits"),
         F.count_if("is_negative").alias("negative_hits"),
-    ]
+    )

@@ -8,12 +8,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.scalars import TOLERANCE
-from millrace.operators.models.classifiers import fit_ridge_logistic
 from millrace.operators.ordering import with_row_numbers
 from millrace.runtime import collect_bounded, materialize_counted, small_table
 
@@ -96,7 +96,8 @@ class PresenceModel:
             return cls.naive_bayes(features)
         encoder = CountVectorizerModel.from_vocabulary(words, "tokens", "features", binary=True)
         examples = encoder.transform(train).selectExpr("features", "double(is_positive) AS label")
-        model = fit_ridge_logistic(examples, features.n_positive + features.n_negative)
+        per_example = 1 / (features.n_positive + features.n_negative)
+        model = LogisticRegression(regParam=per_example, standardization=False, maxIter=200).fit(examples)
         weights = small_table(train.sparkSession, zip(words, model.coefficients.toArray()), _MODEL_SCHEMA)
         return cls(weights, model.intercept)
 

@@ -76,12 +76,11 @@ def gradebooks(attempts: DataFrame, truncate: bool = False) -> DataFrame:
     """The clean attempts, and below each workbook a row of means whose ``student_id`` is its number of rows."""
     measures = ["seconds", "grade", *QUESTIONS]
     clean = materialize(clean_attempts(attempts, truncate))
-    books = cleaning.append_summary_rows(
-        clean, WORKBOOK, {"student_id": F.count("*"), **{name: F.avg(name) for name in measures}}
+    means = clean.groupBy(*WORKBOOK).agg(
+        F.count("*").alias("student_id"), *(F.avg(name).alias(name) for name in measures)
     )
     ends = attempts.groupBy(*WORKBOOK).agg((F.max("row_no") + 1).alias("row_no"))
-    summaries = books.where("is_summary").drop("row_no").join(ends, WORKBOOK)
-    rows = books.where("NOT is_summary").unionByName(summaries)
+    rows = cleaning.append_summary_rows(clean, means.join(ends, WORKBOOK))
     return rows.select(*WORKBOOK, "row_no", "is_summary", "student_id", *measures)
 
 

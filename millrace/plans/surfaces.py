@@ -115,7 +115,7 @@ def mask_scores(segmented: DataFrame) -> DataFrame:
         (F.col("hard_area") / scoring.SIZE**2).alias("predicted_share"),
         (F.col("true_area") / scoring.SIZE**2).alias("true_share"),
         scoring.dice("hard_overlap", "true_area", "hard_area").alias("dice"),
-        *{"predicted_mask"}.intersection(segmented.columns),
+        *(["predicted_mask"] if "predicted_mask" in segmented.columns else []),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions import vectors
 from millrace.operators.embeddings import similarity
 from millrace.operators.embeddings.neighbors import nearest_neighbors
+from millrace.operators.ordering import with_row_numbers
 from millrace.runtime import materialize, scratch_path
 from millrace.sources import vector_files
 from millrace.sources.files import read_entries
@@ -39,7 +40,8 @@ def score_analogies(
     word_vectors: DataFrame, question_lines: DataFrame, vocabulary: int = ANALOGY_VOCABULARY, method: str = "add"
 ) -> DataFrame:
     """The accuracy on a file of analogy questions, with questions and answers limited to the most frequent words."""
-    frequent = materialize(word_vectors.orderBy(*vector_files.by_frequency()).limit(vocabulary).select("word", "unit"))
+    ranked = with_row_numbers(word_vectors.select("word", "unit", "n_occurrences"), vector_files.by_frequency(), "rank")
+    frequent = materialize(ranked.where(F.col("rank") < vocabulary))
     return similarity.analogy_accuracy(vector_files.parse_sectioned_questions(question_lines), frequent, method)
 
 

@@ -2,9 +2,13 @@ import collections
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 
+from millrace.operators.models.classifiers import VectorClassifier
 from millrace.operators.text.presence import PresenceModel
 from millrace.plans import corpus, corpus_sql, sentiment, sentiment_sql
+from millrace.sources.tables import load
 from tests.support import NAN, assert_matches_sql, assert_rows, name_of, run_sql
 
 QUERIES = [
@@ -54,6 +58,16 @@ def test_gaussian_naive_bayes_matches_sql(spark, small, make_tables, rows):
     assert_matches_sql(sentiment.gaussian_nb_scores(spark, folder), sentiment_sql.GAUSSIAN_SCORES_SQL, folder, 1e-6)
 
 
+def test_dense_logistic_model_equals_mllib_and_survives_saving(spark, small, tmp_path):
+    rows = load(spark, small, "embeddings").selectExpr("vec_id", "double(label % 2) AS label", "embedding AS vector")
+    model = VectorClassifier.logistic(rows)
+    mllib = LogisticRegression(regParam=1 / rows.count(), standardization=False, tol=1e-10)
+    expected = mllib.fit(rows.withColumn("features", array_to_vector(rows.vector)))
+    fitted = model.classes.where("label = 1").first()
+    assert np.allclose([fitted.bias, *fitted.weights], [expected.intercept, *expected.coefficients], atol=1e-4)
+    assert_rows(model.save(str(tmp_path / "model")).classify(rows), model.classify(rows).collect())
+
+
 def test_bag_of_words_classifiers_match_their_definitions(spark, small):
     results = {row.model: row for row in sentiment.sentiment_bag_of_words(spark, small).collect()}
     cells = collections.Counter(
