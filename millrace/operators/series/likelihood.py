@@ -15,7 +15,8 @@ import numpy as np
 # Coefficients are searched as the inverse tanh of partial autocorrelations, which keeps every model
 # stationary and invertible (Jones, 1980). The search stays within this bound.
 _BOUND = 11.0
-_MA_ROOT_MARGIN = 0.9999
+# The greatest modulus of an inverse root. In a mixed model the two sides could otherwise cancel on the unit circle.
+_MA_ROOT_LIMIT, _MIXED_AR_ROOT_LIMIT = 0.9999, 0.999
 _MAX_ITERATIONS = 60
 _DIFFERENCE_STEP = 1e-6
 # The search ends when a step promises less than this much log likelihood.
@@ -34,14 +35,14 @@ class Evaluation(NamedTuple):
 def coefficients(point: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray]:
     """The autoregressive and moving-average coefficients at points of the search space."""
 
-    def from_partial(correlations: np.ndarray) -> np.ndarray:
+    def from_partial(correlations: np.ndarray, root_limit: float) -> np.ndarray:
         terms = correlations[:, :0]
         for last in correlations.T[:, :, None]:
             terms = np.hstack([terms - last * terms[:, ::-1], last])
-        return terms
+        return terms * root_limit ** np.arange(1, terms.shape[1] + 1)
 
-    ar, ma = from_partial(np.tanh(point[:, :p])), from_partial(np.tanh(point[:, p:]))
-    return ar, -ma * _MA_ROOT_MARGIN ** np.arange(1, ma.shape[1] + 1)
+    ar, ma = np.hsplit(np.tanh(point), [p])
+    return from_partial(ar, _MIXED_AR_ROOT_LIMIT if ma.size else 1.0), -from_partial(ma, _MA_ROOT_LIMIT)
 
 
 def evaluate(values: np.ndarray, lengths: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> Evaluation:

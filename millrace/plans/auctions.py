@@ -24,11 +24,14 @@ LABEL = "competitive"
 _DEVIANCE_TEST_SCHEMA = {"deviance_gap": "double", "df": "int", "test_p": "double"}
 
 
-def read_auctions(spark: SparkSession, source: str) -> DataFrame:
-    """Auctions from a table, or from CSV files whose header is checked against the declared schema."""
+def read_auctions(spark: SparkSession, source: str, single_line: bool = False) -> DataFrame:
+    """Auctions from a table, or from CSV files whose header is checked against the declared schema.
+
+    If every record is known to be a ``single_line``, large files can be split over several tasks.
+    """
     if is_table(source):
         return read_table(spark, source)
-    return read_csv(spark, source, SCHEMAS["auctions"], multiline=True)
+    return read_csv(spark, source, SCHEMAS["auctions"], multiline=not single_line)
 
 
 def _checks() -> dict[str, Column]:
@@ -148,10 +151,10 @@ def gradient_descent_line(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_competition_study(
-    spark: SparkSession, source: str, output: str, train_share: float = 0.6, seed: int = 1
+    spark: SparkSession, source: str, output: str, train_share: float = 0.6, seed: int = 1, single_line: bool = False
 ) -> None:
     """Model competitive bidding from auction CSV files or a table, and write scores, coefficients and tests."""
-    auctions = read_auctions(spark, source)
+    auctions = read_auctions(spark, source, single_line)
     study = study_competition(auctions, train_share, seed)
     left_out = mark_problems(auctions).dropna(subset="problem").groupBy("problem").agg(F.count("*").alias("n_rows"))
     write_tables(output, scores=study.scores(), left_out=left_out, **study.reports())
