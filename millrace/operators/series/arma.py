@@ -19,8 +19,10 @@ Order = tuple[int, int]
 BANDS = (80, 95)
 
 _BATCH_SERIES = 128
-# A model that leaves less than this share of the variance unexplained is on its way to an infinite likelihood.
+# A model that leaves less than this share of the series' variance, or of its own, unexplained is on its way to an
+# infinite likelihood.
 _LEAST_UNEXPLAINED = 1e-8
+_MOST_NOISE = 1e-4
 _FIT_SCHEMA = (
     "series_id long, n int, p int, q int, process_mean double, ar array<double>, ma array<double>, sigma2 double, "
     "log_likelihood double"
@@ -77,7 +79,9 @@ def _fit_batch(batch: pa.RecordBatch, orders: Sequence[Order]) -> Iterator[pa.Re
         point = maximize(values, lengths, p, start)
         ar, ma = coefficients(point, p)
         fit = evaluate(values, lengths, ar, ma)
-        exists = np.isfinite(fit.log_likelihood) & (fit.variance > _LEAST_UNEXPLAINED)
+        # Shifting a series cannot change its likelihood; where it does, the search has climbed rounding noise.
+        is_sound = np.abs(fit.log_likelihood - evaluate(values + 1, lengths, ar, ma).log_likelihood) < _MOST_NOISE
+        exists = is_sound & (np.minimum(fit.variance, fit.unexplained) > _LEAST_UNEXPLAINED)
         log_likelihood = np.where(exists, fit.log_likelihood - lengths * np.log(scales), np.nan)
         fitted[p, q] = point, log_likelihood
         yield pa.record_batch(

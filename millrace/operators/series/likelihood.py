@@ -24,11 +24,15 @@ _PRECISION = 1e-5
 
 
 class Evaluation(NamedTuple):
-    """For given coefficients: the best mean and variance, their log likelihood, and the expected innovations."""
+    """For given coefficients: the best mean and variance, their log likelihood, and the expected innovations.
+
+    ``unexplained`` is the innovations' share of the variance of the modelled process.
+    """
 
     log_likelihood: np.ndarray
     mean: np.ndarray
     variance: np.ndarray
+    unexplained: np.ndarray
     residuals: Callable[[], np.ndarray]
 
 
@@ -79,7 +83,7 @@ def evaluate(values: np.ndarray, lengths: np.ndarray, ar: np.ndarray, ma: np.nda
         centring = np.stack([np.ones(count), -mean], axis=1)[:, None]
         return (centring @ (columns[:, :2] - start_values.mT @ columns[:, 2:]))[:, 0]
 
-    return Evaluation(log_likelihood, mean, variance, residuals)
+    return Evaluation(log_likelihood, mean, variance, 1 / (1 + prior[:, 0, 0]), residuals)
 
 
 def _start_covariance(ar: np.ndarray, ma: np.ndarray, size: int) -> np.ndarray:
