@@ -26,16 +26,17 @@ BATCH_EDGES = 2_000_000
 
 def connected_components(lines: DataFrame, batch_edges: int = BATCH_EDGES) -> DataFrame:
     """Every vertex ``id`` with its ``component``, the least id that it can reach, and the ``component_size``."""
-    edges = complete_lines(lines).select("src", "dst")
+    edges = _by_vertex(complete_lines(lines).select("src", "dst"))
     levels = []
     for level in itertools.count():
         roots, found = materialize_observed(
-            _local_roots(edges, level, batch_edges), links=F.expr("count_if(size(roots) > 1)")
+            _local_roots(edges, level, batch_edges), links=F.expr("sum(size(roots) - 1)")
         )
         levels.append(roots.selectExpr("id", "roots[0] AS root"))
         if not found["links"]:
             break
-        edges = roots.selectExpr("roots[0] AS src", "explode(slice(roots, 2, size(roots))) AS dst").distinct()
+        links = roots.selectExpr("roots[0] AS src", "explode(slice(roots, 2, size(roots))) AS dst")
+        edges = links.coalesce(1) if found["links"] <= batch_edges else _by_vertex(links.distinct())
 
     labels = levels.pop()
     for finer in reversed(levels):
@@ -45,11 +46,13 @@ def connected_components(lines: DataFrame, batch_edges: int = BATCH_EDGES) -> Da
     return attach(labels, components, "root").drop("root")
 
 
-def _local_roots(edges: DataFrame, seed: int, batch_edges: int) -> DataFrame:
-    """Every vertex with its ``roots``: at most one for each batch that saw it.
+def _by_vertex(edges: DataFrame) -> DataFrame:
+    """Group edges by vertex, which keeps neighbourhoods together. Rebalancing splits those of a hub."""
+    return both_directions(edges).hint("rebalance", "src")
+
 
-    Edges are grouped by vertex, which keeps neighbourhoods together; rebalancing splits those of a hub.
-    """
+def _local_roots(edges: DataFrame, seed: int, batch_edges: int) -> DataFrame:
+    """Every vertex with its ``roots``: at most one for each batch that saw it."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, batch_edges):
@@ -58,17 +61,16 @@ def _local_roots(edges: DataFrame, seed: int, batch_edges: int) -> DataFrame:
             priority = np.empty(len(ids), np.int64)
             priority[positions] = np.concatenate([to_numpy(chunk["src_priority"]), to_numpy(chunk["dst_priority"])])
             by_priority = np.argsort(priority)
-            roots = _least_reachable(len(ids), *np.split(np.argsort(by_priority)[positions], 2))
+            roots = least_reachable(len(ids), *np.split(np.argsort(by_priority)[positions], 2))
             yield pa.record_batch({"id": ids.take(by_priority), "root": ids.take(by_priority[roots])})
 
     id_type = edges.schema["src"].dataType.simpleString()
     priorities = {f"{end}_priority": draws.random_key(seed, end) for end in ("src", "dst")}
-    grouped = both_directions(edges).hint("rebalance", "src").withColumns(priorities)
-    pieces = grouped.mapInArrow(contract, f"id {id_type}, root {id_type}")
+    pieces = edges.withColumns(priorities).mapInArrow(contract, f"id {id_type}, root {id_type}")
     return pieces.groupBy("id").agg(F.sort_array(F.collect_set("root")).alias("roots"))
 
 
-def _least_reachable(n_vertices: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+def least_reachable(n_vertices: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """Union-find on arrays: hook the greater root of every edge under the lesser, then shorten the paths."""
     root = np.arange(n_vertices)
     while len(src):

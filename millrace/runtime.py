@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
+import threading
 import uuid
 import weakref
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import numpy as np
@@ -20,10 +23,15 @@ from pyspark.sql.types import StructType
 from millrace.sources import filesystem
 
 _SPLIT_BYTES = 128 * 1024 * 1024
-_PARTIAL_RESULT_BYTES = 512 * 1024 * 1024
+_COLLECTED_PARTIAL_BYTES = 16 * 1024 * 1024
+_SLICE_NUMBERS = 65_536
+_MAX_BUCKETS = 100_000
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _RUN_FOLDER = f"millrace-{uuid.uuid4().hex}"
 _materialized: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_cleanup_lock = threading.Lock()
+_cleanup_settings: weakref.WeakKeyDictionary[SparkSession, list[str]] = weakref.WeakKeyDictionary()
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -51,8 +59,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@functools.cache
+def _local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='millrace-')}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -62,6 +74,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{run_folder}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of the actions inside as they end, and not at some later garbage collection.
+
+    Threads may overlap here. The last one to leave restores the caller's setting.
+    """
+    with _cleanup_lock:
+        found = _cleanup_settings.setdefault(spark, [])
+        found.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, found.pop())
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by storing it as a scratch table.
 
@@ -69,12 +98,28 @@ def materialize(df: DataFrame) -> DataFrame:
     column by column, and tells the optimizer its true size.
     """
     path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
+    with freeing_shuffles(df.sparkSession):
+        df.write.parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _materialized[stored] = path
     return stored
 
 
+def materialize_bucketed(df: DataFrame, key: str) -> DataFrame:
+    """Like :func:`materialize`, in buckets of ``key``, so that joins on it shuffle only their other side.
+
+    Spark records buckets in its catalog, so the files are a table there until they have been opened.
+    """
+    spark = df.sparkSession
+    path, name = scratch_path(spark, "table"), f"millrace_{uuid.uuid4().hex}"
+    with freeing_shuffles(spark):
+        df.write.bucketBy(min(task_count(spark), _MAX_BUCKETS), key).saveAsTable(name, "parquet", path=path)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    _materialized[stored] = path
+    return stored
+
+
 def materialize_observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, also returning aggregates that are gathered during the write."""
     observation = Observation()
@@ -107,6 +152,11 @@ def task_count(spark: SparkSession) -> int:
     return max(core_count(spark), int(configured or 0))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that the optimizer expects ``df`` to have. No job is run."""
+    return df._jdf.queryExecution().analyzed().stats().sizeInBytes()
+
+
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by ``keys`` for a stage whose cost is computation.
 
@@ -117,8 +167,7 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
 
 def spread_if_small(df: DataFrame, *keys: Column | str) -> DataFrame:
     """:func:`spread` a scan that is too small to give every core a split of its own. A larger one is not shuffled."""
-    estimated_bytes = df._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return spread(df, *keys) if estimated_bytes < core_count(df.sparkSession) * _SPLIT_BYTES else df
+    return spread(df, *keys) if estimated_bytes(df) < core_count(df.sparkSession) * _SPLIT_BYTES else df
 
 
 def spread_evenly(df: DataFrame, number: Column) -> DataFrame:
@@ -136,19 +185,35 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def sum_over_tasks(
-    df: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray], length: int
+    df: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray], length: int, dtype: type = np.float64
 ) -> np.ndarray:
     """Reduce each task's rows to ``length`` numbers, such as a gradient, and return the sum over all tasks.
 
-    The number of tasks is limited so that their results together stay within a fixed size.
+    The numbers travel as ``dtype`` and are added in double precision. Unless all tasks' results together are
+    small, executors add them up slice by slice, so that only one copy is collected however many tasks there are.
     """
+    schema = "start long, numbers binary"
 
     def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"numbers": [partial(batches).astype(np.float64).tobytes()]})
+        numbers = partial(batches).astype(dtype, copy=False).ravel()
+        for start in range(0, length, _SLICE_NUMBERS):
+            if (piece := numbers[start : start + _SLICE_NUMBERS]).any():
+                yield pa.record_batch({"start": [start], "numbers": [piece.tobytes()]})
 
-    tasks = max(1, min(task_count(df.sparkSession), _PARTIAL_RESULT_BYTES // (8 * length)))
-    results = df.coalesce(tasks).mapInArrow(reduce_task, "numbers binary").collect()
-    return sum((np.frombuffer(row.numbers) for row in results), np.zeros(length))
+    def add_slices(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (np.frombuffer(piece.as_buffer(), dtype) for batch in batches for piece in batch["numbers"])
+        added = sum(piece.astype(np.float64) for piece in pieces)
+        yield pa.record_batch({"start": [key[0].as_py()], "numbers": [added.astype(dtype).tobytes()]})
+
+    tasks = task_count(df.sparkSession)
+    slices = df.coalesce(tasks).mapInArrow(reduce_task, schema)
+    if tasks * length * np.dtype(dtype).itemsize > _COLLECTED_PARTIAL_BYTES:
+        slices = slices.groupBy("start").applyInArrow(add_slices, schema)
+    total = np.zeros(length)
+    with freeing_shuffles(df.sparkSession):
+        for start, numbers in slices.collect():
+            total[start : start + _SLICE_NUMBERS] += np.frombuffer(numbers, dtype)
+    return total
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -1,10 +1,11 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from millrace import cli, runtime
-from tests.support import assert_rows, lines_in
+from tests.support import assert_rows, lines_in, plan_of
 
 
 def test_scratch_tables_go_to_the_configured_shared_folder(spark, tmp_path):
@@ -32,6 +33,27 @@ def test_release_removes_only_what_this_run_stored(spark, tmp_path):
     assert_rows(theirs, [(0,), (1,)])
 
 
+def test_scratch_tables_leave_the_session_as_it_was(spark):
+    before = spark.conf.get(runtime._SHUFFLE_CLEANUP), spark.sparkContext.getCheckpointDir(), spark.catalog.listTables()
+    runtime.concurrently(spark, lambda rows: runtime.materialize_bucketed(spark.range(rows), "id"), [1, 2, 3])
+    after = spark.conf.get(runtime._SHUFFLE_CLEANUP), spark.sparkContext.getCheckpointDir(), spark.catalog.listTables()
+    assert after == before
+
+
+def test_a_bucketed_table_is_joined_without_shuffling_it(spark, many_partitions):
+    joined = runtime.materialize_bucketed(spark.range(100), "id").join(spark.range(0, 100, 25), "id")
+    assert plan_of(joined).count("Exchange") == 1
+    assert_rows(joined, [(0,), (25,), (50,), (75,)])
+
+
+@pytest.mark.parametrize("length", [3, 400_000])
+def test_partial_results_are_added_up_whole_or_in_slices(spark, length):
+    def partial(batches):
+        return np.arange(length) * float(sum(len(batch) for batch in batches))
+
+    assert (runtime.sum_over_tasks(spark.range(0, 5, numPartitions=8), partial, length) == 5 * np.arange(length)).all()
+
+
 def test_collecting_more_than_the_bound_fails(spark):
     assert len(runtime.collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="more than 3 rows"):
