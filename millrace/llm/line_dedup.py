@@ -88,7 +88,7 @@ def _with_runs_deleted(docs: DataFrame, min_run: int) -> DataFrame:
     if min_run < 1:
         raise ValueError("min_run must be at least 1")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", text_hash().alias("text_hash"))
-    joined = rows.join(_repeated_runs(docs, min_run), _DOCUMENT, "left")
+    joined = rows.join(_repeated_runs(docs, min_run).hint("shuffle_hash"), _DOCUMENT, "left")
     parts = joined.select("row", F.coalesce("runs", F.array()).alias("runs"), F.split("row.text", "\n").alias("lines"))
     gap_starts = F.array_prepend("runs.end", F.lit(0))
     gap_ends = F.array_append("runs.start", F.array_size("lines"))
