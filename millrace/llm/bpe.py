@@ -2,7 +2,8 @@
 
 BPE never merges across the boundaries that its split pattern draws, so a word has the same ids wherever it stands.
 Texts are cut at such boundaries, the words are grouped by hash, each distinct word is encoded once, and the ids
-are joined back to the positions of the words.
+are joined back to the positions of the words. Decoding joins the ids to the table of pieces. That table is bounded
+and is broadcast, so the join runs inside the tasks, keeps the order of the ids and needs no regrouping.
 """
 
 from __future__ import annotations
@@ -11,18 +12,18 @@ import itertools
 import json
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from millrace.functions.arrow import to_numpy
-from millrace.llm.arrays import bounds_of, from_lists, from_strings, to_lists
+from millrace.llm.arrays import bounds_of, from_lists, from_strings, run_bounds, to_lists
 from millrace.llm.blocks import (
     BLOCK_BYTES,
     WORD_REQUESTS,
@@ -43,7 +44,9 @@ MAX_PIECES = 1_000_000
 # The characters beyond ASCII that a split pattern may take for whitespace.
 _WIDE_SPACES = "\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 _WORDS_PER_CALL = 4096
-_PIECES_PER_BATCH = 250_000
+_IDS_PER_JOIN = 500_000
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 
 
 @dataclass(frozen=True)
@@ -79,53 +82,69 @@ class BytePairCodec:
 
         A null or empty text has no ids. No special tokens are added, but those written in a text are recognized.
         """
+        return self._encode(docs, block_bytes, lambda ids: {}, _ENCODED)
+
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """``doc_id``, ``ids`` and their ``text`` for every row.
+
+        Null ids count as none, unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
+        """
+        pieces = encoded.sparkSession.sparkContext.broadcast(self.pieces())
+
+        def add_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.append_column("text", _join_pieces(batch["ids"], pieces.value))
+
+        rows = encoded.selectExpr("CAST(doc_id AS long)", "coalesce(CAST(ids AS array<int>), array()) AS ids")
+        return rows.mapInArrow(add_texts, _DECODED)
+
+    def round_trip(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+        """The result of :meth:`encode` and then :meth:`decode`, without sending the ids to Python a second time."""
+        pieces = docs.sparkSession.sparkContext.broadcast(self.pieces())
+        return self._encode(docs, block_bytes, lambda ids: {"text": _join_pieces(ids, pieces.value)}, _DECODED)
+
+    def pieces(self) -> pa.Table:
+        """Every ``id`` with the bytes of its ``piece``: at most ``MAX_PIECES`` rows."""
+        # A byte-level vocabulary writes printable Latin-1 bytes as themselves and numbers the others from U+0100.
+        printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
+        others = sorted(set(range(256)) - set(printable))
+        byte_of = {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(others)}
+        names = self._names()
+        pieces = [
+            bytes(map(byte_of.get, name)) if byte_of.keys() >= set(name) else name.encode() for name in names.values()
+        ]
+        return pa.table({"id": pa.array(names, pa.int32()), "piece": pieces})
+
+    def _encode(self, docs: DataFrame, block_bytes: int, derive: Callable[[pa.Array], dict], schema: str) -> DataFrame:
         corpus = BlockTable.of(texts_of(docs), self._cutter(), block_bytes)
         n_buckets = bucket_count(docs.sparkSession, corpus.n_entries)
         definition = docs.sparkSession.sparkContext.broadcast(json.dumps(self.definition))
+        unsigned, signed, sql_type = ("u2", "i2", "short") if max(self._names()) < 2**16 else ("u4", "i4", "int")
 
         def encode_bucket(requests: pa.Table) -> pa.Table:
             words, bounds = requested_words(requests)
             coded = words.dictionary_encode()
             word_table = _encode_words(Tokenizer.from_str(definition.value), coded.dictionary)
             ids, offsets = from_lists(word_table.take(coded.indices))
-            replies = requests.select(["block", "bucket"]).append_column("ids", to_lists(ids, offsets[bounds]))
-            return replies.append_column("lengths", to_lists(np.diff(offsets).astype(np.int32), bounds))
+            lists = to_lists(ids.astype(signed), offsets[bounds]), to_lists(np.diff(offsets).astype(np.int32), bounds)
+            return pa.table([requests["block"], requests["bucket"], *lists], ["block", "bucket", "ids", "lengths"])
 
         def place_ids(block: Block, replies: pa.Table) -> dict:
             replies = replies.sort_by("bucket")
-            encoded = to_lists(from_lists(replies["ids"])[0], bounds_of(from_lists(replies["lengths"])[0]))
+            received = from_lists(replies["ids"])[0].view(unsigned).astype(np.int32)
+            encoded = to_lists(received, bounds_of(from_lists(replies["lengths"])[0]))
             placed = encoded.take(reply_places(block.dictionary, n_buckets)).take(block.slots)
             ids = to_lists(placed.values, to_numpy(placed.offsets)[block.bounds])
-            return {"doc_id": block.docs.field("doc_id"), "ids": ids}
+            return {"doc_id": block.docs.field("doc_id"), "ids": ids} | derive(ids)
 
         requests = corpus.map(lambda block: word_requests(block.dictionary, n_buckets), WORD_REQUESTS)
-        schema = "block long, bucket long, ids array<int>, lengths array<int>"
-        replies = requests.groupBy("bucket").applyInArrow(encode_bucket, schema)
-        return corpus.join(replies, place_ids, "doc_id long, ids array<int>").drop("block")
+        reply_schema = f"block long, bucket long, ids array<{sql_type}>, lengths array<int>"
+        replies = requests.groupBy("bucket").applyInArrow(encode_bucket, reply_schema)
+        return corpus.join(replies, place_ids, schema).drop("block")
 
-    def decode(self, encoded: DataFrame) -> DataFrame:
-        """``doc_id``, ``ids`` and their ``text`` for every row.
-
-        Null ids count as none, unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD. The pieces
-        are broadcast, and such a join leaves rows in their order, so the texts are put together without a shuffle.
-        """
-        each_id = F.posexplode_outer(F.col("ids").cast("array<int>")).alias("place", "id")
-        tokens = encoded.select(F.col("doc_id").cast("long").alias("doc_id"), each_id)
-        joined = tokens.join(F.broadcast(self.pieces(encoded.sparkSession)), "id", "left")
-        return joined.mapInArrow(_concatenate, "doc_id long, ids array<int>, text string")
-
-    def pieces(self, spark: SparkSession) -> DataFrame:
-        """Every ``id`` with the bytes of its ``piece``: at most ``MAX_PIECES`` rows."""
-        # A byte-level vocabulary writes printable Latin-1 bytes as themselves and numbers the others from U+0100.
-        printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-        others = sorted(set(range(256)) - set(printable))
-        byte_of = {chr(byte): byte for byte in printable} | {chr(256 + n): byte for n, byte in enumerate(others)}
+    def _names(self) -> dict[int, str]:
         names = {number: name for name, number in self.definition["model"]["vocab"].items()}
-        names |= {token["id"]: token["content"] for token in self.definition["added_tokens"]}
-        pieces = [
-            bytes(map(byte_of.get, name)) if byte_of.keys() >= set(name) else name.encode() for name in names.values()
-        ]
-        return spark.createDataFrame(pa.table({"id": pa.array(names, pa.int32()), "piece": pieces}))
+        return names | {token["id"]: token["content"] for token in self.definition["added_tokens"]}
 
     def _cutter(self) -> Cutter:
         """Cut where whitespace follows anything else, and where punctuation follows a letter or digit.
@@ -162,26 +181,12 @@ def _encode_words(tokenizer: Tokenizer, words: pa.BinaryArray) -> pa.ListArray:
     return pa.concat_arrays(lists)
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather consecutive tokens into their rows again. A row begins at ``place`` 0, or null if it has no tokens."""
-    pending, n_pending = [], 0
-    for batch in batches:
-        if n_pending >= _PIECES_PER_BATCH and len(firsts := _first_tokens(batch)):
-            yield _texts(pa.concat_batches([*pending, batch[: firsts[0]]]))
-            pending, n_pending, batch = [], 0, batch[firsts[0] :]
-        pending.append(batch)
-        n_pending += len(batch)
-    if pending:
-        yield _texts(pa.concat_batches(pending))
-
-
-def _first_tokens(tokens: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(to_numpy(tokens["place"].fill_null(0)) == 0)
-
-
-def _texts(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    bounds, is_token = np.append(_first_tokens(tokens), len(tokens)), tokens["place"].is_valid()
-    ids = to_lists(tokens["id"].filter(is_token), bounds_of(to_numpy(is_token))[bounds])
-    data, offsets = from_strings(tokens["piece"])
-    texts = [data[start:end].tobytes().decode(errors="replace") for start, end in itertools.pairwise(offsets[bounds])]
-    return pa.record_batch({"doc_id": tokens["doc_id"].take(bounds[:-1]), "ids": ids, "text": texts})
+def _join_pieces(ids: pa.ListArray, pieces: pa.Table) -> pa.StringArray:
+    """Hash-join the ids to their pieces, and read each row's pieces as one text."""
+    parts, texts = run_bounds(to_numpy(ids.offsets)[:-1] // _IDS_PER_JOIN), []
+    for first, last in itertools.pairwise(parts):
+        rows = ids[first:last]
+        data, offsets = from_strings(pieces["piece"].take(pc.index_in(rows.flatten(), pieces["id"])))
+        spans = itertools.pairwise(offsets[bounds_of(to_numpy(rows.value_lengths()))])
+        texts.append(pa.array(data[start:end].tobytes().decode(errors="replace") for start, end in spans))
+    return pa.concat_arrays(texts)

@@ -88,8 +88,7 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's number of tokens, with digests of its token ids and of the text that they decode to."""
-    codec = BytePairCodec.load()
-    return codec.decode(codec.encode(read(spark, tables, "documents"))).select(
+    return BytePairCodec.load().round_trip(read(spark, tables, "documents")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -47,7 +47,7 @@ def test_decoding_any_ids_matches_the_library_without_a_shuffle(spark, library):
     rows = [(n, rng.choices(range(400), k=n)) for n in range(60)] + [(60, [50256, 99_999, 13]), (61, None)]
     rows += [(62, list(range(50_257)) * 6), (63, [13])]
     decoded = BytePairCodec.load().decode(small_table(spark, rows, "doc_id long, ids array<int>").coalesce(1))
-    assert "BroadcastHashJoin" in plan_of(decoded) and "Exchange hashpartitioning" not in plan_of(decoded)
+    assert "Exchange" not in plan_of(decoded)
     assert_rows(decoded, [(n, ids or [], library.decode(ids or [], skip_special_tokens=False)) for n, ids in rows])
 
 
