@@ -6,6 +6,7 @@ needs them. Images that arrive as table cells are therefore decoded here.
 
 from __future__ import annotations
 
+import math
 import struct
 import zlib
 
@@ -16,19 +17,24 @@ _LUMA = (0.299, 0.587, 0.114)
 _PALETTE = 3
 # What each channel adds to the gray value, by PNG colour type: gray, RGB, palette, gray with alpha, RGB with alpha.
 _GRAY_SHARES = {0: (1.0,), 2: _LUMA, _PALETTE: (1.0,), 4: (1.0, 0.0), 6: (*_LUMA, 0.0)}
+# The first row, first column, row step and column step of each pass, by interlace method: none, and Adam7.
+_PASSES = {
+    0: [(0, 0, 1, 1)],
+    1: [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)],
+}
 
 
 def decode_gray(content: bytes | None) -> np.ndarray | None:
-    """The gray values of a PNG, from 0 to 1; None if it is damaged, interlaced or not a PNG."""
+    """The gray values of a PNG, from 0 to 1; None if it is damaged or not a PNG."""
     if not content or not content.startswith(_SIGNATURE):
         return None
     try:
         chunks = _chunks(content)
         width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-        if interlaced or not width or not height or depth not in (1, 2, 4, 8, 16):
+        if not width or not height or depth not in (1, 2, 4, 8, 16):
             return None
         shares = np.array(_GRAY_SHARES[colour])
-        samples = _samples(zlib.decompress(chunks[b"IDAT"]), height, width, len(shares), depth)
+        samples = _merge_passes(zlib.decompress(chunks[b"IDAT"]), interlaced, (height, width, len(shares)), depth)
         if colour == _PALETTE:
             return (np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3) @ _LUMA / 255)[samples[..., 0]]
         return samples @ shares / (2**depth - 1)
@@ -36,6 +42,19 @@ def decode_gray(content: bytes | None) -> np.ndarray | None:
         return None
 
 
+def _merge_passes(data: bytes, interlaced: int, shape: tuple[int, int, int], depth: int) -> np.ndarray:
+    """The whole image, whose passes follow each other in ``data`` as small images of their own."""
+    if math.prod(shape) * depth > 8 * len(data):
+        raise ValueError("too little data")
+    samples = np.empty(shape, np.uint16)
+    for row, column, row_step, column_step in _PASSES[interlaced]:
+        part = samples[row::row_step, column::column_step]
+        if part.size:
+            size = len(part) * (1 + (part[0].size * depth + 7) // 8)
+            part[:], data = _samples(data[:size], *part.shape, depth), data[size:]
+    return samples
+
+
 def _samples(data: bytes, height: int, width: int, channels: int, depth: int) -> np.ndarray:
     """The (row, column, channel) values of decompressed lines, each of which starts with its filter's number."""
     line_bits = width * channels * depth
@@ -76,10 +95,11 @@ def _unfilter(filters: np.ndarray, differences: np.ndarray) -> np.ndarray:
     return pixels[1:, 1:]
 
 
-def resize(image: np.ndarray, size: int) -> np.ndarray:
-    """Bilinear resizing to a square, with pixel centres at half steps, clamped edges and no smoothing."""
+def resize(image: np.ndarray, shape: int | tuple[int, int]) -> np.ndarray:
+    """Bilinear resizing to a shape or a square, with pixel centres at half steps, clamped edges and no smoothing."""
+    height, width = np.broadcast_to(shape, 2)
 
-    def stretch_rows(rows: np.ndarray) -> np.ndarray:
+    def stretch_rows(rows: np.ndarray, size: int) -> np.ndarray:
         positions = np.clip((np.arange(size) + 0.5) * len(rows) / size - 0.5, 0, len(rows) - 1)
         before = positions.astype(np.intp)
         stretched = np.diff(rows, axis=0, append=rows[-1:])[before]
@@ -87,4 +107,4 @@ def resize(image: np.ndarray, size: int) -> np.ndarray:
         stretched += rows[before]
         return stretched
 
-    return stretch_rows(np.ascontiguousarray(stretch_rows(image.T).T))
+    return stretch_rows(np.ascontiguousarray(stretch_rows(image.T, width).T), height)

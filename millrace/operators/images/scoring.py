@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 from millrace.functions.scalars import ColumnOrName, as_column
 from millrace.operators.images.pixels import decode_gray, resize
 
-# A model turns a square of gray values from 0 to 1 into a defect probability for every pixel.
+# A model turns a square of gray values from 0 to 1 into a defect probability for every pixel. One that has a true
+# ``takes_any_size`` attribute is given the image as it is.
 Model = Callable[[np.ndarray], np.ndarray]
 
 SIZE = 512
@@ -113,8 +114,8 @@ def prepare_images(files: DataFrame, size: int = SIZE, with_pixels: bool = True)
     return _map_images(files, ["file_bytes"], describe, schema + (", pixels array<float>" if with_pixels else ""))
 
 
-def segment_images(pairs: DataFrame, model: Model, size: int = SIZE, with_masks: bool = True) -> DataFrame:
-    """Apply a model to ``image_bytes`` and compare the outcome with ``mask_bytes``.
+def segment_images(pairs: DataFrame, model: Model, size: int | None = SIZE, with_masks: bool = True) -> DataFrame:
+    """Apply a model to ``image_bytes`` and compare the outcome with ``mask_bytes``, at ``size`` or else the mask's.
 
     Gives the ``true_area``, the ``soft_area`` and ``soft_overlap`` of the probabilities, and the ``hard_area`` and
     ``hard_overlap`` of the pixels with a probability of at least one half. ``predicted_mask`` holds those
@@ -122,7 +123,11 @@ def segment_images(pairs: DataFrame, model: Model, size: int = SIZE, with_masks:
     """
 
     def describe(image: np.ndarray, mask: np.ndarray) -> dict:
-        truth, probabilities = resize(mask, size), model(resize(image, size)).astype(np.float64, copy=False)
+        truth = resize(mask, size or mask.shape)
+        if getattr(model, "takes_any_size", False):
+            probabilities = resize(model(image).astype(np.float64), truth.shape)
+        else:
+            probabilities = model(resize(image, truth.shape)).astype(np.float64, copy=False)
         predicted = probabilities >= 0.5
         return {
             "true_area": truth.sum(),

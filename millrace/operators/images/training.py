@@ -1,8 +1,9 @@
 """Data-parallel training of a segmentation network.
 
-In an epoch every task starts from the same weights and takes Adam steps through its own share of the
-images; the tasks' weights are then averaged (local SGD; Stich, 2019). Each epoch is saved with its scores,
-and training resumes after the last saved one. Pairs have ``image_path``, ``image_bytes`` and ``mask_bytes``.
+Images are cut into tiles of the network's size, one row each, so every pixel is learned from at full resolution.
+In an epoch every shard of the tiles starts from the same weights and takes Adam steps; the shards' weights are then
+averaged (local SGD; Stich, 2019). Each epoch is saved with its scores, and training resumes after the last saved
+one. Pairs have ``image_path``, ``image_bytes`` and ``mask_bytes``.
 """
 
 from __future__ import annotations
@@ -17,18 +18,21 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import draws
+from millrace.functions.arrow import from_bytes, in_chunks, to_bytes, to_numpy
 from millrace.operators.images.pixels import decode_gray, resize
 from millrace.operators.images.scoring import overall_dice, segment_images
 from millrace.operators.images.unet import UNet
-from millrace.runtime import core_count, materialize_counted, small_table, sum_over_tasks
+from millrace.runtime import materialize_observed, release, small_table, spread_evenly, sum_over_tasks
 from millrace.sources.commits import CommitLog
 
 _EPOCH_SCHEMA = (
     "epoch int, n_images long, train_loss double, validation_dice double, size int, depth int, filters int, "
     "weights array<float>"
 )
-# A task with fewer images than this would take too few steps between two averagings.
-_MIN_TASK_IMAGES = 64
+# A shard with fewer tiles than this would take too few steps between two averagings.
+_MIN_SHARD_TILES = 192
+_TILES_PER_BATCH = 64
+_TILE_COLUMNS = ["image_path", "tile_no", "has_defect", "pixels"]
 # Adam's decay rates for the mean gradient and for its mean square.
 _DECAYS = (0.9, 0.999)
 
@@ -40,9 +44,15 @@ class TrainedSegmenter:
     network: UNet
     weights: np.ndarray
 
+    takes_any_size = True
+
     def __call__(self, image: np.ndarray) -> np.ndarray:
-        [probabilities] = self.network.predict(self.weights, resize(image, self.network.size)[None])
-        return resize(probabilities, len(image))
+        padded, places = _tiled(image - image.mean(), self.network.size)
+        probabilities = np.empty_like(padded)
+        for some in itertools.batched(places, _TILES_PER_BATCH):
+            for place, tile in zip(some, self.network.predict(self.weights, np.stack([padded[at] for at in some]))):
+                probabilities[place] = tile
+        return probabilities[: image.shape[0], : image.shape[1]]
 
     @classmethod
     def load_best(cls, spark: SparkSession, folder: str) -> TrainedSegmenter:
@@ -67,8 +77,12 @@ def train_segmenter(
     batch_size: int = 4,
     rate: float = 0.003,
     seed: int = 0,
+    max_shards: int = 1024,
 ) -> DataFrame:
-    """Train until ``folder`` holds ``epochs`` epochs, and return each one's loss and validation Dice."""
+    """Train until ``folder`` holds ``epochs`` epochs, and return each one's loss and validation Dice at full size.
+
+    Every readable pair takes part. In the loss, the tiles with a defect together weigh as much as the clean ones.
+    """
     spark = train.sparkSession
     log = CommitLog(spark, folder, _EPOCH_SCHEMA)
     done = max(log.numbers(), default=0)
@@ -78,48 +92,83 @@ def train_segmenter(
         model = TrainedSegmenter(network, network.initial_weights(seed))
     if model.network != network:
         raise ValueError(f"{folder} holds the weights of {model.network}")
-    train, n_pairs = materialize_counted(train.select("image_path", "image_bytes", "mask_bytes"))
-    tasks = max(1, min(core_count(spark), n_pairs // _MIN_TASK_IMAGES))
+    tiles, found = materialize_observed(
+        training_tiles(train, network.size),
+        images=F.expr("count_if(tile_no = 0)"),
+        clean=F.expr("count_if(NOT has_defect)"),
+        defective=F.count_if("has_defect"),
+    )
+    n_tiles = found["clean"] + found["defective"]
+    shards = max(1, min(max_shards, n_tiles // _MIN_SHARD_TILES))
+    share = n_tiles / 2 / F.when(F.col("has_defect"), max(found["defective"], 1)).otherwise(max(found["clean"], 1))
     for epoch in range(done + 1, epochs + 1):
-        order = draws.random_key(seed + epoch, "image_path")
-        shuffled = train.repartition(tasks, order).sortWithinPartitions(order)
-        model, n_images, loss = _train_epoch(shuffled, model, batch_size, rate)
-        scored = segment_images(validation, model, network.size, with_masks=False)
+        order = draws.random_key(seed + epoch, "image_path", "tile_no")
+        dealt = tiles.withColumns({"order": order, "shard": F.pmod(order, F.lit(shards)), "share": share})
+        shuffled = spread_evenly(dealt, F.col("shard")).sortWithinPartitions("shard", "order")
+        model, loss = _train_epoch(shuffled, model, batch_size, rate)
+        scored = segment_images(validation, model, size=None, with_masks=False)
         [score] = scored.agg(overall_dice()).first()
-        row = (epoch, n_images, loss, score, network.size, network.depth, network.filters, model.weights)
+        row = (epoch, found["images"], loss, score, network.size, network.depth, network.filters, model.weights)
         log.commit(epoch, small_table(spark, [row], _EPOCH_SCHEMA))
+    release(tiles)
     return log.read().select("epoch", "n_images", "train_loss", "validation_dice")
 
 
+def training_tiles(pairs: DataFrame, size: int) -> DataFrame:
+    """Every readable pair as rows of ``image_path``, ``tile_no``, ``has_defect`` and the ``pixels`` of both."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, *cells in itertools.chain.from_iterable(zip(*batch.columns) for batch in batches):
+            image, mask = (decode_gray(cell.as_py()) for cell in cells)
+            if image is not None and mask is not None:
+                mask, places = _tiled(resize(mask, image.shape), size)
+                image, _ = _tiled(image - image.mean(), size)
+                tiles = np.array([(image[place], mask[place]) for place in places])
+                columns = [np.arange(len(tiles)), tiles[:, 1].any(axis=(1, 2)), to_bytes(tiles.reshape(len(tiles), -1))]
+                yield pa.record_batch([pa.repeat(path, len(tiles)), *columns], _TILE_COLUMNS)
+
+    contents = pairs.select("image_path", "image_bytes", "mask_bytes")
+    schema = "image_path string, tile_no long, has_defect boolean, pixels binary"
+    return contents.mapInArrow(lambda batches: in_chunks(cut(batches), _TILES_PER_BATCH), schema)
+
+
+def _tiled(image: np.ndarray, size: int) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
+    """The image, mirrored at its edges if it is too small, and tiles that cover it. The last ones may overlap."""
+    padded = np.pad(image, [(0, max(size - length, 0)) for length in image.shape], "symmetric")
+    starts = ([*range(0, length - size, size), length - size] for length in padded.shape)
+    return padded, [np.s_[row : row + size, column : column + size] for row, column in itertools.product(*starts)]
+
+
 def _train_epoch(
-    pairs: DataFrame, model: TrainedSegmenter, batch_size: int, rate: float
-) -> tuple[TrainedSegmenter, int, float | None]:
-    """The averaged model after one pass, the number of readable pairs, and their mean loss."""
+    tiles: DataFrame, model: TrainedSegmenter, batch_size: int, rate: float
+) -> tuple[TrainedSegmenter, float | None]:
+    """The averaged model after one pass over tiles that are sorted by ``shard``, and their mean loss."""
     network, start = model.network, model.weights
 
-    def descend(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    def descend(examples: Iterator[tuple]) -> np.ndarray:
         weights, moments = start.copy(), np.zeros((2, len(start)), np.float32)
         decays = np.array(_DECAYS, np.float32)[:, None]
         seen = summed_loss = 0
-        for step, examples in enumerate(itertools.batched(_decoded(batches, network.size), batch_size), 1):
-            loss, gradient = network.loss(weights, *np.stack(examples, axis=1))
+        for step, batch in enumerate(itertools.batched(examples, batch_size), 1):
+            _, shares, pixels = map(np.array, zip(*batch))
+            images, masks = pixels.reshape(len(batch), 2, network.size, -1).swapaxes(0, 1)
+            loss, gradient = network.loss(weights, images, masks, shares[:, None, None])
             moments = decays * moments + (1 - decays) * np.stack([gradient, gradient**2])
             # The mean is not corrected for its start at zero, so each epoch eases in.
             weights -= rate * moments[0] / (np.sqrt(moments[1] / (1 - decays[1] ** step)) + 1e-7)
-            seen, summed_loss = seen + len(examples), summed_loss + loss * len(examples)
+            seen, summed_loss = seen + len(batch), summed_loss + loss * len(batch)
         return np.concatenate([[seen, summed_loss], seen * weights])
 
-    totals = sum_over_tasks(pairs, descend, 2 + len(start))
+    def train_shards(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        examples = itertools.chain.from_iterable(
+            zip(to_numpy(batch["shard"]), to_numpy(batch["share"]), from_bytes(batch["pixels"], 2 * network.size**2))
+            for batch in batches
+        )
+        shards = itertools.groupby(examples, key=lambda example: example[0])
+        return sum((descend(shard) for _, shard in shards), np.zeros(2 + len(start)))
+
+    totals = sum_over_tasks(tiles, train_shards, 2 + len(start))
     if not totals[0]:
-        return model, 0, None
+        return model, None
     means = totals / totals[0]
-    return TrainedSegmenter(network, means[2:].astype(np.float32)), int(totals[0]), float(means[1])
-
-
-def _decoded(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
-    """Each readable pair as its resized image stacked on its resized mask."""
-    for batch in batches:
-        for cells in zip(batch["image_bytes"], batch["mask_bytes"]):
-            pair = [decode_gray(cell.as_py()) for cell in cells]
-            if all(image is not None for image in pair):
-                yield np.stack([resize(image, size) for image in pair], dtype=np.float32)
+    return TrainedSegmenter(network, means[2:].astype(np.float32)), float(means[1])

@@ -21,7 +21,7 @@ _INPUT_GAIN = 10
 
 @dataclass(frozen=True)
 class UNet:
-    """``depth`` halvings of ``size``-pixel images, with ``filters`` channels at the top that double at each level."""
+    """``depth`` halvings of ``size``-pixel tiles, with ``filters`` channels at the top that double at each level."""
 
     size: int = 32
     depth: int = 2
@@ -59,8 +59,7 @@ class UNet:
         """Every pixel's log odds, and the map from their gradient to that of the weights."""
         gradient = np.zeros_like(weights)
         kernels = zip(self._kernels(weights), self._kernels(gradient))
-        centred = _INPUT_GAIN * (images - images.mean(axis=(1, 2), keepdims=True))
-        features, back_features = _level(centred[..., None].astype(weights.dtype), kernels, self.depth)
+        features, back_features = _level(_INPUT_GAIN * images[..., None].astype(weights.dtype), kernels, self.depth)
         logits, back_logits = _convolve(features, *next(kernels))
 
         def backward(slope: np.ndarray) -> np.ndarray:
@@ -70,20 +69,20 @@ class UNet:
         return logits[..., 0], backward
 
     def predict(self, weights: np.ndarray, images: np.ndarray) -> np.ndarray:
-        """The defect probabilities of a batch of gray values laid out as (image, row, column)."""
+        """The defect probabilities of gray values less their image's mean, laid out as (image, row, column)."""
         return _sigmoid(self._logits(weights, images)[0])
 
-    def loss(self, weights: np.ndarray, images: np.ndarray, masks: np.ndarray) -> tuple[float, np.ndarray]:
-        """One minus a batch's Dice coefficient plus its mean cross-entropy, and the gradient of that.
+    def loss(self, weights: np.ndarray, images: np.ndarray, masks: np.ndarray, shares: np.ndarray | int = 1) -> tuple:
+        """One minus Dice plus the mean cross-entropy of a batch whose images count by ``shares``, and its gradient.
 
         With Dice alone, a network that calls every pixel clean gets almost no gradient and stays that way.
         """
         logits, backward = self._logits(weights, images)
         p = _sigmoid(logits)
-        shared, total = 2 * np.sum(masks * p) + 1, masks.sum() + p.sum() + 1
-        cross_entropy = np.mean(np.logaddexp(0, logits) - masks * logits)
+        shared, total = 2 * np.sum(shares * masks * p) + 1, np.sum(shares * (masks + p)) + 1
+        cross_entropy = np.mean(shares * (np.logaddexp(0, logits) - masks * logits))
         slope = (shared / total - 2 * masks) / total * p * (1 - p) + (p - masks) / masks.size
-        return 1 - shared / total + cross_entropy, backward(slope)
+        return 1 - shared / total + cross_entropy, backward(shares * slope)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

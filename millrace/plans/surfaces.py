@@ -87,12 +87,8 @@ def training_sample(pairs: DataFrame, clean_per_subset: int = CLEAN_PER_SUBSET,
     kept = materialize(pairs.where("defect = 1").union(clean))
     test = kept.where("subset = 'Test'")
     quick = sample_n(test, key, QUICK_TEST_IMAGES, seed + 1).selectExpr(*key, "true AS drawn")
-    train = mark_exact_sample(
-        kept.where("subset = 'Train'"), key, lambda n: F.ceil(n / VALIDATION_ONE_IN), seed + 2, "drawn"
-    )
-    return train.selectExpr(*pairs.columns, "IF(drawn, 'validation', 'train') AS role", "false AS quick_test").union(
-        test.join(quick, key, "left").selectExpr(*pairs.columns, "'test'", "drawn IS NOT NULL")
-    )
+    train = _with_roles(kept.where("subset = 'Train'"), seed + 2).withColumn("quick_test", F.lit(False))
+    return train.union(test.join(quick, key, "left").selectExpr(*pairs.columns, "'test'", "drawn IS NOT NULL"))
 
 
 def segment_test_images(files: DataFrame, model: Model, with_masks: bool = True) -> DataFrame:
@@ -119,10 +115,15 @@ def mask_scores(segmented: DataFrame) -> DataFrame:
     )
 
 
-def train_on_sample(files: DataFrame, folder: str, network: UNet = UNet(), epochs: int = 6) -> DataFrame:
-    """Train a segmenter on the balanced training sample, saving every epoch in ``folder``."""
-    sample = materialize(with_contents(training_sample(manifest(files)).where("role != 'test'"), files))
-    return train_segmenter(sample.where("role = 'train'"), sample.where("role = 'validation'"), folder, network, epochs)
+def train_on_photographs(files: DataFrame, folder: str, network: UNet = UNet(), epochs: int = 6) -> DataFrame:
+    """Train a segmenter on all pairs of the Train folders, of which a fifth validate. ``folder`` gets every epoch."""
+    pairs = materialize(with_contents(_with_roles(materialize(manifest(files).where("subset = 'Train'"))), files))
+    return train_segmenter(pairs.where("role = 'train'"), pairs.where("role = 'validation'"), folder, network, epochs)
+
+
+def _with_roles(train: DataFrame, seed: int = 2) -> DataFrame:
+    marked = mark_exact_sample(train, ["image_path"], lambda n: F.ceil(n / VALIDATION_ONE_IN), seed, "drawn")
+    return marked.selectExpr(*train.columns, "IF(drawn, 'validation', 'train') AS role")
 
 
 def _png_files(files: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def defect_segmentation_dice(spark: SparkSession, tables: str) -> DataFrame:
 
 def defect_segmenter_training(spark: SparkSession, tables: str) -> DataFrame:
     """Train a U-Net on the photographs and masks, and return every epoch's loss and validation Dice."""
-    return train_on_sample(load(spark, tables, "surface_files"), scratch_path(spark, "segmenter"))
+    return train_on_photographs(load(spark, tables, "surface_files"), scratch_path(spark, "segmenter"))
 
 
 def run_image_preparation(spark: SparkSession, source: str, output: str, size: int = scoring.SIZE) -> None:
@@ -178,5 +179,5 @@ def run_defect_scoring(spark: SparkSession, source: str, output: str, model: str
 def run_segmenter_training(
     spark: SparkSession, source: str, output: str, epochs: int = 50, size: int = 32, depth: int = 2, filters: int = 8
 ) -> DataFrame:
-    """Train a U-Net, saving weights and scores after each epoch. Run it again to resume, or to train for longer."""
-    return train_on_sample(read_files(spark, source), output, UNet(size, depth, filters), epochs)
+    """Train a U-Net on tiles of the given size, saving each epoch. Run it again to resume, or to train for longer."""
+    return train_on_photographs(read_files(spark, source), output, UNet(size, depth, filters), epochs)

@@ -8,8 +8,10 @@ import pytest
 
 from millrace.operators.images import scoring
 from millrace.operators.images.pixels import decode_gray, resize
+from millrace.operators.images.training import training_tiles
 from millrace.operators.images.unet import UNet
 from millrace.plans import surfaces
+from millrace.runtime import small_table
 from millrace.sources.tables import load
 from tests.support import assert_rows
 
@@ -125,6 +127,19 @@ def test_other_bit_depths_and_palettes(depth, colour, line, expected):
     assert np.allclose(decode_gray(content), [expected])
 
 
+@pytest.mark.parametrize("shape", [(1, 1), (3, 2), (11, 19)])
+def test_an_interlaced_image_equals_its_plain_twin(shape):
+    # The pass in which Adam7 sends each pixel of an 8 by 8 square.
+    pattern = "16462646 77777777 56565656 77777777 36463646 77777777 56565656 77777777".split()
+    pixels, data = np.random.default_rng(0).integers(256, size=shape), b""
+    for number in "1234567":
+        for y, row in enumerate(pixels.tolist()):
+            line = [value for x, value in enumerate(row) if pattern[y % 8][x % 8] == number]
+            data += bytes([0, *line]) if line else b""
+    header = b"IHDR" + struct.pack(">IIBBBBB", shape[1], shape[0], 8, 0, 0, 0, 1)
+    assert np.array_equal(decode_gray(png_file(header, b"IDAT" + zlib.compress(data))), decode_gray(encode_png(pixels)))
+
+
 def test_damaged_files_do_not_decode():
     whole = encode_png(np.eye(3))
     assert all(decode_gray(whole[:length]) is None for length in range(len(whole)))
@@ -219,15 +234,30 @@ def test_network_gradient_matches_finite_differences():
     rng, network = np.random.default_rng(0), UNet(size=8, depth=2, filters=2)
     weights = network.initial_weights(0) + rng.normal(0, 0.05, len(network.initial_weights(0)))
     images, masks = rng.random((2, 3, 8, 8))
-    _, gradient = network.loss(weights, images, masks)
+    images, shares = images - images.mean(axis=(1, 2), keepdims=True), rng.random((3, 1, 1))
+    _, gradient = network.loss(weights, images, masks, shares)
     for direction in 1e-7 * rng.normal(size=(5, len(weights))):
-        ahead, behind = (network.loss(weights + sign * direction, images, masks)[0] for sign in (1, -1))
+        ahead, behind = (network.loss(weights + sign * direction, images, masks, shares)[0] for sign in (1, -1))
         assert (ahead - behind) / 2 == pytest.approx(gradient @ direction, rel=1e-4)
 
 
+def test_a_small_defect_in_a_large_image_reaches_the_training_tiles_whole(spark):
+    mask = np.zeros((512, 513), np.uint8)
+    mask[25:39, 101:115] = 255
+    content = png_file(b"IHDR" + struct.pack(">IIBBBBB", 512, 512, 8, 0, 0, 0, 0), b"IDAT" + zlib.compress(mask))
+    pairs = small_table(spark, [("a", content, content)], "image_path string, image_bytes binary, mask_bytes binary")
+    tiles = training_tiles(pairs, 32).collect()
+    areas = [np.frombuffer(tile.pixels, np.float32)[32 * 32 :].sum() for tile in tiles if tile.has_defect]
+    assert len(tiles) == 256 and areas == [7 * 14, 7 * 14]
+
+
 def test_trained_network_finds_defects_on_test_photographs(spark, large, tmp_path):
     files = load(spark, large, "surface_files")
-    history = sorted(surfaces.train_on_sample(files, str(tmp_path)).collect())
+    readable = [path for path, content in files_in(large).items() if ".txt" in path or decode_gray(content) is not None]
+    files = files.join(small_table(spark, zip(readable), "file_path string"), "file_path")
+    history = sorted(surfaces.train_on_photographs(files, str(tmp_path)).collect())
+    defects = [row.defect for row in surfaces.manifest(files).where("subset = 'Train'").collect()]
+    assert defects.count(0) > surfaces.CLEAN_PER_SUBSET and history[0].n_images == len(defects) * 4 // 5
     assert history[-1].train_loss < history[0].train_loss and history[-1].validation_dice > 0.7
     segmented = surfaces.segment_test_images(files, surfaces.read_model(spark, str(tmp_path)), with_masks=False)
     assert surfaces.dice_by_class(segmented).where("class_no = 0").first().dice > 0.7
