@@ -18,11 +18,11 @@ BID_CSV_SCHEMA = "advertiser_id long, keyword string, bid_value double, budget d
 
 
 def read_bid_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Raw bid lines from a table, or one market's from a CSV file with a header."""
+    """Raw bid lines from a table, or one market's from CSV files that each have a header."""
     if is_table(source):
         return read_table(spark, source)
     fields = F.from_csv("entry", BID_CSV_SCHEMA, {"escape": '"'})
-    rows = read_entries(spark, source).where("line_no > 0").withColumn("fields", fields)
+    rows = read_entries(spark, source, header=True).withColumn("fields", fields)
     return rows.selectExpr("line_no", "0L AS market_id", "fields.*")
 
 

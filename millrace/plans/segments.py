@@ -20,11 +20,11 @@ ALPHAS = [0.0, 0.5, 1.0]
 
 
 def read_profiles(spark: SparkSession, source: str) -> DataFrame:
-    """``member_id`` and ``attrs`` from a table, or from a CSV file with a header whose row n is member n, from 0."""
+    """``member_id`` and ``attrs`` from a table, or from CSV files with headers whose row n is member n, from 0."""
     if is_table(source):
         return read_table(spark, source)
-    rows = read_entries(spark, source).where("line_no > 0")
-    return rows.selectExpr("line_no - 1 AS member_id", "try_cast(split(entry, ',') AS array<double>) AS attrs")
+    rows = read_entries(spark, source, header=True)
+    return rows.selectExpr("line_no AS member_id", "try_cast(split(entry, ',') AS array<double>) AS attrs")
 
 
 def as_members(profiles: DataFrame, traits: int = TRAITS) -> DataFrame:

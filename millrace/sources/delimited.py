@@ -67,7 +67,7 @@ def read_delimited_in_order(
     spark: SparkSession, path: str, schema: str, sep: str | None = None, header: bool = False
 ) -> DataFrame:
     """Like :func:`read_delimited` with a ``line_no`` column, for files in which later lines overrule earlier ones."""
-    lines = read_numbered_lines(spark, path, across_files=True).where(F.col("line_no") >= int(header))
+    lines = read_numbered_lines(spark, path, across_files=True, header=header)
     fields = lines.select("line_no", _split("line", sep).alias("fields"))
     return fields.select("line_no", *parse_fields("fields", schema))
 

@@ -26,11 +26,12 @@ def source_path() -> Column:
     return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
 
-def read_numbered_lines(spark: SparkSession, path: str, across_files: bool = False) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, across_files: bool = False, header: bool = False) -> DataFrame:
     """``file_path``, ``line_no`` from 0 and ``line`` for plain, gzip and bzip2 text files.
 
     Large files are still read in parallel: each split numbers its own lines and is then shifted by the
     sizes of the splits before it. With ``across_files`` the numbers run on from file to file in path order.
+    With ``header`` the first line of every file is left out and gets no number.
     """
     text = spark.read.option("recursiveFileLookup", True).text(path)
     lines = materialize(
@@ -41,18 +42,20 @@ def read_numbered_lines(spark: SparkSession, path: str, across_files: bool = Fal
             F.col("value").alias("line"),
         )
     )
-    splits = lines.groupBy("file_path", "split").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
+    skipped = "int(split = 0)" if header else "0"
+    sizes = F.expr(f"min(id) + {skipped} AS first_id"), F.expr(f"count(*) - {skipped} AS n")
+    splits = lines.groupBy("file_path", "split").agg(*sizes)
     if across_files:
         splits = with_running_total(splits, "n", ["file_path", "split"], "end")
     else:
         splits = splits.withColumn("end", F.sum("n").over(Window.partitionBy("file_path").orderBy("split")))
-    numbered = lines.join(splits, ["file_path", "split"])
+    numbered = lines.join(splits, ["file_path", "split"]).where("id >= first_id")
     return numbered.selectExpr("file_path", "end - n + id - first_id AS line_no", "line")
 
 
-def read_entries(spark: SparkSession, path: str) -> DataFrame:
-    """A side file, or a folder of its parts, as ``line_no`` and ``entry``."""
-    return read_numbered_lines(spark, path, across_files=True).selectExpr("line_no", "line AS entry")
+def read_entries(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """A side file, or a folder of its parts, as ``line_no`` and ``entry``, without any part's ``header`` line."""
+    return read_numbered_lines(spark, path, across_files=True, header=header).selectExpr("line_no", "line AS entry")
 
 
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
