@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions import vectors
 from millrace.operators.graph import modularity
-from millrace.operators.graph.components import connected_components
-from millrace.operators.graph.moves import MAX_TASK_LINKS, AttributedGraph, local_moves
+from millrace.operators.graph.moves import VERTEX, AttributedGraph, local_moves, signature
 from millrace.operators.graph.simple import both_directions
-from millrace.runtime import concurrently, materialize, materialize_counted, materialize_observed, small_table
+from millrace.operators.joins import attach
+from millrace.runtime import concurrently, materialize, materialize_observed, release, small_table
 
 # Vectors are kept on a grid of this many steps. Their sums are then exact in any order, so reruns agree.
 _GRID = 2**20
@@ -35,12 +35,7 @@ class Segmentation:
 
 
 def find_communities(
-    members: DataFrame,
-    lines: DataFrame,
-    dims: int,
-    alphas: Sequence[float],
-    max_sweeps: int = 15,
-    max_task_links: int = MAX_TASK_LINKS,
+    members: DataFrame, lines: DataFrame, dims: int, alphas: Sequence[float], max_sweeps: int = 15
 ) -> list[Segmentation]:
     """Segment ``members`` (a whole-number ``id`` and a unit ``vector``) once for each weight alpha of structure.
 
@@ -50,22 +45,15 @@ def find_communities(
     if not all(0 <= alpha <= 1 for alpha in alphas):
         raise ValueError("alpha must lie between 0 and 1")
     spark = members.sparkSession
-    members = materialize(members.select("id", "vector").join(connected_components(lines), "id", "left"))
-    alone = members.selectExpr(
-        "id",
-        "id AS community",
-        "coalesce(component, id) AS part",
-        "1L AS size",
-        f"transform(vector, x -> rint(x * {_GRID}) / {_GRID}) AS vector",
-    )
-    graph = _contract(alone, both_directions(lines.selectExpr("src", "dst", "1L AS weight")), dims)
+    members = materialize(members.select("id", "vector"))
+    graph = member_graph(members, lines, dims, alphas)
+    fine = local_moves(graph, max_sweeps)
+    contracted = _contract(graph.alphas, graph.nodes.join(fine, VERTEX), graph.links, dims)
+    merged = local_moves(contracted, max_sweeps).withColumnRenamed("id", "first")
+    coarse = attach(fine.withColumnRenamed("community", "first"), merged, ["alpha", "first"])
 
     def segment(alpha: float) -> Segmentation:
-        fine = local_moves(graph, alpha, max_sweeps, max_task_links)
-        contracted = _contract(graph.nodes.drop("part").join(fine, "id"), graph.links.drop("part"), dims)
-        merged = local_moves(contracted, alpha, max_sweeps, max_task_links).selectExpr("id AS first", "community")
-        coarse = fine.selectExpr("id", "community AS first").join(merged, "first")
-        levels = [level.select("id", "community") for level in (fine, coarse)]
+        levels = [level.where(F.col("alpha") == alpha).select("id", "community") for level in (fine, coarse)]
         scores = concurrently(
             spark, lambda level: modularity.composite_modularity(members.join(level, "id"), lines, dims).first(), levels
         )
@@ -76,19 +64,28 @@ def find_communities(
         ]
         return Segmentation(modularity.renumber(levels[kept]), small_table(spark, report, _LEVEL_SCHEMA))
 
+    release(graph.links, contracted.links)
     return concurrently(spark, segment, alphas)
 
 
-def _contract(nodes: DataFrame, links: DataFrame, dims: int) -> AttributedGraph:
+def member_graph(members: DataFrame, lines: DataFrame, dims: int, alphas: Sequence[float]) -> AttributedGraph:
+    """The graph in which every member is a vertex and every line between members an edge of weight 1."""
+    alphas = sorted(set(map(float, alphas)))
+    on_grid = f"transform(vector, x -> rint(x * {_GRID}) / {_GRID}) AS vector"
+    alone = members.selectExpr("id", "id AS community", "1L AS size", on_grid)
+    links = both_directions(lines.selectExpr("src", "dst", "1L AS weight"))
+    return _contract(alphas, *(table.withColumn("alpha", F.explode(F.lit(alphas))) for table in (alone, links)), dims)
+
+
+def _contract(alphas: Sequence[float], nodes: DataFrame, links: DataFrame, dims: int) -> AttributedGraph:
     """The graph in which every ``community`` of ``nodes`` is one vertex."""
-    ends = links.join(nodes.selectExpr("id AS src", "community AS home", "part"), "src").join(
-        nodes.selectExpr("id AS dst", "community"), "dst"
-    )
-    links, n_links = materialize_counted(
-        ends.groupBy("home", "community", "part").sum("weight").toDF("src", "dst", "part", "weight")
-    )
-    degrees = links.groupBy("src").agg(F.sum("weight"), F.count("*")).toDF("id", "degree", "n_links")
-    merged = nodes.groupBy("community", "part").agg(F.sum("size"), vectors.fixed_sum("vector", dims))
-    described = merged.toDF("id", "part", "size", "vector").join(degrees, "id", "left").fillna(0)
-    nodes, whole = materialize_observed(described, count=F.count("*"), volume=F.sum("degree"))
-    return AttributedGraph(nodes, links, whole["count"], n_links, whole["volume"] or 0, dims)
+    for end in "src", "dst":
+        links = attach(links, nodes.selectExpr("alpha", f"id AS {end}", f"community AS {end}_home"), ["alpha", end])
+    weights = links.groupBy("alpha", "src_home", "dst_home").sum("weight")
+    links = materialize(weights.toDF("alpha", "src", "dst", "weight"))
+    degrees = links.groupBy("alpha", "src").sum("weight").toDF(*VERTEX, "degree")
+    merged = nodes.groupBy("alpha", "community").agg(F.sum("size"), vectors.fixed_sum("vector", dims))
+    described = merged.toDF(*VERTEX, "size", "vector").join(degrees, VERTEX, "left").fillna({"degree": 0})
+    derived = {"signature": signature("vector", dims), "self_likeness": vectors.dot("vector", "vector")}
+    nodes, whole = materialize_observed(described.withColumns(derived), volume=F.sum("degree"))
+    return AttributedGraph(alphas, nodes, links, (whole["volume"] or 0) // len(alphas), dims)

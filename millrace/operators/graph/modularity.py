@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from millrace.functions import vectors
 from millrace.functions.scalars import TOLERANCE
 from millrace.operators.graph.simple import both_directions
+from millrace.operators.joins import attach
 from millrace.operators.ordering import with_row_numbers
 from millrace.runtime import materialize, materialize_observed
 
@@ -30,7 +31,7 @@ def pair_similarity(pairs: DataFrame, members: DataFrame, dims: int) -> DataFram
     """Add the cosine ``similarity`` of ``src`` and ``dst``; null if either is not a member."""
     joined = pairs
     for end in ("src", "dst"):
-        joined = joined.join(members.selectExpr(f"id AS {end}", f"vector AS {end}_vector"), end, "left")
+        joined = attach(joined, members.selectExpr(f"id AS {end}", f"vector AS {end}_vector"), end, "left")
     return joined.select(*pairs.columns, vectors.fixed_dot("src_vector", "dst_vector", dims).alias("similarity"))
 
 
@@ -38,13 +39,13 @@ def renumber(members: DataFrame) -> DataFrame:
     """Rename the communities 0, 1, ... in the order of their least ``id``."""
     firsts = members.groupBy("community").agg(F.min("id").alias("first_id"))
     numbers = with_row_numbers(firsts, ["first_id"], "number").select("community", "number")
-    return members.join(numbers, "community").withColumn("community", F.col("number")).select(members.columns)
+    return attach(members, numbers, "community").withColumn("community", F.col("number")).select(members.columns)
 
 
 def with_communities(lines: DataFrame, members: DataFrame) -> DataFrame:
     """The lines between members, with ``src_community`` and ``dst_community``."""
     for end in ("src", "dst"):
-        lines = lines.join(members.selectExpr(f"id AS {end}", f"community AS {end}_community"), end)
+        lines = attach(lines, members.selectExpr(f"id AS {end}", f"community AS {end}_community"), end)
     return lines
 
 

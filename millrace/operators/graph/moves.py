@@ -2,218 +2,142 @@
 
 A vertex's score for a community is what it would gain by joining it after first leaving home: ``alpha`` times
 the change in modularity, plus ``1 - alpha`` times its mean similarity to the members divided by the number of
-communities. Staying is scored as joining home again, and a vertex moves only for a better score.
+communities in the whole graph. Staying is scored as joining home again, and a vertex moves only for a better score.
 
-Parts of the graph of a checked, small size are bundled and swept inside tasks. Larger parts are swept by joins.
-Either way a vertex is offered its neighbours' communities and that of a similar stranger, and the number
-of all communities is extrapolated from those that are swept together.
+A sweep is a few joins and aggregates, the same at every size. A vertex is offered its neighbours' communities and
+that of a stranger with similar attributes, who may be anywhere in the graph. Several values of ``alpha`` are swept
+together, as a column.
 """
 
 from __future__ import annotations
 
-import math
+import functools
 import random
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import draws, vectors
-from millrace.functions.arrow import to_matrix, to_numpy
+from millrace.functions import vectors
+from millrace.functions.arrow import to_matrix
 from millrace.functions.scalars import TOLERANCE
-from millrace.runtime import materialize, materialize_counted, materialize_observed, release, spread
+from millrace.operators.joins import attach
+from millrace.runtime import materialize_observed, release
 
-MAX_TASK_LINKS = 2_000_000
+VERTEX = ["alpha", "id"]
 
-_BUNDLE_NODES = 2048
-# Inside a task a sweep has this many turns, and the vertices of one turn move together.
-_TURNS = 32
-_STRANGER_POOL = 512
 _SIGNATURE_BITS = 24
-# Successive sweeps by joins compare this many bits of the vertices' signatures, from close matches to loose ones.
+# Successive sweeps compare this many bits of the vertices' signatures, from close matches to loose ones.
 _MATCHED_BITS = (24, 16, 12, 8, 4)
 
 
 @dataclass(frozen=True)
 class AttributedGraph:
-    """A weighted graph whose vertices stand for one or more members.
+    """One weighted graph for each of the ``alphas``, whose vertices stand for one or more members.
 
     Attributes:
-        nodes: ``id``, ``size``, ``degree``, ``n_links``, the members' summed unit ``vector``, and a ``part`` that no
-            link leaves.
-        links: ``src``, ``dst``, ``weight`` and ``part``, in both directions; a loop holds twice its weight.
-        n_nodes, n_links: their numbers.
-        volume: the sum of all degrees.
+        nodes: ``alpha``, ``id``, ``size``, ``degree``, the members' summed unit ``vector``, its :func:`signature`
+            and its squared length, ``self_likeness``.
+        links: ``alpha``, ``src``, ``dst`` and ``weight``, in both directions; a loop holds twice its weight.
+        volume: the sum of all degrees in one graph.
         dims: the length of the vectors.
     """
 
+    alphas: Sequence[float]
     nodes: DataFrame
     links: DataFrame
-    n_nodes: int
-    n_links: int
     volume: int
     dims: int
 
 
-def local_moves(
-    graph: AttributedGraph, alpha: float, max_sweeps: int = 15, max_task_links: int = MAX_TASK_LINKS
-) -> DataFrame:
-    """Each ``id`` with the ``community`` that it has moved to, and a new ``part`` that holds whole communities."""
-    nodes, links, large = graph.nodes, graph.links.where("src != dst"), None
-    if graph.n_nodes + graph.n_links > max_task_links:
-        loads = nodes.groupBy("part").agg(F.expr("sum(n_links + 1) AS load"))
-        parts, n_large = materialize_counted(loads.where(F.col("load") > max_task_links))
-        if n_large:
-            large_nodes, large_links = (side.join(parts, "part", "left_semi") for side in (nodes, links))
-            large = _sweep_by_joins(graph, large_nodes, large_links, alpha, max_sweeps)
-            nodes, links = (side.join(parts, "part", "left_anti") for side in (nodes, links))
-
-    n_nodes, volume = graph.n_nodes, max(graph.volume, 1)
-
-    def sweep(nodes: pa.Table, links: pa.Table) -> pa.Table:
-        nodes = nodes.sort_by("id")
-        bundle = _Bundle(nodes, links, alpha, n_nodes, volume)
-        for _ in range(max_sweeps):
-            if not bundle.sweep():
-                break
-        return nodes.select(["id", "part"]).append_column("community", nodes["id"].take(bundle.labels))
-
-    bundle_no = draws.below(max(math.ceil(n_nodes / _BUNDLE_NODES), 1), 0, "part")
-    nodes, links = (spread(side.withColumn("part", bundle_no), "part").groupBy("part") for side in (nodes, links))
-    small = nodes.cogroup(links).applyInArrow(sweep, "id long, part long, community long")
-    return materialize(small if large is None else small.union(large.selectExpr("id", "-1L", "community")))
-
-
-class _Bundle:
-    """Some whole parts inside a task. A vertex, and likewise a community, is a row of size, degree and vector."""
-
-    def __init__(self, nodes: pa.Table, links: pa.Table, alpha: float, n_nodes: int, volume: int):
-        self._alpha, self._volume, self._share = alpha, volume, len(nodes) / n_nodes
-        self._rng = np.random.default_rng(0)
-        self._own = np.column_stack([to_numpy(nodes["size"]), to_numpy(nodes["degree"]), to_matrix(nodes["vector"])])
-        self._src, self._dst = (to_numpy(pc.index_in(links[end], nodes["id"])) for end in ("src", "dst"))
-        self._weights = to_numpy(links["weight"])
-        self._totals = self._own.copy()
-        self.labels = np.arange(len(nodes))
-
-    def sweep(self) -> bool:
-        """Give every vertex a turn, in random order, and say whether any moved."""
-        before, turns = self.labels.copy(), self._rng.permutation(len(self.labels)) % _TURNS
-        link_turns = turns[self._src]
-        for turn in np.unique(turns):
-            movers = np.flatnonzero(turns == turn)
-            targets = self._best_targets(movers, np.flatnonzero(link_turns == turn))
-            leaves = targets != self.labels[movers]
-            movers, targets = movers[leaves], targets[leaves]
-            np.subtract.at(self._totals, self.labels[movers], self._own[movers])
-            np.add.at(self._totals, targets, self._own[movers])
-            self.labels[movers] = targets
-        return not np.array_equal(before, self.labels)
-
-    def _best_targets(self, movers: np.ndarray, links: np.ndarray) -> np.ndarray:
-        alive = np.flatnonzero(self._totals[:, 0])
-        askers = np.concatenate([self._src[links], movers, movers])
-        offers = np.concatenate([self.labels[self._dst[links]], self.labels[movers], self._strangers(movers, alive)])
-        options, option_of = np.unique(askers * len(self.labels) + offers, return_inverse=True)
-        who, target = np.divmod(options, len(self.labels))
-        at_home, mover = target == self.labels[who], self._own[who]
-        others = self._totals[target] - mover * at_home[:, None]
-        weight = np.bincount(option_of[: len(links)], self._weights[links], len(options))
-        structural = (weight - mover[:, 1] * others[:, 1] / self._volume) * 2 / self._volume
-        similarity = np.vecdot(mover[:, 2:], others[:, 2:]) / np.maximum(others[:, 0], 1)
-        similarity[at_home] = similarity[at_home].clip(0)
-        score = self._alpha * structural + (1 - self._alpha) * similarity * self._share / len(alive)
-        ranking = np.lexsort((~at_home, -score - at_home * np.abs(score) * TOLERANCE, who))
-        return target[ranking[np.searchsorted(who, movers)]]
-
-    def _strangers(self, movers: np.ndarray, alive: np.ndarray) -> np.ndarray:
-        """For each mover, the most similar other community in a pool that is drawn anew at every turn."""
-        if self._alpha == 1:
-            return self.labels[movers]
-        pool = self._rng.choice(alive, min(len(alive), _STRANGER_POOL), replace=False)
-        likeness = self._own[movers, 2:] @ (self._totals[pool, 2:] / self._totals[pool, :1]).T
-        likeness[self.labels[movers, None] == pool] = -np.inf
-        return pool[likeness.argmax(axis=1)]
-
-
-def _sweep_by_joins(
-    graph: AttributedGraph, nodes: DataFrame, links: DataFrame, alpha: float, max_sweeps: int
-) -> DataFrame:
-    """Let all vertices move at once, with a few joins per sweep.
-
-    Each sweep ranks the communities at random and allows only moves down that ranking, so that two vertices
-    never swap places. Strangers are found by hashing attributes.
-    """
-    links = materialize(links.drop("part"))
-    derived = {"signature": _signature(graph.dims), "self_likeness": vectors.fixed_dot("vector", "vector", graph.dims)}
-    alone = nodes.selectExpr("id", "size", "degree", "vector", "id AS community", "0 AS sweep")
-    state, n_swept = materialize_counted(alone.withColumns(derived))
-    for sweep in range(max_sweeps):
-        totals, n_communities = materialize_counted(
-            state.groupBy(F.col("community").alias("target")).agg(
-                F.sum("size").alias("target_size"),
-                F.sum("degree").alias("target_degree"),
-                vectors.fixed_sum("vector", graph.dims).alias("target_vector"),
-            )
-        )
-        options = _offers(links, state, alpha, sweep).join(totals, "target").join(state, "id")
-        scored = _with_scores(graph, options, alpha, n_communities * graph.n_nodes / n_swept)
-        moved, found = materialize_observed(_choose(state, scored), restless=F.count_if("restless"))
-        release(state, totals)
-        state = moved
-        if not found["restless"]:
-            break
-    return state
-
-
-def _signature(dims: int) -> Column:
+def signature(vector: str, dims: int) -> Column:
     """Random-hyperplane bits: the smaller the angle between two vectors, the more of their bits agree."""
     planes = np.random.default_rng(0).normal(size=(dims, _SIGNATURE_BITS))
 
     def bits(cells: pa.Array) -> pa.Array:
         return pa.array((to_matrix(cells) @ planes > 0) @ (1 << np.arange(_SIGNATURE_BITS)))
 
-    return F.arrow_udf(bits, "long")("vector")
+    return F.arrow_udf(bits, "long")(vector)
 
 
-def _offers(links: DataFrame, state: DataFrame, alpha: float, sweep: int) -> DataFrame:
-    """The ``target`` communities that each ``id`` may choose, its own included, with its edges' ``weight`` to them."""
-    neighbors = links.join(state.selectExpr("id AS dst", "community"), "dst")
-    offers = neighbors.select("src", "community", "weight").union(state.selectExpr("id", "community", "0L"))
-    if alpha < 1:
-        bits = random.Random(sweep).sample(range(_SIGNATURE_BITS), _MATCHED_BITS[sweep % len(_MATCHED_BITS)])
-        hashed = state.withColumn("bucket", F.expr(f"signature & {sum(1 << bit for bit in bits)}"))
-        hosts = hashed.groupBy("bucket").agg(F.expr("min_by(community, xxhash64(sweep, community)) AS host"))
-        offers = offers.union(hashed.join(hosts, "bucket").selectExpr("id", "host", "0L"))
-    return offers.groupBy("src", "community").sum("weight").toDF("id", "target", "weight")
+def local_moves(graph: AttributedGraph, max_sweeps: int = 15) -> DataFrame:
+    """Each ``alpha`` and ``id`` with the ``community`` that it has moved to from being alone."""
+    state, alphas, settled, holds_settled = singletons(graph), list(graph.alphas), [], False
+    for number in range(max_sweeps):
+        moved, restless = sweep(graph, state, alphas, number)
+        if not holds_settled:
+            release(state)
+        state, holds_settled, alphas = moved, len(restless) < len(alphas), restless
+        if holds_settled:
+            settled.append(state.where(~F.col("alpha").isin(alphas)))
+        if not alphas:
+            break
+    unsettled = state.where(F.col("alpha").isin(alphas))
+    return functools.reduce(DataFrame.union, settled, unsettled).select(*VERTEX, "community")
 
 
-def _with_scores(graph: AttributedGraph, options: DataFrame, alpha: float, n_communities: float) -> DataFrame:
-    """Add the gain from joining the target after first leaving home. Staying is scored as joining home again."""
-    volume = float(max(graph.volume, 1))
-    others_degree = "target_degree - IF(target = community, degree, 0)"
-    structural = F.expr(f"(weight - degree / {volume!r}D * ({others_degree})) * {2 / volume!r}D")
-    if alpha == 1:
-        return options.withColumn("score", structural)
-    staying = "greatest(try_divide(likeness - self_likeness, target_size - size), 0D)"
-    similarity = F.expr(f"IF(target = community, {staying}, likeness / target_size)")
-    compared = options.withColumn("likeness", vectors.fixed_dot("vector", "target_vector", graph.dims))
-    return compared.withColumn("score", alpha * structural + similarity * ((1 - alpha) / n_communities))
+def singletons(graph: AttributedGraph) -> DataFrame:
+    """The state in which every vertex is alone. It holds no vectors, since every sweep rewrites it."""
+    return graph.nodes.selectExpr(*VERTEX, "signature", "id AS community")
 
 
-def _choose(state: DataFrame, options: DataFrame) -> DataFrame:
-    """Move every vertex to its best allowed option; ``restless`` says whether any option beat staying.
+def sweep(graph: AttributedGraph, state: DataFrame, alphas: list[float], number: int) -> tuple[DataFrame, list[float]]:
+    """Move all vertices at once. Returns the stored new state, and the alphas for which some option beat staying.
 
-    Ties go to staying, and otherwise to a random target, through a negligible bonus on the score.
+    Each sweep ranks the communities at random and allows only moves down that ranking, so that two vertices
+    never swap places. Ties go to staying, and otherwise to a random target, through a negligible bonus on the score.
     """
-    bonus = f"IF(target = community, 2, xxhash64(sweep, target) / {2.0**63!r}D) * (abs(score) * {TOLERANCE!r} + 1e-300)"
-    ranked = options.selectExpr("id", "sweep", "community", "target", f"score + {bonus} AS merit")
-    choices = ranked.groupBy("id").agg(
-        F.expr("max_by(target, IF(xxhash64(sweep, target) <= xxhash64(sweep, community), merit, NULL)) AS chosen"),
+    state = state.where(F.col("alpha").isin(alphas))
+    placed = graph.nodes.join(state.select(*VERTEX, "community"), VERTEX)
+    sums = F.sum("size"), F.sum("degree"), vectors.fixed_sum("vector", graph.dims)
+    totals = placed.groupBy("alpha", "community").agg(*sums)
+    totals, found = materialize_observed(
+        totals.toDF("alpha", "target", "target_size", "target_degree", "target_vector"),
+        counts=F.array(*(F.count_if(F.col("alpha") == alpha) for alpha in alphas)),
+    )
+    n_communities = F.map_from_arrays(F.lit(alphas), F.lit(list(found["counts"])))[F.col("alpha")]
+    options = _offers(graph.links, state, number).join(totals, ["alpha", "target"]).join(placed, VERTEX)
+    scored = options.withColumn("likeness", vectors.dot("vector", "target_vector"))
+
+    draw, home_draw = (_rank(number, community) for community in ("target", "community"))
+    bonus = f"IF(target = community, 2, {draw} / {2.0**63!r}D) * (abs(score) * {TOLERANCE!r} + 1e-300)"
+    ranked = scored.withColumn("score", _score(graph, n_communities)).withColumn("merit", F.expr(f"score + {bonus}"))
+    chosen = ranked.groupBy(*VERTEX, "signature").agg(
+        F.expr(f"max_by(target, IF({draw} <= {home_draw}, merit, NULL)) AS community"),
         F.expr("max_by(target != community, merit) AS restless"),
     )
-    moved = state.drop("community", "restless").join(choices.withColumnRenamed("chosen", "community"), "id")
-    return moved.withColumn("sweep", F.col("sweep") + 1)
+    moved, found = materialize_observed(chosen, alphas=F.expr("collect_set(IF(restless, alpha, NULL))"))
+    release(totals)
+    return moved, sorted(found["alphas"])
+
+
+def _rank(number: int, community: str) -> str:
+    """A community's random rank in a sweep. The number is given as text so that all sweeps share generated code."""
+    return f"xxhash64('{number}', {community})"
+
+
+def _offers(links: DataFrame, state: DataFrame, number: int) -> DataFrame:
+    """The ``target`` communities that each vertex may choose, its own included, with its edges' ``weight`` to them."""
+    neighbors = links.where("src != dst").join(state.selectExpr("alpha", "id AS dst", "community"), ["alpha", "dst"])
+    bits = random.Random(number).sample(range(_SIGNATURE_BITS), _MATCHED_BITS[number % len(_MATCHED_BITS)])
+    bucket = f"signature & {sum(1 << bit for bit in bits)} AS bucket"
+    hashed = state.where("alpha < 1").selectExpr(*VERTEX, "community", bucket)
+    hosts = hashed.groupBy("alpha", "bucket").agg(F.expr(f"min_by(community, {_rank(number, 'community')}) AS host"))
+    offers = (
+        state.selectExpr(*VERTEX, "community AS target", "0L AS weight")
+        .union(neighbors.selectExpr("alpha", "src", "community", "weight"))
+        .union(attach(hashed, hosts, ["alpha", "bucket"]).selectExpr(*VERTEX, "host", "0L"))
+    )
+    return offers.groupBy(*VERTEX, "target").agg(F.sum("weight").alias("weight"))
+
+
+def _score(graph: AttributedGraph, n_communities: Column) -> Column:
+    volume = float(max(graph.volume, 1))
+    others_degree = "target_degree - IF(target = community, degree, 0)"
+    structural = f"(weight - degree / {volume!r}D * ({others_degree})) * {2 / volume!r}D"
+    staying = "greatest(try_divide(likeness - self_likeness, target_size - size), 0D)"
+    similarity = f"IF(target = community, {staying}, likeness / target_size)"
+    return F.expr(f"alpha * {structural}") + F.expr(f"(1 - alpha) * {similarity}") / n_communities

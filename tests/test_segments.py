@@ -3,8 +3,8 @@ import itertools
 import numpy as np
 import pytest
 
-from millrace.operators.graph import modularity
-from millrace.operators.graph.communities import find_communities
+from millrace.operators.graph import modularity, moves
+from millrace.operators.graph.communities import find_communities, member_graph
 from millrace.plans import segments, segments_sql
 from millrace.runtime import small_table
 from tests.support import INF, NAN, assert_matches_sql, assert_rows, lines_in, name_of, run_sql
@@ -59,17 +59,52 @@ def test_modularity_of_two_joined_triangles(spark):
     assert_rows(scores, [(6, 2, 7, 5 / 14, 2.0, 5 / 14 + 2)])
 
 
-@pytest.mark.parametrize("max_task_links", [1000, 100], ids=["in tasks", "by joins"])
-def test_alpha_chooses_between_planted_circles_and_planted_traits(spark, max_task_links):
+def test_alpha_chooses_between_planted_circles_and_planted_traits(spark):
     """Four cliques in a ring, whose members alternate between two unrelated traits."""
     cliques = [pair for first in range(0, 24, 6) for pair in itertools.combinations(range(first, first + 6), 2)]
     lines = small_table(spark, [*cliques, (5, 6), (11, 12), (17, 18), (23, 0)], "src long, dst long")
     members = small_table(spark, [(i, [i % 2, 1.0 - i % 2]) for i in range(24)], "id long, vector array<double>")
-    by_traits, by_edges = find_communities(members, lines, 2, [0.0, 1.0], max_task_links=max_task_links)
+    by_traits, by_edges = find_communities(members, lines, 2, [0.0, 1.0])
     assert_rows(by_traits.members, [(i, i % 2) for i in range(24)])
     assert_rows(by_edges.members, [(i, i // 6) for i in range(24)])
 
 
+def test_equal_traits_meet_across_thousands_of_components_whatever_the_order_and_the_houses(spark):
+    lines = small_table(spark, [(i, i + 1) for i in range(0, 3000, 2)], "src long, dst long")
+    for order, house_size in (range(3000), 10), (np.random.default_rng(0).permutation(3000).tolist(), 700):
+        rows = [(i, i // house_size, np.eye(3)[i % 3].tolist()) for i in order]
+        members = segments.as_members(small_table(spark, rows, "member_id long, house_id long, attrs array<double>"), 3)
+        assert_rows(find_communities(members, lines, 3, [0.0])[0].members, [(i, i % 3) for i in range(3000)])
+
+
+def test_every_move_has_a_positive_gain_and_ignores_row_order(spark):
+    rng = np.random.default_rng(1)
+    edges, units = rng.integers(40, size=(90, 2)), rng.normal(size=(40, 3))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    members = small_table(spark, enumerate(units.tolist()), "id long, vector array<double>")
+    graph = member_graph(members, small_table(spark, edges.tolist(), "src long, dst long"), 3, [0.5])
+
+    def newman(labels):
+        return np.mean(np.equal(*labels[edges].T)) - np.sum((np.bincount(labels[edges].ravel()) / edges.size) ** 2)
+
+    state, labels = moves.singletons(graph), np.arange(40)
+    for number in range(3):
+        earlier, state = state, moves.sweep(graph, state, [0.5], number)[0]
+        moved = np.array([row.community for row in state.orderBy("id").collect()])
+        assert (moved != labels).any()
+        for vertex in np.flatnonzero(moved != labels):
+            structural = newman(np.where(np.arange(40) == vertex, moved, labels)) - newman(labels)
+            assert structural + np.mean(units[labels == moved[vertex]] @ units[vertex]) / len(set(labels)) > 0
+        labels = moved
+    assert_rows(moves.sweep(graph, earlier.repartition(5), [0.5], 2)[0], state.collect())
+
+
+def test_profiles_in_several_files_are_numbered_without_their_headers(spark, tmp_path):
+    for name, rows in {"a.csv": "1,0\n2,0\n", "b.csv": "", "c.csv": "3,0\n4,0\n"}.items():
+        (tmp_path / name).write_text(f"x,y\n{rows}")
+    assert_rows(segments.read_profiles(spark, str(tmp_path)), [(i, [i + 1.0, 0.0]) for i in range(4)])
+
+
 def test_communities_are_well_formed_and_better_than_chance(spark, small):
     found = segments.attributed_communities(spark, small).toPandas().sort_values("member_id")
     _, profiles = run_sql("SELECT member_id, attrs FROM profiles ORDER BY member_id", small)
