@@ -6,11 +6,15 @@ order, so reruns and retried tasks see the same value.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions.scalars import ColumnOrName
 
+# The five primes of XXH64.
+_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+
 
 def random_key(seed: int, *keys: ColumnOrName) -> Column:
     """A 64-bit value; ordering by it shuffles the rows."""
@@ -25,3 +29,17 @@ def uniform(seed: int, *keys: ColumnOrName) -> Column:
 def below(bound: Column | int, seed: int, *keys: ColumnOrName) -> Column:
     """A whole number in [0, bound)."""
     return F.pmod(random_key(seed, *keys), F.lit(bound))
+
+
+def extend_hashes(hashes: np.ndarray, *values: np.ndarray | int) -> np.ndarray:
+    """Inside a task, turn ``xxhash64(keys)`` into ``xxhash64(keys, values)`` for values of type long."""
+    first, second, third, fourth, fifth = _PRIMES
+    state = hashes.astype(np.uint64)
+    for value in values:
+        lane = np.atleast_1d(value).astype(np.uint64) * second
+        state = (state + fifth + 8) ^ ((lane << 31 | lane >> 33) * first)
+        state = (state << 27 | state >> 37) * first + fourth
+        state = (state ^ state >> 33) * second
+        state = (state ^ state >> 29) * third
+        state ^= state >> 32
+    return state.view(np.int64)

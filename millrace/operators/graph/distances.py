@@ -16,11 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.graph.network import Adjacency, Network
+from millrace.operators.joins import attach
 from millrace.operators.ordering import with_row_numbers
 from millrace.operators.sampling import sample_n
-from millrace.runtime import materialize, materialize_counted
+from millrace.runtime import materialize, materialize_counted, release
+
+# A search by joins follows this many masks per vertex, which bounds its shuffles by a multiple of the edges.
+BLOCKS_PER_SEARCH = 16
 
 _SOURCES_PER_PASS = 256
+_FRONTIERS_KEPT = 8
 
 
 def shortest_hops(network: Network, sources: DataFrame) -> DataFrame:
@@ -87,9 +92,26 @@ def _distance_sums(network: Network, sources: DataFrame) -> DataFrame:
 
     shares = network.traverse_packed(sources, sums, f"id {network.id_type}, hops long")
     if network.large_edges is not None:
-        arrivals = search_by_joins(network.large_edges, _seeds(network, sources))
-        shares = shares.unionByName(arrivals.selectExpr("id", "bigint(hops) * bit_count(mask) AS hops"))
-    return shares.groupBy("id").agg(F.sum("hops").alias("hops"))
+        shares = shares.unionByName(_sums_by_joins(network.large_edges, _seeds(network, sources)))
+    return _added_up([shares])
+
+
+def _sums_by_joins(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Search from a bounded batch of sources at a time, folding the frontiers into one row per vertex as they pass."""
+    sums, pending = seeds.selectExpr("id", "0L AS hops"), []
+    for first in range(0, seeds.agg(F.max("block")).first()[0] + 1, BLOCKS_PER_SEARCH):
+        batch = seeds.where(F.col("block").between(first, first + BLOCKS_PER_SEARCH - 1))
+        for hops, frontier in enumerate(_frontiers(edges, batch)):
+            pending.append((frontier, frontier.selectExpr("id", f"{hops}L * bit_count(mask)")))
+            if len(pending) == _FRONTIERS_KEPT:
+                (passed, shares), pending = zip(*pending[:-2]), pending[-2:]
+                earlier, sums = sums, materialize(_added_up([sums, *shares]))
+                release(earlier, *passed)
+    return _added_up([sums, *(share for _, share in pending)])
+
+
+def _added_up(shares: list[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.union, shares).groupBy("id").agg(F.sum("hops").alias("hops"))
 
 
 def _passes(starts: np.ndarray, size: int) -> list[np.ndarray]:
@@ -123,18 +145,24 @@ def search_by_joins(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Breadth-first search with one join per hop, over ``edges`` that hold both directions.
 
     ``seeds`` gives the ``id``, ``block`` and ``mask`` at which searches start. The result has these columns
-    for every first arrival, and ``hops``. In an undirected graph a search can only meet its last two
-    frontiers again, so nothing else that it has visited is shuffled.
+    for every first arrival, and ``hops``.
     """
-    frontiers = [seeds.select("id", "block", "mask")]
-    while True:
-        offers = frontiers[-1].join(edges, F.expr("id = src")).selectExpr("dst AS id", "block", "mask", "0L AS seen")
-        for recent in frontiers[-2:]:
-            offers = offers.union(recent.selectExpr("id", "block", "0L", "mask"))
+    steps = (frontier.withColumn("hops", F.lit(hops)) for hops, frontier in enumerate(_frontiers(edges, seeds)))
+    return functools.reduce(DataFrame.union, steps)
+
+
+def _frontiers(edges: DataFrame, seeds: DataFrame) -> Iterator[DataFrame]:
+    """The first arrivals after 0, 1, ... hops.
+
+    In an undirected graph a search can only meet its last two frontiers again, so no earlier one is read.
+    """
+    recent, size = [seeds.select("id", "block", "mask")], 1
+    while size:
+        yield recent[-1]
+        sent = attach(edges, recent[-1].withColumnRenamed("id", "src"), "src")
+        offers = sent.selectExpr("dst AS id", "block", "mask", "0L AS seen")
+        for frontier in recent:
+            offers = offers.union(frontier.selectExpr("id", "block", "0L", "mask"))
         arrivals = offers.groupBy("id", "block").agg(F.expr("bit_or(mask) & ~bit_or(seen) AS mask"))
         frontier, size = materialize_counted(arrivals.where("mask != 0"))
-        if not size:
-            break
-        frontiers.append(frontier)
-    steps = (frontier.withColumn("hops", F.lit(hops)) for hops, frontier in enumerate(frontiers))
-    return functools.reduce(DataFrame.union, steps)
+        recent = [recent[-1], frontier]

@@ -21,7 +21,6 @@ _MAX_PUSHED_LIMIT = 1000
 _MAX_WINDOW_ROWS = 2_000_000
 # monotonically_increasing_id() holds the partition above this many bits and the row's place in it below.
 _PLACE_BITS = 33
-_PIECE_WIDTH = 65536
 
 
 def _sorted_ranges(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
@@ -124,9 +123,10 @@ def join_in_order(
     separator: str,
     also: Mapping[str, Callable[[str], Column]] | None = None,
 ) -> DataFrame:
-    """Join each group's non-null ``text`` values in the order of a whole-number column.
+    """Join each group's non-null ``text`` values in the order of a column.
 
-    Stretches of a group are sorted and joined in different tasks, and only their finished texts meet.
+    The rows are cut into ranges of similar size, however their positions are spread. The stretches of a large
+    group are thus sorted and joined in different tasks, and only their finished texts meet.
     ``also`` maps further columns to an aggregate that may be applied twice, such as ``F.sum`` or ``F.max``.
     """
     position, piece = quoted(order), quoted(text)
@@ -136,5 +136,6 @@ def join_in_order(
         F.when(F.count(text) > 0, F.array_join(F.expr(f"{in_order}.text"), separator)).alias(text),
         *(aggregate(column).alias(column) for column, aggregate in (also or {}).items()),
     ]
-    stretches = df.groupBy(*by, F.expr(f"{position} div {_PIECE_WIDTH}")).agg(*aggregates)
+    ranged = df.repartitionByRange(*by, position).withColumn("_range", F.spark_partition_id())
+    stretches = ranged.groupBy(*by, "_range").agg(*aggregates)
     return stretches.groupBy(*by).agg(*aggregates).drop(order).fillna({text: ""})

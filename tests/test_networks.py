@@ -90,7 +90,8 @@ def test_components_of_a_long_path_across_many_small_batches(spark, many_partiti
     assert_rows(labels, [(i, 0, 1501) for i in range(1501)] + [(5000 + i, 5000, 701) for i in range(701)])
 
 
-def test_large_components_are_searched_by_joins_with_the_same_results(spark):
+def test_large_components_are_searched_by_joins_with_the_same_results(spark, monkeypatch):
+    monkeypatch.setattr(distances, "BLOCKS_PER_SEARCH", 1)
     lines = sparse_graph(seed=3, size=140)
     graph = neighbours(lines)
     hops = {vertex: hops_from(graph, vertex) for vertex in graph}
@@ -175,17 +176,17 @@ def test_restarting_walks_return_as_often_as_expected(spark, tiny):
 
 
 @pytest.mark.parametrize("max_task_edges", [1000, 3], ids=["in tasks", "by joins"])
-def test_walks_ignore_the_order_of_lines_and_restart_at_their_rate(spark, max_task_edges):
+def test_walks_ignore_line_order_and_component_size_and_restart_at_their_rate(spark, max_task_edges):
     lines = [(0, leaf) for leaf in range(10, 20)] + ODD_LINES
     graph = neighbours(lines)
 
-    def walk(rows):
+    def walk(rows, max_task_edges):
         return random_walks(
             Network.from_lines(small_table(spark, rows, EDGES), max_task_edges), range(60), 10, restart=0.3
         )
 
-    walks = walk(lines).collect()
-    assert_rows(walk(lines[::-1]), walks)
+    walks = walk(lines, max_task_edges).collect()
+    assert_rows(walk(lines[::-1], 1000), walks)
     steps = [(row.start_id, a, b) for row in walks for a, b in itertools.pairwise(row.walk)]
     assert all(b in graph[a] or b == start for start, a, b in steps)
     assert np.mean([b == start for start, a, b in steps if start not in graph[a]]) == pytest.approx(0.3, abs=0.03)
@@ -207,3 +208,5 @@ def test_an_interrupted_walk_corpus_is_finished_without_redoing_complete_shards(
     shards = write(tmp_path / "my walks", walks=4)
     assert [first_run.name in shard for shard in shards] == [True, False, True, False]
     assert_rows(graph_files.read_walk_corpus(spark, shards).drop("shard"), expected.drop("shard").collect())
+    with pytest.raises(ValueError, match="other settings"):
+        networks.run_walk_corpus(spark, f"{odd}/friendships.parquet", str(tmp_path / "my walks"), length=5, seed=7)

@@ -75,6 +75,13 @@ def test_join_in_order_skips_nulls_but_keeps_empty_texts(spark):
     )
 
 
+def test_join_in_order_cuts_a_hub_with_scattered_positions_into_ranges(spark):
+    hub = spark.range(5000).selectExpr("1 AS grp", "xxhash64(id) AS position", "string(xxhash64(id)) AS text", "1 AS n")
+    (row,) = ordering.join_in_order(hub, ["grp"], "position", "text", " ", {"n": F.count}).collect()
+    assert row.text == " ".join(str(position) for _, position, *_ in sorted(hub.collect()))
+    assert row.n == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_weighted_subsets_ignore_partitioning(spark):
     subset = sampling.weighted_subset({"a": 4, "b": 4, "c": 2}, ["id"], seed=13).alias("subset")
     first, second = (spark.range(0, 10_000, numPartitions=n).select("id", subset) for n in (1, 7))
