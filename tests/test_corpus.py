@@ -148,6 +148,34 @@ def test_training_in_several_waves_of_small_shards_separates_planted_topics(spar
     assert mean_cosine(first, first) > mean_cosine(first, second) + 0.3
 
 
+def test_the_number_of_weight_rewrites_is_bounded_and_so_are_the_shards():
+    for n_tokens in 10**9, 10**11, 10**13:
+        layout = training._Layout.for_training(n_tokens, Settings(), 1_000_000)
+        assert len(list(layout.steps(1))) == 16 and layout.shards * layout.waves * 1_000_000 >= n_tokens
+
+
+def test_sixty_four_shards_separate_planted_topics(spark, two_topics):
+    settings = Settings(dims=8, passes=9, rate=0.1, shards=64, max_syncs=3, min_shard_tokens=1)
+    vectors = [row.vector for row in sorted(training.train(two_topics, settings).word_vectors().collect())]
+    first, second = vectors[:10], vectors[10:]
+    assert mean_cosine(first, first) > mean_cosine(first, second) + 0.3
+
+
+def test_vectors_depend_neither_on_the_cores_nor_on_who_counted_the_words(spark, two_topics, monkeypatch):
+    settings = Settings(dims=4, syncs=1, negatives=2, min_shard_tokens=500)
+    expected = training.train(two_topics, settings).word_vectors().collect()
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    counts = vocabulary.frequent_words(two_topics, 1)
+    assert_rows(training.train(two_topics.repartition(3), settings, counts=counts).word_vectors(), expected)
+    supplied = small_table(spark, [("rare", 9), ("a1", 7), ("a2", 1)], "word string, n_occurrences int")
+    assert_rows(training.train(two_topics, settings, counts=supplied).word_vectors().drop("vector"), supplied.take(2))
+
+
+def test_diverging_weights_fail(spark, two_topics):
+    with pytest.raises(Exception, match="diverged"):
+        training.train(two_topics, Settings(dims=4, syncs=1, negatives=2, rate=math.inf))
+
+
 def test_inference_uses_a_saved_model_and_covers_documents_without_known_words(spark, two_topics, tmp_path):
     trained = training.train(two_topics, Settings("cbow", dims=8, negatives=3, passes=3, syncs=1))
     model = trained.save(str(tmp_path))
