@@ -19,7 +19,6 @@ from millrace.operators.embeddings import search
 from millrace.operators.sampling import sample_n
 from millrace.runtime import materialize, materialize_counted, sum_over_tasks
 
-MAX_CELLS = 16_384
 _CALIBRATION_VECTORS = 400
 _KMEANS_STEPS = 4
 _CHUNK_VECTORS = 1024
@@ -32,12 +31,13 @@ def nearest_neighbors(
 ) -> DataFrame:
     """For every ``item_id`` with a unit ``vector``, about its ``k`` nearest others by cosine.
 
-    Returns ``query_id``, ``item_id``, the true cosine as ``score``, and ``place``.
+    Returns ``query_id``, ``item_id``, the true cosine as ``score``, and ``place``. The centres are collected; there
+    are at most as many as the square root of the number of vectors.
     """
     items, n_items = materialize_counted(items.select("item_id", "vector"))
-    n_cells = min(n_items // min_cell_size, math.isqrt(n_items), MAX_CELLS)
-    if n_cells < 2:
-        return _without_itself(search.search(_as_queries(items, k), items), k)
+    if not n_items:
+        return items.selectExpr("item_id AS query_id", "item_id", "0D AS score", "0 AS place")
+    n_cells = min(math.ceil(n_items / min_cell_size), math.isqrt(n_items))
     centres = _centres(items, n_cells, seed)
     located = materialize(_with_nearest_cells(items, centres, _cells_needed(items, centres, k, recall, seed)))
     queries = _as_queries(located, k).withColumn("block", F.explode("cells")).drop("cells")

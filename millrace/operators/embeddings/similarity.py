@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import vectors
-from millrace.functions.arrow import to_arrays, to_matrix
+from millrace.functions.arrow import to_matrix, to_numpy
 from millrace.functions.scalars import ColumnOrName
 from millrace.operators.embeddings import search
 from millrace.operators.joins import attach
@@ -72,39 +72,59 @@ def odd_one_out(questions: DataFrame, word_vectors: DataFrame) -> DataFrame:
 
 
 def most_similar(questions: DataFrame, word_vectors: DataFrame, top: int = 10, method: str = "add") -> DataFrame:
-    """The ``top`` words most like a question's ``positive`` words and least like its ``negative`` ones.
+    """:func:`most_similar_weighted` for questions whose ``positive`` words weigh 1 and whose ``negative`` ones -1."""
+    signs = "concat(array_repeat(1D, size(positive)), array_repeat(-1D, size(negative))) AS weights"
+    weighted = questions.selectExpr("query_id", "concat(positive, negative) AS words", signs)
+    return most_similar_weighted(weighted, word_vectors, top, method)
 
-    Returns ``query_id``, ``place``, ``word`` and ``score``. The question's own words are left out, and a
-    question with an unknown word has no rows. With ``add`` the score is the cosine to the signed sum of the
-    unit vectors; ``multiply`` divides the product of the positive similarities by that of the negative
-    ones (Levy and Goldberg, 2014). To search by a raw vector, use :func:`search.search` directly.
+
+def most_similar_weighted(
+    questions: DataFrame, word_vectors: DataFrame, top: int = 10, method: str = "add"
+) -> DataFrame:
+    """The ``top`` words most like a question's ``words``, each of which counts by its number in ``weights``.
+
+    Returns ``query_id``, ``place``, ``word`` and ``score``. The question's own words are left out, a question with
+    an unknown word has no rows, and equal questions are searched once. With ``add`` the score is the cosine to the
+    weighted sum of the unit vectors, plus the question's raw ``vector`` if it has one. ``multiply`` raises each
+    similarity to its weight and multiplies them (Levy and Goldberg, 2014).
     """
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; choose from {', '.join(METHODS)}")
-    asked = questions.selectExpr("query_id", "concat(positive, negative) AS words", "size(positive) AS n_positive")
-    found = look_up(asked, "words", word_vectors).where("size(known) = size(words) AND size(known) > 0")
-    depth = (F.size("words") + top).alias("depth")
+    if "vector" not in questions.columns:
+        questions = questions.withColumn("vector", F.lit(None))
+    elif method != "add":
+        raise ValueError("a raw vector can only be added")
+    content = "words, cast(weights AS array<double>) weights, array_compact(array(cast(vector AS array<double>))) raw"
+    asked = questions.selectExpr("query_id", f"struct({content}) AS ask")
+    distinct = materialize(asked.groupBy("ask").agg(F.min("query_id").alias("first_id")))
+    found = look_up(distinct.selectExpr("first_id AS query_id", "ask.*"), "words", word_vectors)
+    found = found.where("size(known) = size(words) AND size(known) + size(raw) > 0")
+    common = "query_id", F.lit(top).alias("depth"), F.col("words").alias("excluded")
     if method == "add":
-        signed = "transform(known, term -> transform(term.vector, x -> IF(term.position < n_positive, x, -x)))"
-        targets = found.withColumn("target", _total(F.expr(signed))).where(vectors.norm("target") > _ZERO_LENGTH)
-        queries, scorer = targets.select("query_id", depth, vectors.unit("target").alias("vector")), search.dot_products
+        scaled = "concat(transform(known, term -> transform(term.vector, x -> x * weights[term.position])), raw)"
+        targets = found.withColumn("target", _total(F.expr(scaled))).where(vectors.norm("target") > _ZERO_LENGTH)
+        queries, scorer = targets.select(*common, vectors.unit("target").alias("vector")), search.dot_products
     else:
-        is_positive = F.expr("transform(known, term -> term.position < n_positive) AS is_positive")
-        queries, scorer = found.select("query_id", depth, F.col("known.vector").alias("terms"), is_positive), _products
+        queries, scorer = found.select(*common, F.col("known.vector").alias("terms"), "weights"), _products
     items = word_vectors.selectExpr("word AS item_id", "unit AS vector")
-    candidates = search.search(materialize(queries), items, scorer)
-    others = candidates.join(asked, "query_id").where("NOT array_contains(words, item_id)")
-    return search.ranked(others, top).selectExpr("query_id", "place", "item_id AS word", "score")
+    best = search.ranked(search.search(materialize(queries), items, scorer), top)
+    answers = best.selectExpr("query_id AS first_id", "place", "item_id AS word", "score")
+    return attach(attach(asked, distinct, "ask"), answers, "first_id").select("query_id", "place", "word", "score")
 
 
 def _products(queries: pa.Table, items: np.ndarray) -> np.ndarray:
+    """Multiply in the first terms of all questions, then their second terms, and so on."""
     similarities = 0.5 * to_matrix(pc.list_flatten(queries["terms"])) @ items.T
     similarities += 0.5
-    signs = to_arrays(queries["is_positive"])
-    scores = np.empty((len(queries), len(items)))
-    for row, terms, positive in zip(scores, np.split(similarities, np.cumsum([len(sign) for sign in signs])), signs):
-        row[:] = terms[positive].prod(axis=0) / (terms[~positive].prod(axis=0) + _DIVISOR_OFFSET)
-    return scores
+    weights, sizes = to_numpy(pc.list_flatten(queries["weights"])), to_numpy(pc.list_value_length(queries["weights"]))
+    uneven = np.abs(weights) != 1
+    similarities[uneven] = similarities[uneven].clip(0) ** np.abs(weights[uneven, None])
+    sides = np.ones((2, len(queries), len(items)))
+    for position in range(sizes.max()):
+        rows = np.flatnonzero(sizes > position)
+        terms = (np.cumsum(sizes) - sizes)[rows] + position
+        sides[(weights[terms] < 0).astype(int), rows] *= similarities[terms]
+    return sides[0] / (sides[1] + _DIVISOR_OFFSET)
 
 
 def analogy_accuracy(questions: DataFrame, word_vectors: DataFrame, method: str = "add") -> DataFrame:

@@ -90,6 +90,14 @@ def most_similar_words_cosmul(spark: SparkSession, tables: str) -> DataFrame:
     return _best_completions(spark, tables, "multiply")
 
 
+def most_similar_words_weighted(spark: SparkSession, tables: str) -> DataFrame:
+    """The exact ten words halfway along every analogy, by cosine with c + (b - a) / 2."""
+    weights = "array(-0.5, 0.5, 1.0) AS weights"
+    asked = _questions(spark, tables).selectExpr("query_id", "slice(words, 1, 3) AS words", weights)
+    units = materialize(_pretrained(spark, tables).select("word", "unit"))
+    return similarity.most_similar_weighted(asked, units).withColumnRenamed("query_id", "line_no")
+
+
 def odd_word_out(spark: SparkSession, tables: str) -> DataFrame:
     """The word that fits least among the words of every question."""
     odd = similarity.odd_one_out(_questions(spark, tables), _pretrained(spark, tables))

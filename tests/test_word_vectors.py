@@ -75,6 +75,33 @@ def test_a_question_whose_words_cancel_out_has_no_answer(spark, odd):
     assert_rows(similarity.most_similar(questions, vectors, top=1), [(2, 1, "anti", 1.0)])
 
 
+def test_weighted_questions_match_numpy(spark, tiny):
+    parsed = vector_files.parse_word_vectors(load_list(spark, tiny, "vectors"), word_vectors.DIMS).collect()
+    units, expected = {row.word: np.array(row.unit) for row in parsed}, []
+    for question in vector_files.parse_questions(load_list(spark, tiny, "analogies")).collect():
+        a, b, c, _ = question.words
+        if {a, b, c} <= units.keys():
+            target = units[c] + (units[b] - units[a]) / 2
+            ranking = sorted((-unit @ target, word) for word, unit in units.items() if word not in (a, b, c))
+            for place, (distance, word) in enumerate(ranking[:10], 1):
+                expected.append((question.query_id, place, word, float(-distance / np.linalg.norm(target))))
+    assert expected
+    assert_rows(word_vectors.most_similar_words_weighted(spark, tiny), expected)
+
+
+def test_questions_mix_words_with_raw_vectors_and_weigh_products(spark):
+    rows = [("east", [1.0, 0.0]), ("north", [0.0, 1.0]), ("between", [0.6, 0.8])]
+    vectors = small_table(spark, rows, "word string, unit array<double>")
+    asked = [(1, ["east"], [3.0], [0.0, 4.0]), (2, [], [], [0.0, 2.0]), (3, ["east"], [2.0], None)]
+    schema = "query_id long, words array<string>, weights array<double>, vector array<double>"
+    questions = small_table(spark, [*asked, (4, *asked[2][1:])], schema)
+    answers = [(1, 1, "between", 1.0), (2, 1, "north", 1.0), (3, 1, "between", 0.6), (4, 1, "between", 0.6)]
+    assert_rows(similarity.most_similar_weighted(questions, vectors, top=1), answers)
+    squared = questions.drop("vector").where("query_id = 3")
+    multiplied = similarity.most_similar_weighted(squared, vectors, 5, "multiply")
+    assert_rows(multiplied, [(3, 1, "between", 0.64), (3, 2, "north", 0.25)], tolerance=1e-5)
+
+
 @pytest.mark.parametrize("tables", ["large", "odd"])
 def test_approximate_neighbours_find_most_true_ones(spark, request, tables):
     folder = request.getfixturevalue(tables)
