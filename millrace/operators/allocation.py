@@ -2,7 +2,8 @@
 
 Every decision depends on what was spent before it, so the log can only be split where no advertiser is
 shared: by market, and within a busy market by independent submarket. Spark sorts each part's bids and
-queries, spilling as needed, and a task streams through them holding nothing but that part's bids.
+queries, spilling as needed, and a task streams through them holding nothing but that part's bids. All policies
+are served in that one pass.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ ADVERTISER = ["market_id", "advertiser_id"]
 KEYWORD = ["market_id", "keyword"]
 # Markets with more queries than this are split into their submarkets.
 BUSY_MARKET_QUERIES = 500_000
-_UNIT = ["market_id", "part", "policy"]
+_UNIT = ["market_id", "part"]
 
 # How each policy scores a bid from the bid, the advertiser's spend so far and its budget. No score rises
 # with the spend. 'msvv' is the rule of Mehta, Saberi, Vazirani and Vazirani (2007).
@@ -89,10 +90,11 @@ def allocate(
     bids = keep_first(bids, [*ADVERTISER, "keyword", "bid_cents"], "line_no")
     terms = "array(line_no, advertiser_id, bid_cents, budget_cents, spent_cents) AS bid"
     events = bids.selectExpr(*KEYWORD, terms).unionByName(queries.select(*KEYWORD, "seq"), allowMissingColumns=True)
-    parted = _with_parts(events, queries, bids, busy_queries).withColumn("policy", F.explode(F.lit(names)))
+    parted = _with_parts(events, queries, bids, busy_queries)
     # Bids have no seq, and so sort before their part's queries.
     in_order = spread(parted, *_UNIT).sortWithinPartitions(*_UNIT, "seq")
-    return in_order.mapInArrow(_serve, "policy string, seq long, market_id long, advertiser_id long, price_cents long")
+    schema = "policy string, seq long, market_id long, advertiser_id long, price_cents long"
+    return in_order.mapInArrow(lambda batches: _serve(batches, names), schema)
 
 
 def _with_parts(events: DataFrame, queries: DataFrame, bids: DataFrame, busy_queries: int) -> DataFrame:
@@ -159,18 +161,20 @@ class _Auctioneer:
         return None, 0
 
 
-def _serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, auctioneer = None, None
+def _serve(batches: Iterator[pa.RecordBatch], policies: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    current, auctioneers = None, []
     for batch in batches:
-        outcomes = []
+        outcomes = [[] for _ in policies]
         for unit, rows in runs(batch, _UNIT):
             if unit != current:
-                current, auctioneer = unit, _Auctioneer(unit["policy"])
-            keywords, n_bids = to_numpy(rows["keyword"]).tolist(), rows["seq"].null_count
-            for keyword, terms in zip(keywords, rows["bid"][:n_bids].to_pylist()):
-                auctioneer.add_bid(keyword, *terms)
-            outcomes.extend(map(auctioneer.serve, keywords[n_bids:]))
-        if outcomes:
-            winners, prices = (pa.array(values, pa.int64()) for values in zip(*outcomes))
-            served = batch.select(["policy", "seq", "market_id"]).drop_null()
-            yield served.append_column("advertiser_id", winners).append_column("price_cents", prices)
+                current, auctioneers = unit, [_Auctioneer(policy) for policy in policies]
+            keywords, bids = to_numpy(rows["keyword"]).tolist(), rows["bid"][: rows["seq"].null_count].to_pylist()
+            for auctioneer, decided in zip(auctioneers, outcomes):
+                for keyword, terms in zip(keywords, bids):
+                    auctioneer.add_bid(keyword, *terms)
+                decided.extend(map(auctioneer.serve, keywords[len(bids) :]))
+        served = batch.select(["seq", "market_id"]).drop_null()
+        for policy, decided in zip(policies, filter(None, outcomes)):
+            winners, prices = (pa.array(values, pa.int64()) for values in zip(*decided))
+            named = served.add_column(0, "policy", pa.repeat(policy, len(served)))
+            yield named.append_column("advertiser_id", winners).append_column("price_cents", prices)

@@ -6,8 +6,9 @@ subfolder, and only a finished write counts, so nothing is ever overwritten and
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,3 +50,42 @@ class CommitLog:
         if not chosen:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*chosen)
+
+
+class MergedLog:
+    """A table that is the ``merge`` of numbered changes, counted from 0. Merging must work on its own results too.
+
+    A change costs in proportion to its own size. After ``snapshot_every`` of them the merged table is stored, so a
+    read opens one snapshot and fewer than that many changes, however long the log has grown.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        snapshot_every: int = 16,
+    ):
+        self._changes = CommitLog(spark, f"{folder}/changes", schema)
+        self._snapshots = CommitLog(spark, f"{folder}/snapshots", schema)
+        self._merge, self._snapshot_every = merge, snapshot_every
+
+    def commit(self, number: int, rows: DataFrame, stateful: bool = False) -> None:
+        """Like :meth:`CommitLog.commit`. Changes may come in any order; no snapshot is taken while one is missing."""
+        self._changes.commit(number, rows, stateful)
+        applied = self._changes.numbers()
+        has_gaps = len(applied) <= applied[-1]
+        if not has_gaps and applied[-1] - max(self._snapshots.numbers(), default=-1) >= self._snapshot_every:
+            self._snapshots.commit(applied[-1], self.read())
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table as it stands, or as it stood ``before`` a change."""
+        snapshot = [number for number in self._snapshots.numbers() if number < before][-1:]
+        later = [number for number in self._changes.numbers() if max(snapshot, default=-1) < number < before]
+        return self._merge(self._snapshots.read(snapshot).union(self._changes.read(later)))
+
+
+def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A merge that adds up all columns after the leading ``keys``."""
+    return lambda rows: rows.groupBy(*keys).sum(*rows.columns[len(keys) :]).toDF(*rows.columns)

@@ -1,7 +1,7 @@
 """Allocating search queries as they arrive, with budgets that last across batches and restarts.
 
 Each batch goes through the batch allocator, so a busy market is sorted by Spark and not in a task's memory.
-Spending is carried in a ledger that is committed under the batch's number. A batch that is run again
+Each batch's spending is added to a ledger under the batch's number. A batch that is run again
 starts from the ledger before it, and so charges nothing twice.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millrace.operators import allocation
 from millrace.operators.allocation import ADVERTISER
 from millrace.runtime import materialize
-from millrace.sources.commits import CommitLog
+from millrace.sources.commits import CommitLog, MergedLog, summed_by
 from millrace.streaming import endpoints
 
 
@@ -25,19 +25,18 @@ class AdSpend:
         self._bid_lines, self._folder, self._policy = bid_lines, folder, allocation.check_policy(policy)
         account = "market_id long, advertiser_id long"
         self._decisions = CommitLog(spark, f"{folder}/decisions", f"seq long, {account}, price_cents long")
-        self._ledgers = CommitLog(spark, f"{folder}/ledgers", f"{account}, n_wins long, spent_cents long")
+        self._ledger = MergedLog(spark, folder, f"{account}, n_wins long, spent_cents long", summed_by(*ADVERTISER))
 
     def run(self, queries: DataFrame, seconds: float | None = None) -> None:
         """Consume a stream of queries."""
         bids = materialize(allocation.valid_bids(self._bid_lines))
 
         def serve(arrived: DataFrame, batch: int) -> None:
-            ledger = self._ledgers.read([number for number in self._ledgers.numbers() if number < batch][-1:])
+            ledger = self._ledger.read(before=batch)
             funded = bids.join(ledger, ADVERTISER, "left").fillna({"spent_cents": 0})
             self._decisions.commit(batch, allocation.allocate(arrived, funded, [self._policy]).drop("policy"))
-            wins = self._decisions.read([batch]).dropna().selectExpr(*ADVERTISER, "1L", "price_cents")
-            totals = ledger.union(wins).groupBy(*ADVERTISER).sum("n_wins", "spent_cents")
-            self._ledgers.commit(batch, totals.toDF(*ledger.columns))
+            wins = self._decisions.read([batch]).dropna().groupBy(*ADVERTISER).agg(F.count("*"), F.sum("price_cents"))
+            self._ledger.commit(batch, wins.toDF(*ledger.columns))
 
         endpoints.run(queries.writeStream.foreachBatch(serve), f"{self._folder}/checkpoint", seconds)
 
@@ -47,6 +46,5 @@ class AdSpend:
 
     def accounts(self) -> DataFrame:
         """Every budgeted advertiser's wins, spend and remaining budget."""
-        ledger = self._ledgers.read(self._ledgers.numbers()[-1:])
-        accounts = allocation.budgets(self._bid_lines).join(ledger, ADVERTISER, "left").fillna(0)
+        accounts = allocation.budgets(self._bid_lines).join(self._ledger.read(), ADVERTISER, "left").fillna(0)
         return accounts.withColumn("left_cents", F.expr("budget_cents - spent_cents"))

@@ -14,6 +14,10 @@ from millrace.functions.text import strip
 from millrace.sources.tables import SCHEMAS
 
 MESSAGE_SCHEMA = "post_id long, sent_at timestamp_ntz, message string"
+# A backlog is worked off in batches of at most this size. A live stream starts a batch once per interval.
+FILES_PER_BATCH = 1000
+RECORDS_PER_BATCH = 50_000_000
+BATCH_INTERVAL = "10 seconds"
 
 _KAFKA_PREFIX = "kafka://"
 _POLL_SECONDS = 0.1
@@ -27,10 +31,9 @@ def _topic(location: str) -> tuple[str, str] | None:
     return servers, topic
 
 
-def read_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in a folder, oldest first."""
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def read_table_files(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -59,11 +62,11 @@ def from_records(records: DataFrame) -> DataFrame:
     )
 
 
-def read_posts(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+def read_posts(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of ``post_id``, ``sent_at`` and ``body`` from a topic, or from a folder of posts or messages."""
     if topic := _topic(source):
         options = {"kafka.bootstrap.servers": topic[0], "subscribe": topic[1], "startingOffsets": "earliest"}
-        return from_records(spark.readStream.format("kafka").options(**options).load())
+        return from_records(spark.readStream.load(format="kafka", maxOffsetsPerTrigger=RECORDS_PER_BATCH, **options))
     rows = read_folder(spark, source, f"{MESSAGE_SCHEMA}, body string", files_per_batch)
     return rows.selectExpr("post_id", "sent_at", "coalesce(body, message) AS body")
 
@@ -87,7 +90,7 @@ def run(writer: DataStreamWriter, checkpoint: str, seconds: float | None = None)
     if seconds is None:
         writer.trigger(availableNow=True).start().awaitTermination()
         return
-    query = writer.start()
+    query = writer.trigger(processingTime=BATCH_INTERVAL).start()
     try:
         query.awaitTermination(seconds)
         _finish_current_batch(query)

@@ -13,7 +13,7 @@ from millrace.operators.ordering import keep_last
 from millrace.operators.text.documents import tokenize
 from millrace.operators.text.lexicon import count_hits
 from millrace.operators.text.presence import PresenceModel, with_verdict
-from millrace.sources.commits import CommitLog
+from millrace.sources.commits import CommitLog, MergedLog, summed_by
 from millrace.streaming import endpoints
 
 
@@ -23,7 +23,7 @@ class IntervalHistory:
     def __init__(self, spark: SparkSession, folder: str, interval: str = "10 seconds"):
         self._folder, self._interval = folder, interval
         schema = "interval_start timestamp_ntz, n_posts long, positive_hits long, negative_hits long, batch long"
-        self._updates = CommitLog(spark, f"{folder}/updates", schema)
+        self._updates = MergedLog(spark, folder, schema, lambda rows: keep_last(rows, ["interval_start"], "batch"))
 
     def run(self, posts: DataFrame, lexicon: DataFrame, seconds: float | None = None) -> None:
         """Consume posts, storing after each batch the intervals that it changed."""
@@ -39,7 +39,7 @@ class IntervalHistory:
 
     def read(self) -> DataFrame:
         """The current counts of every interval that holds a post."""
-        return keep_last(self._updates.read(), ["interval_start"], "batch").drop("batch")
+        return self._updates.read().drop("batch")
 
 
 class RunningTotals:
@@ -78,7 +78,8 @@ class VerdictCounts:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._counts = CommitLog(spark, f"{folder}/counts", "minute_start timestamp_ntz, n_pos long, n_neg long")
+        schema = "minute_start timestamp_ntz, n_pos long, n_neg long"
+        self._counts = MergedLog(spark, folder, schema, summed_by("minute_start"))
 
     def run(self, posts: DataFrame, model: PresenceModel, seconds: float | None = None) -> None:
         """Consume posts, storing each batch's share of the counts."""
@@ -95,5 +96,4 @@ class VerdictCounts:
 
     def read(self) -> DataFrame:
         """The current counts of every minute that holds a post."""
-        shares = self._counts.read()
-        return shares.groupBy("minute_start").sum("n_pos", "n_neg").toDF(*shares.columns)
+        return self._counts.read()

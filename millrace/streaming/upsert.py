@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.ordering import keep_last
-from millrace.sources.commits import CommitLog
+from millrace.sources.commits import CommitLog, MergedLog
 from millrace.streaming import endpoints
 
 
 class UpsertTable:
-    """Per key, the ``valid`` row of greatest ``order``, whichever batch brought it.
-
-    A batch costs in proportion to its own size: its winning rows are stored, and reads merge them with the
-    last snapshot. After ``snapshot_every`` batches a new snapshot is written, so reads stay short.
-    """
+    """Per key, the ``valid`` row of greatest ``order``, whichever batch brought it."""
 
     def __init__(
         self,
@@ -31,9 +27,8 @@ class UpsertTable:
         snapshot_every: int = 16,
     ):
         self._folder, self._columns = folder, StructType.fromDDL(schema).names
-        self._keys, self._order, self._valid, self._snapshot_every = keys, order, valid, snapshot_every
-        self._changes = CommitLog(spark, f"{folder}/changes", schema)
-        self._snapshots = CommitLog(spark, f"{folder}/snapshots", schema)
+        self._keys, self._order, self._valid = keys, order, valid
+        self._changes = MergedLog(spark, folder, schema, lambda rows: keep_last(rows, keys, order), snapshot_every)
         self._audit = CommitLog(spark, f"{folder}/audit", "batch long, n_rows long, n_invalid long")
 
     def merge(self, rows: DataFrame, batch: int) -> None:
@@ -41,10 +36,6 @@ class UpsertTable:
         self._changes.commit(batch, keep_last(rows.where(self._valid).select(self._columns), self._keys, self._order))
         counts = F.count("*").alias("n_rows"), (F.count("*") - F.count_if(self._valid)).alias("n_invalid")
         self._audit.commit(batch, rows.agg(F.lit(batch).cast("long").alias("batch"), *counts))
-        applied = self._changes.numbers()
-        has_gaps = len(applied) <= applied[-1]
-        if not has_gaps and applied[-1] - max(self._snapshots.numbers(), default=-1) >= self._snapshot_every:
-            self._snapshots.commit(applied[-1], self.read())
 
     def run(self, rows: DataFrame, seconds: float | None = None) -> None:
         """Apply every batch of a stream."""
@@ -52,9 +43,7 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        snapshot = self._snapshots.numbers()[-1:]
-        later = [batch for batch in self._changes.numbers() if batch > max(snapshot, default=-1)]
-        return keep_last(self._snapshots.read(snapshot).union(self._changes.read(later)), self._keys, self._order)
+        return self._changes.read()
 
     def audit(self) -> DataFrame:
         """Per ``batch``, its ``n_rows`` and the ``n_invalid`` that were left out."""

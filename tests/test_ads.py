@@ -6,8 +6,9 @@ import pytest
 
 from millrace.operators import allocation
 from millrace.plans import ads, ads_sql
+from millrace.sources.delimited import read_delimited_in_order
 from millrace.sources.tables import load
-from tests.support import INF, NAN, assert_matches_sql, assert_rows, name_of, run_sql
+from tests.support import INF, NAN, assert_matches_sql, assert_rows, name_of, plan_of, run_sql
 
 QUERIES = [(ads.ad_bid_book, ads_sql.BID_BOOK_SQL), (ads.ad_independent_submarkets, ads_sql.SUBMARKETS_SQL)]
 ALLOCATIONS = {"greedy": ads.ad_allocate_greedy, "balance": ads.ad_allocate_balance, "msvv": ads.ad_allocate_msvv}
@@ -107,6 +108,19 @@ def test_job_on_text_files(spark, tmp_path, policy, revenue):
     assert_rows(report.select("revenue_cents", "ratio"), [(revenue, revenue / 1500)])
 
 
+def test_all_policies_share_one_shuffle_of_the_log(spark, odd):
+    bids = allocation.valid_bids(load(spark, odd, "ad_bids"))
+    plan = plan_of(allocation.allocate(load(spark, odd, "ad_queries"), bids, list(ALLOCATIONS)))
+    assert "Generate" not in plan and plan.count("REPARTITION_BY_NUM") == 1
+
+
+def test_bids_and_delimited_rows_in_several_files_lose_every_header(spark, tmp_path):
+    for advertiser in 1, 2:
+        (tmp_path / f"{advertiser}.csv").write_text(f"Advertiser,Keyword,Bid Value,Budget\n{advertiser},k,3,6\n")
+    assert_rows(ads.read_bid_lines(spark, str(tmp_path)), [(0, 0, 1, "k", 3.0, 6.0), (1, 0, 2, "k", 3.0, 6.0)])
+    assert_rows(read_delimited_in_order(spark, str(tmp_path), "id long", ",", header=True), [(0, 1), (1, 2)])
+
+
 def test_unknown_policy_is_rejected_before_anything_is_read(spark):
     with pytest.raises(ValueError, match="unknown policy 'random'"):
         ads.run_ad_allocation(spark, "nowhere", "nowhere", "random", "nowhere")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.operators.text.presence import PresenceModel
 from millrace.plans import ads, sentiment, streams, streams_sql
 from millrace.runtime import small_table
-from millrace.sources.commits import CommitLog
+from millrace.sources.commits import CommitLog, MergedLog, summed_by
 from millrace.sources.tables import SCHEMAS, load
 from millrace.streaming import endpoints
 from millrace.streaming.ad_spend import AdSpend
@@ -159,6 +159,15 @@ def test_snapshots_lose_no_batch_that_comes_out_of_order(spark, tmp_path):
     assert_rows(table.read(), [(-1, 3), (0, 0), (1, 0), (2, 0), (3, 0)])
 
 
+def test_a_long_log_is_read_from_a_few_folders_at_any_point(spark, tmp_path):
+    log = MergedLog(spark, str(tmp_path), "key int, n long", summed_by("key"), snapshot_every=3)
+    for number in range(11):
+        log.commit(number, small_table(spark, [(0, number)], "key int, n long"))
+    for before in 6, 8, 11:
+        assert_rows(log.read(before), [(0, sum(range(before)))])
+        assert len({path.rpartition("/")[0] for path in log.read(before).inputFiles()}) <= 3
+
+
 def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path), "id long")
     log.commit(0, spark.range(5))
