@@ -3,6 +3,7 @@
 import itertools
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,37 +19,42 @@ def normal_two_sided(z: float) -> float:
 
 
 def chi_squared_tail(statistic: float, degrees: float) -> float:
-    """The probability that a chi-squared value exceeds ``statistic``: the upper incomplete gamma ratio."""
-    shape, x = degrees / 2, statistic / 2
-    if math.isnan(x) or not shape > 0:
-        return math.nan
-    if x <= 0 or math.isinf(x):
-        return float(x <= 0)
-    scale = math.exp(shape * math.log(x) - x - math.lgamma(shape))
-    if x < shape + 1:
-        return max(1 - scale * _lower_series(shape, x), 0.0)
-    return scale * _upper_fraction(shape, x)
-
-
-def _lower_series(shape: float, x: float) -> float:
-    total = term = 1 / shape
+    """The probability that a chi-squared value exceeds ``statistic``."""
+    return float(_upper_gamma_ratios(np.array([degrees / 2]), np.array([statistic / 2]))[0])
+
+
+def _upper_gamma_ratios(shapes: np.ndarray, xs: np.ndarray) -> np.ndarray:
+    defined = (shapes > 0) & ~np.isnan(xs)
+    ratios, inner = np.where(defined, xs <= 0, np.nan), defined & (xs > 0) & np.isfinite(xs)
+    shape, x = shapes[inner], xs[inner]
+    distinct, place = np.unique(shape, return_inverse=True)
+    values, low = np.exp(shape * np.log(x) - x - np.array([*map(math.lgamma, distinct)])[place]), x < shape + 1
+    values[low] = np.maximum(1 - values[low] * _lower_series(shape[low], x[low]), 0)
+    values[~low] *= _upper_fraction(shape[~low], x[~low])
+    ratios[inner] = values
+    return ratios
+
+
+def _lower_series(shape: np.ndarray, x: np.ndarray) -> np.ndarray:
+    total, term = 1 / shape, 1 / shape
     for step in itertools.count(1):
         term *= x / (shape + step)
         total += term
-        if term < total * _PRECISION:
+        if np.all(term < total * _PRECISION):
             return total
 
 
-def _upper_fraction(shape: float, x: float) -> float:
+def _upper_fraction(shape: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Legendre's continued fraction, evaluated by Lentz's method."""
-    forward = math.inf
+    forward, converged = np.inf, np.zeros(len(x), bool)
     value = backward = 1 / (x + 1 - shape)
     for step in itertools.count(1):
         numerator, denominator = step * (shape - step), x + 1 - shape + 2 * step
         backward = 1 / (denominator + numerator * backward)
         forward = denominator + numerator / forward
-        value *= forward * backward
-        if abs(forward * backward - 1) < _PRECISION:
+        value = np.where(converged, value, value * forward * backward)
+        converged |= np.abs(forward * backward - 1) < _PRECISION
+        if converged.all():
             return value
 
 
@@ -57,6 +63,6 @@ def chi_squared_p(statistic: ColumnOrName, degrees: ColumnOrName) -> Column:
 
     @F.pandas_udf("double")
     def tail(statistics: pd.Series, all_degrees: pd.Series) -> pd.Series:
-        return pd.Series(map(chi_squared_tail, statistics, all_degrees), dtype="float64")
+        return pd.Series(_upper_gamma_ratios(all_degrees.to_numpy(float) / 2, statistics.to_numpy(float) / 2))
 
     return tail(statistic, degrees)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from millrace.functions.scalars import is_finite
 from millrace.operators.ordering import keep_last
 
+MAX_GAP = 1_000_000
+
 
 def latest_values(lines: DataFrame) -> DataFrame:
     """Per series and ``t``, the line of greatest ``line_no`` that has a finite ``y``."""
@@ -20,7 +22,10 @@ def latest_values(lines: DataFrame) -> DataFrame:
 
 
 def fill_gaps(series: DataFrame) -> DataFrame:
-    """Add a row marked ``is_filled`` for every inner ``t`` without a value, on the line between its neighbours."""
+    """Add a row marked ``is_filled`` for every inner ``t`` without a value, on the line between its neighbours.
+
+    A gap of more than ``MAX_GAP`` periods can only come from a stray ``t``, and fails with the name of its series.
+    """
     in_time = Window.partitionBy("series_id").orderBy("t")
     spans = series.select(
         "series_id",
@@ -29,7 +34,8 @@ def fill_gaps(series: DataFrame) -> DataFrame:
         F.coalesce(F.lead("t").over(in_time) - F.col("t"), F.lit(1)).alias("span"),
         F.lead("y").over(in_time).alias("next_y"),
     )
-    return spans.selectExpr("*", "explode(sequence(0, span - 1)) AS step").selectExpr(
+    checked = f"IF(span > {MAX_GAP}, raise_error('series ' || series_id || ' has a gap of ' || span), span)"
+    return spans.selectExpr("*", f"explode(sequence(0, {checked} - 1)) AS step").selectExpr(
         "series_id", "t + step AS t", "IF(step = 0, y, y + (next_y - y) * step / span) AS y", "step > 0 AS is_filled"
     )
 
