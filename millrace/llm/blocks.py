@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.arrow import to_numpy
 from millrace.llm.arrays import bounds_of, from_lists, from_strings, run_bounds, sums_between, to_lists, to_strings
-from millrace.llm.corpus import by_size
+from millrace.llm.corpus import by_size, return_free_memory
 from millrace.llm.words import WHITESPACE, Words, is_whitespace
 from millrace.runtime import core_count, materialize_bucketed
 
@@ -52,17 +52,21 @@ class Block:
             edges = np.flatnonzero(begins)
             pieces.append(to_strings(data, edges))
             counts.append(np.diff(np.searchsorted(edges, offsets)))
-        coded = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
-        order = np.argsort(-np.bincount(to_numpy(coded.indices)), kind="stable")
-        slots = np.argsort(order).astype(np.int32)[to_numpy(coded.indices)]
+        pieces = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
+        return_free_memory()
+        uses = np.zeros(len(pieces.dictionary), np.int64)
+        np.add.at(uses, to_numpy(pieces.indices), 1)
+        order = np.argsort(-uses, kind="stable")
+        slots = to_numpy(pa.array(np.argsort(order), pa.int32()).take(pieces.indices))
         docs = batch.drop_columns("text").to_struct_array()
-        return cls(docs, bounds_of(np.concatenate(counts)), coded.dictionary.take(order), slots)
+        return cls(docs, bounds_of(np.concatenate(counts)), pieces.dictionary.take(order), slots)
 
     @classmethod
     def read(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
         """The blocks in rows that :meth:`to_row` made."""
         for batch in batches:
             for docs, counts, letters, lengths, slots, n_distinct, n_pieces in zip(*batch.select(_STORED).columns):
+                return_free_memory()
                 offsets = bounds_of(_unpack(lengths, n_distinct.as_py(), np.int32))
                 dictionary = to_strings(_unpack(letters, offsets[-1], np.uint8), offsets)
                 bounds = bounds_of(to_numpy(counts.values))
@@ -81,6 +85,13 @@ class Block:
         """The number of pieces in each document."""
         return np.diff(self.bounds)
 
+    def parts(self, n_pieces: int) -> Iterator[Block]:
+        """Runs of whole documents with about so many pieces each, which share the dictionary."""
+        edges = run_bounds(self.bounds[:-1] // n_pieces)
+        for first, last in zip(edges, edges[1:]):
+            bounds = self.bounds[first : last + 1]
+            yield Block(self.docs[first:last], bounds - bounds[0], self.dictionary, self.slots[bounds[0] : bounds[-1]])
+
     def trimmed(self) -> tuple[Block, np.ndarray]:
         """The block without whitespace around its pieces and without blank pieces, and which pieces remain."""
         dictionary = pc.ascii_trim(self.dictionary.cast(pa.string()), WHITESPACE).cast(pa.binary())

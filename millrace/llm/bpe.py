@@ -35,7 +35,7 @@ from millrace.llm.blocks import (
     requested_words,
     word_requests,
 )
-from millrace.llm.corpus import texts_of
+from millrace.llm.corpus import return_free_memory, texts_of
 from millrace.llm.words import WHITESPACE
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -44,6 +44,7 @@ MAX_PIECES = 1_000_000
 # The characters beyond ASCII that a split pattern may take for whitespace.
 _WIDE_SPACES = "\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 _WORDS_PER_CALL = 4096
+_WORDS_PER_BATCH = 100_000
 _IDS_PER_JOIN = 500_000
 _ENCODED = "doc_id long, ids array<int>"
 _DECODED = f"{_ENCODED}, text string"
@@ -122,6 +123,7 @@ class BytePairCodec:
         unsigned, signed, sql_type = ("u2", "i2", "short") if max(self._names()) < 2**16 else ("u4", "i4", "int")
 
         def encode_bucket(requests: pa.Table) -> pa.Table:
+            return_free_memory()
             words, bounds = requested_words(requests)
             coded = words.dictionary_encode()
             word_table = _encode_words(Tokenizer.from_str(definition.value), coded.dictionary)
@@ -133,9 +135,12 @@ class BytePairCodec:
             replies = replies.sort_by("bucket")
             received = from_lists(replies["ids"])[0].view(unsigned).astype(np.int32)
             encoded = to_lists(received, bounds_of(from_lists(replies["lengths"])[0]))
-            placed = encoded.take(reply_places(block.dictionary, n_buckets)).take(block.slots)
-            ids = to_lists(placed.values, to_numpy(placed.offsets)[block.bounds])
-            return {"doc_id": block.docs.field("doc_id"), "ids": ids} | derive(ids)
+            by_slot, rows = encoded.take(reply_places(block.dictionary, n_buckets)), []
+            for part in block.parts(_WORDS_PER_BATCH):
+                placed = by_slot.take(part.slots)
+                ids = to_lists(placed.values, to_numpy(placed.offsets)[part.bounds])
+                rows.append({"doc_id": part.docs.field("doc_id"), "ids": ids} | derive(ids))
+            return {name: pa.chunked_array([columns[name] for columns in rows]) for name in rows[0]}
 
         requests = corpus.map(lambda block: word_requests(block.dictionary, n_buckets), WORD_REQUESTS)
         reply_schema = f"block long, bucket long, ids array<{sql_type}>, lengths array<int>"

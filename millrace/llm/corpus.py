@@ -60,11 +60,18 @@ def labelled_sample(rows: DataFrame, size: int) -> DataFrame:
     return rows.where("label IS NOT NULL").orderBy(draws.random_key(0, "doc_id"), *rows.columns).limit(size)
 
 
+def return_free_memory() -> None:
+    """Hand back what earlier work left with this worker's two allocators, which would each keep their own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def by_size(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """A task's rows in batches of about ``limit`` bytes of ``text``, whatever Spark's batch size is.
 
     A text is never divided, so a batch can exceed the limit by its last text.
     """
+    return_free_memory()
     pending, current, passed = [], 0, 0
     for batch in batches:
         offsets = passed + bounds_of(to_numpy(pc.binary_length(batch["text"])) + np.int64(_ROW_BYTES))
