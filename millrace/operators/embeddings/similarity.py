@@ -26,6 +26,7 @@ _ZERO_LENGTH = 1e-12
 # Keeps the multiplicative score finite when a word is the exact opposite of a negative example.
 _DIVISOR_OFFSET = 0.000001
 _COSINE_TIE = 1e-6
+_SHORTEST_TARGET = 1e-9
 
 
 def look_up(questions: DataFrame, words: ColumnOrName, word_vectors: DataFrame, column: str = "unit") -> DataFrame:
@@ -102,7 +103,7 @@ def most_similar_weighted(
     common = "query_id", F.lit(top).alias("depth"), F.col("words").alias("excluded")
     if method == "add":
         scaled = "concat(transform(known, term -> transform(term.vector, x -> x * weights[term.position])), raw)"
-        targets = found.withColumn("target", _total(F.expr(scaled))).where(vectors.norm("target") > _ZERO_LENGTH)
+        targets = found.withColumn("target", _total(F.expr(scaled))).where(vectors.norm("target") >= _SHORTEST_TARGET)
         queries, scorer = targets.select(*common, vectors.unit("target").alias("vector")), search.dot_products
     else:
         queries, scorer = found.select(*common, F.col("known.vector").alias("terms"), "weights"), _products

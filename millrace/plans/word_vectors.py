@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import vectors
+from millrace.functions.text import pieces
 from millrace.operators.embeddings import similarity
 from millrace.operators.embeddings.neighbors import nearest_neighbors
+from millrace.operators.joins import attach
 from millrace.operators.ordering import with_row_numbers
 from millrace.runtime import materialize, scratch_path
 from millrace.sources import vector_files
@@ -98,6 +100,26 @@ def most_similar_words_weighted(spark: SparkSession, tables: str) -> DataFrame:
     return similarity.most_similar_weighted(asked, units).withColumnRenamed("query_id", "line_no")
 
 
+def weighted_similarity_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The exact ten words nearest to every question of any length, whose words weigh -1, 1/2, 1/3 and so on.
+
+    The last word stands for a supplied vector: it counts at its raw length and may be among the answers.
+    """
+    pretrained = materialize(_pretrained(spark, tables).select("word", "vector", "unit"))
+    lines = load_list(spark, tables, "analogies").where("NOT startswith(entry, ': ')")
+    terms = lines.select(F.col("line_no").alias("query_id"), pieces(F.lower("entry")).alias("terms"))
+    weighted = terms.selectExpr(
+        "query_id",
+        "filter(terms, (term, i) -> i < size(terms) - 1) AS words",
+        "transform(terms, (term, i) -> IF(i = 0, -1, 1 / (i + 1))) AS weights",
+        "try_element_at(terms, -1) AS word",
+    )
+    asked = attach(weighted, pretrained.drop("unit"), "word").selectExpr(
+        "query_id", "words", "weights", "transform(vector, x -> x * try_element_at(weights, -1)) AS vector"
+    )
+    return similarity.most_similar_weighted(asked, pretrained).withColumnRenamed("query_id", "line_no")
+
+
 def odd_word_out(spark: SparkSession, tables: str) -> DataFrame:
     """The word that fits least among the words of every question."""
     odd = similarity.odd_one_out(_questions(spark, tables), _pretrained(spark, tables))

@@ -167,7 +167,7 @@ def test_vectors_depend_neither_on_the_cores_nor_on_who_counted_the_words(spark,
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
     counts = vocabulary.frequent_words(two_topics, 1)
     assert_rows(training.train(two_topics.repartition(3), settings, counts=counts).word_vectors(), expected)
-    supplied = small_table(spark, [("rare", 9), ("a1", 7), ("a2", 1)], "word string, n_occurrences int")
+    supplied = small_table(spark, [("rare", 9), ("absent", 7), ("a2", 1)], "word string, n_occurrences int")
     assert_rows(training.train(two_topics, settings, counts=supplied).word_vectors().drop("vector"), supplied.take(2))
 
 

@@ -161,6 +161,17 @@ def test_walks_take_every_edge_equally_often(spark, tiny):
             assert abs(steps[a, b] - expected) <= 5 * math.sqrt(expected) + 2
 
 
+def test_vectors_from_stored_walks_and_degrees_bring_friends_together(spark, small):
+    graph = neighbours(run_sql("FROM friendships", small)[1])
+    rows = networks.walk_corpus_embeddings(spark, small).collect()
+    assert sorted(row[:2] for row in rows) == sorted((vertex, len(near)) for vertex, near in graph.items() if near)
+    units = {row.vertex_id: row.vector / np.linalg.norm(row.vector) for row in rows}
+    largest = max((hops_from(graph, vertex) for vertex in graph), key=len)
+    total, size = sum(units[vertex] for vertex in largest), len(largest)
+    along_edges = np.mean([units[a] @ units[b] for a in largest for b in graph[a]])
+    assert along_edges > (total @ total - size) / (size * (size - 1)) + 0.15
+
+
 def test_restarting_walks_return_as_often_as_expected(spark, tiny):
     graph = neighbours(run_sql("FROM friendships", tiny)[1])
     walkers = [vertex for vertex in graph if graph[vertex]]

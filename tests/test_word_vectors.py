@@ -89,6 +89,14 @@ def test_weighted_questions_match_numpy(spark, tiny):
     assert_rows(word_vectors.most_similar_words_weighted(spark, tiny), expected)
 
 
+def test_the_last_word_of_a_question_is_a_raw_vector_and_excludes_nothing(spark, make_tables):
+    vectors = [vector_line("a", 2), vector_line("b", 8, 8), vector_line("c", 0, 1)]
+    tables = make_tables(lookup_lines=lookup_lines(analogies=["A b", "c", ": a b", "a x", " ", None], vectors=vectors))
+    expected = [(0, 1, "b", 1.4 / 2**0.5), (0, 2, "c", 0.8)]
+    expected += [(1, 1, "a", 0.0), (1, 2, "b", -(0.5**0.5)), (1, 3, "c", -1.0)]
+    assert_rows(word_vectors.weighted_similarity_search(spark, tables), expected)
+
+
 def test_questions_mix_words_with_raw_vectors_and_weigh_products(spark):
     rows = [("east", [1.0, 0.0]), ("north", [0.0, 1.0]), ("between", [0.6, 0.8])]
     vectors = small_table(spark, rows, "word string, unit array<double>")
