@@ -3,7 +3,7 @@
 Documents and items are cut into overlapping windows of two passages, which are embedded in a latent space (see
 :mod:`millrace.llm.latent`). Every document window is compared by cosine with the item windows, which are broadcast in
 blocks of bounded size, so the corpus is never shuffled. Around each candidate, the longest common subsequence of
-words with the item decides. A looser match counts too if the item's answer stands there.
+words with the item decides. A looser match counts too if the item's answer, or a long part of the item, stands there.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import draws
-from millrace.llm.arrays import ragged
+from millrace.llm.arrays import gram_hashes, ragged
 from millrace.llm.corpus import by_size, text_hash, text_of, texts_of, without
 from millrace.llm.latent import PASSAGE_WORDS, LatentSpace, embed, passages, unit_rows
 from millrace.llm.words import Words
@@ -35,14 +35,16 @@ class Criteria:
     """When a stretch of a document counts as an item. Words are runs of letters and digits, in lower case.
 
     Windows with ``min_cosine`` are candidates. A candidate holds if ``min_overlap`` of the item's words stand there in
-    their order, or ``min_overlap_with_answer`` of them and the answer word for word. Items of fewer than
-    ``min_item_words`` cannot be told from ordinary text and are not searched for.
+    their order, or the answer word for word and ``min_overlap_with_answer`` of the other words, or an unbroken
+    excerpt of ``min_excerpt_words``, however long the item is. Items of fewer than ``min_item_words`` cannot be told
+    from ordinary text and are not searched for.
     """
 
     min_cosine: float = 0.45
     min_overlap: float = 0.75
     min_overlap_with_answer: float = 0.5
     min_item_words: int = 6
+    min_excerpt_words: int = 2 * PASSAGE_WORDS
 
 
 def find_benchmark_items(
@@ -105,6 +107,12 @@ def common_subsequence(a: Sequence, b: Sequence) -> int:
     return len(a) - unmatched.bit_count()
 
 
+def _share_a_run(a: np.ndarray, b: np.ndarray, length: int) -> bool:
+    """Whether two arrays of word hashes have ``length`` consecutive words in common."""
+    runs = (gram_hashes(words, length)[: max(len(words) - length + 1, 0)] for words in (a, b))
+    return bool(np.isin(*runs).any())
+
+
 @dataclass(frozen=True)
 class _Windows:
     """The word hashes of some texts, and for each of their windows its ``text``, first word and unit vector."""
@@ -136,15 +144,20 @@ class _ItemBlock:
 
     def matches(self, texts: pa.Array) -> Iterator[dict]:
         """The candidates that hold. Each is judged by the words around the place where the item would begin."""
-        docs = _Windows.of(texts, self._term_vectors)
+        docs, criteria = _Windows.of(texts, self._term_vectors), self._criteria
         for row, item, start in self._candidates(docs):
             wanted, given = self._items.words[item], self._given_answers[item]
             slack = PASSAGE_WORDS + len(wanted) // 4
             end = start + max(len(wanted), 2 * PASSAGE_WORDS) + len(given) + slack
             stretch = docs.words[row][max(start - slack, 0) : end]
-            overlap = common_subsequence(wanted.tolist(), stretch.tolist()) / len(wanted)
+            common = common_subsequence(wanted.tolist(), stretch.tolist())
             has_answer = (given if len(given) else wanted[-_CLOSING_WORDS:]).tobytes() in stretch.tobytes()
-            if overlap >= (self._criteria.min_overlap_with_answer if has_answer else self._criteria.min_overlap):
+            # Closing words that stand for the answer are no evidence for the rest of the item.
+            closing = 0 if len(given) else _CLOSING_WORDS
+            is_answered = has_answer and common - closing >= criteria.min_overlap_with_answer * (len(wanted) - closing)
+            overlap, excerpt = common / len(wanted), criteria.min_excerpt_words
+            is_whole = overlap >= criteria.min_overlap or is_answered
+            if is_whole or (common >= excerpt and _share_a_run(wanted, stretch, excerpt)):
                 yield {"row": row, "item": item, "overlap": overlap, "has_answer": has_answer}
 
     def _candidates(self, docs: _Windows) -> set[tuple[int, int, int]]:

@@ -78,3 +78,14 @@ def test_answers_and_odd_rows_with_items_in_several_blocks(spark):
             (None, True, [1, 2], 1.0),
         ],
     )
+
+
+def test_excerpts_of_long_items_count_and_closing_words_alone_do_not(spark):
+    long, short, filler = prose("long", 300).split(), prose("short", 9).split(), prose("filler", 40).split()
+    excerpts = [(n, " ".join(filler[:n] + long[17 * n : 17 * n + 24] + filler[n:])) for n in range(12)]
+    scattered = [word for start in range(0, 120, 20) for word in long[start : start + 19] + ["gap"]]
+    clean = [(20, " ".join(short[-5:])), (21, " ".join(long[100:123])), (22, " ".join(scattered))]
+    rows = [*excerpts, *clean, (23, " ".join(short[:2] + short[-5:]))]
+    benchmark = small_table(spark, [(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
+    found = find_benchmark_items(documents(spark, rows), benchmark).select("doc_id", "item_id")
+    assert_rows(found, [*((n, 1) for n, _ in excerpts), (23, 2)])
