@@ -43,6 +43,8 @@ _ESCAPES = (
 )
 # The shortest secret has 14 bytes, which are 19 characters of base64.
 _BASE64 = rb"[A-Za-z0-9+/_-]{19,}"
+# ASCII text of that length in UTF-16 of either byte order, as Windows tools write it.
+_UTF16 = rb"(?:[\x09-\x0d\x20-\x7e]\x00){13,}[\x09-\x0d\x20-\x7e]?"
 # The compressed formats, by the bytes with which they begin.
 _COMPRESSED = {
     "gzip": (rb"\x1f\x8b\x08", lambda: zlib.decompressobj(zlib.MAX_WBITS | 16)),
@@ -54,8 +56,9 @@ _COMPRESSED = {
 _SECRET_PATTERNS = {kind: (re.compile(pattern), least) for kind, (pattern, least) in RULES.items()}
 _ESCAPE_PATTERN = re.compile(b"|".join(_ESCAPES))
 _WRAPPED_BASE64 = re.compile(_BASE64 + rb"(?:(?<=[A-Za-z0-9+/_-]{60})\r?\n[A-Za-z0-9+/_-]+)*")
+_UTF16_PATTERN = re.compile(_UTF16)
 _MAGIC_PATTERN = re.compile(b"|".join(b"(?P<%s>%s)" % (name.encode(), _COMPRESSED[name][0]) for name in _COMPRESSED))
-_WORTH_A_LOOK = b"|".join([_BASE64, *_ESCAPES, *(pattern for pattern, _ in (RULES | _COMPRESSED).values())])
+_WORTH_A_LOOK = b"|".join([_BASE64, _UTF16, *_ESCAPES, *(pattern for pattern, _ in (RULES | _COMPRESSED).values())])
 _INFLATE_STEP = 4096
 
 _SECRET = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "layers": pa.list_(pa.string())})
@@ -115,7 +118,8 @@ def _scan(text: bytes, budget: int) -> tuple[list[dict], bool]:
                 if len(match[match.lastindex]) >= least:
                     (start, end), encodings = layer.trace(*match.span())
                     found.setdefault((start, rank, end, kind), encodings)
-        children = (child for decode in (_unescape, _from_base64, _inflate) for child in decode(layer, budget))
+        decoders = _unescape, _from_utf16, _from_base64, _inflate
+        children = (child for decode in decoders for child in decode(layer, budget))
         while budget >= 0 and (child := next(children, None)):
             budget -= len(child.data)
             if re.search(_WORTH_A_LOOK, child.data):
@@ -165,6 +169,16 @@ def _unescaped(escape: bytes) -> bytes:
     return bytes.fromhex(text[-2:])
 
 
+def _from_utf16(layer: _Layer, budget: int) -> Iterator[_Layer]:
+    """Every run of ASCII characters with zero bytes between them, without those."""
+    for run in _UTF16_PATTERN.finditer(layer.data):
+
+        def in_parent(start: int, end: int, origin: int = run.start()) -> Span:
+            return origin + 2 * start, origin + 2 * end - 1
+
+        yield _Layer(run[0][::2], layer, "utf-16", in_parent)
+
+
 def _from_base64(layer: _Layer, budget: int) -> Iterator[_Layer]:
     """Every run of either base64 alphabet, read from each of its first four characters: a path may be glued to it."""
     for run in _WRAPPED_BASE64.finditer(layer.data):
