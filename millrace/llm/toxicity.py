@@ -29,7 +29,6 @@ _STEM_BYTES = range(3, 13)
 _LEAST_TOXIC_DOCS = 2
 _MAX_CANDIDATES = 200_000
 _MAX_CUES = 20_000
-_MAX_BAG_ENTRIES = 2_000_000
 _LEAST_LIFT = 3.0
 _LEAST_G_STATISTIC = 10.0
 _STEPS, _RATE, _PENALTY = 300, 0.3, 3.0
@@ -89,9 +88,19 @@ class ToxicityModel:
     bias: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = 30_000) -> ToxicityModel:
+    def fit(
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        label: str = "toxic",
+        max_examples: int = 30_000,
+        max_occurrences: int = 2_000_000,
+    ) -> ToxicityModel:
         """Learn from the whole texts of at most ``max_examples`` labelled ids, drawn by hash.
 
+        All of them choose the cues. If cues occur in them more than ``max_occurrences`` times, the weights are fitted
+        to a smaller draw of whole examples that holds about that many.
+
         ``labels`` has ``doc_id`` and the ``label`` column. Labels other than 0 and 1 are ignored, and 1 wins where
         rows disagree. A repeated document counts once. With no toxic example the model finds nothing toxic.
         """
@@ -99,7 +108,7 @@ class ToxicityModel:
         labelled = texts_of(docs).join(F.broadcast(sample), "doc_id").distinct()
         examples, sizes = materialize_observed(labelled, clean=F.expr("count_if(label = 0)"), toxic=F.sum("label"))
         cues = _select_cues(examples, np.array([[sizes["clean"]], [sizes["toxic"] or 0]]))
-        weights, bias = _fit_noisy_or(_bags(examples, cues), len(cues))
+        weights, bias = _fit_noisy_or(_bags(examples, cues, max_occurrences), len(cues))
         release(examples)
         return cls(cues[weights > 0], weights[weights > 0], bias)
 
@@ -172,10 +181,10 @@ def _most_telling(present: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
     return np.sort(telling[np.argsort(-statistic[telling], kind="stable")[:_MAX_CUES]])
 
 
-def _bags(examples: DataFrame, cues: np.ndarray) -> pa.Table:
+def _bags(examples: DataFrame, cues: np.ndarray, max_occurrences: int) -> pa.Table:
     """Each example's ``label``, ``n_sentences``, and the ``sentences`` and ``cues`` of its cue occurrences.
 
-    Should the examples hold more than ``_MAX_BAG_ENTRIES`` occurrences, they are thinned evenly to that many.
+    Should the examples hold more than ``max_occurrences``, they are thinned evenly to that many.
     """
 
     def bags_of(texts: pa.Array) -> dict:
@@ -190,7 +199,7 @@ def _bags(examples: DataFrame, cues: np.ndarray) -> pa.Table:
 
     schema = "n_sentences long, sentences array<long>, cues array<long>"
     bags, found = materialize_observed(replace_text(examples, bags_of, schema), entries=F.expr("sum(size(cues))"))
-    collected = bags.where(draws.uniform(1, "doc_id") * (found["entries"] or 0) <= _MAX_BAG_ENTRIES).toArrow()
+    collected = bags.where(draws.uniform(1, "doc_id") * (found["entries"] or 0) <= max_occurrences).toArrow()
     release(bags)
     return collected.sort_by([("doc_id", "ascending"), ("n_sentences", "ascending")])
 
