@@ -100,7 +100,7 @@ def sweep(graph: AttributedGraph, state: DataFrame, alphas: list[float], number:
     )
     n_communities = F.map_from_arrays(F.lit(alphas), F.lit(list(found["counts"])))[F.col("alpha")]
     options = _offers(graph.links, state, number).join(totals, ["alpha", "target"]).join(placed, VERTEX)
-    scored = options.withColumn("likeness", vectors.dot("vector", "target_vector"))
+    scored = options.withColumn("likeness", vectors.fixed_dot("vector", "target_vector", graph.dims))
 
     draw, home_draw = (_rank(number, community) for community in ("target", "community"))
     bonus = f"IF(target = community, 2, {draw} / {2.0**63!r}D) * (abs(score) * {TOLERANCE!r} + 1e-300)"
