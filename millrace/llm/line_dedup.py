@@ -6,7 +6,10 @@ two occurrences of a run that long are guaranteed to share a fingerprint, and on
 A match is then extended to the lines before and after it. Comparing all positions of a fingerprint with each
 other would be quadratic for a footer that many documents share. Instead every position is extended to ``min_run``
 lines in each possible way and is joined to the earliest position that extends alike. Overlapping extensions chain
-into maximal runs. Everything here is built from Spark's own functions.
+into maximal runs.
+
+Winnowing promises nothing for shorter repeats. For those, every line is joined to the earliest position of its hash,
+which is aggregated first. Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -22,9 +25,12 @@ from millrace.runtime import materialize, release
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
-def delete_repeated_runs(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def delete_repeated_runs(docs: DataFrame, min_run: int = 3, min_line_chars: int | None = None) -> DataFrame:
     """Delete every run of at least ``min_run`` lines that has occurred before, in this or an earlier document.
 
+    With ``min_line_chars``, a line of so many characters that has occurred before is deleted outside such runs too.
+    At 1, only the first occurrence of each line remains.
+
     Returns one row per input row: ``doc_id``, ``n_lines``, ``n_removed``, the deleted ``runs`` as ``start`` and
     exclusive ``end`` in lines counted from 0, and the remaining ``text``.
 
@@ -32,12 +38,13 @@ def delete_repeated_runs(docs: DataFrame, min_run: int = 3) -> DataFrame:
     Documents are ordered by id, and different texts under one id by their hash. A repeated row is one document, and
     each of its rows gets that document's result. A null text stays null. A row without an id takes no part.
     """
-    return _with_runs_deleted(docs, min_run).select("row.doc_id", "n_lines", "n_removed", "runs", "text")
+    edited = _with_runs_deleted(docs, min_run, min_line_chars)
+    return edited.select("row.doc_id", "n_lines", "n_removed", "runs", "text")
 
 
-def without_repeated_runs(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def without_repeated_runs(docs: DataFrame, min_run: int = 3, min_line_chars: int | None = None) -> DataFrame:
     """``docs`` with the texts of :func:`delete_repeated_runs`, less the documents that this leaves blank."""
-    edited = _with_runs_deleted(docs, min_run)
+    edited = _with_runs_deleted(docs, min_run, min_line_chars)
     remaining = edited.where((F.col("n_removed") == 0) | (_trimmed(F.col("text")) != ""))
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
@@ -47,10 +54,16 @@ def fingerprints(docs: DataFrame, min_run: int) -> DataFrame:
 
     Those are the ``min_run - 1`` lines on either side, and null beyond the ends of the text.
     """
+    return _lines(docs, min_run).where("hashes IS NOT NULL").drop("line_no", "n_chars")
+
+
+def _lines(docs: DataFrame, min_run: int) -> DataFrame:
+    """Every line that is not blank, with its hash as ``fingerprint``. Only the winnowed ones carry their neighbours."""
     texts = texts_of(docs, text_hash=text_hash()).where("doc_id IS NOT NULL")
     lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     content = _trimmed(F.col("line"))
-    hashed = lines.where(content != "").select(*_DOCUMENT, "line_no", F.xxhash64(content).alias("fingerprint"))
+    measures = F.xxhash64(content).alias("fingerprint"), F.length(content).alias("n_chars")
+    hashed = lines.where(content != "").select(*_DOCUMENT, "line_no", *measures)
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("line_no")
 
     def neighbours(column: str) -> Column:
@@ -59,12 +72,15 @@ def fingerprints(docs: DataFrame, min_run: int) -> DataFrame:
     placed = hashed.distinct().withColumns({"hashes": neighbours("fingerprint"), "line_nos": neighbours("line_no")})
     windows = F.array(*(F.array_compact(F.slice("hashes", first, min_run)) for first in range(1, min_run + 1)))
     minima = F.transform(F.filter(windows, lambda window: F.size(window) == min_run), F.array_min)
-    return placed.where(F.array_contains(minima, F.col("fingerprint"))).drop("line_no")
+    is_winnowed = F.array_contains(minima, F.col("fingerprint"))
+    winnowed = placed.withColumn("hashes", F.when(is_winnowed, F.col("hashes")))
+    return winnowed.withColumn("line_nos", F.when(F.col("hashes").isNotNull(), F.col("line_nos")))
 
 
-def _repeated_runs(docs: DataFrame, min_run: int) -> DataFrame:
+def _repeated_runs(docs: DataFrame, min_run: int, min_line_chars: int | None) -> DataFrame:
     """The maximal ``runs`` to delete, for the documents that have any."""
-    positions = materialize(fingerprints(docs, min_run))
+    lines = materialize(_lines(docs, min_run))
+    positions = lines.where("hashes IS NOT NULL")
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matches = attach(positions, shared, "fingerprint").withColumn("first", F.explode(F.lit(list(range(min_run)))))
     extended = matches.select(
@@ -74,21 +90,32 @@ def _repeated_runs(docs: DataFrame, min_run: int) -> DataFrame:
     ).where("position.start IS NOT NULL AND end IS NOT NULL")
     earliest = extended.groupBy("extension").agg(F.min("position").alias("earliest"))
     later = attach(extended, earliest, "extension").where("position > earliest").select("position.*", "end")
+    if min_line_chars is not None:
+        later = later.unionByName(_later_lines(lines.where(F.col("n_chars") >= min_line_chars)))
 
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")
-    opens_run = F.col("start") > F.lag("end", default=-1).over(in_order)
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens_run = F.col("start") > F.coalesce(reached, F.lit(-1))
     numbered = later.withColumn("opens", opens_run).withColumn("run", F.count_if("opens").over(in_order))
     runs = numbered.groupBy(*_DOCUMENT, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     stored = materialize(runs.groupBy(*_DOCUMENT).agg(F.expr("sort_array(collect_list(struct(start, end))) AS runs")))
-    release(positions)
+    release(lines)
     return stored
 
 
-def _with_runs_deleted(docs: DataFrame, min_run: int) -> DataFrame:
+def _later_lines(lines: DataFrame) -> DataFrame:
+    """The ``start`` and ``end`` of every line that has occurred before."""
+    placed = lines.select("fingerprint", F.struct(*_DOCUMENT, F.col("line_no").alias("start")).alias("position"))
+    counted = placed.groupBy("fingerprint").agg(F.min("position").alias("earliest"), F.count("*").alias("count"))
+    later = attach(placed, counted.where("count > 1").drop("count"), "fingerprint").where("position > earliest")
+    return later.select("position.*", (F.col("position.start") + 1).alias("end"))
+
+
+def _with_runs_deleted(docs: DataFrame, min_run: int, min_line_chars: int | None) -> DataFrame:
     if min_run < 1:
         raise ValueError("min_run must be at least 1")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", text_hash().alias("text_hash"))
-    joined = rows.join(_repeated_runs(docs, min_run).hint("shuffle_hash"), _DOCUMENT, "left")
+    joined = rows.join(_repeated_runs(docs, min_run, min_line_chars).hint("shuffle_hash"), _DOCUMENT, "left")
     parts = joined.select("row", F.coalesce("runs", F.array()).alias("runs"), F.split("row.text", "\n").alias("lines"))
     gap_starts = F.array_prepend("runs.end", F.lit(0))
     gap_ends = F.array_append("runs.start", F.array_size("lines"))

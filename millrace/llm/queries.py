@@ -33,8 +33,8 @@ def held_out(folds: int) -> Column:
 
 
 def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occurred before, and where those were."""
-    return delete_repeated_runs(read(spark, tables, "documents"))
+    """Every document without the lines that occurred before, alone or in runs, and where those were."""
+    return delete_repeated_runs(read(spark, tables, "documents"), min_line_chars=1)
 
 
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,14 +1,16 @@
+import math
 import random
 
 import pytest
 
+import corpus_pipeline
 from millrace.llm import queries
 from millrace.llm.line_dedup import delete_repeated_runs, fingerprints, without_repeated_runs
 from tests.llm.support import documents, table_rows
 from tests.support import assert_rows
 
 
-def by_brute_force(rows, min_run):
+def by_brute_force(rows, min_run, min_line_chars=math.inf):
     seen = set()
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
@@ -18,11 +20,16 @@ def by_brute_force(rows, min_run):
             if content in seen:
                 removed.update(range(window[0], window[-1] + 1))
             seen.add(content)
+        for number in filled:
+            line = lines[number].strip()
+            if line in seen and len(line) >= min_line_chars:
+                removed.add(number)
+            seen.add(line)
         yield doc_id, len(removed), "\n".join(line for number, line in enumerate(lines) if number not in removed)
 
 
 def test_corpus_matches_brute_force(spark, small):
-    expected = list(by_brute_force(table_rows(small, "documents", "doc_id", "text"), 3))
+    expected = list(by_brute_force(table_rows(small, "documents", "doc_id", "text"), 3, 1))
     assert sum(row[1] for row in expected) > 100
     assert_rows(queries.line_dedup(spark, small).select("doc_id", "n_removed", "text"), expected)
 
@@ -36,6 +43,22 @@ def test_texts_of_few_distinct_lines_match_brute_force(spark, many_partitions, m
     assert_rows(result.select("doc_id", "n_removed", "text"), by_brute_force(rows, min_run))
 
 
+@pytest.mark.parametrize("min_line_chars", [1, 3])
+def test_lone_lines_and_runs_together_match_brute_force(spark, many_partitions, min_line_chars):
+    rng = random.Random(min_line_chars)
+    lines = ["a", "b", " éé\r", ""] * 60 + [f"line {n}" for n in range(150)]
+    rows = [(n, "\n".join(rng.choices(lines, k=rng.randint(0, 14)))) for n in range(150)]
+    result = delete_repeated_runs(documents(spark, rows), min_line_chars=min_line_chars)
+    assert_rows(result.select("doc_id", "n_removed", "text"), by_brute_force(rows, 3, min_line_chars))
+
+
+def test_the_pipeline_keeps_a_short_footer_once(spark, tiny):
+    rows = [(n, f"body {n}\nHome" + "\nAll rights reserved." * (n % 2 == 0)) for n in range(30)]
+    docs = documents(spark, [*rows, (30, "Home"), (31, "twice\nbetween\ntwice")])
+    expected = [rows[0], *((n, f"body {n}") for n in range(1, 30)), (31, "twice\nbetween")]
+    assert_rows(corpus_pipeline.delete_repeated_lines(spark, docs, tiny).select("doc_id", "text"), expected)
+
+
 def test_only_window_minima_are_fingerprints(spark):
     docs = documents(spark, [(1, "\n".join(map(str, range(2000))))])
     assert fingerprints(docs, 7).count() == pytest.approx(2000 * 2 / 8, rel=0.15)
