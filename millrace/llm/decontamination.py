@@ -4,6 +4,9 @@ Documents and items are cut into overlapping windows of two passages, which are
 :mod:`millrace.llm.latent`). Every document window is compared by cosine with the item windows, which are broadcast in
 blocks of bounded size, so the corpus is never shuffled. Around each candidate, the longest common subsequence of
 words with the item decides. A looser match counts too if the item's answer, or a long part of the item, stands there.
+
+An item shorter than a window is diluted by the words around it, so its cosine proves nothing. Such items are also
+looked up by their rarest words, of which every match must hold some, and compared with stretches of their own length.
 """
 
 from __future__ import annotations
@@ -19,14 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import draws
-from millrace.llm.arrays import gram_hashes, ragged
+from millrace.llm.arrays import bounds_of, gram_hashes, ragged
 from millrace.llm.corpus import by_size, text_hash, text_of, texts_of, without
-from millrace.llm.latent import PASSAGE_WORDS, LatentSpace, embed, passages, unit_rows
+from millrace.llm.latent import PASSAGE_WORDS, TERMS, LatentSpace, embed, passages, unit_rows
+from millrace.llm.seeds import Seeds
 from millrace.llm.words import Words
 from millrace.runtime import materialize
 
 _CLOSING_WORDS = 5
 _COSINES_AT_ONCE = 1 << 19
+_SEED_WORDS = 3
 _MATCH = pa.schema({"row": pa.int64(), "item": pa.int64(), "overlap": pa.float64(), "has_answer": pa.bool_()})
 
 
@@ -36,8 +41,11 @@ class Criteria:
 
     Windows with ``min_cosine`` are candidates. A candidate holds if ``min_overlap`` of the item's words stand there in
     their order, or the answer word for word and ``min_overlap_with_answer`` of the other words, or an unbroken
-    excerpt of ``min_excerpt_words``, however long the item is. Items of fewer than ``min_item_words`` cannot be told
-    from ordinary text and are not searched for.
+    excerpt of ``min_excerpt_words``, however long the item is.
+
+    An item shorter than a window is a candidate, whatever the cosine, where those words stand within its own length
+    divided by ``min_overlap``. One of fewer than ``min_item_words`` counts only word for word, and only if it can be
+    told from ordinary text: by their frequencies, its words meet by chance at most once in ``2**min_item_bits`` places.
     """
 
     min_cosine: float = 0.45
@@ -45,6 +53,7 @@ class Criteria:
     min_overlap_with_answer: float = 0.5
     min_item_words: int = 6
     min_excerpt_words: int = 2 * PASSAGE_WORDS
+    min_item_bits: float = 32.0
 
 
 def find_benchmark_items(
@@ -132,20 +141,36 @@ class _Windows:
         units = unit_rows((embedded[:-1] + embedded[1:])[bounds[text] + place])
         return cls(np.split(hashes, words.bounds[1:-1]), text, place * PASSAGE_WORDS, units)
 
+    def seeded(self, seeds: Seeds) -> Iterator[tuple[int, int, int]]:
+        """The text, item and first word of every cluster of seeds."""
+        bounds = bounds_of([len(words) for words in self.words])
+        for positions, items in seeds.clusters(np.concatenate(self.words)):
+            texts = np.searchsorted(bounds, positions, "right") - 1
+            yield from zip(texts.tolist(), items.tolist(), (positions - bounds[texts]).tolist())
+
 
 class _ItemBlock:
     """Some benchmark items, ready to be looked for."""
 
-    def __init__(self, items: pa.Table, term_vectors: np.ndarray, criteria: Criteria):
-        self._term_vectors, self._criteria = term_vectors, criteria
-        self._items = _Windows.of(items["text"], term_vectors, max(criteria.min_item_words, 1))
+    def __init__(self, items: pa.Table, space: LatentSpace, criteria: Criteria):
+        self._term_vectors, self._criteria = space.term_vectors, criteria
+        self._items = _Windows.of(items["text"], space.term_vectors, max(criteria.min_item_words, 1))
         answers = Words.normalized(items["answer"])
         self._given_answers = np.split(answers.hashes(), answers.bounds[1:-1])
+        self._demands, rarest = [], []
+        for wanted, given in zip(self._items.words, self._given_answers):
+            bits = space.term_bits[wanted & (TERMS - 1)]
+            least, span = _short_match(bits, len(given) > 0, criteria)
+            self._demands.append((least, span))
+            # So many words that ``_SEED_WORDS`` of them remain, whichever are missing.
+            rarest.append(wanted[np.argsort(-bits)[: least and len(wanted) - least + _SEED_WORDS]])
+        least, spans = np.array(self._demands).T
+        self._rare_words = Seeds(rarest, np.minimum(least, _SEED_WORDS), spans)
 
     def matches(self, texts: pa.Array) -> Iterator[dict]:
         """The candidates that hold. Each is judged by the words around the place where the item would begin."""
         docs, criteria = _Windows.of(texts, self._term_vectors), self._criteria
-        for row, item, start in self._candidates(docs):
+        for row, item, start in self._candidates(docs).union(self._short_candidates(docs)):
             wanted, given = self._items.words[item], self._given_answers[item]
             slack = PASSAGE_WORDS + len(wanted) // 4
             end = start + max(len(wanted), 2 * PASSAGE_WORDS) + len(given) + slack
@@ -170,9 +195,30 @@ class _ItemBlock:
             found.update(zip(docs.text[first + own].tolist(), items.text[other].tolist(), starts.tolist()))
         return found
 
+    def _short_candidates(self, docs: _Windows) -> Iterator[tuple[int, int, int]]:
+        for row, item, place in docs.seeded(self._rare_words):
+            (least, span), wanted = self._demands[item], self._items.words[item].tolist()
+            first = max(place - span + 1, 0)
+            around = docs.words[row][first : place + span].tolist()
+            if common_subsequence(wanted, around) >= least:
+                for start in range(place - first + 1):
+                    if around[start] in wanted and common_subsequence(wanted, around[start : start + span]) >= least:
+                        yield row, item, first + start
+
+
+def _short_match(bits: np.ndarray, has_given_answer: bool, criteria: Criteria) -> tuple[int, int]:
+    """The fewest words that a match of a short item holds, and within how many. Both are 0 for any other item."""
+    n_words, closing = len(bits), 0 if has_given_answer else _CLOSING_WORDS
+    if not 0 < n_words < max(2 * PASSAGE_WORDS, criteria.min_item_words):
+        return 0, 0
+    if n_words < criteria.min_item_words:
+        return (n_words, n_words) if bits.sum() >= criteria.min_item_bits else (0, 0)
+    least = min(criteria.min_overlap * n_words, closing + criteria.min_overlap_with_answer * (n_words - closing))
+    return max(math.ceil(least), 1), int(n_words / max(criteria.min_overlap, 1 / n_words))
+
 
 def _search(texts: DataFrame, items: pa.Table, space: LatentSpace, criteria: Criteria) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast((items, space.term_vectors))
+    shared = texts.sparkSession.sparkContext.broadcast((items, space))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, item_ids = _ItemBlock(*shared.value, criteria), shared.value[0]["item_id"].combine_chunks()

@@ -64,10 +64,14 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``term_vectors`` has a row for each hashed term, and a zero row for the free places of a passage."""
+    """``term_vectors`` has a row for each hashed term, and a zero row for the free places of a passage.
+
+    About one word in ``2**term_bits`` is that term.
+    """
 
     term_vectors: np.ndarray
     singular_values: np.ndarray
+    term_bits: np.ndarray
 
     @classmethod
     def fit(cls, texts: DataFrame, queries: DataFrame, rank: int = 96, sample_passages: int = 100_000) -> LatentSpace:
@@ -92,7 +96,8 @@ class LatentSpace:
         release(sample)
         spreads, axes = np.linalg.eigh(scatter)
         whitening = axes * np.sqrt(_WHITENING_PRIOR / (spreads + _WHITENING_PRIOR))
-        return cls(term_vectors @ whitening, singular_values)
+        term_bits = np.log2(PASSAGE_WORDS * (n_passages + 1) / (holding + 1))
+        return cls(term_vectors @ whitening, singular_values, term_bits)
 
 
 def _randomized_svd(sample: DataFrame, idf: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:

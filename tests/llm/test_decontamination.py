@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from millrace.llm import queries
+from millrace.llm import queries, seeds
 from millrace.llm.decontamination import common_subsequence, find_benchmark_items, mark_contaminated
 from millrace.llm.latent import TERMS, LatentSpace, passages
 from millrace.llm.words import Words
@@ -89,3 +89,52 @@ def test_excerpts_of_long_items_count_and_closing_words_alone_do_not(spark):
     benchmark = small_table(spark, [(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
     found = find_benchmark_items(documents(spark, rows), benchmark).select("doc_id", "item_id")
     assert_rows(found, [*((n, 1) for n, _ in excerpts), (23, 2)])
+
+
+@pytest.mark.parametrize("changed_share", [0, 0.25])
+def test_short_items_of_every_length_match_brute_force(spark, small, changed_share):
+    hosts = [normalized(text).split() for (text,) in table_rows(small, "documents", "text")]
+    # Made-up items: texts read backwards look like prose and repeat nothing.
+    donors = list({tuple(words[:8]): words[22::-1] for words in hosts if len(set(words[:23])) > 18}.values())
+    items = [donors[n][: 6 + n % 18] for n in range(540)]
+    quotes = [edited(" ".join(item), n, int(changed_share * len(item))).split() for n, item in enumerate(items)]
+    texts = [host[: n % 50] + quote + host[n % 50 :] for n, (host, quote) in enumerate(zip(hosts[::-1], quotes))]
+    benchmark = small_table(spark, enumerate(map(" ".join, items)), "item_id long, text string")
+    found = find_benchmark_items(documents(spark, list(enumerate(map(" ".join, texts)))), benchmark)
+    pairs = set(map(tuple, found.select("doc_id", "item_id").collect()))
+
+    def holds(words, item):
+        windows = (words[start : start + len(item) * 4 // 3] for start, word in enumerate(words) if word in item)
+        return any(common_subsequence(item, window) >= 0.75 * len(item) for window in windows)
+
+    expected = {
+        (doc_id, item_id)
+        for doc_id, (words, present) in enumerate(zip(texts, map(set, texts)))
+        for item_id, item in enumerate(items)
+        if sum(word in present for word in item) >= 0.75 * len(item) and holds(words, item)
+    }
+    assert expected >= {(n, n) for n in range(len(items))}
+    assert not expected - pairs, f"missed {len(expected - pairs)} of {len(expected)}"
+    assert len(pairs - expected) <= 0.02 * len(expected)
+
+
+def test_items_of_a_few_words_count_if_quoted_exactly_and_not_commonplace(spark):
+    filler, items = prose("filler", 5000), [(n, prose(n, n)) for n in (3, 4, 5)]
+    rows = [(n, f"{filler} {item.upper()}, {filler}") for n, item in items]
+    rows += [(6, items[2][1].replace(" ", " gap ", 1)), (7, edited(items[2][1], 0, 1)), (8, "and so on " * 200)]
+    benchmark = small_table(spark, [*items, (8, "and so on")], "item_id long, text string")
+    found = find_benchmark_items(documents(spark, rows), benchmark)
+    assert_rows(found.select("doc_id", "item_id"), [(3, 3), (4, 4), (5, 5)])
+
+
+def test_seed_clusters_match_their_definition_across_parts(monkeypatch):
+    monkeypatch.setattr(seeds, "_HITS_AT_ONCE", 7)
+    rng, needed, spans = np.random.default_rng(0), [1, 2, 3, 3], [1, 4, 6, 9]
+    hashes, pieces = rng.integers(12, size=400, dtype=np.uint64), list(rng.integers(12, size=(4, 3), dtype=np.uint64))
+    found = [pair for part in seeds.Seeds(pieces, needed, spans).clusters(hashes) for pair in zip(*part)]
+    assert sorted(found) == [
+        (at, item)
+        for at in range(len(hashes))
+        for item, own in enumerate(pieces)
+        if hashes[at] in own and np.isin(hashes[at : at + spans[item]], own).sum() >= needed[item]
+    ]
