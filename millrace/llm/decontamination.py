@@ -3,10 +3,11 @@
 Documents and items are cut into overlapping windows of two passages, which are embedded in a latent space (see
 :mod:`millrace.llm.latent`). Every document window is compared by cosine with the item windows, which are broadcast in
 blocks of bounded size, so the corpus is never shuffled. Around each candidate, the longest common subsequence of
-words with the item decides. A looser match counts too if the item's answer, or a long part of the item, stands there.
+words with the item decides. A looser match counts too if the item's answer stands there.
 
 An item shorter than a window is diluted by the words around it, so its cosine proves nothing. Such items are also
 looked up by their rarest words, of which every match must hold some, and compared with stretches of their own length.
+Excerpts are looked up likewise, by the short runs of words that their few edits must leave unbroken.
 """
 
 from __future__ import annotations
@@ -40,8 +41,10 @@ class Criteria:
     """When a stretch of a document counts as an item. Words are runs of letters and digits, in lower case.
 
     Windows with ``min_cosine`` are candidates. A candidate holds if ``min_overlap`` of the item's words stand there in
-    their order, or the answer word for word and ``min_overlap_with_answer`` of the other words, or an unbroken
-    excerpt of ``min_excerpt_words``, however long the item is.
+    their order, or the answer word for word and ``min_overlap_with_answer`` of the other words.
+
+    An excerpt counts whatever the cosine and however long the item is. It has ``min_excerpt_words`` of the item in
+    their order, which make up ``min_overlap`` of it; the rest are words replaced, added or left out between them.
 
     An item shorter than a window is a candidate, whatever the cosine, where those words stand within its own length
     divided by ``min_overlap``. One of fewer than ``min_item_words`` counts only word for word, and only if it can be
@@ -52,7 +55,7 @@ class Criteria:
     min_overlap: float = 0.75
     min_overlap_with_answer: float = 0.5
     min_item_words: int = 6
-    min_excerpt_words: int = 2 * PASSAGE_WORDS
+    min_excerpt_words: int = 13
     min_item_bits: float = 32.0
 
 
@@ -116,10 +119,25 @@ def common_subsequence(a: Sequence, b: Sequence) -> int:
     return len(a) - unmatched.bit_count()
 
 
-def _share_a_run(a: np.ndarray, b: np.ndarray, length: int) -> bool:
-    """Whether two arrays of word hashes have ``length`` consecutive words in common."""
-    runs = (gram_hashes(words, length)[: max(len(words) - length + 1, 0)] for words in (a, b))
-    return bool(np.isin(*runs).any())
+def _matches_by_edits(a: list, b: list, edits: int) -> list[int]:
+    """How many elements can match from the beginnings on, if 0, 1, ... ``edits`` are replaced, added or left out."""
+    most, reached = [], {(0, 0, 0)}
+    for _ in range(edits + 1):
+        stops, reached = reached, set()
+        for i, j, matched in stops:
+            while i < len(a) and j < len(b) and a[i] == b[j]:
+                i, j, matched = i + 1, j + 1, matched + 1
+            reached.update([(i + 1, j + 1, matched), (i + 1, j, matched), (i, j + 1, matched)])
+        most.append(max(matched for *_, matched in reached))
+    return most
+
+
+def _share_an_excerpt(a: np.ndarray, i: int, b: np.ndarray, j: int, length: int, edits: int) -> bool:
+    """Whether ``length`` words around ``a[i]`` and ``b[j]`` match, with at most ``edits`` between them."""
+    span, sides = length + edits, ((a, i), (b, j))
+    ahead = _matches_by_edits(*(words[at:][:span].tolist() for words, at in sides), edits)
+    behind = _matches_by_edits(*(words[:at][::-1][:span].tolist() for words, at in sides), edits)
+    return max(map(sum, zip(ahead, reversed(behind)))) >= length
 
 
 @dataclass(frozen=True)
@@ -141,14 +159,40 @@ class _Windows:
         units = unit_rows((embedded[:-1] + embedded[1:])[bounds[text] + place])
         return cls(np.split(hashes, words.bounds[1:-1]), text, place * PASSAGE_WORDS, units)
 
-    def seeded(self, seeds: Seeds) -> Iterator[tuple[int, int, int]]:
-        """The text, item and first word of every cluster of seeds."""
+    def seeded(self, seeds: Seeds, size: int) -> Iterator[tuple[int, int, int]]:
+        """The text, item and first word of every cluster of seeds, which are hashes of ``size`` words."""
         bounds = bounds_of([len(words) for words in self.words])
-        for positions, items in seeds.clusters(np.concatenate(self.words)):
+        for positions, items in seeds.clusters(gram_hashes(np.concatenate(self.words), size)):
             texts = np.searchsorted(bounds, positions, "right") - 1
             yield from zip(texts.tolist(), items.tolist(), (positions - bounds[texts]).tolist())
 
 
+class _Excerpts:
+    """An index of the items' runs of a few words, which finds every excerpt."""
+
+    def __init__(self, items: list[np.ndarray], criteria: Criteria):
+        length = criteria.min_excerpt_words
+        edits = max(_span_of(length, criteria) - length, 0)
+        # The edits cut an excerpt into at most ``edits + 1`` pieces. All but a piece's last few words begin a run.
+        size = math.ceil(length / (edits + 1))
+        self._items, self._length, self._edits, self._size = items, length, edits, size
+        self._runs = [gram_hashes(words, size)[: (len(words) - size + 1) * (len(words) >= length)] for words in items]
+        self._seeds = Seeds(self._runs, length - (size - 1) * (edits + 1), length + edits)
+
+    def find(self, docs: _Windows) -> dict[tuple[int, int], int]:
+        """For each text and each item that it excerpts, a place where the whole item would begin."""
+        found = {}
+        for row, item, place in docs.seeded(self._seeds, self._size):
+            if (row, item) not in found:
+                words = docs.words[row]
+                run = gram_hashes(words[place : place + self._size], self._size)[0]
+                for origin in np.flatnonzero(self._runs[item] == run).tolist():
+                    if _share_an_excerpt(self._items[item], origin, words, place, self._length, self._edits):
+                        found[row, item] = place - origin
+                        break
+        return found
+
+
 class _ItemBlock:
     """Some benchmark items, ready to be looked for."""
 
@@ -163,14 +207,17 @@ class _ItemBlock:
             least, span = _short_match(bits, len(given) > 0, criteria)
             self._demands.append((least, span))
             # So many words that ``_SEED_WORDS`` of them remain, whichever are missing.
-            rarest.append(wanted[np.argsort(-bits)[: least and len(wanted) - least + _SEED_WORDS]])
+            rarest.append(gram_hashes(wanted, 1)[np.argsort(-bits)[: least and len(wanted) - least + _SEED_WORDS]])
         least, spans = np.array(self._demands).T
         self._rare_words = Seeds(rarest, np.minimum(least, _SEED_WORDS), spans)
+        self._excerpts = _Excerpts(self._items.words, criteria)
 
     def matches(self, texts: pa.Array) -> Iterator[dict]:
         """The candidates that hold. Each is judged by the words around the place where the item would begin."""
         docs, criteria = _Windows.of(texts, self._term_vectors), self._criteria
-        for row, item, start in self._candidates(docs).union(self._short_candidates(docs)):
+        excerpts = self._excerpts.find(docs)
+        excerpted = ((*pair, start) for pair, start in excerpts.items())
+        for row, item, start in self._candidates(docs).union(self._short_candidates(docs), excerpted):
             wanted, given = self._items.words[item], self._given_answers[item]
             slack = PASSAGE_WORDS + len(wanted) // 4
             end = start + max(len(wanted), 2 * PASSAGE_WORDS) + len(given) + slack
@@ -180,9 +227,8 @@ class _ItemBlock:
             # Closing words that stand for the answer are no evidence for the rest of the item.
             closing = 0 if len(given) else _CLOSING_WORDS
             is_answered = has_answer and common - closing >= criteria.min_overlap_with_answer * (len(wanted) - closing)
-            overlap, excerpt = common / len(wanted), criteria.min_excerpt_words
-            is_whole = overlap >= criteria.min_overlap or is_answered
-            if is_whole or (common >= excerpt and _share_a_run(wanted, stretch, excerpt)):
+            overlap = common / len(wanted)
+            if overlap >= criteria.min_overlap or is_answered or (row, item) in excerpts:
                 yield {"row": row, "item": item, "overlap": overlap, "has_answer": has_answer}
 
     def _candidates(self, docs: _Windows) -> set[tuple[int, int, int]]:
@@ -196,7 +242,7 @@ class _ItemBlock:
         return found
 
     def _short_candidates(self, docs: _Windows) -> Iterator[tuple[int, int, int]]:
-        for row, item, place in docs.seeded(self._rare_words):
+        for row, item, place in docs.seeded(self._rare_words, 1):
             (least, span), wanted = self._demands[item], self._items.words[item].tolist()
             first = max(place - span + 1, 0)
             around = docs.words[row][first : place + span].tolist()
@@ -214,7 +260,12 @@ def _short_match(bits: np.ndarray, has_given_answer: bool, criteria: Criteria) -
     if n_words < criteria.min_item_words:
         return (n_words, n_words) if bits.sum() >= criteria.min_item_bits else (0, 0)
     least = min(criteria.min_overlap * n_words, closing + criteria.min_overlap_with_answer * (n_words - closing))
-    return max(math.ceil(least), 1), int(n_words / max(criteria.min_overlap, 1 / n_words))
+    return max(math.ceil(least), 1), _span_of(n_words, criteria)
+
+
+def _span_of(n_words: int, criteria: Criteria) -> int:
+    """The longest stretch of which so many words make up ``min_overlap``."""
+    return int(n_words / max(criteria.min_overlap, 1 / n_words))
 
 
 def _search(texts: DataFrame, items: pa.Table, space: LatentSpace, criteria: Criteria) -> DataFrame:

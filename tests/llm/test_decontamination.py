@@ -68,12 +68,14 @@ def test_answers_and_odd_rows_with_items_in_several_blocks(spark):
     items = [(1, question, "forty two")] * 2 + [(2, other, None), (3, None, "x"), (4, "too short", "")]
     rows = [(1, f"{filler} {reworded}? Forty-two!"), (2, f"{filler} {reworded}? No idea."), (3, "forty two, too short")]
     rows += [*[(4, other.upper())] * 2, (None, f"{other} {question}"), (5, None), (6, f"{prose(6, 100_000)} {other}")]
+    broken = " ".join(question.split()[:12] + [prose("between", 6)] + question.split()[18:24] + [prose("after", 6)])
+    rows += [(7, f"{broken}? Forty-two!"), (8, f"{broken}? No idea.")]
     benchmark = small_table(spark, items, "item_id long, text string, solution string")
     assert_rows(
         mark_contaminated(documents(spark, rows), benchmark, answer="solution", block_bytes=300),
         [
-            (1, True, [1], 0.6),
-            *[(doc_id, False, [], 0.0) for doc_id in (2, 3, 5)],
+            *[(doc_id, True, [1], 0.6) for doc_id in (1, 2, 7)],
+            *[(doc_id, False, [], 0.0) for doc_id in (3, 5, 8)],
             *[(doc_id, True, [2], 1.0) for doc_id in (4, 4, 6)],
             (None, True, [1, 2], 1.0),
         ],
@@ -84,13 +86,33 @@ def test_excerpts_of_long_items_count_and_closing_words_alone_do_not(spark):
     long, short, filler = prose("long", 300).split(), prose("short", 9).split(), prose("filler", 40).split()
     excerpts = [(n, " ".join(filler[:n] + long[17 * n : 17 * n + 24] + filler[n:])) for n in range(12)]
     scattered = [word for start in range(0, 120, 20) for word in long[start : start + 19] + ["gap"]]
-    clean = [(20, " ".join(short[-5:])), (21, " ".join(long[100:123])), (22, " ".join(scattered))]
+    excerpts += [(21, " ".join(long[100:123])), (22, " ".join(scattered))]
+    excerpts += [(24, " ".join(long[:20] + ["changed"] + long[21:40])), (25, " ".join(filler + long[7:20] + filler))]
+    sparse = [word for start in range(0, 120, 2) for word in (long[start], "gap")]
+    clean = [(20, " ".join(short[-5:])), (26, " ".join(long[100:112])), (27, " ".join(sparse))]
     rows = [*excerpts, *clean, (23, " ".join(short[:2] + short[-5:]))]
     benchmark = small_table(spark, [(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
     found = find_benchmark_items(documents(spark, rows), benchmark).select("doc_id", "item_id")
     assert_rows(found, [*((n, 1) for n, _ in excerpts), (23, 2)])
 
 
+def test_an_excerpt_survives_four_edits_of_any_kind_and_not_five(spark):
+    rng, item, rows = np.random.default_rng(0), [f"word{n}" for n in range(100)], []
+    for doc_id in range(400):
+        source, words = iter(item[doc_id % 70 :]), []
+        places = rng.choice(12, 4 + doc_id // 200, replace=False)
+        for place in range(13):
+            words.append(next(source))
+            if place in places:
+                added, skipped = [(1, 1), (1, 0), (0, 1)][rng.integers(3)]
+                words += ["new"] * added
+                if skipped:
+                    next(source)
+        rows.append((doc_id, " ".join([prose(doc_id, doc_id % 30), *words, prose(-doc_id, doc_id % 7)])))
+    benchmark = small_table(spark, [(1, " ".join(item))], "item_id long, text string")
+    assert_rows(find_benchmark_items(documents(spark, rows), benchmark).select("doc_id"), zip(range(200)))
+
+
 @pytest.mark.parametrize("changed_share", [0, 0.25])
 def test_short_items_of_every_length_match_brute_force(spark, small, changed_share):
     hosts = [normalized(text).split() for (text,) in table_rows(small, "documents", "text")]
