@@ -10,12 +10,13 @@ from __future__ import annotations
 import base64
 import bisect
 import bz2
+import contextlib
 import html
 import lzma
 import re
 import unicodedata
 import zlib
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -60,6 +61,7 @@ _UTF16_PATTERN = re.compile(_UTF16)
 _MAGIC_PATTERN = re.compile(b"|".join(b"(?P<%s>%s)" % (name.encode(), _COMPRESSED[name][0]) for name in _COMPRESSED))
 _WORTH_A_LOOK = b"|".join([_BASE64, _UTF16, *_ESCAPES, *(pattern for pattern, _ in (RULES | _COMPRESSED).values())])
 _INFLATE_STEP = 4096
+_CHUNK_OVERLAP = 1024 * 1024
 
 _SECRET = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "layers": pa.list_(pa.string())})
 
@@ -75,6 +77,14 @@ class _Layer:
     encoding: str = ""
     in_parent: Callable[[int, int], Span] | None = None
 
+    @property
+    def is_inflated(self) -> bool:
+        """Whether the layer lies inside a compressed stream."""
+        layer = self
+        while layer and layer.encoding not in _COMPRESSED:
+            layer = layer.parent
+        return layer is not None
+
     def trace(self, start: int, end: int) -> tuple[Span, list[str]]:
         """Where a span lies in the original bytes, and the encodings around it from the outside in."""
         layer, encodings = self, []
@@ -92,8 +102,10 @@ def find_secrets(docs: DataFrame, spare_bytes: int = 32 * 1024 * 1024, expansion
     of the text, and the ``layers`` of encoding around it, which are none for a plain one. They are ordered by start
     and kind. A null text has none.
 
-    A text may decode to ``spare_bytes`` plus ``expansion`` times its own size. A compression bomb stops there, and is
-    marked as ``exhausted`` so that it can be set aside. What was found until then, and every plain secret, is reported.
+    Each encoded span has its own budget of ``spare_bytes`` plus ``expansion`` times the text's size, so none can stop
+    another. An outermost compressed stream is read to its end, in overlapping chunks of that size, and the layers
+    inside a chunk may decode to as much again. A text that outgrows a budget is marked as ``exhausted`` so that it can
+    be set aside: a bomb inside a stream stops there, and an inner stream may be cut between two chunks.
     """
 
     def scan_batch(texts: pa.Array) -> dict:
@@ -109,8 +121,24 @@ def find_secrets(docs: DataFrame, spare_bytes: int = 32 * 1024 * 1024, expansion
 
 
 def _scan(text: bytes, budget: int) -> tuple[list[dict], bool]:
-    """Work through the layers of one text. A layer is not entered twice with the same content from the same place."""
-    found, seen, worklist = {}, set(), deque([_Layer(text)])
+    """The secrets of one text, and whether a part of it outgrew the budget."""
+    found = {}
+    exhausted = _search(_Layer(text), budget, found)
+    continuing = np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 == 2)
+    secrets = []
+    for (start, _, end, kind), encodings in sorted(found.items()):
+        start, end = [start, end] - np.searchsorted(continuing, [start, end])
+        secrets.append({"kind": kind, "start": start, "end": end, "layers": encodings})
+    return secrets, exhausted
+
+
+def _search(root: _Layer, budget: int, found: dict) -> bool:
+    """Add the secrets in all layers of a text or an inflated chunk to ``found``, and tell whether a budget ran out.
+
+    A layer is not entered twice with the same content from the same place.
+    """
+    spent, seen, worklist = Counter(), set(), deque([root])
+    is_inside, exhausted = root.is_inflated, False
     while worklist:
         layer = worklist.popleft()
         for rank, (kind, (pattern, least)) in enumerate(_SECRET_PATTERNS.items()):
@@ -119,20 +147,25 @@ def _scan(text: bytes, budget: int) -> tuple[list[dict], bool]:
                     (start, end), encodings = layer.trace(*match.span())
                     found.setdefault((start, rank, end, kind), encodings)
         decoders = _unescape, _from_utf16, _from_base64, _inflate
-        children = (child for decode in decoders for child in decode(layer, budget))
-        while budget >= 0 and (child := next(children, None)):
-            budget -= len(child.data)
-            if re.search(_WORTH_A_LOOK, child.data):
-                identity = child.data, child.trace(0, len(child.data))[0]
-                if identity not in seen:
-                    seen.add(identity)
-                    worklist.append(child)
-    continuing = np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 == 2)
-    secrets = []
-    for (start, _, end, kind), encodings in sorted(found.items()):
-        start, end = [start, end] - np.searchsorted(continuing, [start, end])
-        secrets.append({"kind": kind, "start": start, "end": end, "layers": encodings})
-    return secrets, budget < 0
+        children = (child for decode in decoders for child in decode(layer, budget) if child.data)
+        # All layers inside a stream have that stream's span, and so share one budget.
+        while not (is_inside and exhausted) and (child := next(children, None)):
+            is_stream = child.encoding in _COMPRESSED
+            if is_stream and not is_inside:
+                exhausted |= len(child.data) > budget
+                if pc.match_substring_regex(pa.scalar(child.data, pa.large_binary()), _WORTH_A_LOOK).as_py():
+                    exhausted |= _search(child, budget, found)
+                continue
+            span = child.trace(0, len(child.data))[0]
+            is_new = (child.data, span) not in seen and re.search(_WORTH_A_LOOK, child.data)
+            if is_new and spent[span] <= budget:
+                seen.add((child.data, span))
+                worklist.append(child)
+            # A layer that is passed over is free unless it was inflated, or a bomb of equal streams would never stop.
+            if is_new or is_stream:
+                spent[span] += len(child.data)
+                exhausted |= spent[span] > budget
+    return exhausted
 
 
 def _unescape(layer: _Layer, budget: int) -> Iterator[_Layer]:
@@ -194,14 +227,26 @@ def _from_base64(layer: _Layer, budget: int) -> Iterator[_Layer]:
 
 
 def _inflate(layer: _Layer, budget: int) -> Iterator[_Layer]:
-    """Every compressed stream, as far as it is intact. All that it holds maps to the whole stream."""
+    """Every compressed stream in chunks, or the first chunk if it lies in another. All maps to the whole stream."""
     for magic in _MAGIC_PATTERN.finditer(layer.data):
-        inflater, data, end = _COMPRESSED[magic.lastgroup][1](), bytearray(), magic.start()
-        try:
-            while end < len(layer.data) and len(data) <= budget and not inflater.eof:
-                step = layer.data[end : end + _INFLATE_STEP]
-                data += inflater.decompress(step, budget + 1 - len(data))
-                end += len(step) - len(inflater.unused_data)
-        except (zlib.error, lzma.LZMAError, OSError):
-            end = min(end + _INFLATE_STEP, len(layer.data))
-        yield _Layer(bytes(data), layer, magic.lastgroup, lambda *_, span=(magic.start(), end): span)
+        data, end = next(_chunks(magic, budget))
+        chunks = [(data, end)]
+        if len(data) > budget and not layer.is_inflated:
+            end, chunks = max(end for _, end in _chunks(magic, budget)), _chunks(magic, budget)
+        for data, _ in chunks:
+            yield _Layer(data, layer, magic.lastgroup, lambda *_, span=(magic.start(), end): span)
+
+
+def _chunks(magic: re.Match, size: int) -> Iterator[tuple[bytes, int]]:
+    """A stream as far as it is intact, in overlapping chunks of just over ``size``, each with how far it was read."""
+    inflater, data, end, is_full = _COMPRESSED[magic.lastgroup][1](), bytearray(), magic.start(), False
+    with contextlib.suppress(zlib.error, lzma.LZMAError, OSError):
+        while not inflater.eof and (is_full or end < len(magic.string)):
+            step = b"" if is_full else magic.string[end : end + _INFLATE_STEP]
+            # Only zlib hands back the input for which it had no room.
+            data += inflater.decompress(getattr(inflater, "unconsumed_tail", b"") + step, size + 1 - len(data))
+            end += len(step) - len(inflater.unused_data)
+            if is_full := len(data) > size:
+                yield bytes(data), end
+                del data[: len(data) - min(size // 2, _CHUNK_OVERLAP)]
+    yield bytes(data), end
