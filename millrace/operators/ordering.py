@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ _MAX_PUSHED_LIMIT = 1000
 _MAX_WINDOW_ROWS = 2_000_000
 # monotonically_increasing_id() holds the partition above this many bits and the row's place in it below.
 _PLACE_BITS = 33
+# How each running aggregate takes in the value that earlier ranges carry over.
+_CARRIED = {"sum": "{} + {}", "max": "greatest({}, {})", "min": "least({}, {})", "bit_xor": "{} ^ {}"}
 
 
 def _sorted_ranges(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
@@ -69,6 +72,53 @@ def with_row_numbers(
     return ranged.withColumn(name, F.expr(f"_carry + _place + {start}")).drop("_range", "_place", "_carry")
 
 
+@dataclass(frozen=True)
+class SortedGroups:
+    """Groups of rows that are sorted once, for any number of running aggregates."""
+
+    ranged: DataFrame
+    by: Sequence[str]
+    order: Sequence[ColumnOrName]
+
+    @classmethod
+    def of(
+        cls, df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], largest_group: int | None = None
+    ) -> SortedGroups:
+        """Sort the rows into ranges, unless the caller knows a small bound on the rows of the ``largest_group``."""
+        if largest_group is not None and largest_group <= _MAX_WINDOW_ROWS:
+            return cls(df, by, order)
+        return cls(_sorted_ranges(df, [*by, *order]), by, ["_place"])
+
+    def running(self, **aggregates: tuple[str, ColumnOrName]) -> SortedGroups:
+        """Add the ``sum``, ``min``, ``max`` or ``bit_xor`` of a column over a group's rows up to and including each."""
+        folded = {name: F.call_function(how, as_column(column)) for name, (how, column) in aggregates.items()}
+        is_ranged = "_range" in self.ranged.columns
+        part = ["_range", *self.by] if is_ranged else self.by
+        so_far = Window.partitionBy(*part).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
+        rows = self.ranged.withColumns({name: value.over(so_far) for name, value in folded.items()})
+        if not is_ranged:
+            return replace(self, ranged=rows)
+
+        subtotals = self.ranged.groupBy(*part).agg(*(value.alias(name) for name, value in folded.items()))
+        earlier = Window.partitionBy(*self.by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        carried = (F.call_function(how, F.col(name)).over(earlier).alias(name) for name, (how, _) in aggregates.items())
+        carries = subtotals.select("_range", F.struct(*self.by), F.struct(*carried), F.count("*").over(earlier) > 0)
+        # Only the first group of a range can have begun earlier, so there is at most one carry per range.
+        carries = carries.toDF("_range", "_group", "_carry", "_continues").where("_continues").drop("_continues")
+        rows = rows.join(F.broadcast(carries), "_range", "left")
+        rows = rows.withColumn("_carry", F.when(F.col("_group") == F.struct(*self.by), F.col("_carry")))
+        merged = {
+            name: F.coalesce(F.expr(_CARRIED[how].format(name, f"_carry.{name}")), name, f"_carry.{name}")
+            for name, (how, _) in aggregates.items()
+        }
+        return replace(self, ranged=rows.withColumns(merged).drop("_group", "_carry"))
+
+    def rows(self, position: str | None = None) -> DataFrame:
+        """The result. A ``position`` numbers sorted ranges' rows in their order, with a gap after each range."""
+        number = {position: F.expr(f"shiftleft(_range, {_PLACE_BITS}) + _place")} if position else {}
+        return self.ranged.withColumns(number).drop("_range", "_place")
+
+
 def top_k_per_group(
     df: DataFrame,
     by: Sequence[str],
