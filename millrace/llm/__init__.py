@@ -1,5 +1,6 @@
-"""Preparing training data for language models: deduplication, filtering, scoring and tokenizing.
+"""Preparing training data for language models: deduplication, filtering, scoring, formatting and tokenizing.
 
-The operators take a table with ``doc_id`` and ``text`` (or ``vec_id``, ``embedding`` and ``label``). Other
-columns are never read, whatever their names. Nothing else in the library depends on this subpackage.
+The operators take a table with ``doc_id`` and ``text``, one with ``vec_id``, ``embedding`` and ``label``, or one with
+``conv_id``, ``turn``, ``role`` and ``text``. Other columns are never read, whatever their names. Nothing else in the
+library depends on this subpackage.
 """

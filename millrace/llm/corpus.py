@@ -42,6 +42,12 @@ def texts_of(docs: DataFrame, **derived: Column) -> DataFrame:
     return texts.repartition(cores) if estimated_bytes(docs) < cores * _LEAST_SPLIT_BYTES else texts
 
 
+def turns_of(conversations: DataFrame) -> DataFrame:
+    """``conv_id``, ``turn``, and a ``role`` and ``text`` that are never null. Rows without an id are left out."""
+    columns = F.col("conv_id").cast("long"), "turn", text_of("role"), text_of()
+    return conversations.select(*columns).toDF("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``doc_id`` and ``text_hash`` are not in ``rejected``."""
     same_id = F.col("doc.doc_id").eqNullSafe(F.col("rejected.doc_id"))

@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.bpe import BytePairCodec
+from millrace.llm.chat_format import Template, format_windows
+from millrace.llm.collocations import find_collocations
 from millrace.llm.decontamination import mark_contaminated
+from millrace.llm.digests import digest_of_numbers
 from millrace.llm.embedding_dedup import link_embeddings
 from millrace.llm.language_model import LanguageModel, tokenize
 from millrace.llm.line_dedup import delete_repeated_runs
 from millrace.llm.near_dedup import near_duplicate_classes
+from millrace.llm.prefix_trie import PrefixTrie
 from millrace.llm.quality import score_quality
 from millrace.llm.secret_scan import RULES, find_secrets
 from millrace.llm.substring_dedup import remove_repeats
@@ -18,7 +22,7 @@ from millrace.llm.toxicity import ToxicityModel
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
+    """One of ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``conversations``."""
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
@@ -106,3 +110,40 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each document quotes or paraphrases benchmark items, which ones, and how closely."""
     marked = mark_contaminated(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
     return marked.withColumn("item_ids", F.concat_ws(",", F.col("item_ids").cast("array<string>")))
+
+
+def prefix_trie_report(conversations: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' trie with its subtree's totals, and a digest of the ids that end there."""
+    trie = PrefixTrie.build(conversations, conv_ids)
+    nodes = trie.nodes.join(digest_of_numbers(trie.ends, "node", "conv_id"), "node", "left")
+    ends = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", ends)
+
+
+def chat_format_report(conversations: DataFrame) -> DataFrame:
+    """Format conversations in windows of 1,024 tokens, and read each one's turns and targets back as digests.
+
+    A digest covers a whole conversation, which must therefore fit in one row here. The windows themselves need not.
+    """
+    template = Template()
+    windows = format_windows(conversations, budget=1024, history=256, template=template)
+    fresh = F.slice(template.parse(F.col("text")), F.col("n_repeated") + 1, F.col("n_turns"))
+    targets = template.targets(F.col("text"), F.col("loss_spans"))
+    parsed = windows.select("conv_id", "offset", fresh, F.array_join(targets, ""), F.length("text"))
+    parsed = parsed.toDF("conv_id", "offset", "fresh", "targets", "n_chars")
+    said = F.array_join(F.transform("fresh", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))), "")
+    whole = parsed.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("offset", said.alias("said"), "targets"))).alias("parts"),
+        F.sum(F.size("fresh")).alias("n_turns"),
+        F.sum(F.length("targets")).alias("loss_chars"),
+        F.sum("n_chars").alias("formatted_chars"),
+        F.count("*").alias("n_windows"),
+    )
+    turns_digest = F.sha2(F.array_join("parts.said", ""), 256).alias("turns_sha256")
+    loss_digest = F.sha2(F.array_join("parts.targets", ""), 256).alias("loss_sha256")
+    return whole.select("conv_id", "n_turns", turns_digest, "loss_chars", loss_digest, "formatted_chars", "n_windows")
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together best, among those seen ten times."""
+    return find_collocations(read(spark, tables, "documents"), F.col("lang"))

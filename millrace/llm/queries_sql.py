@@ -50,3 +50,39 @@ SELECT doc_id,
     len(regexp_extract_all(text, '[0-9a-f]{32,}')) AS n_hex
 FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
 """
+
+COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )) AS piece
+    FROM documents
+), worded AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+), windows AS (
+    SELECT lang, unnest([words[first:first + 2] FOR first IN range(1, len(words) + 1)]) AS words FROM worded
+), counts AS MATERIALIZED (
+    SELECT lang, words[:length] AS words, count(*) AS f
+    FROM windows, range(1, 4) AS lengths(length) WHERE length <= len(windows.words) GROUP BY ALL
+), totals AS (
+    SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang
+), candidates AS (
+    SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 10
+), held AS (
+    SELECT lang, unnest([words[1:2], words[2:3]]) AS words, a FROM candidates WHERE len(candidates.words) = 3
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS cut FROM candidates c
+    WHERE NOT EXISTS (FROM held h WHERE h.lang = c.lang AND h.words = c.words AND 100 * h.a >= 50 * c.a)
+), weakest AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, one.f AS l, other.f AS r,
+        (1000000 * a::HUGEINT * a // (one.f::HUGEINT * other.f))::BIGINT AS score
+    FROM cuts c
+    JOIN counts one ON one.lang = c.lang AND one.words = c.words[:cut]
+    JOIN counts other ON other.lang = c.lang AND other.words = c.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -34,6 +34,11 @@ class Words:
         """The runs of anything but ASCII whitespace, unchanged."""
         return cls._runs(texts, lambda data: ~is_whitespace(data))
 
+    @classmethod
+    def between(cls, texts: ArrowColumn, separators: str) -> Words:
+        """The runs of anything but some ASCII ``separators``, unchanged."""
+        return cls._runs(texts, lambda data: ~is_any_of(data, separators))
+
     @classmethod
     def normalized(cls, texts: ArrowColumn) -> Words:
         """The runs of letters and digits, in lower case."""

@@ -20,6 +20,13 @@ def documents(spark, rows):
     )
 
 
+def conversations(spark, rows):
+    """A table of ``conv_id, turn, role, text`` rows with many clashing columns."""
+    turns = small_table(spark, rows, "conv_id long, turn long, role string, text string")
+    clashing = [*CLASHING, *"depth parent n_tokens total system start end cell offset count _range odd.name".split()]
+    return turns.selectExpr("*", *(f"'extra' AS `{name}`" for name in clashing))
+
+
 def table_rows(tables, name, *columns):
     return list(zip(*pq.read_table(f"{tables}/{name}.parquet", columns=list(columns)).to_pydict().values()))
 
