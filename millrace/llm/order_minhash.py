@@ -10,6 +10,8 @@ import numpy as np
 from millrace.llm.arrays import bounds_of, gram_hashes, mix, ragged, run_bounds
 
 _CELLS_AT_ONCE = 1 << 20
+_COLUMNS_AT_ONCE = 4096
+_BITS_PER_WORD = 4
 
 
 @dataclass(frozen=True)
@@ -17,14 +19,14 @@ class OrderMinHash:
     """A sketch lists the ``sampled`` least k-mers of ``k`` words under one hash function, in the order of the text.
 
     Two texts agree in a sketch if they share these k-mers and have them in the same order. A band joins
-    ``sketches_per_band`` sketches. By default, texts that share 80% of their k-mers in order agree in at least one of
-    the ``bands`` in 99.99% of cases, and texts that share 30% in about 2%.
+    ``sketches_per_band`` sketches. By default, a text agrees in at least one of the ``bands`` with 99.9% of the copies
+    in which a tenth of its words are changed at random, with 96% at 15%, and with 79% at a fifth.
     """
 
     k: int = 5
-    sampled: int = 3
-    sketches_per_band: int = 2
-    bands: int = 32
+    sampled: int = 2
+    sketches_per_band: int = 1
+    bands: int = 40
 
     def kmers(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The k-mers of texts with ``counts`` words each, and the bounds between the texts.
@@ -66,36 +68,47 @@ class OrderMinHash:
         return positions
 
 
-def jaccard_matrix(kmers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The share of k-mers that any two of a few texts have in common. The diagonal has no meaning."""
-    sizes, order = np.diff(bounds), np.argsort(kmers)
-    n_holders = np.diff(run_bounds(kmers[order]))
-    holders = np.searchsorted(bounds, order[np.repeat(n_holders > 1, n_holders)], "right") - 1
-    column, _ = ragged(n_holders[n_holders > 1])
-    common, step = np.zeros((len(sizes), len(sizes))), max(_CELLS_AT_ONCE // len(sizes), 1)
-    parts = run_bounds(column // step)
-    for start, end in zip(parts, parts[1:]):
-        holds = np.zeros((len(sizes), column[end - 1] % step + 1), np.float32)
-        holds[holders[start:end], column[start:end] % step] = 1
-        common += holds @ holds.T
-    return common / (sizes[:, None] + sizes - common)
+def fewest_edits(labelled_words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For any two of a few texts, a number of edits that their distance cannot be below.
+
+    Every occurrence-labelled word flips one bit of its text's bitmap. A substitution flips at most two bits and any
+    other edit one, and the difference in length takes that many of the others (after Sandes et al., 2020).
+    """
+    sizes = np.diff(bounds)
+    width = _BITS_PER_WORD * len(labelled_words) // len(sizes) + 64
+    cells = np.repeat(np.arange(len(sizes)) * width, sizes) + (labelled_words % np.uint64(width)).astype(np.int64)
+    bitmaps = (np.bincount(cells, minlength=len(sizes) * width) & 1).astype(np.float32).reshape(-1, width)
+    common = bitmaps @ bitmaps.T
+    flipped = common.diagonal()[:, None] + common.diagonal() - 2 * common
+    surplus = np.abs(sizes[:, None] - sizes)
+    return np.maximum((flipped + surplus) / 2, surplus)
 
 
-def within_edits(a: Sequence, b: Sequence, limit: int) -> bool:
+def within_edits(a: Sequence, b: Sequence, limit: int, step: int = _COLUMNS_AT_ONCE) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn ``a`` into ``b``.
 
-    This is banded alignment after Ukkonen (1985). The band of diagonals widens by one per edit, and keeps for each
-    diagonal how far it can be followed, so similar texts cost little more than one pass.
+    Such an alignment stays in a band of ``limit`` diagonals (Ukkonen, 1985). The rows of the band are held as two bit
+    vectors, which say where the distance rises and falls, and a few word operations advance them by a whole column
+    (Myers, 1999). After every ``step`` columns the vectors slide down along the band.
     """
-    goal, reach = len(b) - len(a), {0: -1}
-    for edits in range(limit + 1):
-        previous, reach, spare = reach, {}, limit - edits
-        for diagonal in range(max(-edits, goal - spare, -len(a)), min(edits, goal + spare, len(b)) + 1):
-            end = min(len(a), len(b) - diagonal)
-            row = max(previous.get(diagonal, -1) + 1, previous.get(diagonal + 1, -1) + 1, previous.get(diagonal - 1, 0))
-            while row < end and a[row] == b[row + diagonal]:
-                row += 1
-            reach[diagonal] = min(row, end)
-        if reach.get(goal) == len(a):
-            return True
-    return False
+    b, a = sorted((a, b), key=len)
+    surplus = len(a) - len(b)
+    if surplus > limit:
+        return False
+    margin = (limit - surplus) // 2
+    top = bottom = at_top = rises = falls = 0
+    for first in range(0, len(b), step):
+        columns = b[first : first + step]
+        passed, new_bottom = max(first - margin, 0) - top, min(first + len(columns) + surplus + margin, len(a))
+        rises |= (1 << new_bottom - top) - (1 << bottom - top)
+        at_top += (rises % (1 << passed)).bit_count() - (falls % (1 << passed)).bit_count() + len(columns)
+        rises, falls, top, bottom = rises >> passed, falls >> passed, top + passed, new_bottom
+        places, band = dict.fromkeys(columns, 0), (1 << bottom - top) - 1
+        for row, element in enumerate(a[top:bottom]):
+            if element in places:
+                places[element] |= 1 << row
+        for matches in map(places.get, columns):
+            level = (((matches & rises) + rises) ^ rises) | matches | falls
+            ahead, behind = (falls | (band ^ (level | rises))) << 1 | 1, (level & rises) << 1
+            rises, falls = (behind | (band ^ (level | ahead))) & band, level & ahead & band
+    return at_top + rises.bit_count() - falls.bit_count() + len(a) - bottom <= limit

@@ -77,7 +77,7 @@ def secret_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's class of near duplicates (five-word k-mers, similarity 0.8), and whether it stays."""
+    """Every document's class of near duplicates (five-word k-mers, edit similarity 0.8), and whether it stays."""
     return near_duplicate_classes(read(spark, tables, "documents"))
 
 

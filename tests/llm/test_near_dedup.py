@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 
 from millrace.functions.arrow import to_matrix
 from millrace.llm import queries
-from millrace.llm.near_dedup import Similarity, near_duplicate_classes, without_near_duplicates
-from millrace.llm.order_minhash import OrderMinHash, within_edits
+from millrace.llm.near_dedup import Similarity, near_duplicate_classes, without_edited_copies, without_near_duplicates
+from millrace.llm.order_minhash import OrderMinHash, fewest_edits, within_edits
 from tests.llm.support import documents, edited, invented_words, least_reachable, prose, table_rows
 from tests.support import assert_rows
 
@@ -25,27 +25,37 @@ def edit_distance(a, b):
 
 def by_brute_force(rows):
     ids, words = [row[0] for row in rows], [row[1].lower().split() for row in rows]
-    kmers = [Counter(tuple(text[n : n + 5]) for n in range(max(len(text) - 4, 1))) for text in words]
+    bags = [Counter(text) for text in words]
 
     def is_linked(a, b):
-        common = sum(min(kmers[a][kmer], kmers[b][kmer]) for kmer in kmers[a].keys() & kmers[b].keys())
-        overlaps = common and 5 * common >= 4 * (kmers[a].total() + kmers[b].total() - common)
-        return overlaps and 5 * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b]))
+        longer = max(len(words[a]), len(words[b]))
+        unmatched = longer - (bags[a] & bags[b]).total()
+        return 5 * unmatched <= longer and 5 * edit_distance(words[a], words[b]) <= longer
 
     classes = least_reachable(ids, [pair for pair in itertools.combinations(range(len(rows)), 2) if is_linked(*pair)])
     return [(doc_id, class_id, doc_id == class_id) for doc_id, class_id in zip(ids, classes)]
 
 
-@given(st.text("abc", max_size=12), st.text("abc", max_size=12), st.integers(0, 8))
-@settings(deadline=None, max_examples=500)
-def test_banded_alignment_agrees_with_the_full_table(a, b, limit):
-    assert within_edits(a, b, limit) == (edit_distance(a, b) <= limit)
+@given(st.text("abc", max_size=14), st.text("abc", max_size=14), st.integers(1, 16))
+@settings(deadline=None, max_examples=1000)
+def test_banded_alignment_and_its_bound_agree_with_the_full_table(a, b, step):
+    distance = int(edit_distance(a, b))
+    assert [within_edits(a, b, limit, step) for limit in range(15)] == [distance <= limit for limit in range(15)]
+    if a and b:
+        words = np.array([*map(ord, a + b)], np.uint64)
+        assert fewest_edits(*OrderMinHash(k=1).kmers(words, np.array([len(a), len(b)])))[0, 1] <= distance
+
+
+def test_long_texts_with_swapped_halves_are_told_apart():
+    words = invented_words("halves", 60_000)
+    assert not within_edits(words, words[30_000:] + words[:30_000], 12_000)
+    assert within_edits(words, words[6000:] + words[:6000], 12_000)
 
 
 def test_sketches_follow_overlap_and_order():
     paragraphs = [prose(n, 200) for n in range(10)]
     texts = [" ".join(paragraphs), " ".join(paragraphs[:8]), " ".join(paragraphs[::-1]), "x " * 104, "x " * 54]
-    similarity = Similarity(sketch=OrderMinHash(sketches_per_band=1, bands=2000))
+    similarity = Similarity(sketch=OrderMinHash(sampled=3, bands=2000))
     bands = to_matrix(similarity.sketches(pa.array(texts))["bands"])
     assert (bands[0] == bands[1]).mean() == pytest.approx(0.8**3, abs=0.04)
     assert (bands[0] == bands[2]).mean() < 0.03
@@ -68,6 +78,34 @@ def test_crowds_around_the_threshold_lose_no_link_in_small_tiles(spark, many_par
     assert_rows(near_duplicate_classes(documents(spark, rows), similarity, chunk_docs=4), by_brute_force(rows))
 
 
+def test_copies_with_changed_words_are_found_and_alignment_alone_draws_the_line(spark):
+    shares = [3, 5, 10, 15, 21]
+    sources = [(100 * n + share, prose(f"{n} {share}", 200)) for n in range(50) for share in shares]
+    rows = sources + [(doc_id + 10_000, edited(text, doc_id, 2 * (doc_id % 100))) for doc_id, text in sources]
+    linked = near_duplicate_classes(documents(spark, rows)).where("NOT kept").collect()
+    assert all(row.class_id == row.doc_id - 10_000 for row in linked)
+    found = Counter(row.doc_id % 100 for row in linked)
+    assert [found[share] for share in (3, 5, 10, 21)] == [50, 50, 50, 0] and found[15] >= 45
+
+
+@pytest.mark.parametrize("max_spoiled", [20, None])
+def test_near_copies_are_found_within_a_crowd_that_shares_a_template(spark, max_spoiled):
+    pages = [f"{prose('template', 120)} {prose(n, 10 + n)}" for n in range(150)]
+    rows = list(enumerate([*pages[::-1], *(edited(page, n, 10) for n, page in enumerate(pages[::5]))]))
+    found = near_duplicate_classes(documents(spark, rows), Similarity(max_spoiled=max_spoiled), chunk_docs=16)
+    assert_rows(found, by_brute_force(rows))
+
+
+def test_copies_are_judged_by_their_originals_only_if_those_hold_their_lines(spark):
+    shared, own = prose("shared", 200), [prose(n, 10) for n in range(4)]
+    originals = documents(spark, [(n, f"{shared}\n{own[n]}") for n in range(4)] + [(None, shared), (5, None)])
+    rows = [(1, f"{shared}\n{own[1]}"), (3, "another text"), (4, shared), (None, shared), (5, None), *[(2, own[2])] * 2]
+    remaining = without_edited_copies(documents(spark, rows), originals)
+    assert remaining.columns == originals.columns
+    assert_rows(remaining.select("doc_id", "text"), rows[:5])
+    assert near_duplicate_classes(documents(spark, [])).count() == 0
+
+
 def test_odd_rows(spark):
     first, second, long = prose(1, 100), prose(2, 100), prose(3, 60_000)
     rows = [(1, f"{first} {second}"), (2, f"{second} {first}"), (3, f"{first}\n{second}".upper()), (4, None), (5, " ")]
