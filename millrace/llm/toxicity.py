@@ -10,6 +10,7 @@ reduces each labelled document to the cues of its sentences; the weights are fit
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -23,12 +24,11 @@ from millrace.functions.arrow import to_numpy
 from millrace.llm.arrays import HashIndex, from_lists, gram_hashes, mix, ragged, run_bounds, sums_between, to_lists
 from millrace.llm.corpus import binary_labels, by_size, labelled_sample, map_texts, replace_text, texts_of
 from millrace.llm.words import Words, is_any_of, is_whitespace
-from millrace.runtime import materialize_observed, release, sum_over_tasks
+from millrace.runtime import materialize_counted, materialize_observed, release, sum_over_tasks
 
 _STEM_BYTES = range(3, 13)
 _LEAST_TOXIC_DOCS = 2
-_MAX_CANDIDATES = 200_000
-_MAX_CUES = 20_000
+_CANDIDATES_PER_PASS = 500_000
 _LEAST_LIFT = 3.0
 _LEAST_G_STATISTIC = 10.0
 _STEPS, _RATE, _PENALTY = 300, 0.3, 3.0
@@ -117,7 +117,8 @@ class ToxicityModel:
 
         ``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from ``threshold`` on), ``n_sentences``, and the ``offending``
         sentences that reach the threshold alone, each with ``start``, exclusive ``end`` and ``score``. A null text, or
-        one without words, has no sentences and the score 0.
+        one without words, has no sentences and the score 0. Texts of any length are scored whole. Other columns are
+        ignored, whatever their names, and an empty table has no rows.
         """
         index, weights, bias = HashIndex(self.cues), self.weights, self.bias
 
@@ -142,7 +143,7 @@ class ToxicityModel:
 
 
 def _select_cues(examples: DataFrame, class_sizes: np.ndarray) -> np.ndarray:
-    """Take the features of toxic documents as candidates, and count the documents of both classes that have each."""
+    """Every feature of several toxic documents is a candidate. All of them are tested, a bounded number per pass."""
 
     def features_of(batch: pa.RecordBatch) -> dict:
         sentences = _Sentences.of(batch["text"])
@@ -153,10 +154,17 @@ def _select_cues(examples: DataFrame, class_sizes: np.ndarray) -> np.ndarray:
 
     counted = map_texts(examples.where("label = 1"), features_of, "feature long, docs long")
     frequent = counted.groupBy("feature").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= _LEAST_TOXIC_DOCS)
-    top = frequent.orderBy(F.desc("docs"), "feature").limit(_MAX_CANDIDATES).toArrow()
-    candidates = np.sort(to_numpy(top["feature"]).view(np.uint64))
-    if not len(candidates):
-        return candidates
+    frequent, size = materialize_counted(frequent.select("feature"))
+    n_passes, cues = math.ceil(size / _CANDIDATES_PER_PASS), [np.zeros(0, np.uint64)]
+    for number in range(n_passes):
+        candidates = to_numpy(frequent.where(F.pmod("feature", F.lit(n_passes)) == number).toArrow()["feature"])
+        cues.append(_cues_among(np.sort(candidates.view(np.uint64)), examples, class_sizes))
+    release(frequent)
+    return np.sort(np.concatenate(cues))
+
+
+def _cues_among(candidates: np.ndarray, examples: DataFrame, class_sizes: np.ndarray) -> np.ndarray:
+    """Count the documents of both classes that have each of the sorted candidates, and keep the telling ones."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         index, counts = HashIndex(candidates), np.zeros((2, len(candidates)))
@@ -168,17 +176,16 @@ def _select_cues(examples: DataFrame, class_sizes: np.ndarray) -> np.ndarray:
         return counts
 
     present = sum_over_tasks(examples, count_documents, 2 * len(candidates), np.float32).reshape(2, -1)
-    return candidates[_most_telling(present, class_sizes)]
+    return candidates[_is_telling(present, class_sizes)]
 
 
-def _most_telling(present: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
-    """The features, in their order, that a G-test finds much more often in toxic documents than in clean ones."""
+def _is_telling(present: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
+    """Which features a G-test finds much more often in toxic documents than in clean ones."""
     observed = np.stack([present, class_sizes - present])
     expected = observed.sum(axis=1, keepdims=True) * class_sizes / class_sizes.sum()
     statistic = 2 * (observed * np.log((observed + 1e-9) / (expected + 1e-9))).sum(axis=(0, 1))
     clean_rate, toxic_rate = present / np.maximum(class_sizes, 1)
-    telling = np.flatnonzero((statistic >= _LEAST_G_STATISTIC) & (toxic_rate >= _LEAST_LIFT * clean_rate))
-    return np.sort(telling[np.argsort(-statistic[telling], kind="stable")[:_MAX_CUES]])
+    return (statistic >= _LEAST_G_STATISTIC) & (toxic_rate >= _LEAST_LIFT * clean_rate)
 
 
 def _bags(examples: DataFrame, cues: np.ndarray, max_occurrences: int) -> pa.Table:

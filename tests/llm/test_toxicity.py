@@ -1,6 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
-from millrace.llm import queries
+from millrace.llm import queries, toxicity
 from millrace.llm.toxicity import ToxicityModel
 from millrace.runtime import small_table
 from tests.llm.support import documents, prose, table_rows
@@ -31,6 +32,23 @@ def test_held_out_accuracy(spark, large):
     assert caught / (caught + pairs.count((1, 0))) > 0.9 and caught / (caught + pairs.count((0, 1))) > 0.85
 
 
+def test_held_out_labels_change_no_score(spark, small, tmp_path):
+    flipped = F.when(queries.held_out(4), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    queries.read(spark, small, "labels").withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    queries.read(spark, small, "documents").write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(queries.toxicity_scores(spark, str(tmp_path)), queries.toxicity_scores(spark, small).collect())
+
+
+def test_a_rare_cue_is_learned_among_very_many_common_features(spark, monkeypatch):
+    """All of these made-up texts share some 300,000 features. Half of the toxic ones have each of two insults."""
+    monkeypatch.setattr(toxicity, "_CANDIDATES_PER_PASS", 200_000)
+    common, insults = prose("common", 80_000), ["grobb"] * 8 + ["zwunk"] * 8 + [""] * 24
+    docs = documents(spark, [(n, f"{common}. {insult}") for n, insult in enumerate(insults)])
+    model = ToxicityModel.fit(docs, labels(spark, enumerate(int(bool(insult)) for insult in insults)))
+    scored = model.score(documents(spark, [(1, "grobb"), (2, "zwunk"), (3, common)]))
+    assert_rows(scored.select("doc_id", "predicted"), [(1, 1), (2, 1), (3, 0)])
+
+
 def test_document_labels_teach_which_sentence_offends(spark, model):
     text = "Été à Nice. All is well!\nYou GROBBLING, go away? Fine. " + "Calm words. " * 20
     (row,) = model.score(documents(spark, [(1, text)])).collect()
