@@ -8,8 +8,8 @@ other would be quadratic for a footer that many documents share. Instead every p
 lines in each possible way and is joined to the earliest position that extends alike. Overlapping extensions chain
 into maximal runs.
 
-Winnowing promises nothing for shorter repeats. For those, every line is joined to the earliest position of its hash,
-which is aggregated first. Everything here is built from Spark's own functions.
+Winnowing promises nothing for shorter repeats. For those, the lines that it leaves are joined to the earliest
+positions of their hashes, which are aggregated first. Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -32,14 +32,17 @@ def delete_repeated_runs(docs: DataFrame, min_run: int = 3, min_line_chars: int
     At 1, only the first occurrence of each line remains.
 
     Returns one row per input row: ``doc_id``, ``n_lines``, ``n_removed``, the deleted ``runs`` as ``start`` and
-    exclusive ``end`` in lines counted from 0, and the remaining ``text``.
+    exclusive ``end`` in lines counted from 0, and the remaining ``text``. Of the removed lines, ``n_in_runs`` were
+    found by winnowing and ``n_alone`` one by one.
 
     Lines are compared without the whitespace around them. Blank lines do not count and do not interrupt a run.
     Documents are ordered by id, and different texts under one id by their hash. A repeated row is one document, and
     each of its rows gets that document's result. A null text stays null. A row without an id takes no part.
+    Texts of any length are read whole. Other columns are ignored, whatever their names, and an empty table has no rows.
     """
     edited = _with_runs_deleted(docs, min_run, min_line_chars)
-    return edited.select("row.doc_id", "n_lines", "n_removed", "runs", "text")
+    counts = "n_removed - n_alone AS n_in_runs", "n_alone"
+    return edited.selectExpr("row.doc_id", "n_lines", "n_removed", "runs", "text", *counts)
 
 
 def without_repeated_runs(docs: DataFrame, min_run: int = 3, min_line_chars: int | None = None) -> DataFrame:
@@ -90,15 +93,21 @@ def _repeated_runs(docs: DataFrame, min_run: int, min_line_chars: int | None) ->
     ).where("position.start IS NOT NULL AND end IS NOT NULL")
     earliest = extended.groupBy("extension").agg(F.min("position").alias("earliest"))
     later = attach(extended, earliest, "extension").where("position > earliest").select("position.*", "end")
+    later = later.withColumn("is_alone", F.lit(0))
     if min_line_chars is not None:
-        later = later.unionByName(_later_lines(lines.where(F.col("n_chars") >= min_line_chars)))
+        later = materialize(later)
+        deleted = later.selectExpr(*_DOCUMENT, "explode(sequence(start, end - 1)) AS line_no").hint("shuffle_hash")
+        left = lines.where(F.col("n_chars") >= min_line_chars).join(deleted, [*_DOCUMENT, "line_no"], "left_anti")
+        later = later.unionByName(_later_lines(left).withColumn("is_alone", F.lit(1)))
 
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_run = F.col("start") > F.coalesce(reached, F.lit(-1))
     numbered = later.withColumn("opens", opens_run).withColumn("run", F.count_if("opens").over(in_order))
-    runs = numbered.groupBy(*_DOCUMENT, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    stored = materialize(runs.groupBy(*_DOCUMENT).agg(F.expr("sort_array(collect_list(struct(start, end))) AS runs")))
+    alone = F.sum("n_alone").alias("n_alone")
+    runs = numbered.withColumnRenamed("is_alone", "n_alone").groupBy(*_DOCUMENT, "run")
+    runs = runs.agg(F.min("start").alias("start"), F.max("end").alias("end"), alone).groupBy(*_DOCUMENT)
+    stored = materialize(runs.agg(F.expr("sort_array(collect_list(struct(start, end))) AS runs"), alone))
     release(lines)
     return stored
 
@@ -116,7 +125,8 @@ def _with_runs_deleted(docs: DataFrame, min_run: int, min_line_chars: int | None
         raise ValueError("min_run must be at least 1")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", text_hash().alias("text_hash"))
     joined = rows.join(_repeated_runs(docs, min_run, min_line_chars).hint("shuffle_hash"), _DOCUMENT, "left")
-    parts = joined.select("row", F.coalesce("runs", F.array()).alias("runs"), F.split("row.text", "\n").alias("lines"))
+    found = F.coalesce("runs", F.array()).alias("runs"), F.coalesce("n_alone", F.lit(0)).alias("n_alone")
+    parts = joined.select("row", *found, F.split("row.text", "\n").alias("lines"))
     gap_starts = F.array_prepend("runs.end", F.lit(0))
     gap_ends = F.array_append("runs.start", F.array_size("lines"))
     gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.slice("lines", start + 1, end - start))
@@ -124,6 +134,7 @@ def _with_runs_deleted(docs: DataFrame, min_run: int, min_line_chars: int | None
         "row",
         F.when(text_of("row.text") == "", 0).otherwise(F.array_size("lines")).cast("long").alias("n_lines"),
         F.aggregate("runs", F.lit(0), lambda total, run: total + run.end - run.start).cast("long").alias("n_removed"),
+        "n_alone",
         "runs",
         F.when(F.size("runs") > 0, F.array_join(F.flatten(gaps), "\n")).otherwise(F.col("row.text")).alias("text"),
     )

@@ -59,6 +59,13 @@ def test_the_pipeline_keeps_a_short_footer_once(spark, tiny):
     assert_rows(corpus_pipeline.delete_repeated_lines(spark, docs, tiny).select("doc_id", "text"), expected)
 
 
+def test_winnowing_deletes_the_runs_and_leaves_only_lone_lines_to_the_plain_join(spark):
+    docs = documents(spark, [(1, "a\nb\nc\nd\ne"), (2, "x\na\nb\nc\ny\ne")])
+    counts = delete_repeated_runs(docs, min_line_chars=1).select("doc_id", "n_in_runs", "n_alone")
+    assert_rows(counts, [(1, 0, 0), (2, 3, 1)])
+    assert delete_repeated_runs(documents(spark, []), min_line_chars=1).count() == 0
+
+
 def test_only_window_minima_are_fingerprints(spark):
     docs = documents(spark, [(1, "\n".join(map(str, range(2000))))])
     assert fingerprints(docs, 7).count() == pytest.approx(2000 * 2 / 8, rel=0.15)
@@ -69,7 +76,7 @@ def test_odd_rows(spark):
     rows = [(1, "a\nb\nc")] * 2 + [(2, "x\na\n\nb\nc\ny"), (None, "a\nb\nc"), (3, None), (4, ""), (5, "a\nb\nc")]
     docs = documents(spark, [*rows, (6, long), (7, f"{long}\nend")])
     assert_rows(
-        delete_repeated_runs(docs),
+        delete_repeated_runs(docs).drop("n_in_runs", "n_alone"),
         [
             *[(1, 3, 0, [], "a\nb\nc")] * 2,
             (2, 6, 4, [(1, 5)], "x\ny"),
