@@ -1,7 +1,8 @@
 """Communities from edges and attributes together (SAC1; Dang and Viennet, 2012).
 
 Vertices start alone and move to the community that offers the best blend of modularity and attribute
-similarity. The communities are then contracted into vertices, which move in the same way.
+similarity. The communities are then contracted into vertices, which move in the same way. All weights of structure
+against attributes are searched in the same jobs, and a level is scored from its contracted graph.
 """
 
 from __future__ import annotations
@@ -9,21 +10,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.functions import vectors
-from millrace.operators.graph import modularity
-from millrace.operators.graph.moves import VERTEX, AttributedGraph, local_moves, signature
+from millrace.operators.graph.moves import SETTLED_SHARE, AttributedGraph, local_moves, per_graph
 from millrace.operators.graph.simple import both_directions
 from millrace.operators.joins import attach
+from millrace.operators.ordering import with_row_numbers
 from millrace.runtime import concurrently, materialize, materialize_observed, release, small_table
 
-# Vectors are kept on a grid of this many steps. Their sums are then exact in any order, so reruns agree.
+# Vectors are kept on a grid of this many steps. Their sums and differences are then exact in any order, so totals
+# do not drift as vertices come and go, and reruns agree.
 _GRID = 2**20
 _LEVEL_SCHEMA = (
     "alpha double, level int, n_communities long, modularity double, cohesion double, composite double, is_kept boolean"
 )
+_NO_SCORES = Row(n_communities=0, modularity=None, cohesion=None, composite=None)
 
 
 @dataclass(frozen=True)
@@ -35,57 +38,126 @@ class Segmentation:
 
 
 def find_communities(
-    members: DataFrame, lines: DataFrame, dims: int, alphas: Sequence[float], max_sweeps: int = 15
+    members: DataFrame,
+    lines: DataFrame,
+    dims: int,
+    alphas: Sequence[float],
+    max_sweeps: int = 15,
+    tolerance: float = SETTLED_SHARE,
 ) -> list[Segmentation]:
-    """Segment ``members`` (a whole-number ``id`` and a unit ``vector``) once for each weight alpha of structure.
+    """Segment ``members`` (a distinct ``id`` and a unit ``vector``) once for each weight alpha of structure.
 
     Of the two levels, the one with the higher composite modularity on the original graph is kept, the second on
-    a tie. Communities are numbered from 0 in the order of their least id.
+    a tie. Communities are numbered from 0 in the order of their least id. A level ends after ``max_sweeps``, or once
+    no more than the share ``tolerance`` of the members move in a sweep.
     """
     if not all(0 <= alpha <= 1 for alpha in alphas):
         raise ValueError("alpha must lie between 0 and 1")
     spark = members.sparkSession
-    members = materialize(members.select("id", "vector"))
+    members = materialize(with_row_numbers(members.select("id", "vector"), ["id"], "number"))
     graph = member_graph(members, lines, dims, alphas)
-    fine = local_moves(graph, max_sweeps)
-    contracted = _contract(graph.alphas, graph.nodes.join(fine, VERTEX), graph.links, dims)
-    merged = local_moves(contracted, max_sweeps).withColumnRenamed("id", "first")
-    coarse = attach(fine.withColumnRenamed("community", "first"), merged, ["alpha", "first"])
-
-    def segment(alpha: float) -> Segmentation:
-        levels = [level.where(F.col("alpha") == alpha).select("id", "community") for level in (fine, coarse)]
-        scores = concurrently(
-            spark, lambda level: modularity.composite_modularity(members.join(level, "id"), lines, dims).first(), levels
-        )
-        kept = 0 if (scores[0].composite or 0) > (scores[1].composite or 0) else 1
-        report = [
-            (alpha, level + 1, score.n_communities, score.modularity, score.cohesion, score.composite, level == kept)
-            for level, score in enumerate(scores)
-        ]
-        return Segmentation(modularity.renumber(levels[kept]), small_table(spark, report, _LEVEL_SCHEMA))
-
-    release(graph.links, contracted.links)
-    return concurrently(spark, segment, alphas)
+    fine = local_moves(graph, max_sweeps, tolerance)
+    first = contract(graph, fine)
+    merged = local_moves(first, max_sweeps, tolerance)
+    second = contract(first, merged)
+    scores = list(zip(*concurrently(spark, level_scores, [first, second])))
+    kept = [0 if _is_better(*levels) else 1 for levels in scores]
+
+    n_graphs = len(graph.alphas)
+    is_merged = (F.col("id") % n_graphs).isin([number for number, level in enumerate(kept) if level])
+    labels = _labels(first.nodes.where(~is_merged).union(second.nodes.where(is_merged)), n_graphs)
+    steps = merged.select(F.col("id").alias("community"), F.when(is_merged, F.col("community")).otherwise(F.col("id")))
+    labelled = attach(fine, attach(steps.toDF("community", "final"), labels, "final"), "community")
+    placed = labelled.selectExpr(f"id div {n_graphs} AS number", f"id % {n_graphs} AS graph", "label")
+    placed = materialize(placed.join(members.select("number", "id"), "number"))
+    release(members, *(table for level in (graph, first, second) for table in (level.nodes, level.links)))
+
+    def segmentation(number: int) -> Segmentation:
+        n_before = sum(scores[earlier][kept[earlier]].n_communities for earlier in range(number))
+        own = placed.where(F.col("graph") == number).select("id", (F.col("label") - n_before).alias("community"))
+        alpha = graph.alphas[number]
+        report = [(alpha, level + 1, *score, level == kept[number]) for level, score in enumerate(scores[number])]
+        return Segmentation(own, small_table(spark, report, _LEVEL_SCHEMA))
+
+    return [segmentation(graph.alphas.index(alpha)) for alpha in alphas]
 
 
 def member_graph(members: DataFrame, lines: DataFrame, dims: int, alphas: Sequence[float]) -> AttributedGraph:
-    """The graph in which every member is a vertex and every line between members an edge of weight 1."""
+    """The graph in which every member is a vertex and every line between members an edge of weight 1.
+
+    Vertex ids follow from the members' ``number``, which counts from 0.
+    """
     alphas = sorted(set(map(float, alphas)))
-    on_grid = f"transform(vector, x -> rint(x * {_GRID}) / {_GRID}) AS vector"
-    alone = members.selectExpr("id", "id AS community", "1L AS size", on_grid)
-    links = both_directions(lines.selectExpr("src", "dst", "1L AS weight"))
-    return _contract(alphas, *(table.withColumn("alpha", F.explode(F.lit(alphas))) for table in (alone, links)), dims)
+    copies = f"explode(sequence(0, {len(alphas) - 1})) AS graph"
+
+    def vertex(number: str, name: str) -> str:
+        return f"{number} * {len(alphas)} + graph AS {name}"
+
+    edges = _relinked(lines.selectExpr("src", "dst", "1L AS weight"), members.selectExpr("id", "number AS community"))
+    links = _summed(both_directions(edges)).selectExpr("*", copies)
+    on_grid = members.selectExpr("number", f"transform(vector, x -> rint(x * {_GRID}) / {_GRID}) AS vector")
+    alone = on_grid.withColumn("own_likeness", vectors.dot("vector", "vector")).selectExpr("*", copies)
+    nodes = alone.selectExpr(vertex("number", "id"), "number AS least", "1L AS size", "own_likeness", "vector")
+    return _stored(alphas, nodes, links.selectExpr(vertex("src", "src"), vertex("dst", "dst"), "weight"), dims)
 
 
-def _contract(alphas: Sequence[float], nodes: DataFrame, links: DataFrame, dims: int) -> AttributedGraph:
-    """The graph in which every ``community`` of ``nodes`` is one vertex."""
+def contract(graph: AttributedGraph, places: DataFrame) -> AttributedGraph:
+    """The graph in which every ``community`` of ``places`` is one vertex."""
+    sums = (F.sum(name).alias(name) for name in ("size", "own_likeness"))
+    vector = vectors.fixed_sum("vector", graph.dims).alias("vector")
+    nodes = graph.nodes.join(places, "id").groupBy("community").agg(F.min("least").alias("least"), *sums, vector)
+    links = _summed(_relinked(graph.links, places))
+    return _stored(graph.alphas, nodes.withColumnRenamed("community", "id"), links, graph.dims)
+
+
+def level_scores(graph: AttributedGraph) -> list[Row]:
+    """For each alpha, how well the vertices of a contracted graph divide the members.
+
+    The scores are those of :func:`millrace.operators.graph.modularity.composite_modularity`, up to the vectors' grid.
+    """
+    scores = graph.nodes.groupBy(F.col("id") % len(graph.alphas)).agg(
+        F.expr(
+            """struct(
+                count(*) AS n_communities,
+                try_divide(sum(inner_degree) - try_divide(sum(pow(degree, 2)), sum(degree)), sum(degree)) AS modularity,
+                avg((self_likeness - own_likeness) / size) AS cohesion
+            ) AS scores"""
+        )
+    )
+    composite = F.col("scores").withField("composite", F.expr("scores.modularity + scores.cohesion"))
+    found = dict(scores.withColumn("scores", composite).collect())
+    return [found.get(number, _NO_SCORES) for number in range(len(graph.alphas))]
+
+
+def _is_better(first: Row, second: Row) -> bool:
+    """Levels with equally many communities are the same division, whatever the rounding of their scores."""
+    return first.n_communities > second.n_communities and (first.composite or 0) > (second.composite or 0)
+
+
+def _relinked(links: DataFrame, places: DataFrame) -> DataFrame:
     for end in "src", "dst":
-        links = attach(links, nodes.selectExpr("alpha", f"id AS {end}", f"community AS {end}_home"), ["alpha", end])
-    weights = links.groupBy("alpha", "src_home", "dst_home").sum("weight")
-    links = materialize(weights.toDF("alpha", "src", "dst", "weight"))
-    degrees = links.groupBy("alpha", "src").sum("weight").toDF(*VERTEX, "degree")
-    merged = nodes.groupBy("alpha", "community").agg(F.sum("size"), vectors.fixed_sum("vector", dims))
-    described = merged.toDF(*VERTEX, "size", "vector").join(degrees, VERTEX, "left").fillna({"degree": 0})
-    derived = {"signature": signature("vector", dims), "self_likeness": vectors.dot("vector", "vector")}
-    nodes, whole = materialize_observed(described.withColumns(derived), volume=F.sum("degree"))
-    return AttributedGraph(alphas, nodes, links, (whole["volume"] or 0) // len(alphas), dims)
+        links = links.join(places.selectExpr(f"id AS {end}", f"community AS new_{end}"), end)
+    return links.selectExpr("new_src AS src", "new_dst AS dst", "weight")
+
+
+def _summed(links: DataFrame) -> DataFrame:
+    return links.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
+def _stored(alphas: Sequence[float], nodes: DataFrame, links: DataFrame, dims: int) -> AttributedGraph:
+    links = materialize(links)
+    sums = F.sum("weight").alias("degree"), F.expr("sum(IF(src = dst, weight, 0)) AS inner_degree")
+    described = nodes.join(links.groupBy(F.col("src").alias("id")).agg(*sums), "id", "left").fillna(0)
+    nodes, whole = materialize_observed(
+        described.withColumn("self_likeness", vectors.fixed_dot("vector", "vector", dims)),
+        counts=per_graph(alphas, "1"),
+        sizes=per_graph(alphas, "size"),
+        volumes=per_graph(alphas, "degree"),
+    )
+    return AttributedGraph(alphas, nodes, links, list(whole["counts"]), whole["sizes"][0], whole["volumes"][0], dims)
+
+
+def _labels(communities: DataFrame, n_graphs: int) -> DataFrame:
+    """Number the ``final`` communities of one graph after those of another, by their least members."""
+    ordered = communities.selectExpr("id AS final", f"id % {n_graphs} AS graph", "least")
+    return with_row_numbers(ordered, ["graph", "least"], "label").select("final", "label")

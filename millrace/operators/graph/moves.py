@@ -4,9 +4,12 @@ A vertex's score for a community is what it would gain by joining it after first
 the change in modularity, plus ``1 - alpha`` times its mean similarity to the members divided by the number of
 communities in the whole graph. Staying is scored as joining home again, and a vertex moves only for a better score.
 
-A sweep is a few joins and aggregates, the same at every size. A vertex is offered its neighbours' communities and
-that of a stranger with similar attributes, who may be anywhere in the graph. Several values of ``alpha`` are swept
-together, as a column.
+The search is a delta iteration, the same at every size. A sweep scores only the active vertices: those that have
+just moved or were held back, and those linked to a vertex that moved elsewhere (Ozaki et al., 2016). The totals of the
+communities are never summed from their members again; each move takes from one total and adds to another.
+
+A vertex is offered the communities of the vertices that it is linked to. Besides its neighbours these are a few
+lookalikes, at weight 0, who may be anywhere in the graph. Links are not bucketed, so that Spark can split a hub's.
 """
 
 from __future__ import annotations
@@ -25,23 +28,29 @@ from millrace.functions import vectors
 from millrace.functions.arrow import to_matrix
 from millrace.functions.scalars import TOLERANCE
 from millrace.operators.joins import attach
-from millrace.runtime import materialize_observed, release
+from millrace.runtime import concurrently, materialize, materialize_observed, release
 
-VERTEX = ["alpha", "id"]
+# By default a graph has settled when no more than this share of its members move in a sweep.
+SETTLED_SHARE = 0.05
 
+_SEED_SHARE = 0.15
 _SIGNATURE_BITS = 24
-# Successive sweeps compare this many bits of the vertices' signatures, from close matches to loose ones.
-_MATCHED_BITS = (24, 16, 12, 8, 4)
+# A vertex has one lookalike for each of these numbers of agreeing signature bits, from close matches to loose ones.
+_MATCHED_BITS = (24, 16, 12, 12, 8, 4)
 
 
 @dataclass(frozen=True)
 class AttributedGraph:
     """One weighted graph for each of the ``alphas``, whose vertices stand for one or more members.
 
+    The graphs share their tables: the remainder of an id by the number of alphas says to which of them it belongs.
+
     Attributes:
-        nodes: ``alpha``, ``id``, ``size``, ``degree``, the members' summed unit ``vector``, its :func:`signature`
-            and its squared length, ``self_likeness``.
-        links: ``alpha``, ``src``, ``dst`` and ``weight``, in both directions; a loop holds twice its weight.
+        nodes: ``id``, ``size``, ``degree``, the members' summed unit ``vector`` and its squared length,
+            ``self_likeness``.
+        links: ``src``, ``dst`` and ``weight``, in both directions; a loop holds twice its weight.
+        n_vertices: the number of vertices for each alpha.
+        n_members: the sum of all sizes in one graph.
         volume: the sum of all degrees in one graph.
         dims: the length of the vectors.
     """
@@ -49,11 +58,182 @@ class AttributedGraph:
     alphas: Sequence[float]
     nodes: DataFrame
     links: DataFrame
+    n_vertices: Sequence[int]
+    n_members: int
     volume: int
     dims: int
 
+    @functools.cached_property
+    def amounts(self) -> DataFrame:
+        """What each vertex adds to the totals of its community."""
+        return self.nodes.selectExpr("id", "size", "degree", _needed_vector(self), "self_likeness")
+
+
+@dataclass(frozen=True)
+class Search:
+    """The state between two sweeps.
 
-def signature(vector: str, dims: int) -> Column:
+    Attributes:
+        links: those of the graph that can affect a move, and those to lookalikes.
+        places: every ``id`` with its ``community``, and whether it ``is_active``.
+        totals: every community's ``id``, ``size``, ``degree`` and ``vector``; no vector where alpha is 1.
+        n_communities: their number, for each alpha.
+        directions: for each alpha, 1 if the next sweep allows moves to larger communities, -1 if it allows moves to
+            smaller ones, and 0 once the graph has settled.
+    """
+
+    graph: AttributedGraph
+    links: DataFrame
+    places: DataFrame
+    totals: DataFrame
+    n_communities: Sequence[int]
+    directions: Sequence[int]
+    n_sweeps: int = 0
+
+    @classmethod
+    def start(cls, graph: AttributedGraph) -> Search:
+        """The state in which every vertex is alone and active."""
+        edges = graph.links.where(f"src != dst AND {_of_graph('src', graph.alphas)} > 0")
+        links = materialize(edges.union(_lookalikes(graph)))
+        places = graph.nodes.selectExpr("id", "id AS community", "true AS is_active")
+        return cls(graph, links, places, graph.amounts.drop("self_likeness"), graph.n_vertices, [1] * len(graph.alphas))
+
+    def sweep(self, tolerance: float = 0.0) -> Search:
+        """Move all active vertices at once, and store what follows from their moves.
+
+        Moves go to larger communities until at most the share ``tolerance`` of the members take part in one. The
+        vertices that were held back then get one last sweep in the other direction.
+        """
+        alphas = self.graph.alphas
+        moved, held = per_graph(alphas, "IF(community = home, 0, size)"), per_graph(alphas, "int(is_held)")
+        wishes, found = materialize_observed(self._wishes(), moved=moved, held=held)
+
+        def next_direction(direction: int, n_moved: int, n_held: int) -> int:
+            if direction <= 0 or not n_moved + n_held:
+                return 0
+            return 1 if n_moved > tolerance * self.graph.n_members or not self.n_sweeps else -min(n_held, 1)
+
+        directions = list(map(next_direction, self.directions, found["moved"], found["held"]))
+        moves = wishes.where("community != home").drop("size")
+        (places, _), (totals, found) = concurrently(
+            wishes.sparkSession,
+            lambda update: materialize_observed(update(), rows=per_graph(alphas, "1")),
+            [lambda: self._places(wishes, moves), lambda: self._totals(moves)],
+        )
+        release(wishes)
+        return Search(self.graph, self.links, places, totals, list(found["rows"]), directions, self.n_sweeps + 1)
+
+    def _wishes(self) -> DataFrame:
+        """The vertices for which some offer beats their ``home``, with the ``community`` that they are allowed to take.
+
+        Ties go to staying and otherwise to the least draw, through a negligible bonus on the score.
+        """
+        active = self.places.where(f"is_active AND {_of_graph('id', self.directions)} != 0")
+        active = active.selectExpr("id", "community AS home")
+        linked = self.links.withColumnRenamed("src", "id").join(active, "id")
+        reached = linked.join(self.places.selectExpr("id AS dst", "community AS target"), "dst")
+        # The community that a vertex founded lives on if others have joined it, and the vertex may return there.
+        own = active.selectExpr("id", "home", "explode(array(home, id)) AS target", "0L AS weight")
+        offers = own.union(reached.select("id", "home", "target", "weight")).groupBy("id", "home", "target")
+        targets = self.totals.toDF("target", "target_size", "target_degree", "target_vector")
+        homes = self.totals.selectExpr("id AS home", "size AS home_size")
+        options = offers.agg(F.expr("sum(weight) AS weight")).join(targets, "target").join(homes, "home")
+        options = options.join(self.graph.amounts, "id")
+
+        likeness = F.coalesce(vectors.fixed_dot("vector", "target_vector", self.graph.dims), F.lit(0.0))
+        preference = f"IF(target = home, 2, 1 - {_draw('target', self.graph)})"
+        merit = f"score + {preference} * (abs(score) * {TOLERANCE!r} + 1e-300) AS merit"
+        scored = options.select("*", likeness.alias("likeness"))
+        mover = "id", "size", "home"
+        scored = scored.selectExpr(*mover, "target", f"{self._is_allowed()} AS is_allowed", self._score(), merit)
+        chosen = scored.groupBy(*mover).agg(
+            F.expr("max_by(target, IF(is_allowed, merit, NULL)) AS community"),
+            F.expr("max_by(target, merit) AS favorite"),
+        )
+        return chosen.where("favorite != home").selectExpr(*mover, "community", "favorite != community AS is_held")
+
+    def _is_allowed(self) -> str:
+        """Whether a move follows the sweep's one direction, so that two vertices never swap places.
+
+        At first all communities are alike, and a vertex would mostly follow one that leaves at the same time. So in
+        the first sweep a few random seeds stay, and only they can be joined.
+        """
+        target, home = _draw("target", self.graph), _draw("home", self.graph)
+        if not self.n_sweeps:
+            return f"target = home OR ({target} < {_SEED_SHARE} AND {home} >= {_SEED_SHARE})"
+        growth = f"IF(target_size = home_size, {home} - {target}, target_size - home_size)"
+        return f"{growth} * {_of_graph('id', self.directions)} >= 0"
+
+    def _score(self) -> str:
+        volume, alpha = float(max(self.graph.volume, 1)), _of_graph("id", self.graph.alphas)
+        others_degree = "target_degree - IF(target = home, degree, 0)"
+        structural = f"(weight - degree / {volume!r}D * ({others_degree})) * {2 / volume!r}D"
+        staying = "greatest(try_divide(likeness - self_likeness, target_size - size), 0D)"
+        similarity = f"IF(target = home, {staying}, likeness / target_size) / {_of_graph('id', self.n_communities)}"
+        return f"{alpha} * {structural} + (1 - {alpha}) * {similarity} AS score"
+
+    def _places(self, wishes: DataFrame, moves: DataFrame) -> DataFrame:
+        """Apply the moves, and wake every vertex that is linked to one that has moved to some other community."""
+        heard = self.links.join(moves.selectExpr("id AS dst", "community AS heard"), "dst")
+        news = wishes.selectExpr("id", "community AS chosen", "NULL AS heard")
+        news = news.union(heard.selectExpr("src", "NULL", "heard"))
+        merged = self.places.drop("is_active").unionByName(news, allowMissingColumns=True).groupBy("id")
+        community = "coalesce(max(chosen), max(community))"
+        is_woken = f"coalesce(min(heard) != {community} OR max(heard) != {community}, false)"
+        return merged.agg(F.expr(f"{community} AS community"), F.expr(f"count(chosen) > 0 OR {is_woken} AS is_active"))
+
+    def _totals(self, moves: DataFrame) -> DataFrame:
+        ends = moves.join(self.graph.amounts, "id").selectExpr("*", "explode(array(1, -1)) AS sign")
+        changes = ends.selectExpr("IF(sign > 0, community, home)", "size", "degree", "vector", "sign")
+        components = ", ".join(f"sum(sign * get(vector, {i}))" for i in range(self.graph.dims))
+        sums = "sum(sign * size) AS size", "sum(sign * degree) AS degree", f"array({components}) AS vector"
+        totals = self.totals.selectExpr("*", "1 AS sign").union(changes).groupBy("id").agg(*map(F.expr, sums))
+        return totals.where("size > 0").selectExpr("id", "size", "degree", _needed_vector(self.graph))
+
+
+def local_moves(graph: AttributedGraph, max_sweeps: int = 15, tolerance: float = SETTLED_SHARE) -> DataFrame:
+    """Each ``id`` with the ``community`` that it has moved to from being alone."""
+    search = Search.start(graph)
+    while any(search.directions) and search.n_sweeps < max_sweeps:
+        earlier, search = search, search.sweep(tolerance)
+        release(earlier.places, earlier.totals)
+    release(search.links, search.totals)
+    return search.places.drop("is_active")
+
+
+def per_graph(alphas: Sequence[float], amount: str) -> Column:
+    """An aggregate: for each alpha, the sum of a whole ``amount`` over the rows whose ``id`` is in its graph."""
+    sums = (f"coalesce(sum(IF(id % {len(alphas)} = {i}, {amount}, 0)), 0)" for i in range(len(alphas)))
+    return F.expr(f"array({', '.join(sums)})")
+
+
+def _of_graph(vertex: str, values: Sequence[float]) -> str:
+    """Of one value per alpha, that of a vertex's graph. All sweeps share generated code, whatever the values are."""
+    return f"array({', '.join(f'{float(value)!r}D' for value in values)})[int({vertex} % {len(values)})]"
+
+
+def _draw(vertex: str, graph: AttributedGraph) -> str:
+    """A fixed random number from 0 to 1 that does not depend on which other alphas are searched."""
+    return f"(xxhash64({vertex} div {len(graph.alphas)}) / {2.0**64!r}D + 0.5D)"
+
+
+def _needed_vector(graph: AttributedGraph) -> str:
+    return f"IF({_of_graph('id', graph.alphas)} < 1, vector, NULL) AS vector"
+
+
+def _lookalikes(graph: AttributedGraph) -> DataFrame:
+    """Links of weight 0 from each vertex to the one with the least draw among those that share some signature bits."""
+    rng = random.Random(0)
+    masks = [sum(1 << bit for bit in rng.sample(range(_SIGNATURE_BITS), n_bits)) for n_bits in _MATCHED_BITS]
+    comparable = graph.nodes.where(f"{_of_graph('id', graph.alphas)} < 1 AND self_likeness > 0")
+    signed = comparable.select("id", _signature("vector", graph.dims).alias("signature"))
+    buckets = f"posexplode(array({', '.join(f'signature & {mask}' for mask in masks)})) AS (band, bits)"
+    hashed, bucket = signed.selectExpr("id", f"id % {len(graph.alphas)} AS graph", buckets), ["graph", "band", "bits"]
+    hosts = hashed.groupBy(*bucket).agg(F.expr(f"min_by(id, xxhash64(id div {len(graph.alphas)})) AS host"))
+    return attach(hashed, hosts, bucket).where("id != host").selectExpr("id AS src", "host AS dst", "0L AS weight")
+
+
+def _signature(vector: str, dims: int) -> Column:
     """Random-hyperplane bits: the smaller the angle between two vectors, the more of their bits agree."""
     planes = np.random.default_rng(0).normal(size=(dims, _SIGNATURE_BITS))
 
@@ -61,83 +241,3 @@ def signature(vector: str, dims: int) -> Column:
         return pa.array((to_matrix(cells) @ planes > 0) @ (1 << np.arange(_SIGNATURE_BITS)))
 
     return F.arrow_udf(bits, "long")(vector)
-
-
-def local_moves(graph: AttributedGraph, max_sweeps: int = 15) -> DataFrame:
-    """Each ``alpha`` and ``id`` with the ``community`` that it has moved to from being alone."""
-    state, alphas, settled, holds_settled = singletons(graph), list(graph.alphas), [], False
-    for number in range(max_sweeps):
-        moved, restless = sweep(graph, state, alphas, number)
-        if not holds_settled:
-            release(state)
-        state, holds_settled, alphas = moved, len(restless) < len(alphas), restless
-        if holds_settled:
-            settled.append(state.where(~F.col("alpha").isin(alphas)))
-        if not alphas:
-            break
-    unsettled = state.where(F.col("alpha").isin(alphas))
-    return functools.reduce(DataFrame.union, settled, unsettled).select(*VERTEX, "community")
-
-
-def singletons(graph: AttributedGraph) -> DataFrame:
-    """The state in which every vertex is alone. It holds no vectors, since every sweep rewrites it."""
-    return graph.nodes.selectExpr(*VERTEX, "signature", "id AS community")
-
-
-def sweep(graph: AttributedGraph, state: DataFrame, alphas: list[float], number: int) -> tuple[DataFrame, list[float]]:
-    """Move all vertices at once. Returns the stored new state, and the alphas for which some option beat staying.
-
-    Each sweep ranks the communities at random and allows only moves down that ranking, so that two vertices
-    never swap places. Ties go to staying, and otherwise to a random target, through a negligible bonus on the score.
-    """
-    state = state.where(F.col("alpha").isin(alphas))
-    placed = graph.nodes.join(state.select(*VERTEX, "community"), VERTEX)
-    sums = F.sum("size"), F.sum("degree"), vectors.fixed_sum("vector", graph.dims)
-    totals = placed.groupBy("alpha", "community").agg(*sums)
-    totals, found = materialize_observed(
-        totals.toDF("alpha", "target", "target_size", "target_degree", "target_vector"),
-        counts=F.array(*(F.count_if(F.col("alpha") == alpha) for alpha in alphas)),
-    )
-    n_communities = F.map_from_arrays(F.lit(alphas), F.lit(list(found["counts"])))[F.col("alpha")]
-    options = _offers(graph.links, state, number).join(totals, ["alpha", "target"]).join(placed, VERTEX)
-    scored = options.withColumn("likeness", vectors.fixed_dot("vector", "target_vector", graph.dims))
-
-    draw, home_draw = (_rank(number, community) for community in ("target", "community"))
-    bonus = f"IF(target = community, 2, {draw} / {2.0**63!r}D) * (abs(score) * {TOLERANCE!r} + 1e-300)"
-    ranked = scored.withColumn("score", _score(graph, n_communities)).withColumn("merit", F.expr(f"score + {bonus}"))
-    chosen = ranked.groupBy(*VERTEX, "signature").agg(
-        F.expr(f"max_by(target, IF({draw} <= {home_draw}, merit, NULL)) AS community"),
-        F.expr("max_by(target != community, merit) AS restless"),
-    )
-    moved, found = materialize_observed(chosen, alphas=F.expr("collect_set(IF(restless, alpha, NULL))"))
-    release(totals)
-    return moved, sorted(found["alphas"])
-
-
-def _rank(number: int, community: str) -> str:
-    """A community's random rank in a sweep. The number is given as text so that all sweeps share generated code."""
-    return f"xxhash64('{number}', {community})"
-
-
-def _offers(links: DataFrame, state: DataFrame, number: int) -> DataFrame:
-    """The ``target`` communities that each vertex may choose, its own included, with its edges' ``weight`` to them."""
-    neighbors = links.where("src != dst").join(state.selectExpr("alpha", "id AS dst", "community"), ["alpha", "dst"])
-    bits = random.Random(number).sample(range(_SIGNATURE_BITS), _MATCHED_BITS[number % len(_MATCHED_BITS)])
-    bucket = f"signature & {sum(1 << bit for bit in bits)} AS bucket"
-    hashed = state.where("alpha < 1").selectExpr(*VERTEX, "community", bucket)
-    hosts = hashed.groupBy("alpha", "bucket").agg(F.expr(f"min_by(community, {_rank(number, 'community')}) AS host"))
-    offers = (
-        state.selectExpr(*VERTEX, "community AS target", "0L AS weight")
-        .union(neighbors.selectExpr("alpha", "src", "community", "weight"))
-        .union(attach(hashed, hosts, ["alpha", "bucket"]).selectExpr(*VERTEX, "host", "0L"))
-    )
-    return offers.groupBy(*VERTEX, "target").agg(F.sum("weight").alias("weight"))
-
-
-def _score(graph: AttributedGraph, n_communities: Column) -> Column:
-    volume = float(max(graph.volume, 1))
-    others_degree = "target_degree - IF(target = community, degree, 0)"
-    structural = f"(weight - degree / {volume!r}D * ({others_degree})) * {2 / volume!r}D"
-    staying = "greatest(try_divide(likeness - self_likeness, target_size - size), 0D)"
-    similarity = f"IF(target = community, {staying}, likeness / target_size)"
-    return F.expr(f"alpha * {structural}") + F.expr(f"(1 - alpha) * {similarity}") / n_communities

@@ -1,10 +1,11 @@
 import itertools
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from millrace.operators.graph import modularity, moves
-from millrace.operators.graph.communities import find_communities, member_graph
+from millrace.operators.graph.communities import contract, find_communities, member_graph
 from millrace.plans import segments, segments_sql
 from millrace.runtime import small_table
 from tests.support import INF, NAN, assert_matches_sql, assert_rows, lines_in, name_of, run_sql
@@ -77,26 +78,61 @@ def test_equal_traits_meet_across_thousands_of_components_whatever_the_order_and
         assert_rows(find_communities(members, lines, 3, [0.0])[0].members, [(i, i % 3) for i in range(3000)])
 
 
-def test_every_move_has_a_positive_gain_and_ignores_row_order(spark):
+@pytest.fixture(scope="module")
+def random_graph(spark):
     rng = np.random.default_rng(1)
     edges, units = rng.integers(40, size=(90, 2)), rng.normal(size=(40, 3))
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     members = small_table(spark, enumerate(units.tolist()), "id long, vector array<double>")
-    graph = member_graph(members, small_table(spark, edges.tolist(), "src long, dst long"), 3, [0.5])
+    return edges, units, members, small_table(spark, edges.tolist(), "src long, dst long")
+
+
+def test_every_move_has_a_positive_gain_keeps_the_totals_right_and_ignores_row_order(random_graph):
+    edges, units, members, lines = random_graph
+    graph = member_graph(members.selectExpr("*", "id AS number"), lines, 3, [0.5])
 
     def newman(labels):
         return np.mean(np.equal(*labels[edges].T)) - np.sum((np.bincount(labels[edges].ravel()) / edges.size) ** 2)
 
-    state, labels = moves.singletons(graph), np.arange(40)
-    for number in range(3):
-        earlier, state = state, moves.sweep(graph, state, [0.5], number)[0]
-        moved = np.array([row.community for row in state.orderBy("id").collect()])
+    state, labels = moves.Search.start(graph), np.arange(40)
+    for _ in range(3):
+        earlier, state = state, state.sweep()
+        moved = np.array([row.community for row in state.places.orderBy("id").collect()])
         assert (moved != labels).any()
         for vertex in np.flatnonzero(moved != labels):
             structural = newman(np.where(np.arange(40) == vertex, moved, labels)) - newman(labels)
             assert structural + np.mean(units[labels == moved[vertex]] @ units[vertex]) / len(set(labels)) > 0
         labels = moved
-    assert_rows(moves.sweep(graph, earlier.repartition(5), [0.5], 2)[0], state.collect())
+    recounted = contract(graph, state.places.drop("is_active")).nodes
+    assert_rows(state.totals, recounted.select(state.totals.columns).collect())
+    assert_rows(replace(earlier, places=earlier.places.repartition(5)).sweep().places, state.places.collect())
+
+
+def test_only_vertices_near_a_change_are_scored_again(spark):
+    """Of many triangles, only the first has an active vertex."""
+    triangles = [(first + i, first + (i + 1) % 3) for first in range(0, 60, 3) for i in range(3)]
+    members = spark.range(60).selectExpr("id", "id AS number", "array(1D) AS vector")
+    start = moves.Search.start(member_graph(members, small_table(spark, triangles, "src long, dst long"), 1, [1.0]))
+    state = replace(start, places=start.places.selectExpr("id", "community", "id < 3 AS is_active"), n_sweeps=1).sweep()
+    stirred = state.places.where("is_active OR id != community").collect()
+    assert sorted(row.id for row in stirred) == [0, 1, 2]
+    assert state.n_communities == [58] and state.sweep().directions == [0]
+
+
+def test_levels_are_scored_as_on_the_original_graph_and_alphas_do_not_affect_each_other(random_graph):
+    _, _, members, lines = random_graph
+    found, _ = find_communities(members, lines, 3, [0.5, 0.0], max_sweeps=2)
+    scores = modularity.composite_modularity(members.join(found.members, "id"), lines, 3)
+    reported = found.levels.where("is_kept").drop("alpha", "level", "is_kept")
+    assert_rows(reported, scores.select(reported.columns).collect(), tolerance=1e-5)
+    assert_rows(find_communities(members, lines, 3, [0.5], max_sweeps=2)[0].members, found.members.collect())
+
+
+def test_a_graph_without_members_has_no_communities(random_graph):
+    _, _, members, lines = random_graph
+    [found] = find_communities(members.where("id < 0"), lines, 3, [0.5])
+    assert found.members.count() == 0
+    assert_rows(found.levels.select("level", "n_communities", "is_kept"), [(1, 0, False), (2, 0, True)])
 
 
 def test_profiles_in_several_files_are_numbered_without_their_headers(spark, tmp_path):
