@@ -1,42 +1,29 @@
 """Serving a search log to advertisers with limited budgets.
 
-Every decision depends on what was spent before it, so the log can only be split where no advertiser is
-shared: by market, and within a busy market by independent submarket. Spark sorts each part's bids and
-queries, spilling as needed, and a task streams through them holding nothing but that part's bids. All policies
-are served in that one pass.
+Every decision depends on what was spent before it, so the log is first split where no advertiser is shared: by
+market, and within a busy market by independent submarket. A task then serves each such part in order. Under the
+greedy policy a part that is too large for that is decided by joins; see :mod:`millrace.operators.epochs`.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.arrow import runs, to_numpy
 from millrace.functions.scalars import cents
+from millrace.operators.auctioneer import ADVERTISER, KEYWORD, PART, POLICIES, as_events, serve_in_order
+from millrace.operators.epochs import GreedyEpochs
 from millrace.operators.graph.components import connected_components
 from millrace.operators.joins import attach
 from millrace.operators.ordering import keep_first, keep_last, with_running_total
-from millrace.runtime import materialize, spread
+from millrace.runtime import materialize, materialize_counted
 
-ADVERTISER = ["market_id", "advertiser_id"]
-KEYWORD = ["market_id", "keyword"]
 # Markets with more queries than this are split into their submarkets.
 BUSY_MARKET_QUERIES = 500_000
-_UNIT = ["market_id", "part"]
-
-# How each policy scores a bid from the bid, the advertiser's spend so far and its budget. No score rises
-# with the spend. 'msvv' is the rule of Mehta, Saberi, Vazirani and Vazirani (2007).
-POLICIES: dict[str, Callable[[int, int, int], float]] = {
-    "greedy": lambda bid, spent, budget: bid,
-    "balance": lambda bid, spent, budget: budget - spent,
-    "msvv": lambda bid, spent, budget: bid * (1 - math.exp(spent / budget - 1)),
-}
+# Under the greedy policy no task serves more queries of one part than this.
+MAX_TASK_QUERIES = 4_000_000
 
 
 def check_policy(policy: str) -> str:
@@ -75,34 +62,46 @@ def with_submarkets(bids: DataFrame) -> DataFrame:
 
 
 def allocate(
-    queries: DataFrame, bids: DataFrame, policies: Sequence[str], busy_queries: int = BUSY_MARKET_QUERIES
+    queries: DataFrame,
+    bids: DataFrame,
+    policies: Sequence[str],
+    busy_queries: int = BUSY_MARKET_QUERIES,
+    task_queries: int = MAX_TASK_QUERIES,
 ) -> DataFrame:
     """Per ``policy`` and query: ``seq``, ``market_id``, the winning ``advertiser_id`` and its ``price_cents``.
 
     The best-scoring bid that its advertiser can still pay wins, the earliest line on a tie. A query that
     nobody can pay for has a null advertiser and costs 0. ``bids`` comes from :func:`valid_bids`; with a
-    ``spent_cents`` column it continues from earlier spending.
+    ``spent_cents`` column it continues from earlier spending. The two sizes divide the work and change no decision.
     """
     names = [check_policy(policy) for policy in policies]
     if "spent_cents" not in bids.columns:
         bids = bids.withColumn("spent_cents", F.lit(0))
     # A repeat of a bid never wins against its first line.
     bids = keep_first(bids, [*ADVERTISER, "keyword", "bid_cents"], "line_no")
-    terms = "array(line_no, advertiser_id, bid_cents, budget_cents, spent_cents) AS bid"
-    events = bids.selectExpr(*KEYWORD, terms).unionByName(queries.select(*KEYWORD, "seq"), allowMissingColumns=True)
-    parted = _with_parts(events, queries, bids, busy_queries)
-    # Bids have no seq, and so sort before their part's queries.
-    in_order = spread(parted, *_UNIT).sortWithinPartitions(*_UNIT, "seq")
-    schema = "policy string, seq long, market_id long, advertiser_id long, price_cents long"
-    return in_order.mapInArrow(lambda batches: _serve(batches, names), schema)
+    events = as_events(bids, queries, KEYWORD)
+    busy = queries.groupBy("market_id").count().where(F.col("count") > min(busy_queries, task_queries))
+    if busy.isEmpty():
+        return serve_in_order(events.withColumn("part", F.lit(0)), names)
+    parted = _with_parts(events, queries, bids, materialize(busy), min(busy_queries, task_queries))
+    return _serve_crowded_in_epochs(parted, names, task_queries) if "greedy" in names else serve_in_order(parted, names)
+
 
+def _serve_crowded_in_epochs(events: DataFrame, policies: Sequence[str], task_queries: int) -> DataFrame:
+    sizes = events.where("part >= 0 AND seq IS NOT NULL").groupBy(*PART).count()
+    crowded, n_crowded = materialize_counted(sizes.where(F.col("count") > task_queries))
+    if not n_crowded:
+        return serve_in_order(events, policies)
+    hot, others = events.join(crowded, PART, "left_semi"), [policy for policy in policies if policy != "greedy"]
+    by_joins = GreedyEpochs.run(hot, task_queries).decisions().withColumn("policy", F.lit("greedy"))
+    decisions = serve_in_order(events.join(crowded, PART, "left_anti"), policies).unionByName(by_joins)
+    return decisions.union(serve_in_order(hot, others)) if others else decisions
 
-def _with_parts(events: DataFrame, queries: DataFrame, bids: DataFrame, busy_queries: int) -> DataFrame:
+
+def _with_parts(
+    events: DataFrame, queries: DataFrame, bids: DataFrame, busy: DataFrame, busy_queries: int
+) -> DataFrame:
     """Add ``part``. A busy market is split by submarket, and its queries that nobody can win are scattered."""
-    busy = queries.groupBy("market_id").count().where(F.col("count") > busy_queries)
-    if busy.isEmpty():
-        return events.withColumn("part", F.lit(0))
-    busy = materialize(busy)
     queries, bids = (table.join(busy, "market_id", "left_semi") for table in (queries, bids))
     keywords = materialize(
         with_submarkets(bids.where("bid_cents <= budget_cents - spent_cents"))
@@ -127,54 +126,3 @@ def _sold_out(queries: DataFrame, keywords: DataFrame, stretch: int) -> DataFram
     )
     counted = with_running_total(stretches, "n_queries", ["stretch"], "so_far", KEYWORD).join(keywords, KEYWORD)
     return counted.where("so_far >= most_wins").groupBy(*KEYWORD).agg(F.min("last_seq").alias("last_seq"))
-
-
-class _Auctioneer:
-    """One part's bids, as a heap per keyword, and its advertisers' spending.
-
-    A heap entry keeps the score that it had when it was last looked at. Scores only fall, so the top entry
-    wins if its score is still right, and otherwise sinks.
-    """
-
-    def __init__(self, policy: str):
-        self._score = POLICIES[policy]
-        self._heaps: dict[str, list] = defaultdict(list)
-        self._spent: dict[int, int] = {}
-
-    def add_bid(self, keyword: str, line_no: int, advertiser: int, bid: int, budget: int, spent: int) -> None:
-        if bid <= budget - spent:
-            self._spent[advertiser] = spent
-            heapq.heappush(self._heaps[keyword], (-self._score(bid, spent, budget), line_no, advertiser, bid, budget))
-
-    def serve(self, keyword: str | None) -> tuple[int | None, int]:
-        heap = self._heaps.get(keyword)
-        while heap:
-            recorded, line_no, advertiser, bid, budget = heap[0]
-            spent = self._spent[advertiser]
-            if bid > budget - spent:
-                heapq.heappop(heap)
-            elif (current := -self._score(bid, spent, budget)) != recorded:
-                heapq.heapreplace(heap, (current, line_no, advertiser, bid, budget))
-            else:
-                self._spent[advertiser] = spent + bid
-                return advertiser, bid
-        return None, 0
-
-
-def _serve(batches: Iterator[pa.RecordBatch], policies: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    current, auctioneers = None, []
-    for batch in batches:
-        outcomes = [[] for _ in policies]
-        for unit, rows in runs(batch, _UNIT):
-            if unit != current:
-                current, auctioneers = unit, [_Auctioneer(policy) for policy in policies]
-            keywords, bids = to_numpy(rows["keyword"]).tolist(), rows["bid"][: rows["seq"].null_count].to_pylist()
-            for auctioneer, decided in zip(auctioneers, outcomes):
-                for keyword, terms in zip(keywords, bids):
-                    auctioneer.add_bid(keyword, *terms)
-                decided.extend(map(auctioneer.serve, keywords[len(bids) :]))
-        served = batch.select(["seq", "market_id"]).drop_null()
-        for policy, decided in zip(policies, filter(None, outcomes)):
-            winners, prices = (pa.array(values, pa.int64()) for values in zip(*decided))
-            named = served.add_column(0, "policy", pa.repeat(policy, len(served)))
-            yield named.append_column("advertiser_id", winners).append_column("price_cents", prices)

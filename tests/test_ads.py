@@ -5,6 +5,8 @@ import random
 import pytest
 
 from millrace.operators import allocation
+from millrace.operators.auctioneer import KEYWORD, as_events
+from millrace.operators.epochs import GreedyEpochs
 from millrace.plans import ads, ads_sql
 from millrace.sources.delimited import read_delimited_in_order
 from millrace.sources.tables import load
@@ -87,6 +89,46 @@ def test_splitting_busy_markets_changes_nothing(spark, request, tables):
     assert_rows(decisions, [(policy, *row) for policy in ALLOCATIONS for row in serve_one_by_one(folder, policy)[0]])
 
 
+def connected_market(make_tables, seed, n_queries, budgets):
+    """One market in which every advertiser bids on a common keyword and on some of twenty others."""
+    rng, keywords = random.Random(seed), [f"k{n}" for n in range(20)]
+    bids = [
+        (1, advertiser, keyword, rng.randint(1, 9) / 10, budget)
+        for advertiser, budget in enumerate(budgets)
+        for keyword in ["common", *rng.choices(keywords, k=4)]
+    ]
+    queries = [(3 * seq, 1, rng.choice([*keywords, None, *["common"] * 10])) for seq in range(n_queries)]
+    return make_tables(ad_bids=[(line_no, *bid) for line_no, bid in enumerate(bids)], ad_queries=queries)
+
+
+def run_epochs(spark, tables, task_queries):
+    bids = allocation.valid_bids(load(spark, tables, "ad_bids")).selectExpr("*", "0 AS spent_cents")
+    events = as_events(bids, load(spark, tables, "ad_queries"), KEYWORD)
+    return GreedyEpochs.run(events.selectExpr("*", "0 AS part"), task_queries)
+
+
+def test_a_hot_connected_market_is_mostly_decided_by_joins_in_many_tasks(spark, make_tables, many_partitions):
+    tables = connected_market(make_tables, 1, 30_000, [1e6] * 12 + [30.0, 200.0, 500.0, 900.0])
+    epochs = run_epochs(spark, tables, task_queries=1500)
+    assert_rows(epochs.decisions(), serve_one_by_one(tables, "greedy")[0])
+    in_order = [served.count() for served in epochs.served]
+    assert 0 < max(in_order) <= 1500 and sum(in_order) <= 6000
+    assert epochs.decisions().selectExpr("spark_partition_id()").distinct().count() >= 8
+
+
+def test_epochs_equal_serving_one_by_one_while_budgets_run_out_all_the_time(spark, make_tables):
+    tables = connected_market(make_tables, 2, 1500, [0.3 * n for n in range(60)])
+    epochs = run_epochs(spark, tables, task_queries=500)
+    assert len(epochs.served) > 1
+    assert_rows(epochs.decisions(), serve_one_by_one(tables, "greedy")[0])
+
+
+def test_crowded_parts_of_several_markets_go_through_epochs_beside_the_other_policies(spark, odd):
+    bids = allocation.valid_bids(load(spark, odd, "ad_bids"))
+    decisions = allocation.allocate(load(spark, odd, "ad_queries"), bids, list(ALLOCATIONS), task_queries=9)
+    assert_rows(decisions, [(policy, *row) for policy in ALLOCATIONS for row in serve_one_by_one(odd, policy)[0]])
+
+
 def test_revenue_report_covers_the_markets_of_both_tables(spark, odd):
     expected = []
     for policy in ALLOCATIONS:
