@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from millrace.runtime import collect_bounded
+from millrace.operators.bands import earlier_in_band
+from millrace.operators.graph.pointers import follow
+from millrace.operators.joins import attach
+from millrace.runtime import collect_bounded, materialize
 
 # Every merged level becomes a term of a model, so factors with more levels than this are a mistake.
 MAX_LEVELS = 100_000
@@ -39,22 +42,25 @@ def level_rates(df: DataFrame, factors: Sequence[str], target: str) -> DataFrame
 def merge_similar_levels(rates: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Add ``merged_level``: the label of the last earlier level whose rate is within ``tolerance``, else its own.
 
-    Labels pass along chains, so each factor's levels are walked in order. The walk sees one counted row
-    per level, never the data, and compares the rates as exact fractions.
+    A band join finds that level, comparing the rates as exact fractions. Labels then pass along the chains by pointer
+    jumping, so a factor may have any number of levels.
     """
-    limit = Fraction(str(tolerance))
+    levels = materialize(_with_parents(rates, tolerance))
+    ends = follow(levels.selectExpr("place AS id", "parent AS next")).selectExpr("id AS place", "end")
+    labels = levels.where("parent IS NULL").selectExpr("place AS end", "level AS merged_level")
+    return attach(levels.join(ends, "place"), labels, "end").select(*rates.columns, "merged_level")
 
-    def merge(levels: pa.Table) -> pa.Table:
-        levels = levels.sort_by([("number", "ascending"), ("level", "ascending")])
-        labelled: list[tuple[Fraction, str]] = []
-        for level in levels.to_pylist():
-            rate = Fraction(level["successes"], level["n"])
-            similar = (label for earlier, label in reversed(labelled) if abs(rate - earlier) < limit)
-            labelled.append((rate, next(similar, level["level"])))
-        return levels.append_column("merged_level", pa.array([label for _, label in labelled]))
 
-    schema = "factor string, level string, number double, n long, successes long, rate double, merged_level string"
-    return rates.groupBy("factor").applyInArrow(merge, schema)
+def _with_parents(rates: DataFrame, tolerance: float) -> DataFrame:
+    """Add each level's ``place`` in the order of all, and as ``parent`` that of the last earlier one that is alike."""
+    # Two long divisions give 36 places, which tell apart any fractions of counts below 10**17.
+    shifted = f"cast(successes AS decimal(19, 0)) * {10**18}BD"
+    digits = f"({shifted} div n) * {10**18}BD + cast({shifted} % n AS decimal(19, 0)) * {10**18}BD div n AS digits"
+    ordered = rates.orderBy("factor", "number", "level")
+    levels = materialize(ordered.selectExpr("*", "monotonically_increasing_id() AS place", digits))
+    reach = F.expr(f"{math.ceil(Fraction(str(min(tolerance, 2))) * 10**36) - 1}BD")
+    parents = earlier_in_band(levels, ["factor"], "place", "digits", reach, parent=("max", "place"))
+    return levels.drop("digits").join(parents.drop("factor"), "place")
 
 
 @dataclass(frozen=True)
@@ -66,10 +72,11 @@ class LevelMap:
     @classmethod
     def learn(cls, df: DataFrame, factors: Sequence[str], target: str, tolerance: float = 0.05) -> LevelMap:
         """Merge the levels of each factor whose rates of ``target`` are close."""
-        merged = merge_similar_levels(level_rates(df, factors, target), tolerance)
-        groups = {factor: {} for factor in factors}
-        for row in sorted(collect_bounded(merged, MAX_LEVELS, "levels"), key=lambda row: (row.number or 0, row.level)):
-            groups[row.factor].setdefault(row.merged_level, []).append(row.level)
+        levels = _with_parents(level_rates(df, factors, target), tolerance).select("place", "parent", "factor", "level")
+        groups, labels = {factor: {} for factor in factors}, {}
+        for place, parent, factor, level in sorted(collect_bounded(levels, MAX_LEVELS, "levels")):
+            labels[place] = labels.get(parent, level)
+            groups[factor].setdefault(labels[place], []).append(level)
         return cls(groups)
 
     def _is_level(self, factor: str, merged_level: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.scalars import is_finite
+from millrace.operators.bands import band_matches
 from millrace.operators.cleaning import first_problem
 from millrace.operators.models.levels import LevelMap, level_rates, merge_similar_levels
 from millrace.operators.models.linear import gradient_descent
@@ -99,6 +100,15 @@ def study_competition(auctions: DataFrame, train_share: float = 0.6, seed: int =
     return CompetitionStudy(split, {"full": full, "single": single, "reduced": reduced})
 
 
+def comparable_auctions(auctions: DataFrame, width: float = 0.05) -> DataFrame:
+    """Match each complete auction with the earlier ones of its category and currency that opened within ``width``.
+
+    Returns ``line_no``, ``n_matches``, the line of the ``last_match``, and their competitive share as ``match_rate``.
+    """
+    matches = band_matches(complete(auctions), ["category", "currency"], "line_no", "open_price", width, LABEL)
+    return matches.selectExpr("line_no", "n_matches", "last_match", "match_mean AS match_rate")
+
+
 def auction_competition_study(spark: SparkSession, tables: str) -> DataFrame:
     """Every complete auction with its subset and three models' probabilities of competing bids."""
     return study_competition(load(spark, tables, "auctions")).scores()
@@ -110,6 +120,11 @@ def auction_merged_levels(spark: SparkSession, tables: str) -> DataFrame:
     return merge_similar_levels(rates).select("factor", "level", "n", "rate", "merged_level")
 
 
+def auction_band_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """Every complete auction with the number, the last and the outcome of the earlier ones that opened alike."""
+    return comparable_auctions(load(spark, tables, "auctions"))
+
+
 def auction_design_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """All auctions with merged levels, and their 0/1 indicators as one string."""
     auctions = load(spark, tables, "auctions")
@@ -160,6 +175,13 @@ def run_competition_study(
     write_tables(output, scores=study.scores(), left_out=left_out, **study.reports())
 
 
+def run_comparable_auctions(
+    spark: SparkSession, source: str, output: str, width: float = 0.05, single_line: bool = False
+) -> None:
+    """Match every auction with the earlier ones that opened at nearly its price, and write how those went."""
+    write_tables(output, matches=comparable_auctions(read_auctions(spark, source, single_line), width))
+
+
 def run_gradient_descent(
     spark: SparkSession,
     source: str,

@@ -1,9 +1,20 @@
 """The auction queries in plain DuckDB SQL, as an independent statement of their results."""
 
-_MERGED = """
+_COMPLETE = """
 complete AS (
     SELECT * FROM auctions
-    WHERE COLUMNS(*) IS NOT NULL AND isfinite(close_price) AND isfinite(open_price) AND competitive IN (0, 1)),
+    WHERE COLUMNS(*) IS NOT NULL AND isfinite(close_price) AND isfinite(open_price) AND competitive IN (0, 1))"""
+
+BAND_MATCHES_SQL = f"""
+WITH {_COMPLETE}
+SELECT own.line_no, count(other.line_no) AS n_matches, max(other.line_no) AS last_match,
+       avg(other.competitive) AS match_rate
+FROM complete own LEFT JOIN complete other
+    ON other.category = own.category AND other.currency = own.currency AND other.line_no < own.line_no
+    AND abs(other.open_price - own.open_price) < 0.05 - 1e-9
+GROUP BY own.line_no"""
+
+_MERGED = f"""{_COMPLETE},
 cells AS (
     SELECT unnest(['category', 'currency', 'end_day', 'duration_days']) AS factor, unnest([1, 2, 3, 4]) AS factor_no,
            unnest([category, currency, end_day, duration_days::VARCHAR]) AS level,

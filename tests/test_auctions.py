@@ -13,6 +13,7 @@ from millrace.sources.tables import load
 from tests.support import INF, NAN, assert_matches_sql, assert_rows, name_of, run_sql
 
 QUERIES = [
+    (auctions.auction_band_matches, auctions_sql.BAND_MATCHES_SQL),
     (auctions.auction_merged_levels, auctions_sql.MERGED_LEVELS_SQL),
     (auctions.auction_design_matrix, auctions_sql.DESIGN_MATRIX_SQL),
     (auctions.gradient_descent_line, auctions_sql.GRADIENT_DESCENT_SQL),
