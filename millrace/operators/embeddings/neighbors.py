@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 
 from millrace.functions.arrow import from_matrix, in_chunks, to_matrix
 from millrace.operators.embeddings import search
+from millrace.operators.embeddings.cones import fit_centres
 from millrace.operators.sampling import sample_n
 from millrace.runtime import materialize, materialize_counted, sum_over_tasks
 
 _CALIBRATION_VECTORS = 400
-_KMEANS_STEPS = 4
 _CHUNK_VECTORS = 1024
-# Vectors are summed on a grid of this many steps, which makes the centres independent of row order.
-_GRID = 2**20
 
 
 def nearest_neighbors(
@@ -38,7 +36,7 @@ def nearest_neighbors(
     if not n_items:
         return items.selectExpr("item_id AS query_id", "item_id", "0D AS score", "0 AS place")
     n_cells = min(math.ceil(n_items / min_cell_size), math.isqrt(n_items))
-    centres = _centres(items, n_cells, seed)
+    centres = fit_centres(items, n_cells, seed)
     located = materialize(_with_nearest_cells(items, centres, _cells_needed(items, centres, k, recall, seed)))
     queries = _as_queries(located, k).withColumn("block", F.explode("cells")).drop("cells")
     by_home_cell = located.selectExpr("item_id", "vector", "cells[0] AS block")
@@ -53,24 +51,6 @@ def _without_itself(candidates: DataFrame, k: int) -> DataFrame:
     return search.ranked(candidates.where("query_id != item_id"), k)
 
 
-def _centres(items: DataFrame, n_cells: int, seed: int) -> np.ndarray:
-    """Spherical k-means from a random start, one pass over the vectors per step."""
-    centres = to_matrix(sample_n(items, ["item_id"], n_cells, seed).toArrow()["vector"]).astype(np.float64)
-
-    def cell_sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        sums = np.zeros_like(centres)
-        for chunk in in_chunks(batches, _CHUNK_VECTORS):
-            matrix = to_matrix(chunk["vector"])
-            np.add.at(sums, np.argmax(matrix @ centres.T, axis=1), np.rint(matrix * _GRID))
-        return sums
-
-    for _ in range(_KMEANS_STEPS):
-        sums = sum_over_tasks(items.select("vector"), cell_sums, centres.size).reshape(centres.shape)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
-    return centres
-
-
 def _cells_needed(items: DataFrame, centres: np.ndarray, k: int, recall: float, seed: int) -> int:
     """How many of its nearest cells a vector must search to find the share ``recall`` of its neighbours."""
 

@@ -6,16 +6,22 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import vectors
 from millrace.functions.arrow import to_matrix, to_numpy
-from millrace.functions.scalars import ColumnOrName
-from millrace.operators.embeddings import search
+from millrace.functions.scalars import ColumnOrName, is_finite
+from millrace.operators.embeddings.cones import Cones
+from millrace.operators.embeddings.index import Cosines, VectorIndex
 from millrace.operators.joins import attach
 from millrace.runtime import materialize
 
@@ -26,7 +32,7 @@ _ZERO_LENGTH = 1e-12
 # Keeps the multiplicative score finite when a word is the exact opposite of a negative example.
 _DIVISOR_OFFSET = 0.000001
 _COSINE_TIE = 1e-6
-_SHORTEST_TARGET = 1e-9
+_TARGET_LENGTHS = 1e-9, sys.float_info.max
 
 
 def look_up(questions: DataFrame, words: ColumnOrName, word_vectors: DataFrame, column: str = "unit") -> DataFrame:
@@ -82,50 +88,101 @@ def most_similar(questions: DataFrame, word_vectors: DataFrame, top: int = 10, m
 def most_similar_weighted(
     questions: DataFrame, word_vectors: DataFrame, top: int = 10, method: str = "add"
 ) -> DataFrame:
-    """The ``top`` words most like a question's ``words``, each of which counts by its number in ``weights``.
-
-    Returns ``query_id``, ``place``, ``word`` and ``score``. The question's own words are left out, a question with
-    an unknown word has no rows, and equal questions are searched once. With ``add`` the score is the cosine to the
-    weighted sum of the unit vectors, plus the question's raw ``vector`` if it has one. ``multiply`` raises each
-    similarity to its weight and multiplies them (Levy and Goldberg, 2014).
-    """
-    if method not in METHODS:
-        raise ValueError(f"unknown method {method!r}; choose from {', '.join(METHODS)}")
-    if "vector" not in questions.columns:
-        questions = questions.withColumn("vector", F.lit(None))
-    elif method != "add":
-        raise ValueError("a raw vector can only be added")
-    content = "words, cast(weights AS array<double>) weights, array_compact(array(cast(vector AS array<double>))) raw"
-    asked = questions.selectExpr("query_id", f"struct({content}) AS ask")
-    distinct = materialize(asked.groupBy("ask").agg(F.min("query_id").alias("first_id")))
-    found = look_up(distinct.selectExpr("first_id AS query_id", "ask.*"), "words", word_vectors)
-    found = found.where("size(known) = size(words) AND size(known) + size(raw) > 0")
-    common = "query_id", F.lit(top).alias("depth"), F.col("words").alias("excluded")
-    if method == "add":
-        scaled = "concat(transform(known, term -> transform(term.vector, x -> x * weights[term.position])), raw)"
-        targets = found.withColumn("target", _total(F.expr(scaled))).where(vectors.norm("target") >= _SHORTEST_TARGET)
-        queries, scorer = targets.select(*common, vectors.unit("target").alias("vector")), search.dot_products
-    else:
-        queries, scorer = found.select(*common, F.col("known.vector").alias("terms"), "weights"), _products
-    items = word_vectors.selectExpr("word AS item_id", "unit AS vector")
-    best = search.ranked(search.search(materialize(queries), items, scorer), top)
-    answers = best.selectExpr("query_id AS first_id", "place", "item_id AS word", "score")
-    return attach(attach(asked, distinct, "ask"), answers, "first_id").select("query_id", "place", "word", "score")
-
-
-def _products(queries: pa.Table, items: np.ndarray) -> np.ndarray:
-    """Multiply in the first terms of all questions, then their second terms, and so on."""
-    similarities = 0.5 * to_matrix(pc.list_flatten(queries["terms"])) @ items.T
-    similarities += 0.5
-    weights, sizes = to_numpy(pc.list_flatten(queries["weights"])), to_numpy(pc.list_value_length(queries["weights"]))
-    uneven = np.abs(weights) != 1
-    similarities[uneven] = similarities[uneven].clip(0) ** np.abs(weights[uneven, None])
-    sides = np.ones((2, len(queries), len(items)))
-    for position in range(sizes.max()):
-        rows = np.flatnonzero(sizes > position)
-        terms = (np.cumsum(sizes) - sizes)[rows] + position
-        sides[(weights[terms] < 0).astype(int), rows] *= similarities[terms]
-    return sides[0] / (sides[1] + _DIVISOR_OFFSET)
+    """:meth:`WordSearch.most_similar` for one row per question: ``words``, ``weights``, and optionally a ``vector``."""
+    terms = questions.selectExpr("query_id", "posexplode(words) AS (at, word)", "weights")
+    terms = terms.selectExpr("query_id", "word", "get(weights, at) AS weight")
+    if "vector" in questions.columns:
+        terms = terms.unionByName(questions.select("query_id", "vector").dropna(), allowMissingColumns=True)
+    return WordSearch.build(word_vectors).most_similar(terms, top, method)
+
+
+@dataclass(frozen=True)
+class WordSearch:
+    """Exact answers to similarity questions, from an ``index`` of the words' unit vectors."""
+
+    index: VectorIndex
+
+    @classmethod
+    def build(cls, word_vectors: DataFrame, **sizes: int) -> WordSearch:
+        """Index all words. The ``sizes`` are those of :meth:`VectorIndex.build`."""
+        return cls(VectorIndex.build(word_vectors.selectExpr("word AS item_id", "unit AS vector"), **sizes))
+
+    def most_similar(
+        self, terms: DataFrame, top: int = 10, method: str = "add", effort: Accumulator | None = None
+    ) -> DataFrame:
+        """The ``top`` words for every question: ``query_id``, ``place``, ``word`` and ``score``.
+
+        ``terms`` has one row per term: its ``query_id``, a ``word`` or else a raw ``vector``, and its ``weight``. A
+        term without a weight counts 1, or -1 if it ``is_negative``. Columns that no term needs may be absent.
+
+        With ``add`` the score is the cosine to the weighted sum of the words' unit vectors and the raw vectors.
+        ``multiply`` raises each term's similarity to its weight and multiplies them (Levy and Goldberg, 2014).
+        A question's own words are left out, and equal questions are searched once. A question has no rows if it has an
+        unknown word, an unusable vector or weight, or terms that cancel out.
+        """
+        if method not in METHODS:
+            raise ValueError(f"unknown method {method!r}; choose from {', '.join(METHODS)}")
+        absent = dict.fromkeys({"word", "vector", "weight", "is_negative"} - set(terms.columns), F.lit(None))
+        raw = "IF(word IS NULL, cast(vector AS array<double>), NULL) AS vector"
+        term = f"struct(string(word) AS word, {raw}, coalesce(double(weight), IF(is_negative, -1D, 1D)) AS weight)"
+        listed = terms.withColumns(absent).groupBy("query_id").agg(F.expr(f"sort_array(collect_list({term})) AS terms"))
+        asked = materialize(listed)
+        distinct = materialize(asked.groupBy("terms").agg(F.min("query_id").alias("first_id")))
+
+        found = self._with_vectors(distinct.selectExpr("first_id AS query_id", "terms"))
+        common = "query_id", F.col("known.word").alias("excluded")
+        if method == "add":
+            scaled = F.expr("zip_with(vectors, weights, (vector, weight) -> transform(vector, x -> x * weight))")
+            targets = found.withColumn("target", _total(scaled)).where(vectors.norm("target").between(*_TARGET_LENGTHS))
+            queries, measure = targets.select(*common, vectors.unit("target").alias("vector")), Cosines
+        else:
+            directed = found.where(F.forall("vectors", lambda vector: vectors.is_nonzero(vector)))
+            units = F.transform("vectors", lambda vector: vectors.unit(vector)).alias("units")
+            queries, measure = directed.select(*common, units, "weights"), _Products
+        best = self.index.nearest(materialize(queries), top, measure, effort)
+        answers = best.selectExpr("query_id AS first_id", "place", "item_id AS word", "score")
+        return attach(attach(asked, distinct, "terms"), answers, "first_id").drop("terms", "first_id")
+
+    def _with_vectors(self, questions: DataFrame) -> DataFrame:
+        """The questions whose ``terms`` are all usable, with their ``vectors`` and ``weights``, words first."""
+        dims = self.index.cones.centres.shape[1] if self.index.cones else 0
+        found = look_up(questions, "terms.word", self.index.items.withColumnRenamed("item_id", "word"), "vector")
+        raw = "filter(terms, term -> term.word IS NULL)"
+        weights = f"concat(transform(known, term -> terms[term.position].weight), {raw}.weight) AS weights"
+        resolved = found.selectExpr("*", f"concat(known.vector, {raw}.vector) AS vectors", weights)
+        is_usable = F.forall("vectors", lambda vector: vectors.is_complete(vector, dims))
+        is_weighed = F.forall("weights", lambda weight: is_finite(weight))
+        return resolved.where(is_usable & is_weighed & (F.size("vectors") == F.size("terms")))
+
+
+class _Products:
+    """The multiplicative measure. It is greatest where positive terms are closest and negative ones furthest."""
+
+    def __init__(self, queries: pa.Table):
+        self._units = to_matrix(pc.list_flatten(queries["units"]))
+        self._weights = to_numpy(pc.list_flatten(queries["weights"]))
+        self._sizes = to_numpy(pc.list_value_length(queries["weights"]))
+        self._firsts = np.cumsum(self._sizes) - self._sizes
+
+    def scores(self, rows: np.ndarray, units: np.ndarray) -> np.ndarray:
+        return self._multiplied(rows, len(units), lambda terms, signs: terms @ units.T)
+
+    def bounds(self, rows: np.ndarray, cones: Cones) -> np.ndarray:
+        width = len(cones.centres)
+        return self._multiplied(rows, width, lambda terms, signs: signs * cones.greatest_cosines(signs * terms))
+
+    def _multiplied(self, rows: np.ndarray, width: int, cosines: Callable[..., np.ndarray]) -> np.ndarray:
+        """Multiply in the first terms of all questions, then their second terms, and so on."""
+        sides = np.ones((2, len(rows), width))
+        for position in range(self._sizes[rows].max()):
+            having = np.flatnonzero(self._sizes[rows] > position)
+            terms = self._firsts[rows[having]] + position
+            weights = self._weights[terms, None]
+            similarities = np.maximum(0.5 + 0.5 * cosines(self._units[terms], np.where(weights < 0, -1.0, 1.0)), 0)
+            if (np.abs(weights) != 1).any():
+                similarities **= np.abs(weights)
+            sides[(weights[:, 0] < 0).astype(int), having] *= similarities
+        return sides[0] / (sides[1] + _DIVISOR_OFFSET)
 
 
 def analogy_accuracy(questions: DataFrame, word_vectors: DataFrame, method: str = "add") -> DataFrame:

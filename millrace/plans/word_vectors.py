@@ -107,17 +107,12 @@ def weighted_similarity_search(spark: SparkSession, tables: str) -> DataFrame:
     """
     pretrained = materialize(_pretrained(spark, tables).select("word", "vector", "unit"))
     lines = load_list(spark, tables, "analogies").where("NOT startswith(entry, ': ')")
-    terms = lines.select(F.col("line_no").alias("query_id"), pieces(F.lower("entry")).alias("terms"))
-    weighted = terms.selectExpr(
-        "query_id",
-        "filter(terms, (term, i) -> i < size(terms) - 1) AS words",
-        "transform(terms, (term, i) -> IF(i = 0, -1, 1 / (i + 1))) AS weights",
-        "try_element_at(terms, -1) AS word",
+    questions = lines.select(F.col("line_no").alias("query_id"), pieces(F.lower("entry")).alias("words"))
+    placed = questions.selectExpr("query_id", "size(words) - 1 AS last", "posexplode(words) AS (at, word)")
+    terms = attach(placed, pretrained.drop("unit"), "word", "left").selectExpr(
+        "query_id", "IF(at < last, word, NULL) AS word", "vector", "IF(at = 0, -1, 1 / (at + 1)) AS weight"
     )
-    asked = attach(weighted, pretrained.drop("unit"), "word").selectExpr(
-        "query_id", "words", "weights", "transform(vector, x -> x * try_element_at(weights, -1)) AS vector"
-    )
-    return similarity.most_similar_weighted(asked, pretrained).withColumnRenamed("query_id", "line_no")
+    return similarity.WordSearch.build(pretrained).most_similar(terms).withColumnRenamed("query_id", "line_no")
 
 
 def odd_word_out(spark: SparkSession, tables: str) -> DataFrame:
@@ -151,3 +146,14 @@ def run_vector_import(
     write_tables(output, word_vectors=parsed, rejected_lines=vector_files.rejected_lines(lines, dims))
     if analogies:
         write_tables(output, analogy_accuracy=score_analogies(parsed, read_lines(analogies, "analogies")))
+
+
+def run_similar_words(
+    spark: SparkSession, word_vectors: str, terms: str, output: str, top: int = 10, method: str = "add"
+) -> None:
+    """Answer a table of similarity questions exactly, from word vectors that vector-import has stored.
+
+    Each row of the table is one term: a query_id, a word or a raw vector, and optionally a weight or is_negative.
+    """
+    words = similarity.WordSearch.build(read_table(spark, word_vectors))
+    write_tables(output, answers=words.most_similar(read_table(spark, terms), top, method))

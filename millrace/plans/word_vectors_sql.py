@@ -62,6 +62,24 @@ MOST_SIMILAR_SQL = f"WITH {_INPUTS} {_completions('words', _ADDED, 10)}"
 
 MOST_SIMILAR_MULTIPLIED_SQL = f"WITH {_INPUTS} {_completions('words', _MULTIPLIED, 10)}"
 
+WEIGHTED_SEARCH_SQL = f"""
+WITH {_INPUTS},
+terms AS (
+    SELECT line_no, lower(unnest(parts)) AS word, unnest(range(1, len(parts) + 1)) AS number, len(parts) AS n_terms
+    FROM fields WHERE list_name = 'analogies' AND NOT starts_with(entry, ': ')),
+components AS (
+    SELECT line_no, i, sum(IF(number = 1, -1, 1 / number) * IF(number = n_terms, vector[i], unit[i])) AS total
+    FROM terms JOIN words USING (word), range(1, 33) AS dimensions(i)
+    GROUP BY line_no, n_terms, i HAVING count(*) = n_terms),
+targets AS (
+    SELECT line_no, list(total ORDER BY i) AS target FROM components
+    GROUP BY line_no HAVING sqrt(sum(total * total)) >= 1e-9),
+scores AS (SELECT line_no, word, list_cosine_similarity(unit, target) AS score FROM targets, words)
+SELECT line_no, (row_number() OVER (PARTITION BY line_no ORDER BY round(score, 12) DESC, word))::INT AS place,
+       word, score
+FROM scores ANTI JOIN (FROM terms WHERE number < n_terms) USING (line_no, word)
+QUALIFY place <= 10"""
+
 ODD_WORD_SQL = f"""
 WITH {_INPUTS},
 known AS (

@@ -15,6 +15,7 @@ QUERIES = [
     (word_vectors.word_similarities, word_vectors_sql.SIMILARITIES_SQL),
     (word_vectors.most_similar_words, word_vectors_sql.MOST_SIMILAR_SQL),
     (word_vectors.most_similar_words_cosmul, word_vectors_sql.MOST_SIMILAR_MULTIPLIED_SQL),
+    (word_vectors.weighted_similarity_search, word_vectors_sql.WEIGHTED_SEARCH_SQL),
     (word_vectors.odd_word_out, word_vectors_sql.ODD_WORD_SQL),
     (word_vectors.analogy_accuracy, word_vectors_sql.ANALOGY_ACCURACY_SQL),
 ]
