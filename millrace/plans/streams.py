@@ -59,10 +59,19 @@ def run_publish_posts(
 
 
 def run_sentiment_intervals(
-    spark: SparkSession, source: str, positive: str, negative: str, output: str, seconds: float | None = None
+    spark: SparkSession,
+    source: str,
+    positive: str,
+    negative: str,
+    output: str,
+    seconds: float | None = None,
+    lateness: str | None = None,
 ) -> DataFrame:
-    """Keep a history of positive and negative words per ten seconds over a topic or a folder."""
-    history = IntervalHistory(spark, output)
+    """Keep a history of positive and negative words per ten seconds over a topic or a folder.
+
+    With a lateness such as '10 minutes' the state stays bounded, and posts that come later than that are dropped.
+    """
+    history = IntervalHistory(spark, output, lateness=lateness)
     history.run(endpoints.read_posts(spark, source), _read_lexicon(spark, positive, negative), seconds)
     return history.read()
 
@@ -77,10 +86,18 @@ def run_sentiment_totals(
 
 
 def run_classify_posts(
-    spark: SparkSession, source: str, model: str, output: str, seconds: float | None = None
+    spark: SparkSession,
+    source: str,
+    model: str,
+    output: str,
+    seconds: float | None = None,
+    lateness: str | None = None,
 ) -> DataFrame:
-    """Classify the posts of a topic or a folder with a saved bag-of-words model, and count verdicts per minute."""
-    verdicts = VerdictCounts(spark, output)
+    """Classify the posts of a topic or a folder with a saved bag-of-words model, and count verdicts per minute.
+
+    With a lateness such as '1 hour' the state stays bounded, and posts that come later than that are dropped.
+    """
+    verdicts = VerdictCounts(spark, output, lateness)
     verdicts.run(endpoints.read_posts(spark, source), PresenceModel.load(spark, model), seconds)
     return verdicts.read()
 

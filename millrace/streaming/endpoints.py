@@ -6,9 +6,15 @@ need Spark's Kafka connector on the class path.
 
 from __future__ import annotations
 
+import math
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from millrace.functions.text import strip
 from millrace.sources.tables import SCHEMAS
@@ -21,6 +27,14 @@ BATCH_INTERVAL = "10 seconds"
 
 _KAFKA_PREFIX = "kafka://"
 _POLL_SECONDS = 0.1
+_REPORT_SECONDS = 5
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 def _topic(location: str) -> tuple[str, str] | None:
@@ -81,21 +95,55 @@ def publish(posts: DataFrame, target: str, checkpoint: str, seconds: float | Non
         run(messages.writeStream.format("parquet").option("path", target), checkpoint, seconds)
 
 
-def run(writer: DataStreamWriter, checkpoint: str, seconds: float | None = None) -> None:
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have the streams that start inside keep their state in RocksDB, within the executors, and not on the heap.
+
+    A checkpoint then takes only the changes of its batch. A stream that resumes keeps the store that it began with,
+    and a setting that the session already has is left alone.
+    """
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def run(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    seconds: float | None = None,
+    report: Callable[[StreamingQueryProgress], None] | None = None,
+) -> None:
     """Run a stream to the end of the input that is there now, or else for some ``seconds``.
 
     A batch under way is finished before the stream stops. Running again with the same checkpoint resumes.
+    ``report`` is given the progress of each batch soon after it has finished.
     """
-    writer = writer.option("checkpointLocation", checkpoint)
-    if seconds is None:
-        writer.trigger(availableNow=True).start().awaitTermination()
-        return
-    query = writer.trigger(processingTime=BATCH_INTERVAL).start()
+    trigger = {"availableNow": True} if seconds is None else {"processingTime": BATCH_INTERVAL}
+    query, reported = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start(), -1
+    deadline = math.inf if seconds is None else time.monotonic() + seconds
+
+    def pass_on_progress() -> None:
+        nonlocal reported
+        for progress in query.recentProgress if report else []:
+            if progress.batchId > reported and "addBatch" in progress.durationMs:
+                report(progress)
+                reported = progress.batchId
+
     try:
-        query.awaitTermination(seconds)
-        _finish_current_batch(query)
+        while (left := deadline - time.monotonic()) > 0:
+            if query.awaitTermination(min(max(left, _POLL_SECONDS), _REPORT_SECONDS)):
+                break
+            pass_on_progress()
+        else:
+            _finish_current_batch(query)
     finally:
         query.stop()
+    pass_on_progress()
 
 
 def _finish_current_batch(query: StreamingQuery) -> None:

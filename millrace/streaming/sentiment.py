@@ -1,7 +1,9 @@
 """Sentiment over a stream of posts.
 
 Each job keeps its checkpoint and its results in one ``folder``, and resumes from there when it is run again.
-None sets a watermark, because a post counts in its own interval however late it comes.
+By default a post counts however late it comes, so the state grows for ever. A job that is given a ``lateness``, such as
+``"10 minutes"``, sets a watermark that far behind the latest post instead. It forgets what the watermark has passed and
+drops the posts that still come for it. A folder must always be run with a lateness, or always without one.
 """
 
 from __future__ import annotations
@@ -15,13 +17,27 @@ from millrace.operators.text.lexicon import count_hits
 from millrace.operators.text.presence import PresenceModel, with_verdict
 from millrace.sources.commits import CommitLog, MergedLog, summed_by
 from millrace.streaming import endpoints
+from millrace.streaming.progress import ProgressLog
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
+
+def _watermarked(posts: DataFrame, lateness: str) -> DataFrame:
+    """Add ``instant``, which is ``sent_at`` read as UTC. Spark sets no watermark on a time without a zone."""
+    instant = F.expr(f"timestamp_seconds(cast(cast(sent_at - {_EPOCH} AS INTERVAL SECOND) AS decimal(20, 6)))")
+    return posts.withColumn("instant", instant).withWatermark("instant", lateness)
 
 
 class IntervalHistory:
-    """Posts and their positive and negative words per interval of ``sent_at``. The state is one row per interval."""
+    """Posts and their positive and negative words per interval of ``sent_at``.
+
+    The state is one row per interval, and with a ``lateness`` only for the intervals that end after the watermark.
+    Such a history also keeps a ``progress`` log, from which it knows how many posts came too late.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str = "10 seconds"):
-        self._folder, self._interval = folder, interval
+    def __init__(self, spark: SparkSession, folder: str, interval: str = "10 seconds", lateness: str | None = None):
+        self._folder, self._interval, self._lateness = folder, interval, lateness
+        self.progress = ProgressLog(spark, folder)
         schema = "interval_start timestamp_ntz, n_posts long, positive_hits long, negative_hits long, batch long"
         self._updates = MergedLog(spark, folder, schema, lambda rows: keep_last(rows, ["interval_start"], "batch"))
 
@@ -31,16 +47,26 @@ class IntervalHistory:
         def store(changed: DataFrame, batch: int) -> None:
             self._updates.commit(batch, changed.withColumn("batch", F.lit(batch).cast("long")), stateful=True)
 
-        counts = count_hits(posts, "body", lexicon, F.window("sent_at", self._interval)).selectExpr(
-            "window.start AS interval_start", "n_messages AS n_posts", "positive_hits", "negative_hits"
+        time, start, report = "sent_at", "window.start", None
+        if self._lateness:
+            posts = _watermarked(self.progress.counting(posts.where("sent_at IS NOT NULL")), self._lateness)
+            time, start = "instant", f"{_EPOCH} + INTERVAL '0.000001' SECOND * unix_micros(window.start)"
+            report = self.progress.record
+        counts = count_hits(posts, "body", lexicon, F.window(time, self._interval)).selectExpr(
+            f"{start} AS interval_start", "n_messages AS n_posts", "positive_hits", "negative_hits"
         )
         writer = counts.writeStream.outputMode("update").foreachBatch(store)
-        endpoints.run(writer, f"{self._folder}/checkpoint", seconds)
+        endpoints.run(writer, f"{self._folder}/checkpoint", seconds, report)
 
     def read(self) -> DataFrame:
         """The current counts of every interval that holds a post."""
         return self._updates.read().drop("batch")
 
+    def n_late(self) -> int:
+        """How many posts the watermark has dropped. Spark's own figure counts partial aggregates, and not posts."""
+        arrived = self.progress.read().agg(F.sum("n_arrived")).first()[0] or 0
+        return max(arrived - (self.read().agg(F.sum("n_posts")).first()[0] or 0), 0)
+
 
 class RunningTotals:
     """All-time totals of positive and negative words. The state is a single row."""
@@ -73,11 +99,13 @@ class RunningTotals:
 class VerdictCounts:
     """How many distinct posts per minute a saved model calls positive and negative.
 
-    The state holds the id of every post seen, so that a redelivered one counts once however late it comes.
+    The state holds the id of every post seen, so that a redelivered one counts once however late it comes. It is kept
+    on the executors' disks. With a ``lateness``, ids are forgotten once the watermark is that far past their posts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
+    def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None):
+        self._folder, self._lateness = folder, lateness
+        self.progress = ProgressLog(spark, folder)
         schema = "minute_start timestamp_ntz, n_pos long, n_neg long"
         self._counts = MergedLog(spark, folder, schema, summed_by("minute_start"))
 
@@ -91,8 +119,14 @@ class VerdictCounts:
             )
             self._counts.commit(batch, counts, stateful=True)
 
-        fresh = posts.select("post_id", "sent_at", "body").dropna().dropDuplicates(["post_id"])
-        endpoints.run(fresh.writeStream.foreachBatch(count), f"{self._folder}/checkpoint", seconds)
+        complete = self.progress.counting(posts.select("post_id", "sent_at", "body").dropna())
+        if self._lateness:
+            fresh = _watermarked(complete, self._lateness).dropDuplicatesWithinWatermark(["post_id"])
+        else:
+            fresh = complete.dropDuplicates(["post_id"])
+        writer = fresh.writeStream.foreachBatch(count)
+        with endpoints.state_on_disk(posts.sparkSession):
+            endpoints.run(writer, f"{self._folder}/checkpoint", seconds, self.progress.record)
 
     def read(self) -> DataFrame:
         """The current counts of every minute that holds a post."""

@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from millrace.sources.commits import CommitLog, MergedLog, summed_by
 from millrace.sources.tables import SCHEMAS, load
 from millrace.streaming import endpoints
 from millrace.streaming.ad_spend import AdSpend
-from millrace.streaming.sentiment import RunningTotals
+from millrace.streaming.sentiment import IntervalHistory, RunningTotals, VerdictCounts
 from millrace.streaming.upsert import UpsertTable
 from tests.support import NAN, assert_matches_sql, assert_rows, name_of
 
@@ -94,6 +94,45 @@ def test_redelivered_posts_are_classified_once_across_restarts(spark, odd_posts,
         late_posts, lambda: streams.run_classify_posts(spark, restarts.inbox, model, restarts.output)
     )
     assert_matches_sql(counts, streams_sql.VERDICT_COUNTS_SQL, odd_posts)
+    state = tmp_path / "out" / "checkpoint" / "state"
+    assert list(state.rglob("*.changelog")) and not list(state.rglob("*.delta"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def made_up_posts(spark, seconds):
+    """One post for each number of seconds after a start, identified by that number."""
+    start = datetime(2025, 3, 9, 2, 30)
+    rows = [(second, start + timedelta(seconds=second), None, None, "good bad good") for second in seconds]
+    return small_table(spark, rows, SCHEMAS["posts"]).coalesce(1)
+
+
+def test_a_watermark_bounds_the_state_and_counts_the_posts_that_it_drops(spark, word_lists, restarts):
+    """Each delivery covers ten minutes. The later ones also hold one post that is a little late and three very late."""
+    parts = [range(600), *([*range(start, start + 600), start - 15, 1, 2, 2] for start in (600, 1200))]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for part in parts:
+            made_up_posts(spark, part).write.mode("append").parquet(restarts.inbox)
+            streams.run_sentiment_intervals(spark, restarts.inbox, *word_lists, restarts.output, None, "1 minute")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    sizes = {datetime(2025, 3, 9, 2, 30) + timedelta(seconds=at): 10 + (at in (580, 1180)) for at in range(0, 1800, 10)}
+    history = IntervalHistory(spark, restarts.output)
+    assert_rows(history.read(), [(start, size, 2 * size, size) for start, size in sizes.items()])
+    assert history.n_late() == 6
+    # The state holds the 60 intervals of one delivery, and the 7 that the watermark has not passed before it.
+    state = history.progress.read().selectExpr("max(n_state_rows)", "max_by(n_state_rows, batch)", "sum(n_evicted)")
+    assert_rows(state, [(67, 7, 173)])
+
+
+def test_with_a_lateness_old_ids_are_forgotten_and_recent_repeats_still_count_once(spark, odd_posts, restarts):
+    model = f"{restarts.output}/model"
+    PresenceModel.naive_bayes(sentiment.select_features(spark, odd_posts)).save(model)
+    for part in range(600), [*range(600, 1200), 599, 3]:
+        made_up_posts(spark, part).write.mode("append").parquet(restarts.inbox)
+        counts = streams.run_classify_posts(spark, restarts.inbox, model, restarts.output, lateness="1 minute")
+    assert_rows(counts.selectExpr("n_pos + n_neg"), [(60,)] * 20)
+    assert VerdictCounts(spark, restarts.output).progress.read().orderBy("batch").tail(1)[0].n_state_rows <= 121
 
 
 def test_a_timed_run_finishes_its_batch_and_reads_published_messages(spark, odd_posts, word_lists, tmp_path):
