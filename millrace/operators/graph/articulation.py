@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.graph.components import connected_components
-from millrace.operators.graph.distances import search_by_joins
 from millrace.operators.graph.network import Adjacency, Network
-from millrace.operators.graph.simple import simple_edges
-from millrace.runtime import materialize, materialize_counted, spread
+from millrace.operators.graph.trees import euler_tours, spanning_forest, subtree_extremes
+from millrace.runtime import materialize, spread
 
 
 def articulation_points(network: Network) -> DataFrame:
@@ -58,38 +57,20 @@ def _separates(graph: Adjacency) -> list[bool]:
 def _cuts_by_joins(edges: DataFrame, components: DataFrame) -> DataFrame:
     """The vertices that lie in two or more biconnected blocks (after Tarjan and Vishkin, 1985).
 
-    An edge of a spanning tree is named by its lower end. Tree edges on a common cycle belong to the same
-    block, so the blocks are the connected components of a graph that links such edges.
+    An edge of a spanning tree is named by its lower end. Two tree edges lie on a common cycle if some other edge joins
+    their unrelated ends, or if one hangs from the other and an edge from its subtree leaves that of the other. The
+    blocks are the connected components of these links. No step takes one join per hop.
     """
-    roots = components.selectExpr("component AS id", "0L AS block", "1L AS mask")
-    depths = search_by_joins(edges, roots).select("id", "hops")
-    upward = materialize(
-        edges.join(depths.toDF("src", "src_depth"), "src")
-        .join(depths.toDF("dst", "dst_depth"), "dst")
-        .where("src_depth > dst_depth OR (src_depth = dst_depth AND src < dst)")
-        .selectExpr("src", "dst", "src_depth > dst_depth AS climbs")
-    )
-    tree = materialize(upward.where("climbs").groupBy("src").agg(F.min("dst")).toDF("id", "parent"))
-    blocks = tree.join(connected_components(_cycle_links(upward, tree)), "id", "left")
+    forest = materialize(spanning_forest(edges.where("src < dst")))
+    tours = euler_tours(forest, components.selectExpr("component AS id"))
+    reached = edges.join(tours.selectExpr("id AS dst", "start AS reach"), "dst")
+    unrelated = reached.join(tours.selectExpr("id AS src", "end"), "src").where("reach >= end").select("src", "dst")
+    reaches = reached.groupBy(F.col("src").alias("id")).agg(F.min("reach").alias("low"), F.max("reach").alias("high"))
+    tree = tours.where("parent IS NOT NULL").select("id", "parent")
+    above = tours.selectExpr("id AS parent", "start", "end")
+    hanging = tree.join(subtree_extremes(tours, reaches), "id").join(above, "parent")
+    links = materialize(unrelated.union(hanging.where("low < start OR high >= end").select("id", "parent")))
+    blocks = tree.join(connected_components(links), "id", "left")
     ends = blocks.selectExpr("explode(array(id, parent)) AS vertex", "coalesce(component, id) AS block")
     touched = ends.groupBy("vertex").agg(F.expr("min(block) != max(block) AS several"))
     return touched.where("several").selectExpr("vertex AS id")
-
-
-def _cycle_links(upward: DataFrame, tree: DataFrame) -> DataFrame:
-    """Links between the tree edges on the cycle that each other edge closes.
-
-    The two sides of a cycle climb the tree level by level until they meet. Cycles that reach the same
-    pair of vertices share the rest of their way, so the pairs thin out as they climb.
-    """
-    src_parents, dst_parents = tree.toDF("src", "src_parent"), tree.toDF("dst", "dst_parent")
-    closing = upward.join(src_parents, "src").where("dst != src_parent")
-    links = closing.where("climbs").select("src", "dst")
-    sides = closing.selectExpr("IF(climbs, src_parent, src) AS src", "dst")
-    while True:
-        level, size = materialize_counted(simple_edges(sides).join(src_parents, "src").join(dst_parents, "dst"))
-        if not size:
-            return links
-        climbing = level.where("src_parent != dst_parent")
-        links = links.union(level.select("src", "dst")).union(climbing.select("src", "src_parent"))
-        sides = climbing.selectExpr("src_parent AS src", "dst_parent AS dst")

@@ -6,8 +6,8 @@ different components share their bits.
 
 from __future__ import annotations
 
+import collections
 import functools
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.graph.network import Adjacency, Network
+from millrace.operators.graph.peeling import PeeledComponent, peel_by_joins
+from millrace.operators.graph.simple import induced_subgraph
 from millrace.operators.joins import attach
 from millrace.operators.ordering import with_row_numbers
 from millrace.operators.sampling import sample_n
@@ -56,9 +58,24 @@ def shortest_hops(network: Network, sources: DataFrame) -> DataFrame:
 def closeness(network: Network) -> DataFrame:
     """Every ``id`` with ``n_reached``, the exact ``distance_sum`` to them, and ``closeness``, its reciprocal.
 
-    The work is quadratic in the size of a component; see :func:`approximate_closeness` for huge ones.
+    Hanging trees are peeled off first. The work is quadratic in the size of what remains of a component; see
+    :func:`approximate_closeness` for huge ones.
     """
-    sums = network.vertices.join(_distance_sums(network, network.vertices), "id", "left")
+
+    def share(graph: Adjacency, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        peeled = PeeledComponent.of(graph)
+        sources = peeled.anchors[starts[peeled.is_core[starts]]]
+        hops = _sums_in_task(peeled.core, sources, np.bincount(peeled.anchors)[sources])[peeled.anchors]
+        hops[starts] += peeled.offsets[starts]
+        yield pa.record_batch({"id": graph.ids, "hops": hops})
+
+    shares = [network.traverse_packed(network.vertices, share, f"id {network.id_type}, hops long")]
+    if network.large_edges is not None:
+        peeled = peel_by_joins(network)
+        core = materialize(peeled.groupBy("anchor", "component").count().toDF("id", "component", "weight"))
+        core_sums = _sums_by_joins(network, materialize(induced_subgraph(network.large_edges, core)), core)
+        shares.append(attach(peeled, core_sums.toDF("anchor", "hops"), "anchor").selectExpr("id", "hops + offset"))
+    sums = network.vertices.join(_added_up(shares), "id", "left")
     return sums.selectExpr(
         "id", "component_size - 1 AS n_reached", "coalesce(hops, 0) AS distance_sum", "try_divide(1, hops) AS closeness"
     )
@@ -84,30 +101,47 @@ def _distance_sums(network: Network, sources: DataFrame) -> DataFrame:
     """For every vertex with a neighbour, its ``hops`` to all the sources that it reaches, added up."""
 
     def sums(graph: Adjacency, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(graph.ids), np.int64)
-        for group in _passes(starts, _SOURCES_PER_PASS):
-            for hops, arrivals in _search_in_task(graph, group):
-                total += hops * np.bitwise_count(arrivals).sum(axis=0, dtype=np.int64)
-        yield pa.record_batch({"id": graph.ids, "hops": total})
+        yield pa.record_batch({"id": graph.ids, "hops": _sums_in_task(graph, starts, np.ones(len(starts), np.int64))})
 
-    shares = network.traverse_packed(sources, sums, f"id {network.id_type}, hops long")
+    shares = [network.traverse_packed(sources, sums, f"id {network.id_type}, hops long")]
     if network.large_edges is not None:
-        shares = shares.unionByName(_sums_by_joins(network.large_edges, _seeds(network, sources)))
-    return _added_up([shares])
+        shares.append(_sums_by_joins(network, network.large_edges, sources.withColumn("weight", F.lit(1))))
+    return _added_up(shares)
 
 
-def _sums_by_joins(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+def _sums_in_task(graph: Adjacency, sources: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Every vertex's weighted hops to the sources. Those are sorted, so that most masks hold a single weight."""
+    total = np.zeros(len(graph.ids), np.int64)
+    for group in filter(len, _passes(np.argsort(weights), _SOURCES_PER_PASS)):
+        masks = collections.Counter()
+        for place, weight in enumerate(weights[group].tolist()):
+            masks[place // 64, weight] += 1 << place % 64
+        for hops, arrivals in _search_in_task(graph, sources[group]):
+            for (block, weight), mask in masks.items():
+                total += np.int64(hops * weight) * np.bitwise_count(arrivals[block] & np.uint64(mask))
+    return total
+
+
+def _sums_by_joins(network: Network, edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Search from a bounded batch of sources at a time, folding the frontiers into one row per vertex as they pass."""
+    seeds = _seeds(network, sources, "weight")
+    masks = materialize(seeds.groupBy("component", "block", "weight").agg(F.bit_or("mask").alias("weighed")))
+
+    def folded(sums: DataFrame, frontiers: list[tuple[int, DataFrame]]) -> DataFrame:
+        arrivals = functools.reduce(DataFrame.union, (rows.withColumn("hops", F.lit(hops)) for hops, rows in frontiers))
+        weighed = arrivals.join(network.vertices, "id").join(masks, ["component", "block"])
+        return _added_up([sums, weighed.selectExpr("id", "bigint(hops) * weight * bit_count(mask & weighed)")])
+
     sums, pending = seeds.selectExpr("id", "0L AS hops"), []
     for first in range(0, seeds.agg(F.max("block")).first()[0] + 1, BLOCKS_PER_SEARCH):
         batch = seeds.where(F.col("block").between(first, first + BLOCKS_PER_SEARCH - 1))
-        for hops, frontier in enumerate(_frontiers(edges, batch)):
-            pending.append((frontier, frontier.selectExpr("id", f"{hops}L * bit_count(mask)")))
+        for step in enumerate(_frontiers(edges, batch)):
+            pending.append(step)
             if len(pending) == _FRONTIERS_KEPT:
-                (passed, shares), pending = zip(*pending[:-2]), pending[-2:]
-                earlier, sums = sums, materialize(_added_up([sums, *shares]))
-                release(earlier, *passed)
-    return _added_up([sums, *(share for _, share in pending)])
+                passed, pending = pending[:-2], pending[-2:]
+                earlier, sums = sums, materialize(folded(sums, passed))
+                release(earlier, *(frontier for _, frontier in passed))
+    return folded(sums, pending)
 
 
 def _added_up(shares: list[DataFrame]) -> DataFrame:
@@ -124,7 +158,7 @@ def _search_in_task(graph: Adjacency, starts: np.ndarray) -> Iterator[tuple[int,
     frontier = np.zeros((block[-1] + 1, len(graph.ids)), np.uint64)
     frontier[block, starts] = np.uint64(1) << bit.astype(np.uint64)
     unseen = ~frontier
-    for hops in itertools.count(1):
+    for hops in range(1, len(graph.ids)):
         frontier = np.bitwise_or.reduceat(frontier.take(graph.neighbors, axis=1), graph.offsets[:-1], axis=1) & unseen
         if not frontier.any():
             return
@@ -132,10 +166,10 @@ def _search_in_task(graph: Adjacency, starts: np.ndarray) -> Iterator[tuple[int,
         yield hops, frontier
 
 
-def _seeds(network: Network, sources: DataFrame) -> DataFrame:
+def _seeds(network: Network, sources: DataFrame, *order: str) -> DataFrame:
     """The sources in large components, each with the ``block`` and ``bit`` that it owns there."""
-    in_large = sources.join(network.large_components, "component", "left_semi").select("id", "component")
-    numbered = with_row_numbers(in_large, ["id"], "number", by=["component"])
+    in_large = sources.join(network.large_components, "component", "left_semi").select("id", "component", *order)
+    numbered = with_row_numbers(in_large, [*order, "id"], "number", by=["component"])
     return materialize(
         numbered.selectExpr("*", "number div 64 AS block", "int(number % 64) AS bit", "shiftleft(1L, bit) AS mask")
     )

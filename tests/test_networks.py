@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from millrace.operators.graph import articulation, components, distances, simple
 from millrace.operators.graph.network import Network
@@ -105,6 +106,34 @@ def test_large_components_are_searched_by_joins_with_the_same_results(spark, mon
     assert_rows(pairs, [(vertex, source, n) for source, found in hops.items() for vertex, n in found.items()])
 
 
+def test_a_long_chain_is_cut_in_few_rounds(spark, monkeypatch):
+    """A path of 100,000 vertices with scattered ids, whose first thousand are closed into a ring."""
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *arguments: writes.append(write(*arguments)))
+    steps = spark.range(99_999).selectExpr("id AS a", "id + 1 AS b").union(spark.range(1).selectExpr("0L", "999L"))
+    network = Network.from_lines(steps.selectExpr("xxhash64(a) AS src", "xxhash64(b) AS dst"), max_task_edges=10)
+    flags = spark.range(100_000).selectExpr("xxhash64(id)", "int(id BETWEEN 999 AND 99998)")
+    assert sorted(articulation.articulation_points(network).collect()) == sorted(flags.collect())
+    assert len(writes) < 100
+
+
+@pytest.mark.parametrize("max_task_edges", [10_000, 0], ids=["in tasks", "by joins"])
+def test_closeness_with_peeled_trees_equals_plain_search(spark, max_task_edges):
+    """A triangle with a tail of 700 vertices and a bush, beside a lone edge and a star."""
+    lines = [(0, 1), (1, 2), (2, 0), *((n, n + 1) for n in range(2, 702)), (1, 1000), (-1, -2)]
+    lines += [(1000 + n, 1000 + n // 3) for n in range(1, 40)] + [(2000, 2000 + n) for n in range(1, 9)]
+    graph, network = neighbours(lines), Network.from_lines(small_table(spark, lines, EDGES), max_task_edges)
+    sums = distances.closeness(network).select("id", "distance_sum")
+    assert_rows(sums, [(vertex, sum(hops_from(graph, vertex).values())) for vertex in graph])
+
+
+def test_cuts_by_joins_in_tangled_graphs_with_text_ids(spark):
+    rng = random.Random(5)
+    lines = [(f"{n}-{rng.randrange(25)}", f"{n}-{rng.randrange(25)}") for n in range(20) for _ in range(20 + n)]
+    network = Network.from_lines(small_table(spark, lines, "src string, dst string"), max_task_edges=0)
+    assert_rows(articulation.articulation_points(network), flags_by_removal(neighbours(lines)))
+
+
 def test_approximate_closeness_is_within_its_error(spark, large):
     exact = {row.vertex_id: row for row in networks.closeness_centrality(spark, large).collect()}
     errors = []
