@@ -15,28 +15,37 @@ from millrace.operators.ordering import keep_last
 
 MAX_GAP = 1_000_000
 
+_STRETCH_PERIODS = 65_536
+
 
 def latest_values(lines: DataFrame) -> DataFrame:
     """Per series and ``t``, the line of greatest ``line_no`` that has a finite ``y``."""
     return keep_last(lines.where(is_finite("y")), ["series_id", "t"], "line_no").drop("line_no")
 
 
-def fill_gaps(series: DataFrame) -> DataFrame:
+def fill_gaps(series: DataFrame, max_gap: int | None = MAX_GAP) -> DataFrame:
     """Add a row marked ``is_filled`` for every inner ``t`` without a value, on the line between its neighbours.
 
-    A gap of more than ``MAX_GAP`` periods can only come from a stray ``t``, and fails with the name of its series.
+    A gap of more than ``max_gap`` periods is taken to come from a stray ``t``, and fails with the name of its series.
+    With None, gaps of any length are filled, stretch by stretch.
     """
     in_time = Window.partitionBy("series_id").orderBy("t")
     spans = series.select(
         "series_id",
         "t",
         "y",
-        F.coalesce(F.lead("t").over(in_time) - F.col("t"), F.lit(1)).alias("span"),
+        F.coalesce(F.lead("t").over(in_time).cast("long") - F.col("t"), F.lit(1)).alias("span"),
         F.lead("y").over(in_time).alias("next_y"),
     )
-    checked = f"IF(span > {MAX_GAP}, raise_error('series ' || series_id || ' has a gap of ' || span), span)"
-    return spans.selectExpr("*", f"explode(sequence(0, {checked} - 1)) AS step").selectExpr(
-        "series_id", "t + step AS t", "IF(step = 0, y, y + (next_y - y) * step / span) AS y", "step > 0 AS is_filled"
+    refusal = "raise_error('series ' || series_id || ' has a gap of ' || span)"
+    checked = "span" if max_gap is None else f"IF(span > {max_gap}, {refusal}, span)"
+    stretches = spans.selectExpr("*", f"explode(sequence(0L, {checked} - 1, {_STRETCH_PERIODS}L)) AS first")
+    steps = stretches.selectExpr("*", f"explode(sequence(first, least(first + {_STRETCH_PERIODS}, span) - 1)) AS step")
+    return steps.selectExpr(
+        "series_id",
+        f"cast(t + step AS {dict(series.dtypes)['t']}) AS t",
+        "IF(step = 0, y, y + (next_y - y) * step / span) AS y",
+        "step > 0 AS is_filled",
     )
 
 

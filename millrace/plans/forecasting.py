@@ -20,10 +20,10 @@ _VARIES = "array_min(values) < array_max(values)"
 _CAN_BE_MODELLED = f"size(values) >= {2 * PERIOD} AND {_VARIES}"
 
 
-def monthly_series(lines: DataFrame) -> DataFrame:
+def monthly_series(lines: DataFrame, max_gap: int | None = calendar.MAX_GAP) -> DataFrame:
     """The monthly series among raw observation lines, revised and without gaps."""
     observations = lines.where("kind = 'monthly'").select("series_id", "t", "y", "line_no")
-    return calendar.fill_gaps(calendar.latest_values(observations))
+    return calendar.fill_gaps(calendar.latest_values(observations), max_gap)
 
 
 @dataclass(frozen=True)
@@ -39,9 +39,9 @@ class ForecastStudy:
     candidates: DataFrame
 
     @classmethod
-    def of(cls, lines: DataFrame) -> ForecastStudy:
+    def of(cls, lines: DataFrame, max_gap: int | None = calendar.MAX_GAP) -> ForecastStudy:
         """Adjust, difference and model every series that varies and covers at least three years."""
-        usable = calendar.pack(monthly_series(lines)).where(f"size(values) >= {3 * PERIOD} AND {_VARIES}")
+        usable = calendar.pack(monthly_series(lines, max_gap)).where(f"size(values) >= {3 * PERIOD} AND {_VARIES}")
         adjusted = transforms.decompose(usable, PERIOD).withColumn("values", F.col("adjusted")).drop("trend")
         series = materialize(transforms.difference_until_stationary(adjusted))
         return cls(series, materialize(arma.fit_candidates(series.where(_VARIES), arma.orders_up_to(MAX_ORDER))))
@@ -186,9 +186,11 @@ def forecast_diagnostics(spark: SparkSession, tables: str) -> DataFrame:
     return ForecastStudy.of(load(spark, tables, "series_values")).diagnostics()
 
 
-def run_forecasts(spark: SparkSession, source: str, output: str, horizon: int = 2 * PERIOD) -> None:
+def run_forecasts(
+    spark: SparkSession, source: str, output: str, horizon: int = 2 * PERIOD, max_gap: int = calendar.MAX_GAP
+) -> None:
     """Forecast the monthly series in a table of observations, and write the diagnostics behind each forecast."""
-    study = ForecastStudy.of(read_table(spark, source))
+    study = ForecastStudy.of(read_table(spark, source), max_gap)
     write_tables(
         output,
         forecasts=study.forecasts(horizon),

@@ -156,6 +156,9 @@ def test_a_rising_series_with_a_gap(spark, make_tables):
     stray = make_tables(series_values=[(0, 8, "monthly", None, 0, 1.0), (1, 8, "monthly", None, 2_000_000_000, 1.0)])
     with pytest.raises(Exception, match="series 8 has a gap"):
         forecasting.monthly_series_filled(spark, stray).collect()
+    distant = spark.range(2).selectExpr("id line_no", "1L series_id", "'monthly' kind", "int(3e6 * id) t", "6e6 * id y")
+    filled = forecasting.monthly_series(distant, max_gap=None)
+    assert_rows(filled.selectExpr("count(*)", "max(t)", "max(abs(y - 2 * t))"), [(3_000_001, 3_000_000, 0.0)])
 
 
 def test_bid_book_and_submarkets(spark, make_tables):
