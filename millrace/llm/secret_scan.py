@@ -57,6 +57,8 @@ _COMPRESSED = {
 _SECRET_PATTERNS = {kind: (re.compile(pattern), least) for kind, (pattern, least) in RULES.items()}
 _ESCAPE_PATTERN = re.compile(b"|".join(_ESCAPES))
 _WRAPPED_BASE64 = re.compile(_BASE64 + rb"(?:(?<=[A-Za-z0-9+/_-]{60})\r?\n[A-Za-z0-9+/_-]+)*")
+# An assignment with a plus sign for a space beside its colon or equals sign, as web forms write it.
+_FORM_PATTERN = re.compile(rb"""(?i)(?:passw(?:or)?d|secret|token|key)(?:["']|%2[27])?(?:\+|(?:[:=]|%3[ad])\+)""")
 _UTF16_PATTERN = re.compile(_UTF16)
 _MAGIC_PATTERN = re.compile(b"|".join(b"(?P<%s>%s)" % (name.encode(), _COMPRESSED[name][0]) for name in _COMPRESSED))
 _WORTH_A_LOOK = b"|".join([_BASE64, _UTF16, *_ESCAPES, *(pattern for pattern, _ in (RULES | _COMPRESSED).values())])
@@ -100,7 +102,8 @@ def find_secrets(docs: DataFrame, spare_bytes: int = 32 * 1024 * 1024, expansion
 
     Each secret has its ``kind`` (see ``RULES``), the ``start`` and exclusive ``end`` of the whole match in code points
     of the text, and the ``layers`` of encoding around it, which are none for a plain one. They are ordered by start
-    and kind. A null text has none.
+    and kind. A null text has none, and one of any length is scanned whole. Other columns are ignored, whatever their
+    names, and an empty table has no rows.
 
     Each encoded span has its own budget of ``spare_bytes`` plus ``expansion`` times the text's size, so none can stop
     another. An outermost compressed stream is read to its end, in overlapping chunks of that size, and the layers
@@ -146,7 +149,7 @@ def _search(root: _Layer, budget: int, found: dict) -> bool:
                 if len(match[match.lastindex]) >= least:
                     (start, end), encodings = layer.trace(*match.span())
                     found.setdefault((start, rank, end, kind), encodings)
-        decoders = _unescape, _from_utf16, _from_base64, _inflate
+        decoders = _from_form, _unescape, _from_utf16, _from_base64, _inflate
         children = (child for decode in decoders for child in decode(layer, budget) if child.data)
         # All layers inside a stream have that stream's span, and so share one budget.
         while not (is_inside and exhausted) and (child := next(children, None)):
@@ -168,6 +171,12 @@ def _search(root: _Layer, budget: int, found: dict) -> bool:
     return exhausted
 
 
+def _from_form(layer: _Layer, budget: int) -> Iterator[_Layer]:
+    """A layer with percent escapes, with its plus signs read as spaces if one of them interrupts an assignment."""
+    if b"+" in layer.data and re.search(_ESCAPES[0], layer.data) and _FORM_PATTERN.search(layer.data):
+        yield _Layer(layer.data.replace(b"+", b" "), layer, "form", lambda start, end: (start, end))
+
+
 def _unescape(layer: _Layer, budget: int) -> Iterator[_Layer]:
     """The whole layer with one level of escapes undone, so that a partly escaped secret comes out in one piece."""
     parts, here, there, is_url = [], [0], [0], set()
