@@ -82,6 +82,7 @@ class BytePairCodec:
         """``doc_id`` and token ``ids`` for every row, repeated ones and those without an id included.
 
         A null or empty text has no ids. No special tokens are added, but those written in a text are recognized.
+        Texts of any length are encoded whole. Other columns are ignored, and an empty table has no rows.
         """
         return self._encode(docs, block_bytes, lambda ids: {}, _ENCODED)
 

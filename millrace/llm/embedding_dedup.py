@@ -92,6 +92,7 @@ def link_embeddings(
     id that links lead to) and ``kept`` (that is its own id). A row with a null label, or whose ``embedding`` is null,
     zero or holds a null or non-finite number, links with nothing. Repeated rows link like any copies. A row
     without an id links too, and its ``component_id`` is null only if the component has no id at all.
+    Other columns are ignored, whatever their names, and an empty table has no rows.
     """
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))

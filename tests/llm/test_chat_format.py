@@ -37,7 +37,8 @@ def random_conversations():
 
 
 def as_table(spark, made):
-    return conversations(spark, [(n, 2 * at, *turn) for n, turns in made.items() for at, turn in enumerate(turns)][::-1])
+    rows = [(n, 2 * at, *turn) for n, turns in made.items() for at, turn in enumerate(turns)]
+    return conversations(spark, rows[::-1])
 
 
 def test_a_worked_example(spark):
@@ -93,7 +94,9 @@ def test_escaping_removes_every_marker_and_is_undone_exactly(spark, template):
         assert safe == text or any(marker[1:] in text for marker in markers)
 
 
-@pytest.mark.parametrize("markers", [("<a>", "[b]", "<c>"), ("<a", "<ab", "<c"), ("##a", "#b", "#c"), ("<a", "<\\", "<c")])
+@pytest.mark.parametrize(
+    "markers", [("<a>", "[b]", "<c>"), ("<a", "<ab", "<c"), ("##a", "#b", "#c"), ("<a", "<\\", "<c")]
+)
 def test_markers_that_cannot_be_escaped_are_refused(markers):
     with pytest.raises(ValueError, match="marker"):
         Template(*markers)

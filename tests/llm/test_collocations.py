@@ -51,7 +51,8 @@ def by_brute_force(rows, top, max_words, min_count):
         candidates = {" ".join(phrase): a for phrase, a in counts.items() if len(phrase) > 1 and a >= min_count}
         scored = []
         for phrase, a in candidates.items():
-            if not any(other != phrase and f" {phrase} " in f" {other} " and 2 * n >= a for other, n in candidates.items()):
+            longer = (n for other, n in candidates.items() if other != phrase and f" {phrase} " in f" {other} ")
+            if not any(2 * n >= a for n in longer):
                 words = tuple(phrase.split(" "))
                 sides = [(counts[words[:cut]], counts[words[cut:]]) for cut in range(1, len(words))]
                 left, right = min(sides, key=lambda pair: 10**6 * a * a // (pair[0] * pair[1]))
@@ -89,7 +90,9 @@ def test_corpus_matches_sql(spark, small):
     assert_matches_sql(queries.phrase_collocations(spark, small), queries_sql.COLLOCATIONS_SQL, small)
 
 
-@pytest.mark.parametrize("max_words, layout", [(3, Layout()), (4, Layout(shard_bytes=3000, range_bytes=900, fan_out=4))])
+@pytest.mark.parametrize(
+    "max_words, layout", [(3, Layout()), (4, Layout(shard_bytes=3000, range_bytes=900, fan_out=4))]
+)
 def test_odd_rows_match_brute_force_in_one_exchange_or_several(spark, max_words, layout):
     rng = random.Random(0)
     words = ["Of the", "of the", "of the", "a", "a\x01", "É", "é", "𝒳", "￿", "x\xa0y", "new york city", "\x00", "w" * 40]
