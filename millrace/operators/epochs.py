@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.auctioneer import ADVERTISER, BID_TERMS, KEYWORD, PART, as_events, serve_in_order
 from millrace.operators.joins import attach
-from millrace.operators.ordering import with_row_numbers
+from millrace.operators.ordering import with_running_total
 from millrace.runtime import materialize, materialize_counted, materialize_observed, release
 
 _CELL = [*KEYWORD, "stretch"]
@@ -52,9 +52,9 @@ class GreedyEpochs:
         """Decide all queries among ``events`` that have a ``part``. No task serves more than ``task_queries``."""
         terms = (f"bid[{place}] AS {name}" for place, name in enumerate(BID_TERMS))
         bids = materialize(_affordable(events.where("seq IS NULL").selectExpr(*PART, "keyword", *terms)))
-        numbered = with_row_numbers(events.where("seq IS NOT NULL").drop("bid"), ["seq"], "number", PART)
-        stretch = f"number div {max(task_queries // _STRETCHES_PER_TASK, 1)} AS stretch"
-        log, found = materialize_observed(numbered.selectExpr(*PART, "keyword", "seq", stretch), last=F.max("stretch"))
+        queries = events.where("seq IS NOT NULL").select(*PART, "keyword", "seq")
+        stretched = _with_stretches(queries, max(task_queries // _STRETCHES_PER_TASK, 1))
+        log, found = materialize_observed(stretched, last=F.max("stretch"))
         counted = log.groupBy("part", *_CELL).agg(F.count("*").alias("n_queries"))
         demand = materialize(counted.orderBy("stretch"))
 
@@ -83,6 +83,14 @@ class GreedyEpochs:
         return functools.reduce(DataFrame.union, self.served, won)
 
 
+def _with_stretches(queries: DataFrame, size: int) -> DataFrame:
+    """Number each part's stretches of about ``size`` queries, and fewer than twice that. Only counts are sorted."""
+    slotted = queries.withColumn("slot", F.expr(f"(seq - pmod(seq, {size})) div {size}"))
+    totals = with_running_total(materialize(slotted.groupBy(*PART, "slot").count()), "count", ["slot"], "total", PART)
+    stretches = totals.selectExpr(*PART, "slot", f"(total - count) div {size} AS stretch")
+    return slotted.join(materialize(stretches), [*PART, "slot"]).drop("slot")
+
+
 def _affordable(bids: DataFrame) -> DataFrame:
     return bids.where("bid_cents <= budget_cents - spent_cents")
 

@@ -33,3 +33,24 @@ demand AS (
     FROM keywords LEFT JOIN ad_queries USING (market_id, keyword) GROUP BY ALL)
 SELECT market_id, submarket_id, count(*) AS n_advertisers, n_keywords, sum(budget)::BIGINT AS budget_cents, n_queries
 FROM labels JOIN budgets USING (market_id, advertiser_id) JOIN demand USING (market_id, submarket_id) GROUP BY ALL"""
+
+GREEDY_ALLOCATION_SQL = f"""
+WITH RECURSIVE {_BIDS},
+accounts AS (SELECT *, row_number() OVER (PARTITION BY market_id ORDER BY advertiser_id) AS account FROM budgets),
+funds AS (SELECT market_id, list(budget ORDER BY account) AS remaining FROM accounts GROUP BY market_id),
+books AS (
+    SELECT market_id, keyword, list(struct_pack(advertiser_id, account, bid) ORDER BY bid DESC, line_no) AS offers
+    FROM bids JOIN accounts USING (market_id, advertiser_id) GROUP BY market_id, keyword),
+log AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY market_id ORDER BY seq) - 1 AS step
+    FROM ad_queries JOIN books USING (market_id, keyword)),
+served(market_id, step, remaining, seq, advertiser_id, price) AS (
+    SELECT market_id, 0::BIGINT, remaining, NULL::BIGINT, NULL::BIGINT, NULL::BIGINT FROM funds
+    UNION ALL
+    SELECT market_id, step + 1, list_transform(remaining, lambda cents, i: cents - IF(i = won.account, won.bid, 0)),
+           seq, won.advertiser_id, won.bid
+    FROM (SELECT market_id, step, remaining, log.seq,
+                 list_filter(offers, lambda offer: offer.bid <= remaining[offer.account])[1] AS won
+          FROM served JOIN log USING (market_id, step)))
+SELECT seq, market_id, advertiser_id, coalesce(price, 0) AS price_cents
+FROM ad_queries LEFT JOIN served USING (seq, market_id)"""

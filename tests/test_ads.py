@@ -12,7 +12,11 @@ from millrace.sources.delimited import read_delimited_in_order
 from millrace.sources.tables import load
 from tests.support import INF, NAN, assert_matches_sql, assert_rows, name_of, plan_of, run_sql
 
-QUERIES = [(ads.ad_bid_book, ads_sql.BID_BOOK_SQL), (ads.ad_independent_submarkets, ads_sql.SUBMARKETS_SQL)]
+QUERIES = [
+    (ads.ad_bid_book, ads_sql.BID_BOOK_SQL),
+    (ads.ad_independent_submarkets, ads_sql.SUBMARKETS_SQL),
+    (ads.ad_allocate_greedy, ads_sql.GREEDY_ALLOCATION_SQL),
+]
 ALLOCATIONS = {"greedy": ads.ad_allocate_greedy, "balance": ads.ad_allocate_balance, "msvv": ads.ad_allocate_msvv}
 
 
