@@ -35,7 +35,8 @@ POLICIES: dict[str, Callable[[int, int, int], float]] = {
 def as_events(bids: DataFrame, queries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bids and queries in one table: their ``keys``, and either the terms of a ``bid`` or a query's ``seq``."""
     terms = bids.selectExpr(*keys, f"array({', '.join(BID_TERMS)}) AS bid")
-    return terms.unionByName(queries.select(*keys, "seq"), allowMissingColumns=True)
+    # Spark converts a long run of null lists to Arrow in quadratic time, so a query has an empty one.
+    return terms.unionByName(queries.selectExpr(*keys, "array() AS bid", "seq"), allowMissingColumns=True)
 
 
 def serve_in_order(events: DataFrame, policies: Sequence[str]) -> DataFrame:

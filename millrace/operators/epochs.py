@@ -28,6 +28,7 @@ from millrace.operators.ordering import with_running_total
 from millrace.runtime import materialize, materialize_counted, materialize_observed, release
 
 _CELL = [*KEYWORD, "stretch"]
+_COST = "sum(cast(n_queries AS decimal(19, 0)) * bid_cents) AS cost"
 _STRETCHES_PER_TASK = 64
 # An epoch looks this many stretches ahead at most, which bounds the rows of a running total.
 _MAX_LOOKAHEAD = 65_536
@@ -50,7 +51,7 @@ class GreedyEpochs:
     @classmethod
     def run(cls, events: DataFrame, task_queries: int) -> GreedyEpochs:
         """Decide all queries among ``events`` that have a ``part``. No task serves more than ``task_queries``."""
-        terms = (f"bid[{place}] AS {name}" for place, name in enumerate(BID_TERMS))
+        terms = (f"get(bid, {place}) AS {name}" for place, name in enumerate(BID_TERMS))
         bids = materialize(_affordable(events.where("seq IS NULL").selectExpr(*PART, "keyword", *terms)))
         queries = events.where("seq IS NOT NULL").select(*PART, "keyword", "seq")
         stretched = _with_stretches(queries, max(task_queries // _STRETCHES_PER_TASK, 1))
@@ -108,25 +109,32 @@ def _cells(demand: DataFrame, bids: DataFrame) -> DataFrame:
     terms = "top.advertiser_id", "-top.negated AS bid_cents", "top.funds"
     leaders = materialize(bids.groupBy(*PART, "keyword").agg(top).selectExpr(*PART, "keyword", *terms))
     demand = demand.drop("part")
-    led = demand.join(leaders, KEYWORD)
-    first_changes = _first_short(led).groupBy(*PART).agg(F.min("short").alias("first_change"))
+    led, offers = demand.join(leaders, KEYWORD), materialize(_offers_at_risk(demand, bids))
+    at_risk = led.join(offers, ADVERTISER, "left_semi")
+    first_changes = _first_short(at_risk).groupBy(*PART).agg(F.min("short").alias("first_change"))
 
-    funds = F.expr("max(budget_cents - spent_cents) AS funds")
-    offers = bids.groupBy(*PART, "keyword", "advertiser_id").agg(F.max("bid_cents").alias("bid_cents"), funds)
     heirs = offers.join(leaders, [*KEYWORD, "advertiser_id"], "left_anti").join(leaders, ADVERTISER, "left_semi")
     inherited = demand.join(attach(heirs, first_changes, PART), KEYWORD).where("stretch >= first_change")
-    limits = _first_short(led.unionByName(inherited.drop("first_change"))).drop("part")
+    limits = _first_short(at_risk.unionByName(inherited.drop("first_change"))).drop("part")
     is_contested = "coalesce(stretch >= short, false) AS is_contested"
     cells = attach(led, limits, ADVERTISER, "left")
     return cells.selectExpr("part", *_CELL, "n_queries", "advertiser_id", "bid_cents", is_contested)
 
 
+def _offers_at_risk(demand: DataFrame, bids: DataFrame) -> DataFrame:
+    """The ``funds`` and highest bid on each keyword of the advertisers who could not pay for all they bid on."""
+    funds = F.expr("max(budget_cents - spent_cents) AS funds")
+    offers = bids.groupBy(*PART, "keyword", "advertiser_id").agg(F.max("bid_cents").alias("bid_cents"), funds)
+    wanted = attach(offers, demand.groupBy(*KEYWORD).agg(F.sum("n_queries").alias("n_queries")), KEYWORD)
+    overdrawn = wanted.groupBy(*ADVERTISER, "funds").agg(F.expr(_COST)).where("cost > funds")
+    return offers.join(overdrawn, ADVERTISER, "left_semi")
+
+
 def _first_short(wins: DataFrame) -> DataFrame:
     """The advertisers whose ``funds`` do not cover all their ``wins``, with the stretch in which they run ``short``."""
     account = [*PART, "advertiser_id"]
-    cost = F.expr("sum(cast(n_queries AS decimal(19, 0)) * bid_cents) AS cost")
     spend = F.sum("cost").over(Window.partitionBy(*account).orderBy("stretch"))
-    totals = wins.groupBy(*account, "funds", "stretch").agg(cost).withColumn("spend", spend)
+    totals = wins.groupBy(*account, "funds", "stretch").agg(F.expr(_COST)).withColumn("spend", spend)
     return totals.where("spend > funds").groupBy(*account).agg(F.min("stretch").alias("short"))
 
 
