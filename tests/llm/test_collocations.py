@@ -95,7 +95,8 @@ def test_corpus_matches_sql(spark, small):
 )
 def test_odd_rows_match_brute_force_in_one_exchange_or_several(spark, max_words, layout):
     rng = random.Random(0)
-    words = ["Of the", "of the", "of the", "a", "a\x01", "É", "é", "𝒳", "￿", "x\xa0y", "new york city", "\x00", "w" * 40]
+    words = ["Of the", "of the", "of the", "a", "a\x01", "É", "é", "𝒳", "￿", "x\xa0y"]
+    words += ["new york city", "\x00", "w" * 40]
     gaps = [" "] * 12 + ["\t", "  ", ". ", ",", "\r\n", "\x0b", "?!"]
     texts = ["".join(rng.choice(words) + rng.choice(gaps) for _ in range(rng.randrange(60))) for _ in range(120)]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1]), (200, None), (201, ""), (202, " . "), (203, "la " * 50)]
