@@ -1,9 +1,10 @@
 """Finding benchmark items in documents, quoted or paraphrased, by latent semantic retrieval.
 
 Documents and items are cut into overlapping windows of two passages, which are embedded in a latent space (see
-:mod:`millrace.llm.latent`). Every document window is compared by cosine with the item windows, which are broadcast in
-blocks of bounded size, so the corpus is never shuffled. Around each candidate, the longest common subsequence of
-words with the item decides. A looser match counts too if the item's answer stands there.
+:mod:`millrace.llm.latent`). The item windows are filed in cells (see :mod:`millrace.llm.cells`), and every document
+window is compared by cosine with those in its nearest cells. The index is broadcast in blocks of bounded size, so the
+corpus is never shuffled. Around each candidate, the longest common subsequence of words with the item decides. A
+looser match counts too if the item's answer stands there.
 
 An item shorter than a window is diluted by the words around it, so its cosine proves nothing. Such items are also
 looked up by their rarest words, of which every match must hold some, and compared with stretches of their own length.
@@ -23,17 +24,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import draws
-from millrace.llm.arrays import bounds_of, gram_hashes, ragged
+from millrace.llm.arrays import bounds_of, gram_hashes, mix, ragged, run_bounds, run_starts
+from millrace.llm.cells import CellIndex, Probing
 from millrace.llm.corpus import by_size, text_hash, text_of, texts_of, without
 from millrace.llm.latent import PASSAGE_WORDS, TERMS, LatentSpace, embed, passages, unit_rows
 from millrace.llm.seeds import Seeds
+from millrace.llm.stretches import Stretches, most_aligned, most_shared
 from millrace.llm.words import Words
 from millrace.runtime import materialize
 
+LATENT, RARE_WORDS, EXCERPT = "latent", "rare_words", "excerpt"
+
 _CLOSING_WORDS = 5
-_COSINES_AT_ONCE = 1 << 19
+_CANDIDATES_AT_ONCE = 1 << 18
 _SEED_WORDS = 3
-_MATCH = pa.schema({"row": pa.int64(), "item": pa.int64(), "overlap": pa.float64(), "has_answer": pa.bool_()})
+_VERDICT = {"overlap": pa.float64(), "has_answer": pa.bool_(), "found_by": pa.string()}
+_MATCH = pa.schema({"row": pa.int64(), "item": pa.int64()} | _VERDICT)
+
+# A text, an item, and the word of the text at which the item would begin.
+Candidate = tuple[int, int, int]
+Numbers = np.ndarray | int
 
 
 @dataclass(frozen=True)
@@ -49,6 +59,8 @@ class Criteria:
     An item shorter than a window is a candidate, whatever the cosine, where those words stand within its own length
     divided by ``min_overlap``. One of fewer than ``min_item_words`` counts only word for word, and only if it can be
     told from ordinary text: by their frequencies, its words meet by chance at most once in ``2**min_item_bits`` places.
+
+    ``searches`` names those of the three ways that are used, and ``probing`` says how thorough the latent one is.
     """
 
     min_cosine: float = 0.45
@@ -57,6 +69,8 @@ class Criteria:
     min_item_words: int = 6
     min_excerpt_words: int = 13
     min_item_bits: float = 32.0
+    searches: tuple[str, ...] = (LATENT, RARE_WORDS, EXCERPT)
+    probing: Probing = Probing()
 
 
 def find_benchmark_items(
@@ -65,10 +79,11 @@ def find_benchmark_items(
     answer: str | None = None,
     criteria: Criteria = Criteria(),
     sample_passages: int = 100_000,
-    block_bytes: int = 2 * 1024 * 1024,
+    block_bytes: int = 16 * 1024 * 1024,
 ) -> DataFrame:
     """Each document with each item that it holds: ``doc_id``, ``text_hash``, ``item_id``, ``overlap``, ``has_answer``.
 
+    ``found_by`` lists the searches that each found the match on their own.
     ``benchmark`` has ``item_id``, ``text`` and perhaps an ``answer`` column. Where there is no answer, an item's last
     five words stand for it, as the continuation that a model would be asked for. The space is fitted to about
     ``sample_passages`` passages, and all text is searched, once for every ``block_bytes`` of items.
@@ -84,22 +99,29 @@ def find_benchmark_items(
     blocks = (items.where(draws.below(n_blocks, 0, *items.columns) == block).distinct() for block in range(n_blocks))
     found = functools.reduce(DataFrame.union, (_search(texts, block.toArrow(), space, criteria) for block in blocks))
     best = F.max("overlap").alias("overlap"), F.max("has_answer").alias("has_answer")
-    return found.groupBy("doc_id", "text_hash", "item_id").agg(*best)
+    found_by = F.sort_array(F.collect_set("found_by")).alias("found_by")
+    return found.groupBy("doc_id", "text_hash", "item_id").agg(*best, found_by)
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """One row per input row: ``doc_id``, ``contaminated``, the ``item_ids`` that it holds and their best ``overlap``.
 
-    The ``settings`` and the odd cases are those of :func:`find_benchmark_items`. A clean row has the overlap 0.
+    ``found_by`` lists the searches that found any of them. A clean row has none, and the overlap 0.
+    The ``settings`` and the odd cases are those of :func:`find_benchmark_items`.
     """
     matches = find_benchmark_items(docs, benchmark, **settings).groupBy(F.col("doc_id").alias("found_id"), "text_hash")
-    found = matches.agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.max("overlap").alias("overlap"))
+    found = matches.agg(
+        F.sort_array(F.collect_list("item_id")).alias("item_ids"),
+        F.max("overlap").alias("overlap"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("found_by")))).alias("found_by"),
+    )
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("own_hash"))
     return rows.join(found, F.expr("doc_id <=> found_id AND own_hash = text_hash"), "left").select(
         "doc_id",
         F.col("overlap").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
         F.coalesce("overlap", F.lit(0.0)).alias("overlap"),
+        F.coalesce("found_by", F.array()).alias("found_by"),
     )
 
 
@@ -145,114 +167,165 @@ def _share_an_excerpt(a: np.ndarray, i: int, b: np.ndarray, j: int, length: int,
 class _Windows:
     """The word hashes of some texts, and for each of their windows its ``text``, first word and unit vector."""
 
-    words: list[np.ndarray]
+    words: Stretches
     text: np.ndarray
     first_word: np.ndarray
     units: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, term_vectors: np.ndarray, min_words: int = 1) -> _Windows:
-        words = Words.normalized(texts)
-        hashes = words.hashes()
-        terms, bounds = passages(hashes, words.counts)
+        words = _words_of(texts)
+        terms, bounds = passages(words.hashes, words.lengths)
         embedded = embed(terms, term_vectors)
-        text, place = ragged((np.diff(bounds) - 1) * (words.counts >= min_words))
+        text, place = ragged((np.diff(bounds) - 1) * (words.lengths >= min_words))
         units = unit_rows((embedded[:-1] + embedded[1:])[bounds[text] + place])
-        return cls(np.split(hashes, words.bounds[1:-1]), text, place * PASSAGE_WORDS, units)
+        return cls(words, text, place * PASSAGE_WORDS, units)
 
-    def seeded(self, seeds: Seeds, size: int) -> Iterator[tuple[int, int, int]]:
-        """The text, item and first word of every cluster of seeds, which are hashes of ``size`` words."""
-        bounds = bounds_of([len(words) for words in self.words])
-        for positions, items in seeds.clusters(gram_hashes(np.concatenate(self.words), size)):
-            texts = np.searchsorted(bounds, positions, "right") - 1
-            yield from zip(texts.tolist(), items.tolist(), (positions - bounds[texts]).tolist())
+    def seeded(self, seeds: Seeds, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The texts, items and first words of the clusters of seeds among ``grams``, in bounded parts."""
+        for positions, items in seeds.clusters(grams):
+            texts = np.searchsorted(self.words.ends, positions, "right")
+            yield texts, items, positions - self.words.starts[texts]
 
 
 class _Excerpts:
     """An index of the items' runs of a few words, which finds every excerpt."""
 
-    def __init__(self, items: list[np.ndarray], criteria: Criteria):
+    def __init__(self, items: Stretches, criteria: Criteria):
         length = criteria.min_excerpt_words
         edits = max(_span_of(length, criteria) - length, 0)
         # The edits cut an excerpt into at most ``edits + 1`` pieces. All but a piece's last few words begin a run.
         size = math.ceil(length / (edits + 1))
         self._items, self._length, self._edits, self._size = items, length, edits, size
-        self._runs = [gram_hashes(words, size)[: (len(words) - size + 1) * (len(words) >= length)] for words in items]
-        self._seeds = Seeds(self._runs, length - (size - 1) * (edits + 1), length + edits)
-
-    def find(self, docs: _Windows) -> dict[tuple[int, int], int]:
-        """For each text and each item that it excerpts, a place where the whole item would begin."""
-        found = {}
-        for row, item, place in docs.seeded(self._seeds, self._size):
+        n_runs = (items.lengths - size + 1) * (items.lengths >= length)
+        item, origin = ragged(n_runs)
+        runs = gram_hashes(items.hashes, size)[items.starts[item] + origin]
+        self._seeds = Seeds(np.split(runs, bounds_of(n_runs)[1:-1]), length - (size - 1) * (edits + 1), length + edits)
+        keys = runs + mix(item)
+        order = np.argsort(keys, kind="stable")
+        self._keys, self._origins = keys[order], origin[order].astype(np.int32)
+
+    def find(self, docs: _Windows) -> Iterator[Candidate]:
+        """Each text once with each item that it excerpts."""
+        found, items, length, edits = set(), self._items, self._length, self._edits
+        for row, item, place, origin in self._anchors(docs):
             if (row, item) not in found:
-                words = docs.words[row]
-                run = gram_hashes(words[place : place + self._size], self._size)[0]
-                for origin in np.flatnonzero(self._runs[item] == run).tolist():
-                    if _share_an_excerpt(self._items[item], origin, words, place, self._length, self._edits):
-                        found[row, item] = place - origin
-                        break
-        return found
+                if _share_an_excerpt(items.one(item), origin, docs.words.one(row), place, length, edits):
+                    found.add((row, item))
+                    yield row, item, place - origin
+
+    def _anchors(self, docs: _Windows) -> Iterator[tuple[int, int, int, int]]:
+        """A text, an item and the places of a run in both, wherever enough of the words around it may match."""
+        runs, texts, items = gram_hashes(docs.words.hashes, self._size), docs.words, self._items
+        for rows, seeded, places in docs.seeded(self._seeds, runs):
+            keys = runs[texts.starts[rows] + places] + mix(seeded)
+            firsts, ends = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
+            edges = run_bounds(bounds_of(ends - firsts)[:-1] // _CANDIDATES_AT_ONCE)
+            for part in map(slice, edges, edges[1:]):
+                seed, nth = ragged(ends[part] - firsts[part])
+                row, item, place, first = (column[part][seed] for column in (rows, seeded, places, firsts))
+                origin = self._origins[first + nth]
+                sides = items.hashes, items.starts[item] + origin, texts.hashes, texts.starts[row] + place
+                possible = most_aligned(*sides, self._length + self._edits, self._edits) >= self._length
+                yield from _rows_where(possible, row, item, place, origin)
 
 
 class _ItemBlock:
-    """Some benchmark items, ready to be looked for."""
+    """Some benchmark items, indexed once for all tasks."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, criteria: Criteria):
         self._term_vectors, self._criteria = space.term_vectors, criteria
-        self._items = _Windows.of(items["text"], space.term_vectors, max(criteria.min_item_words, 1))
-        answers = Words.normalized(items["answer"])
-        self._given_answers = np.split(answers.hashes(), answers.bounds[1:-1])
-        self._demands, rarest = [], []
-        for wanted, given in zip(self._items.words, self._given_answers):
+        self._windows = _Windows.of(items["text"], space.term_vectors, max(criteria.min_item_words, 1))
+        self._items, self._given_answers = self._windows.words, _words_of(items["answer"])
+        self._cells = CellIndex.build(self._windows.units, criteria.probing)
+        self._excerpts = _Excerpts(self._items, criteria)
+        demands, rarest = [], []
+        for wanted, n_given in zip(map(self._items.one, range(len(items))), self._given_answers.lengths):
             bits = space.term_bits[wanted & (TERMS - 1)]
-            least, span = _short_match(bits, len(given) > 0, criteria)
-            self._demands.append((least, span))
+            least, span = _short_match(bits, n_given > 0, criteria)
+            demands.append((least, span))
             # So many words that ``_SEED_WORDS`` of them remain, whichever are missing.
             rarest.append(gram_hashes(wanted, 1)[np.argsort(-bits)[: least and len(wanted) - least + _SEED_WORDS]])
-        least, spans = np.array(self._demands).T
-        self._rare_words = Seeds(rarest, np.minimum(least, _SEED_WORDS), spans)
-        self._excerpts = _Excerpts(self._items.words, criteria)
+        self._least, self._spans = np.array(demands, np.int64).reshape(-1, 2).T
+        self._rare_words = Seeds(rarest, np.minimum(self._least, _SEED_WORDS), self._spans)
 
     def matches(self, texts: pa.Array) -> Iterator[dict]:
         """The candidates that hold. Each is judged by the words around the place where the item would begin."""
         docs, criteria = _Windows.of(texts, self._term_vectors), self._criteria
-        excerpts = self._excerpts.find(docs)
-        excerpted = ((*pair, start) for pair, start in excerpts.items())
-        for row, item, start in self._candidates(docs).union(self._short_candidates(docs), excerpted):
-            wanted, given = self._items.words[item], self._given_answers[item]
-            slack = PASSAGE_WORDS + len(wanted) // 4
-            end = start + max(len(wanted), 2 * PASSAGE_WORDS) + len(given) + slack
-            stretch = docs.words[row][max(start - slack, 0) : end]
+        searches = {LATENT: self._by_cosine, RARE_WORDS: self._by_rare_words, EXCERPT: self._excerpts.find}
+        candidates = {(search, *found) for search in criteria.searches for found in searches[search](docs)}
+        for search, row, item, start in candidates:
+            wanted, given = self._items.one(item), self._given_answers.one(item)
+            first, end = _surroundings(start, len(wanted), len(given))
+            stretch = docs.words.one(row)[first:end]
             common = common_subsequence(wanted.tolist(), stretch.tolist())
             has_answer = (given if len(given) else wanted[-_CLOSING_WORDS:]).tobytes() in stretch.tobytes()
-            # Closing words that stand for the answer are no evidence for the rest of the item.
-            closing = 0 if len(given) else _CLOSING_WORDS
-            is_answered = has_answer and common - closing >= criteria.min_overlap_with_answer * (len(wanted) - closing)
-            overlap = common / len(wanted)
-            if overlap >= criteria.min_overlap or is_answered or (row, item) in excerpts:
-                yield {"row": row, "item": item, "overlap": overlap, "has_answer": has_answer}
-
-    def _candidates(self, docs: _Windows) -> set[tuple[int, int, int]]:
-        items, found = self._items, set()
-        step = max(_COSINES_AT_ONCE // max(len(items.units), 1), 64)
-        for first in range(0, len(docs.units), step):
-            cosines = docs.units[first : first + step] @ items.units.T
-            own, other = np.divmod(np.flatnonzero(cosines >= self._criteria.min_cosine), len(items.units))
-            starts = docs.first_word[first + own] - items.first_word[other]
-            found.update(zip(docs.text[first + own].tolist(), items.text[other].tolist(), starts.tolist()))
-        return found
-
-    def _short_candidates(self, docs: _Windows) -> Iterator[tuple[int, int, int]]:
-        for row, item, place in docs.seeded(self._rare_words, 1):
-            (least, span), wanted = self._demands[item], self._items.words[item].tolist()
-            first = max(place - span + 1, 0)
-            around = docs.words[row][first : place + span].tolist()
-            if common_subsequence(wanted, around) >= least:
-                for start in range(place - first + 1):
+            if search == EXCERPT or _is_enough(common, len(wanted), len(given), has_answer, criteria):
+                verdict = {"overlap": common / len(wanted), "has_answer": has_answer, "found_by": search}
+                yield {"row": row, "item": item} | verdict
+
+    def _by_cosine(self, docs: _Windows) -> Iterator[Candidate]:
+        """The places where a window is close to one of an item, unless too few of the item's words stand around."""
+        for own, other in _gathered(self._cells.close_pairs(docs.units, self._criteria.min_cosine)):
+            starts = docs.first_word[own] - self._windows.first_word[other]
+            found = np.stack([docs.text[own], self._windows.text[other], starts])
+            found = found[:, np.lexsort(found)]
+            rows, items, starts = found[:, run_starts(*found)]
+            wanted, given = self._items.take(items), self._given_answers.take(items)
+            around = docs.words.take(rows).cut(*_surroundings(starts, wanted.lengths, given.lengths))
+            shared = most_shared(wanted, around)
+            possible = _is_enough(shared, wanted.lengths, given.lengths, True, self._criteria)
+            yield from _rows_where(possible, rows, items, starts)
+
+    def _by_rare_words(self, docs: _Windows) -> Iterator[Candidate]:
+        """The stretches that hold enough words of a short item in their order."""
+        for rows, items, places in docs.seeded(self._rare_words, gram_hashes(docs.words.hashes, 1)):
+            leasts, spans = self._least[items], self._spans[items]
+            near = docs.words.take(rows).cut(places - spans + 1, places + spans)
+            possible = most_shared(self._items.take(items), near) >= leasts
+            for row, item, place, least, span in _rows_where(possible, rows, items, places, leasts, spans):
+                first, wanted = max(place - span + 1, 0), self._items.one(item).tolist()
+                around = docs.words.one(row)[first : place + span].tolist()
+                for start in range(place - first + 1 if common_subsequence(wanted, around) >= least else 0):
                     if around[start] in wanted and common_subsequence(wanted, around[start : start + span]) >= least:
                         yield row, item, first + start
 
 
+def _words_of(texts: pa.Array) -> Stretches:
+    words = Words.normalized(texts)
+    return Stretches.between(words.hashes(), words.bounds)
+
+
+def _rows_where(chosen: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    return zip(*(column[chosen].tolist() for column in columns))
+
+
+def _gathered(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """Many small lists of pairs as a few of bounded length."""
+    pending, length = [], 0
+    for part in parts:
+        pending.append(part)
+        length += len(part[0])
+        if length >= _CANDIDATES_AT_ONCE:
+            yield np.hstack(pending)
+            pending, length = [], 0
+    if pending:
+        yield np.hstack(pending)
+
+
+def _surroundings(start: Numbers, n_words: Numbers, n_given: Numbers) -> tuple[Numbers, Numbers]:
+    """The first word and the end of the stretch in which an item that begins at ``start`` is sought with its answer."""
+    slack = PASSAGE_WORDS + n_words // 4
+    return np.maximum(start - slack, 0), start + np.maximum(n_words, 2 * PASSAGE_WORDS) + n_given + slack
+
+
+def _is_enough(common: Numbers, n_words: Numbers, n_given: Numbers, has_answer: bool, criteria: Criteria) -> Numbers:
+    """Whether ``common`` words make a match. Closing words that stand for the answer are no evidence for the rest."""
+    closing = _CLOSING_WORDS * (n_given == 0)
+    is_answered = has_answer & (common - closing >= criteria.min_overlap_with_answer * (n_words - closing))
+    return (common / n_words >= criteria.min_overlap) | is_answered
+
+
 def _short_match(bits: np.ndarray, has_given_answer: bool, criteria: Criteria) -> tuple[int, int]:
     """The fewest words that a match of a short item holds, and within how many. Both are 0 for any other item."""
     n_words, closing = len(bits), 0 if has_given_answer else _CLOSING_WORDS
@@ -270,17 +343,18 @@ def _span_of(n_words: int, criteria: Criteria) -> int:
 
 
 def _search(texts: DataFrame, items: pa.Table, space: LatentSpace, criteria: Criteria) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast((items, space))
+    indexed = _ItemBlock(items, space, criteria), items["item_id"].combine_chunks()
+    shared = texts.sparkSession.sparkContext.broadcast(indexed)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, item_ids = _ItemBlock(*shared.value, criteria), shared.value[0]["item_id"].combine_chunks()
+        block, item_ids = shared.value
         for batch in by_size(batches):
             found = pa.RecordBatch.from_pylist(list(block.matches(batch["text"])), _MATCH)
             columns = {name: batch[name].take(found["row"]) for name in ("doc_id", "text_hash")}
             columns["item_id"] = item_ids.take(found["item"])
-            yield pa.record_batch(columns | {name: found[name] for name in ("overlap", "has_answer")})
+            yield pa.record_batch(columns | {name: found[name] for name in _VERDICT})
 
-    schema = "doc_id long, text_hash long, item_id long, overlap double, has_answer boolean"
+    schema = "doc_id long, text_hash long, item_id long, overlap double, has_answer boolean, found_by string"
     stored = materialize(texts.mapInArrow(search, schema))
     shared.destroy()
     return stored

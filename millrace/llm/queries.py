@@ -107,9 +107,10 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each document quotes or paraphrases benchmark items, which ones, and how closely."""
+    """Whether each document quotes or paraphrases benchmark items, which ones, how closely, and found how."""
     marked = mark_contaminated(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
-    return marked.withColumn("item_ids", F.concat_ws(",", F.col("item_ids").cast("array<string>")))
+    listed = {name: F.concat_ws(",", F.col(name).cast("array<string>")) for name in ("item_ids", "found_by")}
+    return marked.withColumns(listed)
 
 
 def prefix_trie_report(conversations: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:

@@ -1,4 +1,5 @@
 import functools
+import random
 import re
 
 import numpy as np
@@ -8,8 +9,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.llm import queries, seeds
-from millrace.llm.decontamination import common_subsequence, find_benchmark_items, mark_contaminated
-from millrace.llm.latent import TERMS, LatentSpace, passages
+from millrace.llm.cells import CellIndex, Probing
+from millrace.llm.decontamination import (
+    EXCERPT,
+    LATENT,
+    RARE_WORDS,
+    Criteria,
+    common_subsequence,
+    find_benchmark_items,
+    mark_contaminated,
+)
+from millrace.llm.latent import TERMS, LatentSpace, passages, unit_rows
+from millrace.llm.stretches import Stretches, most_aligned, most_shared
 from millrace.llm.words import Words
 from millrace.runtime import small_table
 from tests.llm.support import documents, edited, prose, table_rows
@@ -72,7 +83,7 @@ def test_answers_and_odd_rows_with_items_in_several_blocks(spark):
     rows += [(7, f"{broken}? Forty-two!"), (8, f"{broken}? No idea.")]
     benchmark = small_table(spark, items, "item_id long, text string, solution string")
     assert_rows(
-        mark_contaminated(documents(spark, rows), benchmark, answer="solution", block_bytes=300),
+        mark_contaminated(documents(spark, rows), benchmark, answer="solution", block_bytes=300).drop("found_by"),
         [
             *[(doc_id, True, [1], 0.6) for doc_id in (1, 2, 7)],
             *[(doc_id, False, [], 0.0) for doc_id in (3, 5, 8)],
@@ -160,3 +171,79 @@ def test_seed_clusters_match_their_definition_across_parts(monkeypatch):
         for item, own in enumerate(pieces)
         if hashes[at] in own and np.isin(hashes[at : at + spans[item]], own).sum() >= needed[item]
     ]
+
+
+def reworded_throughout(words):
+    """Every fourth word replaced, which leaves no longer run than three."""
+    return ["other" if place % 4 == 3 else word for place, word in enumerate(words)]
+
+
+def test_latent_search_alone_finds_what_brute_force_does_among_thousands_of_items(spark, small):
+    hosts, rng = [normalized(text).split() for (text,) in table_rows(small, "documents", "text")], random.Random(0)
+    # Made-up items: words drawn from one text keep its language and topic.
+    donors = [words for words in hosts[300:] if len(set(words)) > 150]
+    items = [rng.sample(rng.choice(donors), rng.randint(24, 59)) for _ in range(4000)]
+    texts = [host[: n % 50] + reworded_throughout(items[n]) + host[n % 50 : 90] for n, host in enumerate(hosts[:300])]
+
+    def holds(words, item):
+        return any(common_subsequence(item, words[at : at + len(item)]) >= 0.75 * len(item) for at in range(len(words)))
+
+    expected = {
+        (doc_id, item_id)
+        for doc_id, (words, present) in enumerate(zip(texts, map(set, texts)))
+        for item_id, item in enumerate(items)
+        if sum(map(present.__contains__, item)) >= 0.75 * len(item) and holds(words, item)
+    }
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    benchmark = small_table(spark, enumerate(map(" ".join, items)), "item_id long, text string")
+    found = find_benchmark_items(docs, benchmark, criteria=Criteria(searches=(LATENT,)))
+    pairs = set(map(tuple, found.select("doc_id", "item_id").collect()))
+    assert len(expected) >= 300 and pairs <= expected
+    assert len(pairs) >= 0.95 * len(expected)
+
+
+def test_each_match_names_the_searches_that_find_it(spark):
+    long, short, filler = prose("long", 60).split(), prose("short", 5), prose("filler", 48)
+    # Most of the item is there, with its closing words, but in pieces too short to be excerpts.
+    pieces = [word if place % 15 >= 5 else "other" for place, word in enumerate(long)]
+    quotes = [" ".join(long), " ".join(pieces), " ".join(long[10:25]), short, ""]
+    docs = documents(spark, [(n, f"{filler} {quote} {filler}") for n, quote in enumerate(quotes)])
+    benchmark = small_table(spark, [(1, " ".join(long)), (2, short)], "item_id long, text string")
+    expected = [[EXCERPT, LATENT], [LATENT], [EXCERPT], [RARE_WORDS], []]
+    assert_rows(mark_contaminated(docs, benchmark).select("doc_id", "found_by"), enumerate(expected))
+
+
+def test_cells_find_close_pairs_with_a_falling_share_of_the_work():
+    rng, shares = np.random.default_rng(0), []
+    for count in (1000, 16_000):
+        units, noise = (unit_rows(rng.standard_normal((n, 96), np.float32)) for n in (count, 500))
+        queries, index = unit_rows(units[:500] + 0.8 * noise), CellIndex.build(units)
+        expected = set(zip(*np.nonzero(queries @ units.T >= 0.6)))
+        probed, exhaustive = (
+            {pair for part in cells.close_pairs(queries, 0.6) for pair in zip(*part)}
+            for cells in (index, CellIndex.build(units, Probing(cells_per_root=0)))
+        )
+        assert probed <= expected == exhaustive and len(probed) >= 0.9 * len(expected)
+        shares.append(sum(len(asking) * len(held) for asking, held in index.visits(queries)) / (500 * count))
+    assert shares[1] < shares[0] / 3
+
+
+@given(st.lists(st.integers(0, 5), max_size=30), st.lists(st.integers(0, 7), max_size=30), st.integers(-5, 35))
+@settings(deadline=None)
+def test_shared_words_bound_the_common_subsequence(a, b, first):
+    both = Stretches.between(np.array(a + b, np.uint64), np.array([0, len(a), len(a + b)]))
+    kept = b[max(first, 0) : first + 9]
+    [shared] = most_shared(both.take([0]), both.take([1]).cut(first, first + 9))
+    assert shared == sum(word in kept for word in a) >= common_subsequence(a, kept)
+
+
+def test_aligned_words_match_their_definition():
+    rng, span, edits = np.random.default_rng(0), 7, 2
+    (a, b), (i, j) = rng.integers(9, size=(2, 100), dtype=np.uint64), rng.integers(span, 100 - span, size=(2, 300))
+
+    def most(own, other):
+        matched = [word in other[max(at - edits, 0) : at + edits + 1] for at, word in enumerate(own)]
+        return max(sum(matched[first : first + span]) for first in range(span))
+
+    sides = [(a[x - span + 1 : x + span], b[y - span + 1 : y + span]) for x, y in zip(i, j)]
+    assert most_aligned(a, i, b, j, span, edits).tolist() == [min(most(x, y), most(y, x)) for x, y in sides]
