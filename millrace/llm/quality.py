@@ -1,10 +1,12 @@
 """Document quality from the text and from where it was found, combined by hierarchical empirical Bayes.
 
-A logistic classifier over text statistics gives each document's own evidence. Grouped sums of that evidence give
-each path and each host a Beta posterior for its share of good documents: a path is shrunk toward its host, and a host
-toward the whole corpus. How strongly is estimated from how much sites really differ, so a sparse site stays near
-its parent, and where sites do not differ they have no say. A document's prior is the posterior of its path
-without the document itself, and Bayes' rule adds its own evidence to that.
+A logistic classifier gives each document's own evidence. It reads statistics of the text, and what the labelled
+documents say about its words (see :mod:`millrace.llm.word_evidence`).
+
+Grouped sums of that evidence give each path and each host a Beta posterior for its share of good documents: a path is
+shrunk toward its host, and a host toward the whole corpus. How strongly is estimated from how much sites really differ,
+so a sparse site stays near its parent, and where sites do not differ they have no say. A document's prior is the
+posterior of its path without the document itself, and Bayes' rule adds its own evidence to that.
 """
 
 from __future__ import annotations
@@ -20,9 +22,10 @@ from pyspark.sql import functions as F
 from millrace.functions.arrow import from_matrix, to_matrix, to_numpy
 from millrace.llm.arrays import gram_hashes, ragged, run_starts, sums_between
 from millrace.llm.corpus import binary_labels, labelled_sample, replace_text, text_hash, texts_of, without
+from millrace.llm.word_evidence import WordEvidence
 from millrace.llm.words import Words, is_any_of, is_between, is_whitespace, is_wordlike
 from millrace.operators.joins import attach
-from millrace.runtime import materialize
+from millrace.runtime import materialize, release
 
 _RIDGE = 0.1
 _LEAST_SCALE = 0.05
@@ -63,8 +66,11 @@ def score_quality(
     """
     site = {name: F.coalesce(column.cast("string"), F.lit("")) for name, column in {"host": host, "path": path}.items()}
     texts = texts_of(docs, text_hash=text_hash(), **site)
-    described = replace_text(texts, _describe, "n_words long, features array<float>")
-    rows = materialize(attach(described, binary_labels(labels, label), "doc_id", "left"))
+    marks = binary_labels(labels, label)
+    evidence = docs.sparkSession.sparkContext.broadcast(_learn_words(docs, marks, max_examples))
+    described = replace_text(texts, lambda some: _describe(some, evidence.value), "n_words long, features array<float>")
+    rows = materialize(attach(described, marks, "doc_id", "left"))
+    evidence.destroy()
     examples = labelled_sample(rows.where("n_words > 0").select("doc_id", "label", "features"), max_examples)
     log_odds, base_rate = _fit_classifier(examples.toArrow())
     text_score = F.when(F.col("n_words") > 0, _sigmoid(log_odds)).otherwise(0.0)
@@ -80,6 +86,15 @@ def without_low_quality(docs: DataFrame, labels: DataFrame, host: Column, path:
     return without(docs, score_quality(docs, labels, host, path, **settings).where("NOT kept"))
 
 
+def _learn_words(docs: DataFrame, marks: DataFrame, max_examples: int) -> WordEvidence:
+    """Count the words of at most ``max_examples`` labelled ids. Only those ids travel, and the texts stay in place."""
+    present = marks.join(docs.select(F.col("doc_id").cast("long").alias("doc_id")), "doc_id", "left_semi")
+    sample = materialize(labelled_sample(present, max_examples))
+    evidence = WordEvidence.fit(texts_of(docs).join(F.broadcast(sample), "doc_id"))
+    release(sample)
+    return evidence
+
+
 def _with_site_priors(rows: DataFrame, base_rate: float) -> DataFrame:
     """Add the posterior means of each row's host and path, given all other rows.
 
@@ -138,8 +153,11 @@ def _fit_classifier(examples: pa.Table) -> tuple[Column, float]:
     return sum(terms, F.lit(float(weights[-1] - centre @ weights[:-1]))), float((labels.sum() + 1) / (len(labels) + 2))
 
 
-def _describe(texts: pa.Array) -> dict:
-    """Statistics that tell prose from spam, menus and repetition in any language. Shares also enter by their root."""
+def _describe(texts: pa.Array, evidence: WordEvidence) -> dict:
+    """Statistics that tell prose from spam, menus and repetition in any language, and the weights of the words.
+
+    Shares also enter by their root.
+    """
     words = Words.between_whitespace(texts)
     data, n_words, hashes = words.data, np.maximum(words.counts, 1), words.hashes()
     wordlike, blank, text = is_wordlike(data), is_whitespace(data), ragged(words.counts)[0]
@@ -168,7 +186,7 @@ def _describe(texts: pa.Array) -> dict:
     ]
     shares = np.minimum(np.concatenate([per_byte / n_bytes, per_word / n_words]), 1)
     sizes = [np.log10(n_words) / 4, np.log10(n_bytes / n_words)]
-    features = np.concatenate([shares, np.sqrt(shares), sizes]).T.astype(np.float32)
+    features = np.concatenate([shares, np.sqrt(shares), sizes, evidence.weigh(texts)]).T.astype(np.float32)
     return {"n_words": words.counts, "features": from_matrix(features)}
 
 

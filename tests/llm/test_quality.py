@@ -1,10 +1,19 @@
+import math
+import random
+from collections import Counter, defaultdict
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import queries
+from millrace.functions.arrow import from_matrix
+from millrace.llm import quality, queries
 from millrace.llm.quality import score_quality, url_host, url_section
+from millrace.llm.word_evidence import PRIOR_TEXTS, SLOTS, WordEvidence, feature_cells
+from millrace.llm.words import Words
 from millrace.runtime import small_table
-from tests.llm.support import documents, prose, table_rows
+from tests.llm.support import documents, invented_words, prose, table_rows
 from tests.support import assert_rows
 
 
@@ -50,3 +59,75 @@ def test_odd_rows_without_any_usable_label(spark):
     scored = score_quality(documents(spark, rows), unusable, F.col("host"), F.col("lang"))
     expected = [(1, 0.5, True), (1, 0.5, True), (None, 0.5, True), (2, 0.0, False), (3, 0.0, False), (4, 0.5, True)]
     assert_rows(scored.select("doc_id", "score", "kept"), expected)
+
+
+def test_words_decide_where_the_statistics_are_alike(spark):
+    rng, common, topics = random.Random(0), invented_words("common", 300), [invented_words(n, 60) for n in (0, 1)]
+    # Made-up texts of equal shape: 40 words of nine letters, a fifth of them on the topic of their class.
+    drawn = [rng.sample(common, 32) + rng.sample(topics[n % 2], 8) for n in range(600)]
+    rows = [(n, " ".join(word.ljust(9, "x") for word in rng.sample(words, 40))) for n, words in enumerate(drawn)]
+    marks = labels(spark, [(n, n % 2) for n in range(400)])
+    scored = score_quality(documents(spark, rows), marks, F.col("source"), F.col("lang"))
+    assert scored.where("doc_id >= 400 AND kept = (doc_id % 2 = 1)").count() >= 198
+
+
+def test_word_evidence_equals_counting_the_other_folds(spark):
+    rng, vocabulary = random.Random(1), invented_words(1, 8)
+    texts = [rng.choices(vocabulary[n % 2 :][:7], k=rng.randint(1, 9)) for n in range(60)]
+    joined = [" ".join(words) for words in texts]
+    folds = [feature_cells(Words.normalized(pa.array([text])))[0, 0] // (2 * SLOTS) for text in joined]
+
+    def mean_weight(features, own):
+        others = [[n for n in range(label, 60, 2) if folds[n] != folds[own]] for label in (0, 1)]
+        bad, good = (Counter(feature for n in numbers for feature in set(features[n])) for numbers in others)
+        share = (good.total() + 1) / (good.total() + bad.total() + 2)
+        odds = [(good[one] + PRIOR_TEXTS * share) / (bad[one] + PRIOR_TEXTS * (1 - share)) for one in features[own]]
+        return np.log(odds).mean() - math.log(share / (1 - share))
+
+    pairs = [list(zip([None, *words], words)) for words in texts]
+    expected = [[*(mean_weight(features, n) for n in range(60)), 0] for features in (texts, pairs)]
+    examples = small_table(spark, [(n % 2, text) for n, text in enumerate(joined)], "label int, text string")
+    weighed = WordEvidence.fit(examples.repartition(3)).weigh(pa.array([*joined, " ?"]))
+    assert weighed == pytest.approx(np.array(expected), abs=1e-5)
+
+
+def test_classifier_equals_plain_gradient_ascent(spark):
+    rng = np.random.default_rng(2)
+    features = (rng.normal(size=(200, 3)) * [1, 5, 0.2]).astype(np.float32)
+    marks = (features[:, 0] + rng.normal(size=200) > 0.3).astype(int)
+    design, weights = np.column_stack([(features - features.mean(0)) / features.std(0), np.ones(200)]), np.zeros(4)
+    for _ in range(5000):
+        weights += 0.01 * (design.T @ (marks - 1 / (1 + np.exp(-design @ weights))) - quality._RIDGE * weights)
+    examples = pa.table({"doc_id": np.arange(200), "label": marks, "features": from_matrix(features)})
+    log_odds, _ = quality._fit_classifier(examples)
+    rows = small_table(spark, enumerate(features.tolist()), "doc_id long, features array<float>")
+    assert_rows(rows.select("doc_id", log_odds), enumerate(design @ weights), tolerance=1e-4)
+
+
+def test_site_posteriors_equal_a_loop_over_the_documents(spark):
+    rng, rates = random.Random(3), {"a": 0.85, "b": 0.5, "c": 0.2}
+    sites = [(rng.choice("aabc"), rng.choice("xxyz")) for _ in range(300)]
+    marks = [int(rng.random() < rates[host] - 0.2 * (path == "y")) for host, path in sites]
+    groups = defaultdict(list)
+    for site, mark in zip(sites, marks):
+        for depth in range(3):
+            groups[site[:depth]].append(mark)
+
+    def shrunk(site, prior, strength, left_out=()):
+        return (strength * prior + sum(groups[site]) - sum(left_out)) / (strength + len(groups[site]) - len(left_out))
+
+    def strength_of(priors):
+        seen = [(sum(groups[site]), len(groups[site]), prior) for site, prior in priors.items()]
+        beyond_chance = sum((good - n * prior) ** 2 / n - prior * (1 - prior) for good, n, prior in seen)
+        return sum((n - 1) * prior * (1 - prior) for _, n, prior in seen) / beyond_chance - 1
+
+    overall = shrunk((), (sum(marks) + 1) / 302, 2)
+    of_hosts = strength_of({site[:1]: overall for site in sites})
+    of_paths = strength_of({site: shrunk(site[:1], overall, of_hosts) for site in sites})
+    assert 1 < of_hosts < 1000 and 1 < of_paths < 1000
+    hosts = [shrunk(site[:1], overall, of_hosts, [mark]) for site, mark in zip(sites, marks)]
+    paths = [shrunk(site, prior, of_paths, [mark]) for site, mark, prior in zip(sites, marks, hosts)]
+    rows = [(n, *site, mark, "The same text.") for n, (site, mark) in enumerate(zip(sites, marks))]
+    table = small_table(spark, rows, "doc_id long, host string, path string, quality int, text string")
+    scored = score_quality(table, table, F.col("host"), F.col("path"))
+    assert_rows(scored.select("doc_id", "host_prior", "path_prior"), zip(range(300), hosts, paths))
