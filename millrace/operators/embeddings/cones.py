@@ -40,7 +40,10 @@ class Cones:
 
     def greatest_cosines(self, units: np.ndarray) -> np.ndarray:
         """For every unit vector and cone, a cosine that no member of the cone exceeds."""
-        cosines = units @ self.centres.T
+        return self.widened(units @ self.centres.T)
+
+    def widened(self, cosines: np.ndarray) -> np.ndarray:
+        """:meth:`greatest_cosines` for directions that have these ``cosines`` with the centres, on the last axis."""
         to_rim = cosines * self.least_cosines + _sines(cosines) * _sines(self.least_cosines)
         return np.where(cosines >= self.least_cosines, 1.0, to_rim) + _SLACK
 

@@ -7,21 +7,16 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import vectors
-from millrace.functions.arrow import to_matrix, to_numpy
 from millrace.functions.scalars import ColumnOrName, is_finite
-from millrace.operators.embeddings.cones import Cones
 from millrace.operators.embeddings.index import Cosines, VectorIndex
+from millrace.operators.embeddings.products import Products
 from millrace.operators.joins import attach
 from millrace.runtime import materialize
 
@@ -29,8 +24,6 @@ METHODS = ("add", "multiply")
 
 # A sum of unit vectors that is shorter than this counts as zero.
 _ZERO_LENGTH = 1e-12
-# Keeps the multiplicative score finite when a word is the exact opposite of a negative example.
-_DIVISOR_OFFSET = 0.000001
 _COSINE_TIE = 1e-6
 _TARGET_LENGTHS = 1e-9, sys.float_info.max
 
@@ -138,7 +131,7 @@ class WordSearch:
         else:
             directed = found.where(F.forall("vectors", lambda vector: vectors.is_nonzero(vector)))
             units = F.transform("vectors", lambda vector: vectors.unit(vector)).alias("units")
-            queries, measure = directed.select(*common, units, "weights"), _Products
+            queries, measure = directed.select(*common, units, "weights"), Products
         best = self.index.nearest(materialize(queries), top, measure, effort)
         answers = best.selectExpr("query_id AS first_id", "place", "item_id AS word", "score")
         return attach(attach(asked, distinct, "terms"), answers, "first_id").drop("terms", "first_id")
@@ -155,36 +148,6 @@ class WordSearch:
         return resolved.where(is_usable & is_weighed & (F.size("vectors") == F.size("terms")))
 
 
-class _Products:
-    """The multiplicative measure. It is greatest where positive terms are closest and negative ones furthest."""
-
-    def __init__(self, queries: pa.Table):
-        self._units = to_matrix(pc.list_flatten(queries["units"]))
-        self._weights = to_numpy(pc.list_flatten(queries["weights"]))
-        self._sizes = to_numpy(pc.list_value_length(queries["weights"]))
-        self._firsts = np.cumsum(self._sizes) - self._sizes
-
-    def scores(self, rows: np.ndarray, units: np.ndarray) -> np.ndarray:
-        return self._multiplied(rows, len(units), lambda terms, signs: terms @ units.T)
-
-    def bounds(self, rows: np.ndarray, cones: Cones) -> np.ndarray:
-        width = len(cones.centres)
-        return self._multiplied(rows, width, lambda terms, signs: signs * cones.greatest_cosines(signs * terms))
-
-    def _multiplied(self, rows: np.ndarray, width: int, cosines: Callable[..., np.ndarray]) -> np.ndarray:
-        """Multiply in the first terms of all questions, then their second terms, and so on."""
-        sides = np.ones((2, len(rows), width))
-        for position in range(self._sizes[rows].max()):
-            having = np.flatnonzero(self._sizes[rows] > position)
-            terms = self._firsts[rows[having]] + position
-            weights = self._weights[terms, None]
-            similarities = np.maximum(0.5 + 0.5 * cosines(self._units[terms], np.where(weights < 0, -1.0, 1.0)), 0)
-            if (np.abs(weights) != 1).any():
-                similarities **= np.abs(weights)
-            sides[(weights[:, 0] < 0).astype(int), having] *= similarities
-        return sides[0] / (sides[1] + _DIVISOR_OFFSET)
-
-
 def analogy_accuracy(questions: DataFrame, word_vectors: DataFrame, method: str = "add") -> DataFrame:
     """How often ``a b c d`` in ``words`` is answered with ``d``, per ``section`` and in a row with ``is_total``.
 

@@ -1,8 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from millrace.operators.embeddings import search
 from millrace.operators.embeddings.cones import Cones, cells_in_task
+from millrace.operators.embeddings.products import Products
 from millrace.operators.embeddings.similarity import WordSearch
 from millrace.operators.recommendation import Factors
 from millrace.plans.word_vectors import run_similar_words
@@ -33,6 +35,27 @@ def test_no_member_of_a_cone_exceeds_its_bound():
     assert (Cones.around(units, starts).greatest_cosines(units) >= greatest).all()
 
 
+@pytest.mark.parametrize("cell_size", [1, 5, 100])
+def test_no_product_in_a_cone_exceeds_its_bound(cell_size):
+    """Questions have up to twelve terms, which may be members, their opposites, repeated or without weight."""
+    rng = np.random.default_rng(3)
+    units = np.concatenate([clustered(rng, 500), np.eye(8), -np.eye(8)])
+    cells = cells_in_task(units, cell_size)
+    units, starts = units[np.argsort(cells)], np.unique(np.sort(cells), return_index=True)[1]
+    sizes, pool = rng.integers(1, 13, 2000), np.concatenate([units[::20], -units[::20]])
+    terms = [rng.choice(pool, size).tolist() for size in sizes]
+    weights = [rng.choice([-3, -1, -0.2, 0, 0.5, 1, 4], size) for size in sizes]
+    products, rows = Products(pa.table({"units": terms, "weights": weights})), rng.permutation(2000)
+    greatest = np.maximum.reduceat(products.scores(rows, units), starts, axis=1)
+    assert (products.bounds(rows, Cones.around(units, starts)) >= greatest * (1 - 1e-11)).all()
+
+
+def test_terms_that_cancel_leave_a_tight_bound():
+    products = Products(pa.table({"units": [[[0.0, 1.0, 0.0]] * 2], "weights": [[1.0, -1.0]]}))
+    [[bound]] = products.bounds(np.arange(1), Cones(np.eye(3)[:1], np.cos([0.5])))
+    assert 1 <= bound < 1.5
+
+
 @pytest.mark.parametrize("method", ["add", "multiply"])
 def test_the_index_skips_most_pairs_and_equals_scoring_them_all(spark, monkeypatch, method):
     """A third of the words have one and the same vector, whose region is cut into several tiles."""
