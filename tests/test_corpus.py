@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from millrace.operators.embeddings import training
@@ -95,18 +96,36 @@ def test_a_single_word_has_no_negatives(spark):
     assert vocabulary.negative_samples(documents, vocabulary.frequent_words(documents)).count() == 0
 
 
-@pytest.mark.parametrize("query", [corpus.word_vectors_skipgram, corpus.word_vectors_cbow], ids=name_of)
-def test_word_vectors_group_words_of_one_sentiment(spark, large, query):
-    rows = query(spark, large).collect()
-    assert {row.word: row.n_occurrences for row in rows} == known_words(large)[0]
-    assert all(len(row.vector) == 100 and 0 < np.linalg.norm(row.vector) < np.inf for row in rows)
+def sentiment_gap(rows, tables):
+    """By how much positive words are closer to each other than to negative ones."""
     lists = {
         name: set(entries)
-        for name, entries in run_sql("SELECT list_name, list(entry) FROM lookup_lines GROUP BY 1", large)[1]
+        for name, entries in run_sql("SELECT list_name, list(entry) FROM lookup_lines GROUP BY 1", tables)[1]
     }
     positive = [row.vector for row in rows if row.word in lists["positive"] - lists["negative"]]
     negative = [row.vector for row in rows if row.word in lists["negative"] - lists["positive"]]
-    assert mean_cosine(positive, positive) > mean_cosine(positive, negative) + 0.05
+    return mean_cosine(positive, positive) - mean_cosine(positive, negative)
+
+
+@pytest.mark.parametrize("query", [corpus.word_vectors_skipgram, corpus.word_vectors_cbow], ids=name_of)
+def test_word_vectors_group_words_of_one_sentiment(spark, large, query):
+    rows = query(spark, large).collect()
+    assert {row.word: row.n_occurrences for row in rows} == known_words(large)[0]
+    assert all(len(row.vector) == 100 and 0 < np.linalg.norm(row.vector) < np.inf for row in rows)
+    assert sentiment_gap(rows, large) > 0.05
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        corpus.SKIPGRAM,
+        pytest.param(corpus.CBOW, marks=pytest.mark.xfail(reason="the gap is 0.01 in shards far below their floor")),
+    ],
+    ids=lambda settings: settings.architecture,
+)
+def test_many_small_shards_still_group_words_of_one_sentiment(spark, large, settings):
+    model = corpus._trained(spark, large, dataclasses.replace(settings, shards=32, min_shard_tokens=1))
+    assert sentiment_gap(model.word_vectors().collect(), large) > 0.05
 
 
 def test_post_vectors_predict_held_out_labels(spark, large):
@@ -171,6 +190,24 @@ def test_vectors_depend_neither_on_the_cores_nor_on_who_counted_the_words(spark,
     assert_rows(training.train(two_topics, settings, counts=supplied).word_vectors().drop("vector"), supplied.take(2))
 
 
+def test_noise_words_follow_the_supplied_counts_over_all_shards(spark, two_topics, monkeypatch):
+    supplied, noise = {"a0": 10_000, "a1": 16, "b0": 81, "rare": 625, "absent": 256}, collections.Counter()
+    train_wave = training._train_wave
+
+    def watched(texts, rows, settings, *others):
+        tables = texts.toArrow(), rows.toArrow()
+        for number in set(tables[1]["shard"].to_pylist()):
+            own_texts, own_rows = (table.filter(pc.field("shard") == number) for table in tables)
+            shard = training._index_shard(own_texts, own_rows, settings)
+            noise.update(dict(zip(own_rows["key"].take(shard.word_rows).to_pylist(), shard.noise)))
+        return train_wave(texts, rows, settings, *others)
+
+    monkeypatch.setattr(training, "_train_wave", watched)
+    counts = small_table(spark, supplied.items(), "word string, n_occurrences long")
+    training.train(two_topics, Settings(dims=4, syncs=1, negatives=2, min_shard_tokens=1500), counts=counts)
+    assert noise == pytest.approx({word: count**0.75 for word, count in supplied.items()})
+
+
 def test_diverging_weights_fail(spark, two_topics):
     with pytest.raises(Exception, match="diverged"):
         training.train(two_topics, Settings(dims=4, syncs=1, negatives=2, rate=math.inf))
