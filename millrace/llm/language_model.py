@@ -46,6 +46,8 @@ SHARD_BYTES = 12 * 1024 * 1024
 
 _END = b""
 _UNKNOWN = 256
+_ROWS_PER_TOKEN = 4
+_ROWS_PER_LEAF = 64
 
 
 def tokenize(docs: DataFrame, held_out: Column | bool = False, min_shards: int = 12) -> BlockTable:
@@ -109,18 +111,34 @@ class LanguageModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, corpus: BlockTable, n_frequent: int = 4096, table_bits: int = 18, waves: int = 3) -> LanguageModel:
+    def fit(
+        cls,
+        corpus: BlockTable,
+        n_frequent: int | None = None,
+        table_bits: int | None = None,
+        waves: int = 3,
+        max_table_bits: int = 20,
+    ) -> LanguageModel:
         """Learn from every document of a :func:`tokenize` result that is not held out.
 
         ``n_frequent`` words get leaves of their own, and the weight table has ``2**table_bits`` rows of 32 bytes.
         Only these two are collected and broadcast. With no waves the model stays the unigram model.
+
+        Unless they are given, both follow from the counts: about four rows for each training token, and a leaf for
+        every 64 rows. Every task holds the table, so it grows no further than ``max_table_bits``. All tokens are still
+        learned from beyond that, and more contexts share a row.
         """
         n_buckets = bucket_count(corpus.rows.sparkSession, corpus.n_entries)
         vocabulary = materialize(_count_words(corpus, n_buckets))
         endings = vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
         ending_masses = np.zeros(256, np.int64)
-        for ending, n_tokens, n_words in endings:
-            ending_masses[ending] = n_tokens + n_words
+        for ending, n_occurrences, n_words in endings:
+            ending_masses[ending] = n_occurrences + n_words
+        n_tokens = sum(row[1] for row in endings)
+        if table_bits is None:
+            table_bits = min((_ROWS_PER_TOKEN * n_tokens).bit_length(), max_table_bits)
+        if n_frequent is None:
+            n_frequent = math.ceil(2**table_bits / _ROWS_PER_LEAF)
         frequent = vocabulary.select("word", "count").orderBy(F.desc("count"), "word").limit(n_frequent)
         leaves = _Leaves.of(frequent.toArrow(), ending_masses)
         tree = leaves.tree()
@@ -129,7 +147,7 @@ class LanguageModel:
             first, last = wave * corpus.n_shards // waves, (wave + 1) * corpus.n_shards // waves - 1
             shards = corpus.rows.where(F.col("shard").between(first, last))
             weights, evidence = _train_wave(shards, leaves, tree, weights, evidence)
-        return cls(vocabulary.drop("ending"), n_buckets, sum(row[1] for row in endings), leaves, tree, weights)
+        return cls(vocabulary.drop("ending"), n_buckets, n_tokens, leaves, tree, weights)
 
     def score(self, corpus: BlockTable) -> DataFrame:
         """One row per row of a :func:`tokenize` result, which need not be the one that was learned from.
@@ -198,14 +216,17 @@ def _train_wave(
             own_weights, own_evidence = (array.copy() for array in start.value)
             tokens = leaves.tokens(text, leaves.outcomes(text.dictionary, True), _training_slots(text))
             maxent.learn(tree, own_weights, own_evidence, tokens)
-            changes[:, :-1] += (own_weights - start.value[0]) * own_evidence.astype(np.float32)[:, None]
+            own_weights -= start.value[0]
+            own_weights *= own_evidence.astype(np.float32)[:, None]
+            changes[:, :-1] += own_weights
             changes[:, -1] += own_evidence - start.value[1]
         return changes
 
     changes = sum_over_tasks(shards, learn_blocks, math.prod(shape), np.float32).reshape(shape)
     start.destroy()
     evidence = evidence + changes[:, -1]
-    return (weights + changes[:, :-1] / evidence[:, None]).astype(np.float32), evidence
+    changes /= evidence[:, None]
+    return np.add(weights, changes[:, :-1], dtype=np.float32), evidence
 
 
 def _with_end_marks(block: Block) -> Block:

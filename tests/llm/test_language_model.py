@@ -1,13 +1,16 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import maxent, queries, queries_sql
-from millrace.llm.arrays import mix
+from millrace.llm.arrays import GOLDEN_RATIO, mix
 from millrace.llm.language_model import LanguageModel, tokenize
+from millrace.llm.words import Words
 from tests.llm.support import documents, invented_words
 from tests.support import assert_matches_sql, assert_rows
 
@@ -63,3 +66,35 @@ def test_empty_table_gives_an_empty_model(spark):
     model = LanguageModel.fit(nothing, table_bits=8)
     assert model.score(nothing).count() == 0
     assert_rows(model.score(tokenize(documents(spark, [(1, "a b")]), min_shards=1)), [(1, False, 3, 0, 0.0, 0.0)])
+
+
+def test_trained_scores_equal_a_walk_of_the_tree_token_by_token(spark):
+    rng, words = random.Random(2), invented_words(2, 300)
+    texts = [rng.choices(words, [1 / rank for rank in range(1, 301)], k=n % 12) for n in range(200)]
+    corpus = tokenize(documents(spark, list(enumerate(map(" ".join, texts)))), F.col("doc_id") >= 150, min_shards=3)
+    model, counts = LanguageModel.fit(corpus), Counter(word for text in texts[:150] for word in [*text, ""])
+    frequent = [word.decode() for word in model.leaves.frequent.to_pylist()]
+    hashes = dict(zip(words, Words.listed(pa.array(words)).hashes().tolist()))
+    assert 4 * counts.total() <= len(model.weights) == 64 * len(frequent) <= 8 * counts.total() and model.weights.any()
+
+    def outcome(word):
+        return frequent.index(word) if word in frequent else len(frequent) + (ord(word[-1]) if counts[word] else 256)
+
+    def features(before):
+        for feature, (template, levels) in enumerate(maxent.TEMPLATES.items(), 1):
+            for back in template:
+                feature = (feature * GOLDEN_RATIO + (hashes[before[-back]] if back <= len(before) else 0)) % 2**64
+            yield int(mix(np.array([feature], np.uint64))[0]), levels
+
+    def log_probability(word, before):
+        share = (counts[word] + 1) / (sum(n + 1 for other, n in counts.items() if outcome(other) == outcome(word)) or 1)
+        path = [step for step in model.tree.steps[:, model.leaves.places[outcome(word)]].tolist() if step >= 0]
+        for level, step in enumerate(path):
+            parent, branch = divmod(step, maxent.BRANCHES)
+            rows = [(feature + parent) % len(model.weights) for feature, levels in features(before) if level < levels]
+            odds = model.tree.priors[parent] * np.exp(model.weights[rows].sum(axis=0))
+            share *= float(odds[branch] / odds.sum())
+        return math.log10(share)
+
+    expected = [sum(log_probability(word, text[:at]) for at, word in enumerate([*text, ""])) for text in texts]
+    assert_rows(model.score(corpus).select("doc_id", "score"), enumerate(expected), tolerance=1e-5)
