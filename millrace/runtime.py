@@ -211,7 +211,8 @@ def sum_over_tasks(
         slices = slices.groupBy("start").applyInArrow(add_slices, schema)
     total = np.zeros(length)
     with freeing_shuffles(df.sparkSession):
-        for start, numbers in slices.collect():
+        # Spark reads the setting when a DataFrame is made, not when it runs.
+        for start, numbers in slices.select("*").collect():
             total[start : start + _SLICE_NUMBERS] += np.frombuffer(numbers, dtype)
     return total
 
