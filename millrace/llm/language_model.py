@@ -40,7 +40,7 @@ from millrace.llm.blocks import (
 from millrace.llm.corpus import texts_of
 from millrace.llm.maxent import ClassTree, Tokens
 from millrace.llm.words import Words
-from millrace.runtime import materialize, sum_over_tasks
+from millrace.runtime import core_count, materialize, sum_over_tasks
 
 SHARD_BYTES = 12 * 1024 * 1024
 
@@ -206,27 +206,29 @@ def _count_words(corpus: BlockTable, n_buckets: int) -> DataFrame:
 def _train_wave(
     shards: DataFrame, leaves: _Leaves, tree: ClassTree, weights: np.ndarray, evidence: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Let every block learn from the same start. A row's changes add up while it is rare and average out otherwise."""
-    start = shards.sparkSession.sparkContext.broadcast((weights, evidence))
-    shape = (len(weights), maxent.BRANCHES + 1)
+    """Let every block learn from the same start. A row's changes add up while it is rare and average out otherwise.
+
+    A task's changes are as large as the model, so each core adds up those of all its blocks and sends them once.
+    """
+    spark, n_weights, n_rows = shards.sparkSession, weights.size, len(weights)
+    start = spark.sparkContext.broadcast((weights, evidence))
 
     def learn_blocks(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        changes = np.zeros(shape, np.float32)
+        changes = np.zeros(n_weights + n_rows, np.float32)
         for text in map(_with_end_marks, Block.read(batches)):
             own_weights, own_evidence = (array.copy() for array in start.value)
             tokens = leaves.tokens(text, leaves.outcomes(text.dictionary, True), _training_slots(text))
             maxent.learn(tree, own_weights, own_evidence, tokens)
             own_weights -= start.value[0]
-            own_weights *= own_evidence.astype(np.float32)[:, None]
-            changes[:, :-1] += own_weights
-            changes[:, -1] += own_evidence - start.value[1]
+            changes[:n_weights] += maxent.scaled_rows(own_weights, own_evidence).ravel()
+            changes[n_weights:] += own_evidence - start.value[1]
         return changes
 
-    changes = sum_over_tasks(shards, learn_blocks, math.prod(shape), np.float32).reshape(shape)
+    changes = sum_over_tasks(shards.coalesce(core_count(spark)), learn_blocks, n_weights + n_rows, np.float32)
     start.destroy()
-    evidence = evidence + changes[:, -1]
-    changes /= evidence[:, None]
-    return np.add(weights, changes[:, :-1], dtype=np.float32), evidence
+    evidence, steps = evidence + changes[n_weights:], changes[:n_weights].reshape(weights.shape)
+    steps /= evidence[:, None]
+    return np.add(weights, steps, dtype=np.float32), evidence
 
 
 def _with_end_marks(block: Block) -> Block:

@@ -17,7 +17,7 @@ BRANCHES = 8
 
 # The bigram, the trigram, and the skip-gram that leaves out the last word, by how far back their words lie. Each has
 # weights for so many levels of classes: a weak or sparse context says little about fine classes, and would only
-# crowd the table there.
+# crowd the table there. The first reaches all levels.
 TEMPLATES = {(1,): 64, (1, 2): 1, (2,): 2}
 
 _BATCH_TOKENS = 4096
@@ -100,11 +100,11 @@ def learn(tree: ClassTree, weights: np.ndarray, evidence: np.ndarray, tokens: To
     weight_pairs = weights.view(np.complex64).T
     for batch in range(n_batches):
         _, rows, odds, taken = _forward(tree, weights, tokens, np.arange(batch, len(tokens.slots), n_batches))
-        gradient = odds * (-1 / (odds @ _ONES))[:, None]
+        gradient = scaled_rows(odds, -1 / (odds @ _ONES))
         gradient.ravel()[taken] += 1
         for row in rows:
             np.add.at(evidence, row, evidence.dtype.type(1))
-            step = gradient[: len(row)] * (_RATE / evidence.take(row)).astype(np.float32)[:, None]
+            step = scaled_rows(gradient[: len(row)], _RATE / evidence.take(row))
             for pair, step_pair in zip(weight_pairs, step.view(np.complex64).T):
                 np.add.at(pair, row, step_pair)
 
@@ -114,17 +114,23 @@ def untrained(table_bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.zeros((1 << table_bits, BRANCHES), np.float32), np.full(1 << table_bits, float(_PRIOR_EVENTS))
 
 
+def scaled_rows(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Each row times its factor, in single precision. Broadcasting is slower over rows this short."""
+    return np.einsum("ij,i->ij", rows, factors.astype(np.float32, copy=False))
+
+
 def _forward(tree: ClassTree, weights: np.ndarray, tokens: Tokens, positions: np.ndarray) -> tuple:
     """The steps to the tokens' leaves, level by level: their tokens, weight rows, subclass odds and cells in those."""
     paths = tree.steps.take(tokens.leaves.take(tokens.slots.take(positions)), axis=1)
     walked = np.flatnonzero(paths >= 0)
-    steps, token = paths.take(walked), walked % len(positions)
+    steps, token = paths.take(walked), walked - walked // len(positions) * len(positions)
     classes = steps // BRANCHES
     reaches = np.searchsorted(walked, [levels * len(positions) for levels in TEMPLATES.values()])
-    odds, rows = np.zeros((len(steps), BRANCHES), np.float32), []
-    for context, reach in zip(tokens.contexts(positions), reaches):
-        rows.append((context.take(token[:reach]) + classes[:reach]) & (len(weights) - 1))
-        odds[:reach] += weights.take(rows[-1], axis=0)
+    features = zip(tokens.contexts(positions), reaches)
+    rows = [(context.take(token[:reach]) + classes[:reach]) & (len(weights) - 1) for context, reach in features]
+    odds = weights.take(rows[0], axis=0)
+    for row in rows[1:]:
+        odds[: len(row)] += weights.take(row, axis=0)
     np.exp(odds, out=odds)
     odds *= tree.priors.take(classes, axis=0)
     return token, rows, odds, steps + (np.arange(len(steps)) - classes) * BRANCHES

@@ -98,3 +98,22 @@ def test_trained_scores_equal_a_walk_of_the_tree_token_by_token(spark):
 
     expected = [sum(log_probability(word, text[:at]) for at, word in enumerate([*text, ""])) for text in texts]
     assert_rows(model.score(corpus).select("doc_id", "score"), enumerate(expected), tolerance=1e-5)
+
+
+def test_a_step_follows_the_measured_slope_of_the_likelihood(monkeypatch):
+    """Rows start with so much evidence that their rate stays the same throughout the one batch."""
+    monkeypatch.setattr(maxent, "_RATE", 1e8)
+    rng = np.random.default_rng(3)
+    tree = maxent.ClassTree.over(rng.integers(1, 50, 100))
+    tokens = maxent.Tokens(np.append(rng.integers(100, size=200), 0), mix(np.arange(100)), np.arange(100), 0)
+    start, evidence = rng.normal(0, 0.3, (32, maxent.BRANCHES)).astype(np.float32), 1e8 * np.arange(1, 33)
+    weights, n_events = start.copy(), evidence.sum()
+    maxent.learn(tree, weights, evidence, tokens)
+
+    def likelihood(nudge):
+        return maxent.log_probabilities(tree, start + nudge.reshape(start.shape), tokens).sum() * math.log(10)
+
+    slopes = [(likelihood(nudge) - likelihood(-nudge)) / 0.04 for nudge in np.eye(start.size, dtype=np.float32) * 0.02]
+    assert ((weights - start) * evidence[:, None] / maxent._RATE).ravel() == pytest.approx(slopes, abs=2e-3)
+    depths = (tree.steps >= 0).sum(axis=0)[tokens.slots]
+    assert evidence.sum() - n_events == sum(np.minimum(depths, levels).sum() for levels in maxent.TEMPLATES.values())
