@@ -87,10 +87,10 @@ class _Layer:
             layer = layer.parent
         return layer is not None
 
-    def trace(self, start: int, end: int) -> tuple[Span, list[str]]:
-        """Where a span lies in the original bytes, and the encodings around it from the outside in."""
+    def trace(self, start: int, end: int, outer: _Layer | None = None) -> tuple[Span, list[str]]:
+        """Where a span lies in an ``outer`` layer or the original bytes, and its encodings from the outside in."""
         layer, encodings = self, []
-        while layer.parent:
+        while layer.parent and layer is not outer:
             start, end = layer.in_parent(start, end)
             encodings.append(layer.encoding)
             layer = layer.parent
@@ -107,8 +107,9 @@ def find_secrets(docs: DataFrame, spare_bytes: int = 32 * 1024 * 1024, expansion
 
     Each encoded span has its own budget of ``spare_bytes`` plus ``expansion`` times the text's size, so none can stop
     another. An outermost compressed stream is read to its end, in overlapping chunks of that size, and the layers
-    inside a chunk may decode to as much again. A text that outgrows a budget is marked as ``exhausted`` so that it can
-    be set aside: a bomb inside a stream stops there, and an inner stream may be cut between two chunks.
+    inside a chunk may decode to as much again. A text of which a part may have stayed unread is marked as
+    ``exhausted`` so that it can be set aside: a bomb inside a stream stops at the budget, and a long inner stream may
+    be cut between two chunks. A stream that is merely large is read whole and not marked.
     """
 
     def scan_batch(texts: pa.Array) -> dict:
@@ -124,7 +125,7 @@ def find_secrets(docs: DataFrame, spare_bytes: int = 32 * 1024 * 1024, expansion
 
 
 def _scan(text: bytes, budget: int) -> tuple[list[dict], bool]:
-    """The secrets of one text, and whether a part of it outgrew the budget."""
+    """The secrets of one text, and whether a part of it may have stayed unread."""
     found = {}
     exhausted = _search(_Layer(text), budget, found)
     continuing = np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 == 2)
@@ -136,12 +137,12 @@ def _scan(text: bytes, budget: int) -> tuple[list[dict], bool]:
 
 
 def _search(root: _Layer, budget: int, found: dict) -> bool:
-    """Add the secrets in all layers of a text or an inflated chunk to ``found``, and tell whether a budget ran out.
+    """Add the secrets in all layers of a text or an inflated chunk to ``found``, and tell whether any was cut short.
 
     A layer is not entered twice with the same content from the same place.
     """
     spent, seen, worklist = Counter(), set(), deque([root])
-    is_inside, exhausted = root.is_inflated, False
+    is_inside, exhausted, is_cut = root.is_inflated, False, False
     while worklist:
         layer = worklist.popleft()
         for rank, (kind, (pattern, least)) in enumerate(_SECRET_PATTERNS.items()):
@@ -150,12 +151,14 @@ def _search(root: _Layer, budget: int, found: dict) -> bool:
                     (start, end), encodings = layer.trace(*match.span())
                     found.setdefault((start, rank, end, kind), encodings)
         decoders = _from_form, _unescape, _from_utf16, _from_base64, _inflate
-        children = (child for decode in decoders for child in decode(layer, budget) if child.data)
+        children = (child for decode in decoders for child in decode(layer, budget))
         # All layers inside a stream have that stream's span, and so share one budget.
         while not (is_inside and exhausted) and (child := next(children, None)):
             is_stream = child.encoding in _COMPRESSED
+            is_cut |= is_stream and is_inside and _outlasts_chunk(child, root, budget)
+            if not child.data:
+                continue
             if is_stream and not is_inside:
-                exhausted |= len(child.data) > budget
                 if pc.match_substring_regex(pa.scalar(child.data, pa.large_binary()), _WORTH_A_LOOK).as_py():
                     exhausted |= _search(child, budget, found)
                 continue
@@ -168,7 +171,17 @@ def _search(root: _Layer, budget: int, found: dict) -> bool:
             if is_new or is_stream:
                 spent[span] += len(child.data)
                 exhausted |= spent[span] > budget
-    return exhausted
+    return exhausted or is_cut
+
+
+def _outlasts_chunk(stream: _Layer, chunk: _Layer, size: int) -> bool:
+    """Whether an inner stream runs to about the end of a full chunk, and begins too early for the next to hold."""
+    (start, end), _ = stream.trace(0, len(stream.data), chunk)
+    return len(chunk.data) > size and start <= size - _overlap(size) and end > size - _overlap(size) // 2
+
+
+def _overlap(size: int) -> int:
+    return min(size // 2, _CHUNK_OVERLAP)
 
 
 def _from_form(layer: _Layer, budget: int) -> Iterator[_Layer]:
@@ -257,5 +270,5 @@ def _chunks(magic: re.Match, size: int) -> Iterator[tuple[bytes, int]]:
             end += len(step) - len(inflater.unused_data)
             if is_full := len(data) > size:
                 yield bytes(data), end
-                del data[: len(data) - min(size // 2, _CHUNK_OVERLAP)]
+                del data[: len(data) - _overlap(size)]
     yield bytes(data), end
