@@ -1,3 +1,7 @@
+import math
+import random
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +76,37 @@ def test_odd_rows(spark, model):
 def test_nothing_is_toxic_without_examples(spark):
     model = ToxicityModel.fit(documents(spark, []), labels(spark, []))
     assert_rows(model.score(documents(spark, [(1, "any text")])), [(1, 0.0, 0, 1, [])])
+
+
+def test_the_fit_equals_a_search_of_the_noisy_or_likelihood_one_weight_at_a_time():
+    rng, n_cues = random.Random(4), 4
+
+    def score(bag, weights):
+        return 1 - math.prod(1 / (1 + math.exp(weights[-1] + sum(weights[cue] for cue in cues))) for cues in bag)
+
+    bags = [[[cue for cue in range(n_cues) if rng.random() < 0.1] for _ in range(1 + n % 6)] for n in range(300)]
+    marks = [int(rng.random() < score(bag, [4, 2.5, 1.5, -2, -3.5])) for bag in bags]
+    toxic = [{cue for cues in bag for cue in cues} for bag, mark in zip(bags, marks) if mark]
+    costs = [toxicity._PENALTY / sum(cue in cues for cues in toxic) for cue in range(n_cues)]
+
+    def loss(weights):
+        misfit = -sum(math.log(abs(1 - mark - score(bag, weights))) for bag, mark in zip(bags, marks))
+        return misfit + math.sumprod(costs, weights[:-1]) if min(weights[:-1]) >= 0 else math.inf
+
+    best, stride = [0.0] * (n_cues + 1), 1.0
+    while stride > 1e-3:
+        nearby = [[*best[:at], best[at] + by, *best[at + 1 :]] for at in range(len(best)) for by in (stride, -stride)]
+        found = min([best, *nearby], key=loss)
+        best, stride = found, stride / 2 if found is best else stride
+
+    rows = [
+        {
+            "label": mark,
+            "n_sentences": len(bag),
+            "sentences": [sentence for sentence, cues in enumerate(bag) for _ in cues],
+            "cues": [cue for cues in bag for cue in cues],
+        }
+        for bag, mark in zip(bags, marks)
+    ]
+    weights, bias = toxicity._fit_noisy_or(pa.Table.from_pylist(rows), n_cues)
+    assert [*weights, bias] == pytest.approx(best, abs=0.01)
