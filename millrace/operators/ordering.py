@@ -189,3 +189,25 @@ def join_in_order(
     ranged = df.repartitionByRange(*by, position).withColumn("_range", F.spark_partition_id())
     stretches = ranged.groupBy(*by, "_range").agg(*aggregates)
     return stretches.groupBy(*by).agg(*aggregates).drop(order).fillna({text: ""})
+
+
+def join_in_parts(df: DataFrame, by: Sequence[str], order: str, text: str, separator: str, size: int) -> DataFrame:
+    """Like :func:`join_in_order`, in rows of at most ``size`` values, so that no row or task holds a whole group.
+
+    A row has the group's columns, its ``part_no`` from 0, ``n_values`` and the joined ``text``. All parts of a group
+    but the last are full, and values that tie in ``order`` follow their own order, so the parts do not depend on how
+    the input is partitioned. Null values are left out, and a group with nothing else has one empty part.
+    """
+    if size < 1:
+        raise ValueError("a part must hold at least one value")
+    values = df.select(F.struct(*map(quoted, by)), quoted(order), quoted(text)).toDF("group", "at", "value")
+    numbered = with_row_numbers(values, [F.col("value").isNull(), "at", "value"], "number", ["group"])
+    parts = numbered.groupBy("group", F.expr(f"IF(value IS NULL, 0, number div {size}) AS part_no")).agg(
+        F.expr("sort_array(collect_list(IF(value IS NULL, NULL, struct(number, string(value) AS text)))) AS listed")
+    )
+    return parts.select(
+        "group.*",
+        "part_no",
+        F.size("listed").cast("long").alias("n_values"),
+        F.array_join("listed.text", separator).alias(text),
+    )

@@ -34,6 +34,15 @@ SELECT src AS vertex_id, count(*) FILTER (src != dst) AS degree,
        coalesce(string_agg(dst::VARCHAR, ' ' ORDER BY dst) FILTER (src != dst), '') AS neighbors
 FROM arcs GROUP BY src"""
 
+ADJACENCY_PARTS_SQL = f"""
+WITH {_GRAPH},
+placed AS (
+    SELECT src, dst, (row_number() OVER (PARTITION BY src ORDER BY dst) - 1) // 100 AS part_no
+    FROM arcs WHERE src != dst)
+SELECT src AS vertex_id, part_no, count(*) AS n_neighbors, string_agg(dst::VARCHAR, ' ' ORDER BY dst) AS neighbors
+FROM placed GROUP BY src, part_no
+UNION ALL SELECT id, 0, 0, '' FROM degrees WHERE degree = 0"""
+
 HOUSEMATE_EDGES_SQL = f"""
 WITH {_GRAPH}
 SELECT a.member_id AS member_a, b.member_id AS member_b, a.house_id, src IS NOT NULL AS has_edge

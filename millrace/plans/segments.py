@@ -83,11 +83,20 @@ def community_levels(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_communities(
-    spark: SparkSession, attributes: str, edges: str, alpha: float, output: str, traits: int = TRAITS
+    spark: SparkSession,
+    attributes: str,
+    edges: str,
+    alpha: float,
+    output: str,
+    traits: int = TRAITS,
+    per_line: int | None = None,
 ) -> None:
-    """Segment a network given as an attribute CSV and a space-separated edge list, or as tables."""
+    """Segment a network given as an attribute CSV and a space-separated edge list, or as tables.
+
+    Give ``per_line`` to write large communities in lines of at most so many members.
+    """
     members = as_members(read_profiles(spark, attributes), traits)
     [found] = find_communities(members, materialize(read_edge_list(spark, edges, "space")), traits, [alpha])
     folder = f"{output}/alpha-{alpha:g}"
-    write_communities(found.members, f"{folder}/communities")
+    write_communities(found.members, f"{folder}/communities", per_line)
     write_tables(folder, members=found.members, levels=found.levels)

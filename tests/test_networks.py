@@ -19,6 +19,7 @@ QUERIES = [
     (networks.graph_size_report, networks_sql.SIZE_REPORT_SQL),
     (networks.degree_distribution, networks_sql.DEGREE_DISTRIBUTION_SQL),
     (networks.graph_adjacency_files, networks_sql.ADJACENCY_SQL),
+    (networks.graph_adjacency_parts, networks_sql.ADJACENCY_PARTS_SQL),
     (networks.housemate_edge_lookup, networks_sql.HOUSEMATE_EDGES_SQL),
     (networks.trait_induced_subgraph, networks_sql.TRAIT_SUBGRAPH_SQL),
     (networks.connected_components, networks_sql.COMPONENTS_SQL),
@@ -173,6 +174,20 @@ def test_reading_adjacency_lines_repairs_them(spark, tmp_path):
     assert_rows(lists, [(1, 2, "2 3"), (2, 1, "1"), (3, 1, "1"), (4, 0, ""), (5, 0, "")])
 
 
+def test_a_hub_continues_on_further_adjacency_lines_and_is_read_back_whole(spark, tmp_path):
+    (tmp_path / "edges.csv").write_text("0,10\n0,2\n3,0\n0,3\n0,0\n7,7\n8,\n")
+    networks.run_adjacency(spark, str(tmp_path / "edges.csv"), str(tmp_path), per_line=2)
+    assert sorted(lines_in(tmp_path / "adjacency")) == ["0 10", "0 2 3", "10 0", "2 0", "3 0", "7"]
+    lists = graph_files.adjacency_lists(graph_files.read_adjacency(spark, str(tmp_path / "adjacency")))
+    assert_rows(lists, [(0, 3, "2 3 10"), (2, 1, "0"), (3, 1, "0"), (10, 1, "0"), (7, 0, "")])
+
+
+def test_a_large_community_continues_on_further_numbered_lines(spark, tmp_path):
+    members = small_table(spark, [(10, 0), (9, 0), (5, 1), (1, 0)], "id long, community long")
+    graph_files.write_communities(members, str(tmp_path / "communities"), per_line=2)
+    assert lines_in(tmp_path / "communities") == ["0\t1,9", "0\t10", "1\t5"]
+
+
 def test_walks_take_every_edge_equally_often(spark, tiny):
     graph = neighbours(run_sql("FROM friendships", tiny)[1])
     rows = networks.random_walk_corpus(spark, tiny).collect()

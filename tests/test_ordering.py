@@ -95,3 +95,25 @@ def test_exact_samples_have_the_asked_size(spark, rows):
     assert dict(marked.groupBy("drawn").count().collect()) == {True: 86, False: 514}
     sizes = sampling.sample_n(df, ["id"], 100, seed=1, by=["grp"]).groupBy("grp").count()
     assert_rows(sizes, [(group[0][0], min(len(group), 100)) for group in by_group(rows)])
+
+
+@pytest.mark.parametrize("size", [1, 7, 1000])
+def test_parts_are_full_and_in_order_whatever_the_partitioning(spark, rows, size):
+    values = [(group, key if key % 5 else None, amount) for group, key, amount in rows]
+    values += [*values[:20], ("void", None, 1)]
+    expected = []
+    for group in {row[0] for row in values}:
+        ordered = sorted((amount, key) for other, key, amount in values if other == group and key is not None)
+        for part_no, part in enumerate(list(itertools.batched(ordered, size)) or [()]):
+            expected.append((group, part_no, len(part), ";".join(str(key) for _, key in part)))
+    table = small_table(spark, values, SCHEMA).repartition(5)
+    parts = ordering.join_in_parts(table, ["grp"], "amount", "id", ";", size)
+    assert_rows(parts, expected)
+    assert "SinglePartition" not in plan_of(parts)
+
+
+def test_an_empty_table_has_no_parts_and_a_part_cannot_be_empty(spark):
+    nothing = small_table(spark, [], SCHEMA)
+    assert ordering.join_in_parts(nothing, ["grp"], "id", "amount", ",", 3).count() == 0
+    with pytest.raises(ValueError, match="at least one value"):
+        ordering.join_in_parts(nothing, ["grp"], "id", "amount", ",", 0)
