@@ -115,14 +115,7 @@ def test_word_vectors_group_words_of_one_sentiment(spark, large, query):
     assert sentiment_gap(rows, large) > 0.05
 
 
-@pytest.mark.parametrize(
-    "settings",
-    [
-        corpus.SKIPGRAM,
-        pytest.param(corpus.CBOW, marks=pytest.mark.xfail(reason="the gap is 0.01 in shards far below their floor")),
-    ],
-    ids=lambda settings: settings.architecture,
-)
+@pytest.mark.parametrize("settings", [corpus.SKIPGRAM, corpus.CBOW], ids=lambda settings: settings.architecture)
 def test_many_small_shards_still_group_words_of_one_sentiment(spark, large, settings):
     model = corpus._trained(spark, large, dataclasses.replace(settings, shards=32, min_shard_tokens=1))
     assert sentiment_gap(model.word_vectors().collect(), large) > 0.05
