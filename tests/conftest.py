@@ -4,10 +4,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from millrace.runtime import session, small_table
 from millrace.sources.tables import SCHEMAS
-from tests.support import lookup_lines
+from tests.support import lookup_lines, plan_of
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +62,19 @@ def many_partitions(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The physical plan of every table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def odd_posts(make_tables) -> str:
     """Made-up posts with odd spacing, scripts and times, and word lists with repeated and empty entries."""
