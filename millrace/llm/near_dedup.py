@@ -6,8 +6,8 @@ same earliest text form a group. No group is capped, and pairs are never listed:
 1. Each group is verified in tiles of bounded size that all hold its earliest text. A tile aligns only texts that it
    has not connected yet. This finishes small groups, and connects a crowd of near copies in linear time.
 2. In a larger group that is still divided, the texts outside its largest class are tiled against all others.
-   Pages that merely share a template are no candidates for that: too much of each is a passage that the rest of its
-   tile does not have. A near copy of such a page has that passage too, and meets it in a bucket of their own.
+   These tiles first hold only bitmaps of words, whose exact bound rules out most pages that merely share a template.
+   The texts follow where a pair remains possible. So the classes do not depend on the size of a group or a tile.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from millrace.functions.arrow import from_matrix, to_numpy
 from millrace.llm.arrays import run_bounds
 from millrace.llm.copies import TILE, distinct_contents, map_tiles, roots_of, tiles, with_classes, with_roots
 from millrace.llm.corpus import replace_text, text_of, texts_of
-from millrace.llm.order_minhash import OrderMinHash, fewest_edits, within_edits
+from millrace.llm.order_minhash import OrderMinHash, fewest_edits, folded_bits, within_edits, word_bitmaps
 from millrace.llm.words import Words
 from millrace.operators.joins import attach
 from millrace.runtime import materialize, materialize_counted, materialize_observed, release
@@ -40,13 +40,13 @@ class Similarity:
     """When two texts are linked: one minus their edit distance over the longer length reaches ``min_alignment``.
 
     Edits count words, which are separated by ASCII whitespace and compared in lower case. A lower ``min_alignment``
-    calls for more bands. Scattered edits rarely spoil more than ``max_spoiled`` k-mers in a row, so a longer run that
-    the rest of a crowd lacks is taken to be a passage of the text's own. With None, crowds are compared in full.
+    calls for more bands. Crowds are compared in full, unless ``max_spoiled`` is set to trade links for time: a longer
+    run of k-mers that the rest of a tile lacks then counts as edits, and the classes may depend on the tiles.
     """
 
     min_alignment: float = 0.8
     sketch: OrderMinHash = OrderMinHash()
-    max_spoiled: int | None = 20
+    max_spoiled: int | None = None
 
     def sketches(self, texts: pa.Array) -> dict:
         """``n_kmers`` and the ``bands`` of every text."""
@@ -66,6 +66,26 @@ class Similarity:
             links = {end: np.append(nodes, hopeful) for end, nodes in links.items()}
         return links | {"group": np.full(len(links["src"]), tile["group"][0].as_py())}
 
+    def bitmaps(self, texts: pa.Array) -> dict:
+        """``n_words``, which is at least 1, and the ``bitmap`` of every text's bag of words."""
+        labelled, bounds = replace(self.sketch, k=1).kmers(*_word_hashes(texts))
+        return {"n_words": np.diff(bounds), "bitmap": pa.array(word_bitmaps(labelled, bounds))}
+
+    def contenders(self, tile: pa.RecordBatch) -> dict:
+        """The members of a tile whose :meth:`bitmaps` allow a link to a member with another ``root``."""
+        counts, roots, bitmaps = (to_numpy(tile[name]) for name in ("n_words", "root", "bitmap"))
+        widths, limits = to_numpy(pc.binary_length(tile["bitmap"])), self._limits(counts)
+        may_link = np.zeros(len(tile), bool)
+        for width in np.unique(widths):
+            near = np.flatnonzero((widths >= width) & (counts - limits <= counts[widths == width].max()))
+            bits, is_own = folded_bits(bitmaps[near], width), widths[near] == width
+            own, n_set = near[is_own, None], bits.sum(axis=1)
+            flipped = n_set[is_own, None] + n_set - 2 * (bits[is_own] @ bits.T)
+            possible = flipped + np.abs(counts[own] - counts[near]) <= 2 * np.maximum(limits[own], limits[near])
+            possible &= roots[own] != roots[near]
+            may_link[own[possible.any(axis=1)]] = may_link[near[possible.any(axis=0)]] = True
+        return {name: tile[name].filter(may_link) for name in (*TILE, "node", "root")}
+
     def _limits(self, counts: np.ndarray) -> np.ndarray:
         return ((1 - self.min_alignment) * counts + _ROUNDING).astype(np.int64)
 
@@ -181,9 +201,14 @@ def _join_strays(crowds: DataFrame, candidates: DataFrame, roots: DataFrame, sim
     crowds = materialize(with_roots(crowds, roots).select("group", "node", "root", "load"))
     largest = crowds.groupBy("group", "root").count().groupBy("group").agg(F.max_by("root", "count").alias("largest"))
     tiled = tiles(attach(crowds, largest, "group"), F.col("root") != F.col("largest"), F.col("load"))
-    found = map_tiles(tiled.join(candidates, "node"), TILE, similarity.spanning_links, _LINKS)
+    crowded = candidates.join(crowds, "node", "left_semi")
+    bitmaps = materialize(replace_text(crowded, similarity.bitmaps, "n_words long, bitmap binary"))
+    schema = ", ".join(f"{name} long" for name in (*TILE, "node", "root"))
+    sketched = tiled.select(*TILE, "node", "root").join(bitmaps.hint("merge"), "node")
+    contenders = materialize(map_tiles(sketched, TILE, similarity.contenders, schema))
+    found = map_tiles(contenders.join(candidates, "node"), TILE, similarity.spanning_links, _LINKS)
     links, n_links = materialize_counted(found)
-    release(crowds)
+    release(crowds, bitmaps, contenders)
     return roots_of(links.union(roots)) if n_links else roots
 
 

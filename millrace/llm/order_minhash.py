@@ -84,6 +84,23 @@ def fewest_edits(labelled_words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.maximum((flipped + surplus) / 2, surplus)
 
 
+def word_bitmaps(labelled_words: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Bitmaps as in :func:`fewest_edits` that can be stored. Each is as wide as a power of two that suits its text."""
+    sizes = np.diff(bounds)
+    widths = 1 << np.ceil(np.log2(np.maximum(_BITS_PER_WORD * sizes, 64))).astype(np.int64)
+    starts = bounds_of(widths)
+    cells = np.repeat(starts[:-1], sizes) + (labelled_words.view(np.int64) & np.repeat(widths - 1, sizes))
+    packed = np.packbits(np.bincount(cells, minlength=starts[-1]) & 1)
+    return [bitmap.tobytes() for bitmap in np.split(packed, starts[1:-1] // 8)]
+
+
+def folded_bits(bitmaps: Sequence[bytes], n_bytes: int) -> np.ndarray:
+    """One row of bits for each of some :func:`word_bitmaps`, as if none of them had been wider than ``n_bytes``."""
+    pieces = np.frombuffer(b"".join(bitmaps), np.uint8).reshape(-1, n_bytes)
+    starts = bounds_of(np.array([len(bitmap) // n_bytes for bitmap in bitmaps]))[:-1]
+    return np.unpackbits(np.bitwise_xor.reduceat(pieces, starts), axis=1).astype(np.float32)
+
+
 def within_edits(a: Sequence, b: Sequence, limit: int, step: int = _COLUMNS_AT_ONCE) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn ``a`` into ``b``.
 

@@ -118,3 +118,21 @@ def test_odd_rows(spark):
     remaining = without_near_duplicates(docs)
     assert remaining.columns == docs.columns
     assert_rows(remaining.select("doc_id", "text"), [rows[n] for n in (0, 1, 3, 5, 8, 9, 11)])
+
+
+@pytest.mark.parametrize("chunk_docs", [2, 512])
+def test_a_link_inside_a_crowd_is_found_whatever_the_size_of_the_tiles(spark, chunk_docs):
+    """With a single band, pages that agree in their template have no bucket of their own to meet in."""
+    similarity = Similarity(sketch=OrderMinHash(sampled=1, bands=1))
+    pages = [f"{prose('template', 100)} {prose(n, 100)}" for n in range(24)]
+    rows = list(enumerate([*pages, *(page.upper() for page in pages)]))
+    assert_rows(near_duplicate_classes(documents(spark, rows), similarity, chunk_docs), by_brute_force(rows))
+
+
+def test_bitmaps_of_different_widths_keep_every_link_and_rule_out_a_shared_template():
+    words = invented_words("grown", 140)
+    texts = [" ".join(words[:length]) for length in (15, 17, 60, 70, 120, 140)]
+    texts += [f"{prose('template', 100)} {' '.join(invented_words(f'own {n}', 100))}" for n in range(6)]
+    numbers = dict.fromkeys(["group", "row_chunk", "column_chunk", "node", "root"], np.arange(len(texts)))
+    tile = pa.record_batch(numbers | Similarity().bitmaps(pa.array(texts)))
+    assert Similarity().contenders(tile)["node"].to_pylist() == list(range(6))
