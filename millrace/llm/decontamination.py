@@ -78,22 +78,21 @@ def find_benchmark_items(
     benchmark: DataFrame,
     answer: str | None = None,
     criteria: Criteria = Criteria(),
-    sample_passages: int = 100_000,
     block_bytes: int = 16 * 1024 * 1024,
 ) -> DataFrame:
     """Each document with each item that it holds: ``doc_id``, ``text_hash``, ``item_id``, ``overlap``, ``has_answer``.
 
     ``found_by`` lists the searches that each found the match on their own.
     ``benchmark`` has ``item_id``, ``text`` and perhaps an ``answer`` column. Where there is no answer, an item's last
-    five words stand for it, as the continuation that a model would be asked for. The space is fitted to about
-    ``sample_passages`` passages, and all text is searched, once for every ``block_bytes`` of items.
+    five words stand for it, as the continuation that a model would be asked for. The space is fitted to all
+    passages, and all text is searched, once for every ``block_bytes`` of items.
     Null texts match nothing, null ids are passed on, and repeated rows on either side count once.
     Texts of any length are read whole. Other columns are ignored, whatever their names, and an empty table has no rows.
     """
     given = (text_of(answer) if answer else F.lit("")).alias("answer")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_of().alias("text"), given)
     texts = texts_of(docs, text_hash=text_hash())
-    space = LatentSpace.fit(texts, items, sample_passages=sample_passages)
+    space = LatentSpace.fit(texts, items)
     item_bytes = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + PASSAGE_WORDS)).first()[0]
     n_blocks = math.ceil((item_bytes or 1) / block_bytes)
     blocks = (items.where(draws.below(n_blocks, 0, *items.columns) == block).distinct() for block in range(n_blocks))

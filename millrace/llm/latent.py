@@ -15,13 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from millrace.functions import draws
+from millrace.functions.arrow import to_numpy
 from millrace.llm.arrays import bounds_of, ragged
 from millrace.llm.corpus import by_size
 from millrace.llm.words import Words
-from millrace.runtime import materialize, release, sum_over_tasks
+from millrace.runtime import core_count, materialize, release, sum_over_tasks
 
 PASSAGE_WORDS = 12
 TERMS = 1 << 15
@@ -29,9 +30,11 @@ TERMS = 1 << 15
 _OVERSAMPLING = 8
 _POWER_STEPS = 1
 _WHITENING_PRIOR = 10.0
-_TASK_PASSAGES = 20_000
+_ROWS_AT_ONCE = 512
+_PASSAGE_BYTES = 2 * PASSAGE_WORDS
 
-Product = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Adds the product of some passages and a matrix to a total.
+Product = Callable[[np.ndarray, np.ndarray, np.ndarray], None]
 
 
 def passages(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,65 +77,72 @@ class LatentSpace:
     term_bits: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame, queries: DataFrame, rank: int = 96, sample_passages: int = 100_000) -> LatentSpace:
-        """Count term frequencies over all ``texts`` and ``queries``, and factorize a sample of their passages.
+    def fit(cls, texts: DataFrame, queries: DataFrame, rank: int = 96) -> LatentSpace:
+        """Count term frequencies over all ``texts`` and ``queries``, and factorize all of their passages.
 
-        Both tables have a ``text`` that is not null. Each gives whole texts, drawn by hash, with about
-        ``sample_passages`` passages together. The sample shapes the space and does not limit what can be embedded.
+        Both tables have a ``text`` that is not null, and are read once. Copies of a text count in the frequencies,
+        but are factorized as one, so that they cannot take over the space.
         """
-        frequencies = [sum_over_tasks(table.select("text"), _count_terms, TERMS + 1) for table in (texts, queries)]
-        holding, n_passages = sum(frequencies)[:-1], sum(frequencies)[-1]
+        cut = texts.select("text").union(queries.select("text")).mapInArrow(_packed_passages, "terms binary")
+        stored = materialize(cut.groupBy("terms").count())
+        # Every task returns a whole matrix, so there is only one to a core.
+        corpus = stored.coalesce(core_count(stored.sparkSession))
+        frequencies = sum_over_tasks(corpus, _count_terms, TERMS + 1)
+        holding, n_passages = frequencies[:-1], frequencies[-1]
         idf = np.append(np.log((n_passages + 1) / (holding + 1)) + 1, 0).astype(np.float32)[:, None]
-        corpus_part, query_part = (
-            table.select("text").where(draws.uniform(0, "text") * float(counted[-1]) <= sample_passages)
-            for table, counted in zip((texts, queries), frequencies)
-        )
-        n_sampled = sum(min(counted[-1], sample_passages) for counted in frequencies)
-        tasks = max(math.ceil(n_sampled / _TASK_PASSAGES), 1)
-        sample = materialize(corpus_part.union(query_part).distinct().repartition(tasks))
-        directions, singular_values = _randomized_svd(sample, idf, rank)
+        directions, singular_values = _randomized_svd(corpus, idf, rank)
         term_vectors = idf * unit_rows(directions)
-        scatter = _sum_of_products(sample, _scatter, term_vectors, (rank, rank))
-        release(sample)
+        scatter = _sum_of_products(corpus, _scatter, term_vectors, (rank, rank))
+        release(stored)
         spreads, axes = np.linalg.eigh(scatter)
         whitening = axes * np.sqrt(_WHITENING_PRIOR / (spreads + _WHITENING_PRIOR))
         term_bits = np.log2(PASSAGE_WORDS * (n_passages + 1) / (holding + 1))
         return cls(term_vectors @ whitening, singular_values, term_bits)
 
 
-def _randomized_svd(sample: DataFrame, idf: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
+def _randomized_svd(corpus: DataFrame, idf: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
     """The leading right singular vectors and values of ``A``, whose rows are TF-IDF passages of length 1."""
 
-    def gram_product(terms: np.ndarray, weighted: np.ndarray) -> np.ndarray:
-        projected = embed(terms, weighted) / np.maximum(embed(terms, idf**2), 1)
-        flat = terms.T.ravel().astype(np.intp)
-        return np.array([np.bincount(flat, np.tile(row, PASSAGE_WORDS), TERMS + 1) for row in projected.T], "f4").T
+    def gram_product(terms: np.ndarray, weighted: np.ndarray, total: np.ndarray) -> None:
+        projected = np.concatenate([embed(some, weighted) for some in _in_slices(terms)])
+        projected /= np.maximum(embed(terms, idf**2), 1)
+        holders = np.argsort(terms, axis=None, kind="stable") // PASSAGE_WORDS
+        counts = np.bincount(terms.ravel(), minlength=TERMS + 1)[:-1]
+        starts = bounds_of(counts)
+        for count in np.unique(counts[counts > 0]):
+            alike = np.flatnonzero(counts == count)
+            total[alike] += projected.take(holders[starts[alike] + np.arange(count)[:, None]], axis=0).sum(axis=0)
 
     image = np.random.default_rng(0).standard_normal((TERMS + 1, rank + _OVERSAMPLING), np.float32)
     for step in range(_POWER_STEPS + 1):
         basis = np.linalg.qr(image)[0] if step else image
-        image = idf * _sum_of_products(sample, gram_product, idf * basis, basis.shape)
+        image = idf * _sum_of_products(corpus, gram_product, idf * basis, basis.shape)
     squares, rotation = np.linalg.eigh(basis.T @ image)
     squares, rotation = squares[::-1][:rank], rotation[:, ::-1][:, :rank]
     exists = squares > 1e-5 * max(squares[0], 1)
     return basis @ (rotation * exists) * image.any(axis=1, keepdims=True), np.sqrt(squares * exists)
 
 
-def _scatter(terms: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
-    units = unit_rows(embed(terms, term_vectors))
-    return units.T @ units
+def _scatter(terms: np.ndarray, term_vectors: np.ndarray, total: np.ndarray) -> None:
+    units = np.concatenate([unit_rows(embed(some, term_vectors)) for some in _in_slices(terms)])
+    total += units.T @ units
 
 
-def _sum_of_products(texts: DataFrame, product: Product, matrix: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    shared = texts.sparkSession.sparkContext.broadcast(matrix)
+def _in_slices(terms: np.ndarray) -> list[np.ndarray]:
+    """So few passages at a time that their sums stay in the processor's cache."""
+    return np.split(terms, range(_ROWS_AT_ONCE, len(terms), _ROWS_AT_ONCE))
+
+
+def _sum_of_products(corpus: DataFrame, product: Product, matrix: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    shared = corpus.sparkSession.sparkContext.broadcast(np.ascontiguousarray(matrix))
 
     def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(shape, np.float32)
-        for terms in _passages_of(batches):
-            total += product(terms, shared.value)
+        for terms, _ in _passages_of(batches):
+            product(terms, shared.value, total)
         return total
 
-    result = sum_over_tasks(texts, partial, math.prod(shape), np.float32)
+    result = sum_over_tasks(corpus, partial, math.prod(shape), np.float32)
     shared.destroy()
     return result.astype(np.float32).reshape(shape)
 
@@ -140,13 +150,23 @@ def _sum_of_products(texts: DataFrame, product: Product, matrix: np.ndarray, sha
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """The number of passages with each term, followed by the number of all passages."""
     counts = np.zeros(TERMS + 1)
-    for terms in _passages_of(batches):
-        counts[:-1] += np.bincount(terms.T.ravel(), minlength=TERMS + 1)[:-1]
-        counts[-1] += np.count_nonzero(terms[:, 0] < TERMS)
+    for terms, copies in _passages_of(batches):
+        counts[:-1] += np.bincount(terms.ravel(), np.repeat(copies, PASSAGE_WORDS), TERMS + 1)[:-1]
+        counts[-1] += copies[terms[:, 0] < TERMS].sum()
     return counts
 
 
-def _passages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _packed_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's passages as two bytes a term."""
     for batch in by_size(batches):
         words = Words.normalized(batch["text"])
-        yield passages(words.hashes(), words.counts)[0]
+        terms, bounds = passages(words.hashes(), words.counts)
+        per_text = np.split(np.ascontiguousarray(terms, np.uint16), bounds[1:-1])
+        yield pa.record_batch({"terms": [own.tobytes() for own in per_text]})
+
+
+def _passages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Stored passages in bounded parts, each passage with the number of copies of its text."""
+    for batch in by_size(batch.rename_columns({"terms": "text"}) for batch in batches):
+        terms = np.frombuffer(b"".join(batch["text"].to_pylist()), np.uint16).reshape(-1, PASSAGE_WORDS)
+        yield terms, np.repeat(to_numpy(batch["count"]), to_numpy(pc.binary_length(batch["text"])) // _PASSAGE_BYTES)

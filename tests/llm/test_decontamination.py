@@ -247,3 +247,10 @@ def test_aligned_words_match_their_definition():
 
     sides = [(a[x - span + 1 : x + span], b[y - span + 1 : y + span]) for x, y in zip(i, j)]
     assert most_aligned(a, i, b, j, span, edits).tolist() == [min(most(x, y), most(y, x)) for x, y in sides]
+
+
+def test_every_text_of_a_large_corpus_shapes_the_space(spark):
+    texts = [f"own{n} " + "common " * 12_000 for n in range(200)]
+    space = LatentSpace.fit(documents(spark, list(enumerate(texts))), documents(spark, []), rank=4)
+    terms = Words.normalized(pa.array([f"own{n}" for n in range(200)])).hashes() & (TERMS - 1)
+    assert space.term_vectors[terms].any(axis=1).all()
