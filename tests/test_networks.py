@@ -265,3 +265,8 @@ def test_an_interrupted_walk_corpus_is_finished_without_redoing_complete_shards(
     assert_rows(graph_files.read_walk_corpus(spark, shards).drop("shard"), expected.drop("shard").collect())
     with pytest.raises(ValueError, match="other settings"):
         networks.run_walk_corpus(spark, f"{odd}/friendships.parquet", str(tmp_path / "my walks"), length=5, seed=7)
+
+
+def test_scratch_walk_shards_are_compressed(spark, tiny):
+    files = networks.random_walk_corpus(spark, tiny).inputFiles()
+    assert files and all(file.endswith(".txt.snappy") for file in files)
