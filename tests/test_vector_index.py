@@ -109,3 +109,12 @@ def test_users_of_alike_taste_skip_most_items_and_lose_no_recommendation(spark):
     found = model.recommend(1, effort=effort).toPandas().sort_values("user_id")
     assert list(found.item_id) == [item for some in np.split(users, 30) for item in np.argmax(some @ items.T, axis=1)]
     assert effort.value < 0.05 * len(users) * len(items)
+
+
+def test_the_number_of_tasks_follows_the_number_of_tiles(spark, monkeypatch):
+    monkeypatch.setattr(search, "TILE_QUERIES", 2)
+    queries = spark.range(400).selectExpr("id AS query_id", "id % 10 AS block", "1 AS depth", "array(1D) AS vector")
+    items = spark.range(10).selectExpr("id AS item_id", "id AS block", "array(2D) AS vector")
+    found = search.search_blocks(queries, items).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:3] for row in found) == [(n, n % 10, 2.0) for n in range(400)]
+    assert len({row.task for row in found}) > 16
