@@ -137,8 +137,9 @@ class Search:
         offers = own.union(reached.select("id", "home", "target", "weight")).groupBy("id", "home", "target")
         targets = self.totals.toDF("target", "target_size", "target_degree", "target_vector")
         homes = self.totals.selectExpr("id AS home", "size AS home_size")
-        options = offers.agg(F.expr("sum(weight) AS weight")).join(targets, "target").join(homes, "home")
-        options = options.join(self.graph.amounts, "id")
+        # Vectors are joined last, so that an offer carries one of them through a single shuffle.
+        options = offers.agg(F.expr("sum(weight) AS weight")).join(homes, "home")
+        options = options.join(targets, "target").join(self.graph.amounts, "id")
 
         likeness = F.coalesce(vectors.fixed_dot("vector", "target_vector", self.graph.dims), F.lit(0.0))
         preference = f"IF(target = home, 2, 1 - {_draw('target', self.graph)})"
