@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 Backward = Callable[[np.ndarray], np.ndarray]
 Kernels = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -90,8 +89,13 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _patches(x: np.ndarray) -> np.ndarray:
-    windows = sliding_window_view(np.pad(x, ((0, 0), (1, 1), (1, 1), (0, 0))), (3, 3), axis=(1, 2))
-    return np.moveaxis(windows, 3, -1).reshape(-1, 9 * x.shape[-1])
+    """Every pixel's 3x3 surroundings. Three pixels side by side are copied as one item, which is much faster."""
+    images, rows, columns, channels = x.shape
+    padded = np.zeros((images, rows + 2, columns + 2, channels), x.dtype)
+    padded[:, 1:-1, 1:-1] = x
+    strides = *padded.strides[:3], padded.strides[1]
+    triples = np.ndarray((images, rows, columns, 3), f"V{3 * channels * x.itemsize}", padded, strides=strides)
+    return triples.copy().view(x.dtype).reshape(-1, 9 * channels)
 
 
 def _convolve(x: np.ndarray, kernel: np.ndarray, kernel_gradient: np.ndarray) -> tuple[np.ndarray, Backward]:
@@ -118,7 +122,8 @@ def _level(x: np.ndarray, kernels: Kernels, depth: int) -> tuple[np.ndarray, Bac
     skip, back_skip = _block(x, kernels)
     if not depth:
         return skip, back_skip
-    pooled = _quads(skip).max(axis=(2, 4))
+    halved = np.maximum(skip[:, ::2], skip[:, 1::2])
+    pooled = np.maximum(halved[:, :, ::2], halved[:, :, 1::2])
     below, back_below = _level(pooled, kernels, depth - 1)
     output, back_output = _block(np.concatenate([skip, _doubled(below)], axis=-1), kernels)
 
