@@ -31,7 +31,9 @@ def pair_similarity(pairs: DataFrame, members: DataFrame, dims: int) -> DataFram
     """Add the cosine ``similarity`` of ``src`` and ``dst``; null if either is not a member."""
     joined = pairs
     for end in ("src", "dst"):
-        joined = attach(joined, members.selectExpr(f"id AS {end}", f"vector AS {end}_vector"), end, "left")
+        # A task holds only its share of the members. The pairs stream past, and are not sorted with their vectors.
+        described = members.selectExpr(f"id AS {end}", f"vector AS {end}_vector").hint("shuffle_hash")
+        joined = attach(joined, described, end, "left")
     return joined.select(*pairs.columns, vectors.fixed_dot("src_vector", "dst_vector", dims).alias("similarity"))
 
 

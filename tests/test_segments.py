@@ -8,7 +8,7 @@ from millrace.operators.graph import modularity, moves
 from millrace.operators.graph.communities import contract, find_communities, member_graph
 from millrace.plans import segments, segments_sql
 from millrace.runtime import small_table
-from tests.support import INF, NAN, assert_matches_sql, assert_rows, lines_in, name_of, run_sql
+from tests.support import INF, NAN, assert_matches_sql, assert_rows, lines_in, name_of, plan_of, run_sql
 
 QUERIES = [
     (segments.friend_attribute_similarity, segments_sql.FRIEND_SIMILARITY_SQL),
@@ -168,3 +168,7 @@ def test_job_reads_text_files_and_writes_one_line_per_community(spark, tmp_path)
     assert lines_in(tmp_path / "alpha-0.5" / "communities") == ["0,1,2", "3,4,5"]
     levels = spark.read.parquet(str(tmp_path / "alpha-0.5" / "levels.parquet"))
     assert_rows(levels.select("level", "n_communities", "is_kept"), [(1, 2, False), (2, 2, True)])
+
+
+def test_pairs_stream_past_the_attribute_vectors(spark, tiny):
+    assert plan_of(segments.friend_attribute_similarity(spark, tiny)).count("ShuffledHashJoin") == 2
