@@ -1,6 +1,7 @@
 """Comparing DataFrames with expected rows and with DuckDB."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -51,6 +52,11 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def broadcast_joins(plans) -> set[tuple[str, str]]:
+    """The first key and the type of every join in some plans that broadcasts one of its sides."""
+    return set(re.findall(r"BroadcastHashJoin \[(?:\w+\()*(\w+).*?\], (\w+), Build", "\n".join(plans)))
+
+
 def name_of(value) -> str:
     """A short test id for a query function, and none for its SQL."""
     return getattr(value, "__name__", "")
