@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from millrace.functions import draws
 from millrace.functions.arrow import from_matrix, to_numpy
-from millrace.llm.arrays import run_bounds
 from millrace.llm.copies import TILE, distinct_contents, map_tiles, roots_of, tiles, with_classes, with_roots
 from millrace.llm.corpus import replace_text, text_of, texts_of
 from millrace.llm.order_minhash import OrderMinHash, fewest_edits, folded_bits, within_edits, word_bitmaps
@@ -40,8 +39,7 @@ class Similarity:
     """When two texts are linked: one minus their edit distance over the longer length reaches ``min_alignment``.
 
     Edits count words, which are separated by ASCII whitespace and compared in lower case. A lower ``min_alignment``
-    calls for more bands. Crowds are compared in full, unless ``max_spoiled`` is set to trade links for time: a longer
-    run of k-mers that the rest of a tile lacks then counts as edits, and the classes may depend on the tiles.
+    calls for more bands. Crowds are always compared in full: ``max_spoiled`` is still accepted, but has no effect.
     """
 
     min_alignment: float = 0.8
@@ -57,15 +55,6 @@ class Similarity:
         """Enough links to connect all similar texts of a tile, given that those with one ``root`` are connected."""
         return self._links(tile, *_word_hashes(tile["text"]))
 
-    def links_and_hopefuls(self, tile: pa.RecordBatch) -> dict:
-        """:meth:`spanning_links`. In a crowd, each text that could match one outside the tile also links to itself."""
-        hashes, counts = _word_hashes(tile["text"])
-        links = self._links(tile, hashes, counts)
-        if tile["n_chunks"][0].as_py() > 1:
-            hopeful = to_numpy(tile["node"])[self._own_words(hashes, counts) <= self._limits(counts)]
-            links = {end: np.append(nodes, hopeful) for end, nodes in links.items()}
-        return links | {"group": np.full(len(links["src"]), tile["group"][0].as_py())}
-
     def bitmaps(self, texts: pa.Array) -> dict:
         """``n_words``, which is at least 1, and the ``bitmap`` of every text's bag of words."""
         labelled, bounds = replace(self.sketch, k=1).kmers(*_word_hashes(texts))
@@ -109,17 +98,6 @@ class Similarity:
         ends = to_numpy(tile["node"])[links]
         return {"src": ends[0::2], "dst": ends[1::2]}
 
-    def _own_words(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """By how much each text's runs of k-mers that no other text has exceed ``max_spoiled``, in all."""
-        if self.max_spoiled is None:
-            return np.zeros(len(counts))
-        kmers, bounds = self.sketch.kmers(hashes, counts)
-        _, kinds, n_holders = np.unique(kmers, return_inverse=True, return_counts=True)
-        is_own, text = n_holders[kinds] == 1, np.repeat(np.arange(len(counts)), np.diff(bounds))
-        runs = run_bounds(is_own, text)
-        excess = np.maximum(np.diff(runs) - self.max_spoiled, 0) * is_own[runs[:-1]]
-        return np.bincount(text[runs[:-1]], excess)
-
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(), chunk_docs: int = 512) -> DataFrame:
     """One row per input row: ``doc_id``, ``class_id`` (the least id that links lead to) and ``kept``.
@@ -172,11 +150,10 @@ def _classes(docs: DataFrame, similarity: Similarity, chunk_docs: int) -> DataFr
     chunks = F.when(F.col("node") == F.col("group"), F.expr("sequence(0L, n_chunks - 1)")).otherwise(own_chunk)
     tiled = members.select("group", "node", "n_chunks", F.col("node").alias("root"), F.explode(chunks).alias("chunk"))
     tiled = tiled.join(candidates, "node")
-    found = materialize(map_tiles(tiled, ["group", "chunk"], similarity.links_and_hopefuls, f"{_LINKS}, group long"))
-    roots = materialize(roots_of(found.where("src != dst")))
+    found = materialize(map_tiles(tiled, ["group", "chunk"], similarity.spanning_links, _LINKS))
+    roots = materialize(roots_of(found))
     if n_crowded:
-        hopeful = found.where("src = dst").selectExpr("group", "src AS node")
-        roots = _join_strays(members.join(hopeful, hopeful.columns, "left_semi"), candidates, roots, similarity)
+        roots = _join_strays(members.where("n_chunks > 1"), candidates, roots, similarity)
     release(members, candidates, found)
 
     contents = with_classes(nodes, roots).selectExpr("digest", "class_id", "node = root AS is_root")

@@ -12,7 +12,7 @@ posterior of its path without the document itself, and Bayes' rule adds its own
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +21,19 @@ from pyspark.sql import functions as F
 
 from millrace.functions.arrow import from_matrix, to_matrix, to_numpy
 from millrace.llm.arrays import gram_hashes, ragged, run_starts, sums_between
-from millrace.llm.corpus import binary_labels, labelled_sample, replace_text, text_hash, texts_of, without
+from millrace.llm.corpus import binary_labels, replace_text, text_hash, texts_of, without
 from millrace.llm.word_evidence import WordEvidence
 from millrace.llm.words import Words, is_any_of, is_between, is_whitespace, is_wordlike
 from millrace.operators.joins import attach
-from millrace.runtime import materialize, release
+from millrace.runtime import core_count, materialize, materialize_counted, release, sum_over_tasks
 
 _RIDGE = 0.1
 _LEAST_SCALE = 0.05
 _NEWTON_STEPS = 25
+_SETTLED_STEP = 1e-9
+# Up to these sizes a table is sent around and beyond them it stays in Spark. The classifier is the same either way.
+_MAX_BROADCAST_LABELS = 1_000_000
+_MAX_COLLECTED_EXAMPLES = 20_000
 _LEAST_PRIOR = 0.001
 _LEAST_CORRELATION, _MOST_CORRELATION = 1e-4, 0.5
 
@@ -51,7 +55,6 @@ def score_quality(
     path: Column,
     label: str = "quality",
     threshold: float = 0.5,
-    max_examples: int = 50_000,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``text_hash``, ``text_score``, ``host_prior``, ``path_prior``, ``score`` and ``kept``.
 
@@ -59,7 +62,7 @@ def score_quality(
     it reaches ``threshold``. ``host`` and ``path`` are expressions over ``docs``; null counts as one more site name.
 
     ``labels`` has ``doc_id`` and the ``label`` column (1 is good; other values than 0 and 1 are ignored; 1 wins where
-    rows disagree). The classifier is fitted to at most ``max_examples`` labelled rows, and the site posteriors
+    rows disagree). The classifier is fitted to all labelled rows, however many there are, and the site posteriors
     use all rows. A repeated row counts each time, and a row without an id is unlabelled. A null text, or one without
     words, scores 0. With no labels at all every other text has the ``text_score`` 0.5.
     Texts of any length are read whole. Other columns are ignored, whatever their names, and an empty table has no rows.
@@ -67,12 +70,14 @@ def score_quality(
     site = {name: F.coalesce(column.cast("string"), F.lit("")) for name, column in {"host": host, "path": path}.items()}
     texts = texts_of(docs, text_hash=text_hash(), **site)
     marks = binary_labels(labels, label)
-    evidence = docs.sparkSession.sparkContext.broadcast(_learn_words(docs, marks, max_examples))
+    evidence = docs.sparkSession.sparkContext.broadcast(_learn_words(docs, marks))
     described = replace_text(texts, lambda some: _describe(some, evidence.value), "n_words long, features array<float>")
     rows = materialize(attach(described, marks, "doc_id", "left"))
     evidence.destroy()
-    examples = labelled_sample(rows.where("n_words > 0").select("doc_id", "label", "features"), max_examples)
-    log_odds, base_rate = _fit_classifier(examples.toArrow())
+    examples = rows.where("n_words > 0 AND label IS NOT NULL").select("label", "features")
+    is_few = examples.count() <= _MAX_COLLECTED_EXAMPLES
+    examples = examples.toArrow() if is_few else materialize(examples).coalesce(core_count(docs.sparkSession))
+    log_odds, base_rate = _fit_classifier(examples)
     text_score = F.when(F.col("n_words") > 0, _sigmoid(log_odds)).otherwise(0.0)
     placed = _with_site_priors(rows.withColumn("text_score", text_score), base_rate)
     posterior = _sigmoid(log_odds + _logit(F.col("path_prior")) - math.log(base_rate / (1 - base_rate)))
@@ -86,12 +91,13 @@ def without_low_quality(docs: DataFrame, labels: DataFrame, host: Column, path:
     return without(docs, score_quality(docs, labels, host, path, **settings).where("NOT kept"))
 
 
-def _learn_words(docs: DataFrame, marks: DataFrame, max_examples: int) -> WordEvidence:
-    """Count the words of at most ``max_examples`` labelled ids. Only those ids travel, and the texts stay in place."""
-    present = marks.join(docs.select(F.col("doc_id").cast("long").alias("doc_id")), "doc_id", "left_semi")
-    sample = materialize(labelled_sample(present, max_examples))
-    evidence = WordEvidence.fit(texts_of(docs).join(F.broadcast(sample), "doc_id"))
-    release(sample)
+def _learn_words(docs: DataFrame, marks: DataFrame) -> WordEvidence:
+    """Count the words of all labelled rows. While the labels are few, only they travel and the texts stay in place."""
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"))
+    present, n_present = materialize_counted(marks.join(ids, "doc_id", "left_semi"))
+    strategy = "broadcast" if n_present <= _MAX_BROADCAST_LABELS else "shuffle_hash"
+    evidence = WordEvidence.fit(texts_of(docs).join(present.hint(strategy), "doc_id"))
+    release(present)
     return evidence
 
 
@@ -136,21 +142,50 @@ def _prior_strength(sites: DataFrame, level: str, prior: Column) -> float:
     return 1 / min(max(correlation or 0.0, _LEAST_CORRELATION), _MOST_CORRELATION) - 1
 
 
-def _fit_classifier(examples: pa.Table) -> tuple[Column, float]:
+def _fit_classifier(examples: DataFrame | pa.Table) -> tuple[Column, float]:
     """Ridge logistic regression by Newton's method: the log odds over ``features``, and the share of good examples."""
-    if not len(examples):
+    first = examples[:1] if isinstance(examples, pa.Table) else examples.limit(1).toArrow()
+    if not len(first):
         return F.lit(0.0), 0.5
-    features, labels = to_matrix(examples["features"]).astype(np.float64), to_numpy(examples["label"])
-    centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), _LEAST_SCALE)
-    design = np.column_stack([(features - centre) / scale, np.ones(len(labels))])
-    weights = np.zeros(design.shape[1])
-    for _ in range(_NEWTON_STEPS):
+    width = len(first["features"][0]) + 1
+
+    def moments(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        columns = np.column_stack([features, labels])
+        return np.stack([(columns**power).sum(axis=0) for power in range(3)])
+
+    sizes, sums, squares = _sum_over(examples, moments, (3, width))
+    centre = (sums / sizes)[:-1]
+    scale = np.sqrt(np.maximum((squares / sizes)[:-1] - centre**2, _LEAST_SCALE**2))
+    weights = np.zeros(width)
+
+    def curvature_and_slope(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        design = np.column_stack([(features - centre) / scale, np.ones(len(labels))])
         fitted = (1 + np.tanh(design @ weights / 2)) / 2
-        curvature = design.T * (fitted * (1 - fitted)) @ design + _RIDGE * np.eye(len(weights))
-        weights += np.linalg.solve(curvature, design.T @ (labels - fitted) - _RIDGE * weights)
+        return np.vstack([design.T * (fitted * (1 - fitted)) @ design, design.T @ (labels - fitted)])
+
+    for _ in range(_NEWTON_STEPS):
+        found = _sum_over(examples, curvature_and_slope, (width + 1, width))
+        step = np.linalg.solve(found[:-1] + _RIDGE * np.eye(width), found[-1] - _RIDGE * weights)
+        weights += step
+        if np.abs(step).max() < _SETTLED_STEP:
+            break
     weights[:-1] /= scale
     terms = (F.col("features")[place] * weight for place, weight in enumerate(weights[:-1].tolist()))
-    return sum(terms, F.lit(float(weights[-1] - centre @ weights[:-1]))), float((labels.sum() + 1) / (len(labels) + 2))
+    return sum(terms, F.lit(float(weights[-1] - centre @ weights[:-1]))), float((sums[-1] + 1) / (sizes[-1] + 2))
+
+
+def _sum_over(examples: DataFrame | pa.Table, term: Callable[..., np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """Add up what ``term`` makes of the features and labels of each batch of examples."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(shape)
+        for batch in filter(len, batches):
+            total += term(to_matrix(batch["features"]).astype(np.float64), to_numpy(batch["label"]))
+        return total
+
+    if isinstance(examples, pa.Table):
+        return partial(iter(examples.combine_chunks().to_batches()))
+    return sum_over_tasks(examples, partial, math.prod(shape)).reshape(shape)
 
 
 def _describe(texts: pa.Array, evidence: WordEvidence) -> dict:

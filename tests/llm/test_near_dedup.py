@@ -136,3 +136,15 @@ def test_bitmaps_of_different_widths_keep_every_link_and_rule_out_a_shared_templ
     numbers = dict.fromkeys(["group", "row_chunk", "column_chunk", "node", "root"], np.arange(len(texts)))
     tile = pa.record_batch(numbers | Similarity().bitmaps(pa.array(texts)))
     assert Similarity().contenders(tile)["node"].to_pylist() == list(range(6))
+
+
+def test_a_page_meets_its_copy_in_another_tile_although_its_own_tile_lacks_its_words(spark):
+    pages = [f"{prose('template', 120)} {prose(n, 60)}" for n in range(12)]
+    rows = list(enumerate([*pages, *(edited(page, n, 5) for n, page in enumerate(pages))]))
+
+    class OneCrowd(Similarity):
+        def sketches(self, texts):
+            return super().sketches(texts) | {"bands": pa.array([[0]] * len(texts))}
+
+    found = near_duplicate_classes(documents(spark, rows), OneCrowd(max_spoiled=0), chunk_docs=4)
+    assert_rows(found, by_brute_force(rows))

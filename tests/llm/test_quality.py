@@ -131,3 +131,20 @@ def test_site_posteriors_equal_a_loop_over_the_documents(spark):
     table = small_table(spark, rows, "doc_id long, host string, path string, quality int, text string")
     scored = score_quality(table, table, F.col("host"), F.col("path"))
     assert_rows(scored.select("doc_id", "host_prior", "path_prior"), zip(range(300), hosts, paths))
+
+
+def test_every_labelled_row_is_learned_from_however_many_there_are(spark, monkeypatch):
+    fit, counted = WordEvidence.fit, []
+    monkeypatch.setattr(WordEvidence, "fit", lambda examples: counted.append(examples.count()) or fit(examples))
+    fit_classifier, fits = quality._fit_classifier, []
+    monkeypatch.setattr(quality, "_fit_classifier", lambda rows: fits.append(fit_classifier(rows)) or fits[0])
+    rows = spark.range(50_100).selectExpr("id AS doc_id", "'one text' AS text", "int(id % 3 = 0) AS quality")
+    score_quality(rows, rows, F.lit("host"), F.lit("path"))
+    assert counted == [50_100] and fits[0][1] == 16_701 / 50_102
+
+
+def test_the_classifier_is_the_same_whether_its_examples_are_collected_or_not(spark):
+    columns = "array(float(sin(id)), float(id % 7), 1F) AS features", "int(sin(id) + cos(id * id) > 0) AS label"
+    examples = spark.range(0, 500, 1, 3).selectExpr(*columns)
+    (spread, _), (collected, _) = map(quality._fit_classifier, (examples, examples.toArrow()))
+    assert examples.agg(F.max(F.abs(spread - collected))).first()[0] < 1e-9
