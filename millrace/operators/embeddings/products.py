@@ -10,6 +10,7 @@ below those of the negative ones. A plane has a single best point in a cone. The
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 import numpy as np
@@ -31,9 +32,11 @@ class Products:
     """The measure for queries that list their terms' ``units`` and ``weights``."""
 
     def __init__(self, queries: pa.Table):
-        self._units = to_matrix(pc.list_flatten(queries["units"]))
-        self._weights = to_numpy(pc.list_flatten(queries["weights"]))
+        weights = to_numpy(pc.list_flatten(queries["weights"]))
         self._sizes = to_numpy(pc.list_value_length(queries["weights"]))
+        # Sorted by sign, the terms of alike queries line up and are multiplied without a mask.
+        by_sign = np.lexsort((np.sign(weights), np.repeat(np.arange(len(queries)), self._sizes)))
+        self._units, self._weights = to_matrix(pc.list_flatten(queries["units"]))[by_sign], weights[by_sign]
         self._firsts = np.cumsum(self._sizes) - self._sizes
 
     def scores(self, rows: np.ndarray, units: np.ndarray) -> np.ndarray:
@@ -58,10 +61,20 @@ def _cosines(terms: np.ndarray, units: np.ndarray) -> np.ndarray:
 
 
 def _product(cosines: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    powers = np.maximum(0.5 + 0.5 * cosines, 0)
+    """The scores that follow from ``cosines``, which are overwritten."""
+    powers = np.multiply(cosines, 0.5, out=cosines)
+    powers += 0.5
+    if powers.min() < 0:
+        np.maximum(powers, 0, out=powers)
     if (np.abs(weights) != 1).any():
         powers **= np.abs(weights)
-    return powers.prod(axis=1, where=weights > 0) / (powers.prod(axis=1, where=weights < 0) + _DIVISOR_OFFSET)
+    return _multiplied(powers, weights > 0) / (_multiplied(powers, weights < 0) + _DIVISOR_OFFSET)
+
+
+def _multiplied(powers: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    if not chosen.any() or (chosen != chosen[0]).any():
+        return powers.prod(axis=1, where=chosen)
+    return functools.reduce(np.multiply, (powers[:, term] for term in np.flatnonzero(chosen[0])))
 
 
 def _bounds(terms: np.ndarray, weights: np.ndarray, cones: Cones) -> np.ndarray:

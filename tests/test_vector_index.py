@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from millrace.operators.embeddings import search
+from millrace.operators.embeddings import search, tiles
 from millrace.operators.embeddings.cones import Cones, cells_in_task
 from millrace.operators.embeddings.products import Products
 from millrace.operators.embeddings.similarity import WordSearch
@@ -118,3 +118,25 @@ def test_the_number_of_tasks_follows_the_number_of_tiles(spark, monkeypatch):
     found = search.search_blocks(queries, items).selectExpr("*", "spark_partition_id() AS task").collect()
     assert sorted(row[:3] for row in found) == [(n, n % 10, 2.0) for n in range(400)]
     assert len({row.task for row in found}) > 16
+
+
+def test_scattered_vectors_are_scored_in_few_large_blocks_with_exact_results():
+    rng = np.random.default_rng(4)
+    units, asked, calls = unit(rng.normal(size=(3000, 32))), rng.integers(3000, size=(500, 3)), []
+    weights = rng.permuted(np.tile([1.0, 1.0, -1.0], (500, 1)), axis=1)
+    terms = {"units": units[asked].tolist(), "weights": weights.tolist(), "excluded": asked.tolist()}
+    queries = pa.table({"query_id": np.arange(500), "depth": np.full(500, 5), **terms})
+    items = pa.table({"item_id": np.arange(3000), "vector": units.tolist(), "cell": cells_in_task(units, 12)})
+
+    class Watched(Products):
+        def scores(self, rows, units):
+            calls.append(len(rows) * len(units))
+            return super().scores(rows, units)
+
+    board = tiles.Leaderboard(queries, items)
+    tiles.by_item_cells(board, Watched(queries))
+    similar = (1 + units[np.take_along_axis(asked, weights.argsort(), 1)] @ units.T) / 2
+    scores = similar[:, 1] * similar[:, 2] / (similar[:, 0] + 1e-6)
+    np.put_along_axis(scores, asked, -1, 1)
+    assert board.best()["item_id"].to_pylist() == np.argsort(-scores)[:, :5].ravel().tolist()
+    assert sum(size for size in calls if size > 15_000) > 0.8 * sum(calls)
