@@ -101,9 +101,10 @@ class ForecastStudy:
             ),
         ]
         report = modelled.select("series_id", "d", "p", "q", "aicc")
+        # A part has one row per series. Joining them all would hold the sorts of every part in each task at once.
         for part in parts:
-            report = report.join(part, "series_id", "left")
-        return report
+            report = report.unionByName(part.where("series_id IS NOT NULL"), allowMissingColumns=True)
+        return report.groupBy("series_id").agg(*(F.max(name).alias(name) for name in report.columns[1:]))
 
 
 def _running_sums(array: str, start: str) -> str:

@@ -6,7 +6,7 @@ import pytest
 from millrace.operators.series import arma
 from millrace.plans import forecasting, forecasting_sql
 from millrace.runtime import small_table
-from tests.support import INF, NAN, assert_matches_sql, name_of, run_sql
+from tests.support import INF, NAN, assert_matches_sql, name_of, plan_of, run_sql
 
 QUERIES = [
     (forecasting.monthly_series_filled, forecasting_sql.FILLED_SERIES_SQL),
@@ -232,3 +232,13 @@ def test_job_continues_planted_series_and_reports_its_evidence(spark, odd, tmp_p
     assert report[SEASONAL].aicc <= min(report[SEASONAL][f"ar{p}_aicc"] for p in (2, 3, 4))
     assert report[ACCELERATING].differenced_adf_p == 0.01
     assert spark.read.parquet(str(tmp_path / "autocorrelations.parquet")).count() == 3 * 24 * len(found)
+
+
+def test_the_parts_of_the_diagnostics_are_put_together_without_joins(spark, many_partitions):
+    values = np.random.default_rng(1).normal(size=40).tolist()
+    schema = "series_id long, last_t int, d int, adjusted array<double>, values array<double>"
+    series = small_table(spark, [(1, 39, 0, values, values)], schema)
+    report = forecasting.ForecastStudy(series, arma.fit_candidates(series, [(2, 0)])).diagnostics()
+    assert "Join" not in plan_of(report).split("Union")[0]
+    [row] = report.collect()
+    assert row.aicc == row.ar2_aicc and row.ar3_aicc is None and 0 <= row.residual_p <= 1
