@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.arrow import to_numpy
+from millrace.functions.arrow import return_free_memory, to_numpy
 from millrace.llm.arrays import bounds_of, from_lists, from_strings, run_bounds, sums_between, to_lists, to_strings
-from millrace.llm.corpus import by_size, return_free_memory
+from millrace.llm.corpus import by_size
 from millrace.llm.words import WHITESPACE, Words, is_whitespace
 from millrace.runtime import core_count, materialize_bucketed
 

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from millrace.functions.arrow import to_numpy
+from millrace.functions.arrow import return_free_memory, to_numpy
 from millrace.llm.arrays import bounds_of, from_lists, from_strings, run_bounds, to_lists
 from millrace.llm.blocks import (
     BLOCK_BYTES,
@@ -35,7 +35,7 @@ from millrace.llm.blocks import (
     requested_words,
     word_requests,
 )
-from millrace.llm.corpus import return_free_memory, texts_of
+from millrace.llm.corpus import texts_of
 from millrace.llm.words import WHITESPACE
 
 DEFAULT_FILE = "byte_bpe_50k.json"

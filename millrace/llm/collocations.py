@@ -24,9 +24,10 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from millrace.functions.arrow import return_free_memory
 from millrace.llm.arrays import bounds_of, from_strings, ragged, to_strings
 from millrace.llm.automata import END, Automaton, sorted_rows, symbol_table
-from millrace.llm.corpus import by_size, map_texts, return_free_memory, texts_of
+from millrace.llm.corpus import by_size, map_texts, texts_of
 from millrace.llm.words import Words, is_any_of
 from millrace.operators.joins import attach
 from millrace.operators.ordering import top_k_per_group, with_row_numbers

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import draws
-from millrace.functions.arrow import to_numpy
+from millrace.functions.arrow import return_free_memory, to_numpy
 from millrace.llm.arrays import bounds_of, run_bounds
 from millrace.runtime import core_count, estimated_bytes
 
@@ -66,12 +66,6 @@ def labelled_sample(rows: DataFrame, size: int) -> DataFrame:
     return rows.where("label IS NOT NULL").orderBy(draws.random_key(0, "doc_id"), *rows.columns).limit(size)
 
 
-def return_free_memory() -> None:
-    """Hand back what earlier work left with this worker's two allocators, which would each keep their own peak."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
-
-
 def by_size(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """A task's rows in batches of about ``limit`` bytes of ``text``, whatever Spark's batch size is.
 
