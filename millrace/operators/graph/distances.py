@@ -159,7 +159,8 @@ def _search_in_task(graph: Adjacency, starts: np.ndarray) -> Iterator[tuple[int,
     frontier[block, starts] = np.uint64(1) << bit.astype(np.uint64)
     unseen = ~frontier
     for hops in range(1, len(graph.ids)):
-        frontier = np.bitwise_or.reduceat(frontier.take(graph.neighbors, axis=1), graph.offsets[:-1], axis=1) & unseen
+        offers = [np.bitwise_or.reduceat(masks.take(graph.neighbors), graph.offsets[:-1]) for masks in frontier]
+        frontier = np.stack(offers) & unseen
         if not frontier.any():
             return
         unseen &= ~frontier
