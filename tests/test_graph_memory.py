@@ -26,3 +26,11 @@ def test_a_search_gathers_one_mask_per_edge_at_a_time():
     sums, peak = with_peak_bytes(lambda: distances._sums_in_task(graph, np.arange(256), np.ones(256, np.int64)))
     assert sums.tolist() == [255] * 256 + [256] * 244
     assert peak < 2 * graph.neighbors.nbytes
+
+
+def test_a_component_is_unpacked_in_place():
+    edges = clique(500)
+    network.Adjacency.unpack(edges)
+    graph, peak = with_peak_bytes(lambda: network.Adjacency.unpack(edges))
+    assert graph.neighbors[graph.offsets[7] : graph.offsets[8]].tolist() == [n for n in range(500) if n != 7]
+    assert peak < 1.5 * graph.neighbors.nbytes
