@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from millrace.operators.graph import distances, network
+from millrace.operators.graph import components, distances, network
 
 
 def with_peak_bytes(work):
@@ -34,3 +34,11 @@ def test_a_component_is_unpacked_in_place():
     graph, peak = with_peak_bytes(lambda: network.Adjacency.unpack(edges))
     assert graph.neighbors[graph.offsets[7] : graph.offsets[8]].tolist() == [n for n in range(500) if n != 7]
     assert peak < 1.5 * graph.neighbors.nbytes
+
+
+def test_a_full_batch_of_edges_is_contracted_in_little_memory():
+    src = np.arange(components.BATCH_EDGES)
+    edges = pa.record_batch({"src": src, "dst": src + 2, "src_priority": src, "dst_priority": src + 2})
+    pieces, peak = with_peak_bytes(lambda: components._contract_batch(edges))
+    assert (pieces["root"].to_numpy() == pieces["id"].to_numpy() % 2).all()
+    assert peak < 50e6
