@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from millrace.functions.arrow import to_numpy
+from millrace.functions.arrow import return_free_memory, to_numpy
 from millrace.llm.arrays import bounds_of, ragged
 from millrace.llm.corpus import by_size
 from millrace.llm.words import Words
@@ -31,6 +31,7 @@ _OVERSAMPLING = 8
 _POWER_STEPS = 1
 _WHITENING_PRIOR = 10.0
 _ROWS_AT_ONCE = 512
+_QR_BLOCKS = 16
 _PASSAGE_BYTES = 2 * PASSAGE_WORDS
 
 # Adds the product of some passages and a matrix to a total.
@@ -90,8 +91,8 @@ class LatentSpace:
         frequencies = sum_over_tasks(corpus, _count_terms, TERMS + 1)
         holding, n_passages = frequencies[:-1], frequencies[-1]
         idf = np.append(np.log((n_passages + 1) / (holding + 1)) + 1, 0).astype(np.float32)[:, None]
-        directions, singular_values = _randomized_svd(corpus, idf, rank)
-        term_vectors = idf * unit_rows(directions)
+        term_vectors, singular_values = _randomized_svd(corpus, idf, rank)
+        np.multiply(idf, unit_rows(term_vectors), out=term_vectors)
         scatter = _sum_of_products(corpus, _scatter, term_vectors, (rank, rank))
         release(stored)
         spreads, axes = np.linalg.eigh(scatter)
@@ -115,12 +116,28 @@ def _randomized_svd(corpus: DataFrame, idf: np.ndarray, rank: int) -> tuple[np.n
 
     image = np.random.default_rng(0).standard_normal((TERMS + 1, rank + _OVERSAMPLING), np.float32)
     for step in range(_POWER_STEPS + 1):
-        basis = np.linalg.qr(image)[0] if step else image
-        image = idf * _sum_of_products(corpus, gram_product, idf * basis, basis.shape)
+        basis = _orthonormalize(image) if step else image
+        image = _sum_of_products(corpus, gram_product, idf * basis, basis.shape)
+        image *= idf
     squares, rotation = np.linalg.eigh(basis.T @ image)
     squares, rotation = squares[::-1][:rank], rotation[:, ::-1][:, :rank]
     exists = squares > 1e-5 * max(squares[0], 1)
-    return basis @ (rotation * exists) * image.any(axis=1, keepdims=True), np.sqrt(squares * exists)
+    basis *= image.any(axis=1, keepdims=True)
+    return basis @ (rotation * exists), np.sqrt(squares * exists)
+
+
+def _orthonormalize(matrix: np.ndarray) -> np.ndarray:
+    """Overwrite a tall matrix with the Q of its QR factorization, block by block (Demmel et al., 2012).
+
+    Factorizing it at once would take several copies of it in double precision.
+    """
+    blocks, triangles = np.array_split(matrix, min(_QR_BLOCKS, len(matrix) // matrix.shape[1])), []
+    for block in blocks:
+        block[:], triangle = np.linalg.qr(block)
+        triangles.append(triangle)
+    for block, rotation in zip(blocks, np.split(np.linalg.qr(np.vstack(triangles))[0], len(blocks))):
+        block[:] = block @ rotation
+    return matrix
 
 
 def _scatter(terms: np.ndarray, term_vectors: np.ndarray, total: np.ndarray) -> None:
@@ -142,9 +159,11 @@ def _sum_of_products(corpus: DataFrame, product: Product, matrix: np.ndarray, sh
             product(terms, shared.value, total)
         return total
 
-    result = sum_over_tasks(corpus, partial, math.prod(shape), np.float32)
+    return_free_memory()
+    result = sum_over_tasks(corpus, partial, math.prod(shape), np.float32, total_dtype=np.float32)
     shared.destroy()
-    return result.astype(np.float32).reshape(shape)
+    return_free_memory()
+    return result.reshape(shape)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> np.ndarray:

@@ -41,11 +41,13 @@ class WordEvidence:
         """Count in how many texts of each ``label`` (0 or 1) every feature occurs. ``text`` is never null."""
         counts = sum_over_tasks(examples.select("label", "text"), _count, math.prod(_COUNTS), np.float32)
         counts = counts.reshape(_COUNTS)
-        others = counts.sum(axis=1, keepdims=True) - counts
+        others = np.subtract(counts.sum(axis=1, keepdims=True), counts, out=counts)
         totals = others.sum(axis=-1, keepdims=True)
         shares = (totals + 1) / (totals + 1).sum(axis=0)
-        against, favouring = np.log1p(others / (PRIOR_TEXTS * shares))
-        return cls(((favouring - against) * totals.all(axis=0)).astype(np.float32))
+        others /= PRIOR_TEXTS * shares
+        against, favouring = np.log1p(others, out=others)
+        favouring -= against
+        return cls(favouring.astype(np.float32) * totals.all(axis=0))
 
     def weigh(self, texts: pa.Array) -> np.ndarray:
         """``[kind, text]``: the mean weight of each text's words, and that of its pairs. It is 0 without words."""

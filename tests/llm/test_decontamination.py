@@ -1,6 +1,7 @@
 import functools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -254,3 +255,14 @@ def test_every_text_of_a_large_corpus_shapes_the_space(spark):
     space = LatentSpace.fit(documents(spark, list(enumerate(texts))), documents(spark, []), rank=4)
     terms = Words.normalized(pa.array([f"own{n}" for n in range(200)])).hashes() & (TERMS - 1)
     assert space.term_vectors[terms].any(axis=1).all()
+
+
+def test_fitting_the_space_holds_few_copies_of_its_matrix(spark):
+    texts = documents(spark, [(n, prose(n, 100)) for n in range(30)])
+    tracemalloc.start()
+    try:
+        space = LatentSpace.fit(texts, texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * space.term_vectors.nbytes
