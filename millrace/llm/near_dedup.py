@@ -165,7 +165,8 @@ def _groups(nodes: DataFrame, load: Column) -> tuple[DataFrame, int]:
     """Each ``group`` with its every ``node`` and its ``n_chunks``, and how many rows have more than one chunk."""
     banded = nodes.select("node", "n_kmers", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("group"), F.count("*").alias("size")).where("size > 1")
-    members = attach(banded, buckets, "band").select("group", "node", "n_kmers").distinct()
+    # Spark counts a text's list of bands as one band, and would broadcast the bands of all texts.
+    members = attach(banded, buckets.hint("merge"), "band").select("group", "node", "n_kmers").distinct()
     members = materialize(members.withColumn("load", load))
     sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("n_chunks"))
     sized, found = materialize_observed(attach(members, sizes, "group"), crowded=F.expr("count_if(n_chunks > 1)"))

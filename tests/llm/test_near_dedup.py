@@ -12,7 +12,7 @@ from millrace.llm import queries
 from millrace.llm.near_dedup import Similarity, near_duplicate_classes, without_edited_copies, without_near_duplicates
 from millrace.llm.order_minhash import OrderMinHash, fewest_edits, within_edits
 from tests.llm.support import documents, edited, invented_words, least_reachable, prose, table_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, broadcast_joins
 
 
 def edit_distance(a, b):
@@ -148,3 +148,9 @@ def test_a_page_meets_its_copy_in_another_tile_although_its_own_tile_lacks_its_w
 
     found = near_duplicate_classes(documents(spark, rows), OneCrowd(max_spoiled=0), chunk_docs=4)
     assert_rows(found, by_brute_force(rows))
+
+
+def test_the_bands_of_the_texts_are_not_broadcast(spark, stored_plans):
+    rows = [(0, prose(0, 100)), (1, edited(prose(0, 100), 1, 2)), (2, prose(2, 100))]
+    assert_rows(near_duplicate_classes(documents(spark, rows)), by_brute_force(rows))
+    assert ("band", "Inner") not in broadcast_joins(stored_plans)
