@@ -9,7 +9,7 @@ just moved or were held back, and those linked to a vertex that moved elsewhere
 communities are never summed from their members again; each move takes from one total and adds to another.
 
 A vertex is offered the communities of the vertices that it is linked to. Besides its neighbours these are a few
-lookalikes, at weight 0, who may be anywhere in the graph. Links are not bucketed, so that Spark can split a hub's.
+lookalikes, at weight 0, who may be anywhere in the graph. Links and vectors stay in their blocks through all sweeps.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import vectors
 from millrace.functions.arrow import to_matrix
 from millrace.functions.scalars import TOLERANCE
+from millrace.operators.graph.blocks import BlockedGraph
 from millrace.operators.joins import attach
-from millrace.runtime import concurrently, materialize, materialize_observed, release
+from millrace.runtime import concurrently, materialize_observed, release
 
 # By default a graph has settled when no more than this share of its members move in a sweep.
 SETTLED_SHARE = 0.05
@@ -74,7 +74,7 @@ class Search:
     """The state between two sweeps.
 
     Attributes:
-        links: those of the graph that can affect a move, and those to lookalikes.
+        blocks: the vertices, with those of their links that can affect a move and those to lookalikes.
         places: every ``id`` with its ``community``, and whether it ``is_active``.
         totals: every community's ``id``, ``size``, ``degree`` and ``vector``; no vector where alpha is 1.
         n_communities: their number, for each alpha.
@@ -83,7 +83,7 @@ class Search:
     """
 
     graph: AttributedGraph
-    links: DataFrame
+    blocks: BlockedGraph
     places: DataFrame
     totals: DataFrame
     n_communities: Sequence[int]
@@ -94,9 +94,11 @@ class Search:
     def start(cls, graph: AttributedGraph) -> Search:
         """The state in which every vertex is alone and active."""
         edges = graph.links.where(f"src != dst AND {_of_graph('src', graph.alphas)} > 0")
-        links = materialize(edges.union(_lookalikes(graph)))
+        n_rows = edges.count() + (1 + len(_MATCHED_BITS)) * sum(graph.n_vertices)
+        blocks = BlockedGraph.build(graph.amounts, edges.union(_lookalikes(graph)), n_rows, graph.dims)
         places = graph.nodes.selectExpr("id", "id AS community", "true AS is_active")
-        return cls(graph, links, places, graph.amounts.drop("self_likeness"), graph.n_vertices, [1] * len(graph.alphas))
+        totals = graph.amounts.drop("self_likeness")
+        return cls(graph, blocks, places, totals, graph.n_vertices, [1] * len(graph.alphas))
 
     def sweep(self, tolerance: float = 0.0) -> Search:
         """Move all active vertices at once, and store what follows from their moves.
@@ -114,37 +116,24 @@ class Search:
             return 1 if n_moved > tolerance * self.graph.n_members or not self.n_sweeps else -min(n_held, 1)
 
         directions = list(map(next_direction, self.directions, found["moved"], found["held"]))
-        moves = wishes.where("community != home").drop("size")
+        moves = wishes.where("community != home").select("id", "home", "community")
         (places, _), (totals, found) = concurrently(
             wishes.sparkSession,
             lambda update: materialize_observed(update(), rows=per_graph(alphas, "1")),
-            [lambda: self._places(wishes, moves), lambda: self._totals(moves)],
+            [lambda: self.blocks.woken(self.places, wishes), lambda: self._totals(moves)],
         )
         release(wishes)
-        return Search(self.graph, self.links, places, totals, list(found["rows"]), directions, self.n_sweeps + 1)
+        return Search(self.graph, self.blocks, places, totals, list(found["rows"]), directions, self.n_sweeps + 1)
 
     def _wishes(self) -> DataFrame:
         """The vertices for which some offer beats their ``home``, with the ``community`` that they are allowed to take.
 
         Ties go to staying and otherwise to the least draw, through a negligible bonus on the score.
         """
-        active = self.places.where(f"is_active AND {_of_graph('id', self.directions)} != 0")
-        active = active.selectExpr("id", "community AS home")
-        linked = self.links.withColumnRenamed("src", "id").join(active, "id")
-        reached = linked.join(self.places.selectExpr("id AS dst", "community AS target"), "dst")
-        # The community that a vertex founded lives on if others have joined it, and the vertex may return there.
-        own = active.selectExpr("id", "home", "explode(array(home, id)) AS target", "0L AS weight")
-        offers = own.union(reached.select("id", "home", "target", "weight")).groupBy("id", "home", "target")
-        targets = self.totals.toDF("target", "target_size", "target_degree", "target_vector")
-        homes = self.totals.selectExpr("id AS home", "size AS home_size")
-        # Vectors are joined last, so that an offer carries one of them through a single shuffle.
-        options = offers.agg(F.expr("sum(weight) AS weight")).join(homes, "home")
-        options = options.join(targets, "target").join(self.graph.amounts, "id")
-
-        likeness = F.coalesce(vectors.fixed_dot("vector", "target_vector", self.graph.dims), F.lit(0.0))
+        unsettled = self.places.where(f"{_of_graph('id', self.directions)} != 0")
+        scored = self.blocks.offers(unsettled, self.totals)
         preference = f"IF(target = home, 2, 1 - {_draw('target', self.graph)})"
         merit = f"score + {preference} * (abs(score) * {TOLERANCE!r} + 1e-300) AS merit"
-        scored = options.select("*", likeness.alias("likeness"))
         mover = "id", "size", "home"
         scored = scored.selectExpr(*mover, "target", f"{self._is_allowed()} AS is_allowed", self._score(), merit)
         chosen = scored.groupBy(*mover).agg(
@@ -173,18 +162,8 @@ class Search:
         similarity = f"IF(target = home, {staying}, likeness / target_size) / {_of_graph('id', self.n_communities)}"
         return f"{alpha} * {structural} + (1 - {alpha}) * {similarity} AS score"
 
-    def _places(self, wishes: DataFrame, moves: DataFrame) -> DataFrame:
-        """Apply the moves, and wake every vertex that is linked to one that has moved to some other community."""
-        heard = self.links.join(moves.selectExpr("id AS dst", "community AS heard"), "dst")
-        news = wishes.selectExpr("id", "community AS chosen", "NULL AS heard")
-        news = news.union(heard.selectExpr("src", "NULL", "heard"))
-        merged = self.places.drop("is_active").unionByName(news, allowMissingColumns=True).groupBy("id")
-        community = "coalesce(max(chosen), max(community))"
-        is_woken = f"coalesce(min(heard) != {community} OR max(heard) != {community}, false)"
-        return merged.agg(F.expr(f"{community} AS community"), F.expr(f"count(chosen) > 0 OR {is_woken} AS is_active"))
-
     def _totals(self, moves: DataFrame) -> DataFrame:
-        ends = moves.join(self.graph.amounts, "id").selectExpr("*", "explode(array(1, -1)) AS sign")
+        ends = self.blocks.with_amounts(moves).selectExpr("*", "explode(array(1, -1)) AS sign")
         changes = ends.selectExpr("IF(sign > 0, community, home)", "size", "degree", "vector", "sign")
         components = ", ".join(f"sum(sign * get(vector, {i}))" for i in range(self.graph.dims))
         sums = "sum(sign * size) AS size", "sum(sign * degree) AS degree", f"array({components}) AS vector"
@@ -198,7 +177,7 @@ def local_moves(graph: AttributedGraph, max_sweeps: int = 15, tolerance: float =
     while any(search.directions) and search.n_sweeps < max_sweeps:
         earlier, search = search, search.sweep(tolerance)
         release(earlier.places, earlier.totals)
-    release(search.links, search.totals)
+    release(search.blocks.stored, search.totals)
     return search.places.drop("is_active")
 
 

@@ -4,7 +4,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from millrace.operators.graph import modularity, moves
+from millrace.operators.graph import blocks, modularity, moves
 from millrace.operators.graph.communities import contract, find_communities, member_graph
 from millrace.plans import segments, segments_sql
 from millrace.runtime import small_table
@@ -108,6 +108,26 @@ def test_every_move_has_a_positive_gain_keeps_the_totals_right_and_ignores_row_o
     assert_rows(replace(earlier, places=earlier.places.repartition(5)).sweep().places, state.places.collect())
 
 
+def test_moves_do_not_depend_on_how_vertices_are_dealt_to_blocks(random_graph, monkeypatch):
+    _, _, members, lines = random_graph
+    graph = member_graph(members.selectExpr("*", "id AS number"), lines, 3, [0.0, 0.5, 1.0])
+    together = moves.Search.start(graph).sweep().sweep()
+    monkeypatch.setattr(blocks, "STRIPE_IDS", 7)
+    monkeypatch.setattr(blocks, "BLOCK_LINKS", 300)
+    apart = moves.Search.start(graph).sweep().sweep()
+    assert_rows(apart.places, together.places.collect())
+    assert_rows(apart.totals, together.totals.collect())
+
+
+def test_a_sweep_shuffles_no_links_and_no_vector_per_offer(random_graph, stored_plans, many_partitions):
+    _, _, members, lines = random_graph
+    start = moves.Search.start(member_graph(members.selectExpr("*", "id AS number"), lines, 3, [0.5]))
+    stored_plans.clear()
+    start.sweep()
+    assert len(stored_plans) == 3 and not any("Join" in plan for plan in stored_plans)
+    assert all("Bucketed: true" in plan and "Bucketed: false" not in plan for plan in stored_plans)
+
+
 def test_only_vertices_near_a_change_are_scored_again(spark):
     """Of many triangles, only the first has an active vertex."""
     triangles = [(first + i, first + (i + 1) % 3) for first in range(0, 60, 3) for i in range(3)]
