@@ -140,3 +140,12 @@ def test_scattered_vectors_are_scored_in_few_large_blocks_with_exact_results():
     np.put_along_axis(scores, asked, -1, 1)
     assert board.best()["item_id"].to_pylist() == np.argsort(-scores)[:, :5].ravel().tolist()
     assert sum(size for size in calls if size > 15_000) > 0.8 * sum(calls)
+
+
+def test_no_task_gets_more_than_its_share_of_tiles(spark):
+    n_blocks = 40 * search.TILES_PER_TASK
+    queries = spark.range(n_blocks).selectExpr("id AS query_id", "id AS block", "1 AS depth", "array(1D) AS vector")
+    items = spark.range(n_blocks).selectExpr("id AS item_id", "id AS block", "array(2D) AS vector")
+    found = search.search_blocks(queries, items).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:3] for row in found) == [(n, n, 2.0) for n in range(n_blocks)]
+    assert np.bincount([row.task for row in found]).max() <= search.TILES_PER_TASK
