@@ -149,3 +149,18 @@ def test_no_task_gets_more_than_its_share_of_tiles(spark):
     found = search.search_blocks(queries, items).selectExpr("*", "spark_partition_id() AS task").collect()
     assert sorted(row[:3] for row in found) == [(n, n, 2.0) for n in range(n_blocks)]
     assert np.bincount([row.task for row in found]).max() <= search.TILES_PER_TASK
+
+
+def test_the_tiles_of_a_task_share_one_copy_of_their_items(spark, monkeypatch):
+    monkeypatch.setattr(search, "TILE_QUERIES", 2)
+    copies = []
+
+    class Counting(search.TileSearch):
+        def best(self, queries, items):
+            copies.append(items)
+            counts = np.full(len(queries), float(len(set(map(id, copies)))))
+            return super().best(queries, items).set_column(2, "score", pa.array(counts))
+
+    queries = spark.range(200).selectExpr("id AS query_id", "0L AS block", "1 AS depth", "array(1D) AS vector")
+    items = spark.range(1).selectExpr("id AS item_id", "id AS block", "array(2D) AS vector")
+    assert_rows(search.search_blocks(queries, items, Counting()), [(n, 0, 1.0) for n in range(200)])
