@@ -24,7 +24,7 @@ from millrace.operators.embeddings import search
 from millrace.operators.embeddings.cones import Cones, cells_in_task, fit_centres, nearest_centres
 from millrace.operators.embeddings.tiles import Leaderboard, Measure, by_item_cells, in_slices
 from millrace.operators.joins import attach
-from millrace.runtime import materialize, materialize_counted, release, spread, spread_if_small
+from millrace.runtime import materialize, materialize_counted, release, spread_if_small
 
 REGION_ITEMS = 16_384
 CELL_ITEMS = 12
@@ -76,13 +76,16 @@ class VectorIndex:
                 yield batch.append_column("block", pa.array(blocks)).append_column("cosine", pa.array(cosines))
 
         def divide(part: pa.Table) -> pa.Table:
-            part = part.drop_columns(["part"]).sort_by("item_id")
+            part = part.drop_columns(["part", "task"]).sort_by("item_id")
             return part.append_column("cell", pa.array(cells_in_task(to_matrix(part["vector"]), cell_items)))
 
         located = materialize(items.mapInArrow(locate, schema))
         regions = materialize(located.groupBy("block").agg(F.count("*").alias("size"), F.min("cosine").alias("rim")))
         parts = attach(located, regions, "block").selectExpr(*located.columns, f"{search.item_part('size')} AS part")
-        divided = spread(parts, "block", "part").groupBy("block", "part").applyInArrow(divide, f"{schema}, cell long")
+        # There is a task for every region, so that a task's share does not grow with the number of items.
+        dealt = parts.withColumn("task", F.expr(f"int((block + part) % {len(centres)})"))
+        by_part = dealt.repartitionById(len(centres), "task").groupBy("task", "block", "part")
+        divided = by_part.applyInArrow(divide, f"{schema}, cell long")
         stored, found = materialize(divided.drop("cosine")), regions.toArrow().sort_by("block")
         release(items, located, regions)
         return cls(stored, to_numpy(found["block"]), Cones(centres[to_numpy(found["block"])], to_numpy(found["rim"])))

@@ -26,14 +26,14 @@ METHODS = ("add", "multiply")
 _ZERO_LENGTH = 1e-12
 _COSINE_TIE = 1e-6
 _TARGET_LENGTHS = 1e-9, sys.float_info.max
+_KNOWN = "sort_array(collect_list(IF(vector IS NULL, NULL, struct(position, word, vector)))) AS known"
 
 
 def look_up(questions: DataFrame, words: ColumnOrName, word_vectors: DataFrame, column: str = "unit") -> DataFrame:
     """Add ``known``: the ``position``, ``word`` and ``vector`` of the question's words that have one, in order."""
     places = questions.select("*", F.posexplode_outer(words).alias("position", "word"))
     found = attach(places, word_vectors.select("word", F.col(column).alias("vector")), "word", "left")
-    known = F.expr("sort_array(collect_list(IF(vector IS NULL, NULL, struct(position, word, vector))))")
-    return found.groupBy(*questions.columns).agg(known.alias("known"))
+    return found.groupBy(*questions.columns).agg(F.expr(_KNOWN))
 
 
 def _total(many: ColumnOrName) -> Column:
@@ -139,7 +139,11 @@ class WordSearch:
     def _with_vectors(self, questions: DataFrame) -> DataFrame:
         """The questions whose ``terms`` are all usable, with their ``vectors`` and ``weights``, words first."""
         dims = self.index.cones.centres.shape[1] if self.index.cones else 0
-        found = look_up(questions, "terms.word", self.index.items.withColumnRenamed("item_id", "word"), "vector")
+        # Only the words are joined. Raw vectors have none, and would all meet in the task that gets the null key.
+        named = questions.selectExpr("query_id", "posexplode(terms.word) AS (position, word)").dropna(subset="word")
+        units = attach(named, self.index.items.selectExpr("item_id AS word", "vector"), "word")
+        by_question = questions.unionByName(units, allowMissingColumns=True).groupBy("query_id")
+        found = by_question.agg(F.first("terms", ignorenulls=True).alias("terms"), F.expr(_KNOWN))
         raw = "filter(terms, term -> term.word IS NULL)"
         weights = f"concat(transform(known, term -> terms[term.position].weight), {raw}.weight) AS weights"
         resolved = found.selectExpr("*", f"concat(known.vector, {raw}.vector) AS vectors", weights)

@@ -1,3 +1,5 @@
+import re
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -69,3 +71,26 @@ def test_command_line_runs_a_job(spark, tmp_path):
     (tmp_path / "edges.csv").write_text("1,2\n2,3\n")
     cli.main(["degree-distribution", str(tmp_path / "edges.csv"), str(tmp_path)])
     assert lines_in(tmp_path / "degree_distribution") == ["degree,n_vertices", "1,2", "2,1"]
+
+
+@pytest.mark.skipif(not Path("/proc/self/smaps").exists(), reason="native memory is trimmed on Linux only")
+def test_storing_a_table_gives_the_drivers_freed_native_memory_back(spark):
+    native, pid = spark._jvm.org.apache.spark.unsafe.Platform, spark.sparkContext._gateway.proc.pid
+
+    def resident_megabytes(addresses):
+        areas = re.findall(r"^(\w+)-(\w+) .*?^Rss: +(\d+)", Path(f"/proc/{pid}/smaps").read_text(), re.M | re.S)
+        return sum(int(kb) for a, b, kb in areas if any(int(a, 16) <= at < int(b, 16) for at in addresses)) / 1024
+
+    # The blocks that stay in use lie between the freed ones, so the allocator cannot shrink from its end.
+    blocks = [native.allocateMemory(100_000) for _ in range(2000)]
+    for block in blocks:
+        native.setMemory(block, 1, 100_000)
+    for block in set(blocks) - set(blocks[::20]):
+        native.freeMemory(block)
+    time.sleep(1)
+    before = resident_megabytes(blocks[::20])
+    runtime.materialize(spark.range(1))
+    after = resident_megabytes(blocks[::20])
+    for block in blocks[::20]:
+        native.freeMemory(block)
+    assert before - after > 100

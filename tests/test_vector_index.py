@@ -2,13 +2,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from millrace.operators.embeddings import search, tiles
+from millrace.operators.embeddings import index, search, similarity, tiles
 from millrace.operators.embeddings.cones import Cones, cells_in_task
 from millrace.operators.embeddings.products import Products
 from millrace.operators.embeddings.similarity import WordSearch
 from millrace.operators.recommendation import Factors
 from millrace.plans.word_vectors import run_similar_words
-from millrace.runtime import small_table
+from millrace.runtime import materialize, small_table
 from tests.support import NAN, assert_rows
 
 TERMS = "query_id long, word string, vector array<double>, weight double, is_negative boolean"
@@ -164,3 +164,34 @@ def test_the_tiles_of_a_task_share_one_copy_of_their_items(spark, monkeypatch):
     queries = spark.range(200).selectExpr("id AS query_id", "0L AS block", "1 AS depth", "array(1D) AS vector")
     items = spark.range(1).selectExpr("id AS item_id", "id AS block", "array(2D) AS vector")
     assert_rows(search.search_blocks(queries, items, Counting()), [(n, 0, 1.0) for n in range(200)])
+
+
+def test_raw_vectors_do_not_meet_in_one_task_while_words_are_looked_up(spark, many_partitions, monkeypatch):
+    loads, attach = [], similarity.attach
+
+    def watched(rows, per_key, keys, *arguments):
+        if keys == "word":
+            loads.append((max(count for _, count in rows.groupBy("word").count().collect()), "terms" in rows.columns))
+        return attach(rows, per_key, keys, *arguments)
+
+    monkeypatch.setattr(similarity, "attach", watched)
+    units = unit(np.random.default_rng(5).normal(size=(40, 8)))
+    terms = [(n, f"w{n:04d}", None, 1.0, None) for n in range(40)]
+    terms += [(n, None, (1e9 * units[n - 1]).tolist(), 1.0, None) for n in range(40)]
+    found = WordSearch.build(as_words(spark, units)).most_similar(small_table(spark, terms, TERMS), 1)
+    assert_rows(found, [(n, 1, f"w{(n - 1) % 40:04d}", 1.0) for n in range(40)])
+    assert loads == [(1, False)]
+
+
+def test_no_task_divides_more_than_one_region_into_cells(spark, monkeypatch):
+    regions = []
+
+    def watched(rows):
+        if "cell" in rows.columns:
+            regions.extend(rows.selectExpr("block", "spark_partition_id() AS task").distinct().collect())
+        return materialize(rows)
+
+    monkeypatch.setattr(index, "materialize", watched)
+    words = WordSearch.build(as_words(spark, clustered(np.random.default_rng(6), 600)), region_items=30)
+    assert words.index.items.count() == 600
+    assert len({row.task for row in regions}) == len(regions) > 8
