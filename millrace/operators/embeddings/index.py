@@ -24,12 +24,14 @@ from millrace.operators.embeddings import search
 from millrace.operators.embeddings.cones import Cones, cells_in_task, fit_centres, nearest_centres
 from millrace.operators.embeddings.tiles import Leaderboard, Measure, by_item_cells, in_slices
 from millrace.operators.joins import attach
-from millrace.runtime import materialize, materialize_counted, release, spread_if_small
+from millrace.runtime import materialize, materialize_counted, release, spread_if_small, task_count
 
 REGION_ITEMS = 16_384
 CELL_ITEMS = 12
 # The cones of the regions are broadcast, so beyond this many the regions grow instead.
 MAX_REGIONS = 16_384
+# Every region that a query visits may offer it a full list. No task ranks more than about so many of these candidates.
+CANDIDATES_PER_TASK = 2_000_000
 
 
 class Cosines:
@@ -121,7 +123,11 @@ class VectorIndex:
         bars = first.where(F.col("place") == top).selectExpr("query_id", "score AS bar")
         barred = at_home.withColumn("home", F.expr("blocks[0]")).drop("blocks").join(bars, "query_id", "left")
         abroad = self._routed(barred.fillna({"bar": -math.inf}), measure)
-        return search.ranked(first.drop("place").union(candidates(abroad)), top)
+        found = first.drop("place").union(candidates(abroad))
+        n_visits = abroad.agg(F.sum(F.size("blocks") + 1)).first()[0] or 0
+        if (tasks := math.ceil(n_visits * top / CANDIDATES_PER_TASK)) > 1:
+            found = found.repartition(max(tasks, task_count(found.sparkSession)), "query_id")
+        return search.ranked(found, top)
 
     def _routed(self, queries: DataFrame, measure: Callable[[pa.Table], Measure]) -> DataFrame:
         """Add the ``blocks`` to visit: the closest, or after a query's ``home``, all that may reach its ``bar``."""

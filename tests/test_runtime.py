@@ -94,3 +94,22 @@ def test_storing_a_table_gives_the_drivers_freed_native_memory_back(spark):
     for block in blocks[::20]:
         native.freeMemory(block)
     assert before - after > 100
+
+
+def test_the_driver_of_a_cluster_gives_its_idle_heap_back_and_keeps_its_options(spark, monkeypatch):
+    java = spark._jvm.java.lang
+    beans, kind = java.management.ManagementFactory, java.Class.forName("com.sun.management.HotSpotDiagnosticMXBean")
+    server, heap = beans.getPlatformMBeanServer(), java.Runtime.getRuntime()
+    options = beans.newPlatformMXBeanProxy(server, "com.sun.management:type=HotSpotDiagnostic", kind)
+
+    def free_ratios():
+        return [options.getVMOption(f"{end}HeapFreeRatio").getValue() for end in ("Min", "Max")]
+
+    java.StringBuffer(600_000_000).trimToSize()
+    heap.gc()
+    before, ratios = heap.totalMemory(), free_ratios()
+    runtime.trim_driver_memory(spark.newSession())
+    assert heap.totalMemory() > 0.75 * before
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    runtime.trim_driver_memory(spark.newSession())
+    assert heap.totalMemory() < 0.75 * before and free_ratios() == ratios

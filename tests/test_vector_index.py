@@ -195,3 +195,15 @@ def test_no_task_divides_more_than_one_region_into_cells(spark, monkeypatch):
     words = WordSearch.build(as_words(spark, clustered(np.random.default_rng(6), 600)), region_items=30)
     assert words.index.items.count() == 600
     assert len({row.task for row in regions}) == len(regions) > 8
+
+
+def test_the_tasks_that_rank_candidates_multiply_with_the_regions_visited(spark, monkeypatch):
+    monkeypatch.setattr(index, "CANDIDATES_PER_TASK", 200, raising=False)
+    units, asked = np.split(unit(np.random.default_rng(7).normal(size=(400, 32))), 2)
+    items = small_table(spark, enumerate(units.tolist()), "item_id long, vector array<double>")
+    queries = small_table(spark, enumerate(asked.tolist()), "query_id long, vector array<double>")
+    best = index.VectorIndex.build(items, region_items=50).nearest(queries, 10)
+    found = sorted(best.selectExpr("query_id", "place", "item_id", "spark_partition_id() AS task").collect())
+    assert [row.item_id for row in found] == np.argsort(-asked @ units.T)[:, :10].ravel().tolist()
+    # Four regions offer a query up to 40 candidates, so a task gets five queries on average.
+    assert np.bincount([row.task for row in found if row.place == 1]).max() <= 15
