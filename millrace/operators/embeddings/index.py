@@ -22,7 +22,7 @@ from millrace.functions.arrow import to_matrix, to_numpy
 from millrace.functions.scalars import TOLERANCE
 from millrace.operators.embeddings import search
 from millrace.operators.embeddings.cones import Cones, cells_in_task, fit_centres, nearest_centres
-from millrace.operators.embeddings.tiles import Leaderboard, Measure, by_item_cells, in_slices
+from millrace.operators.embeddings.tiles import Leaderboard, Measure, by_item_cells, in_slices, rough, rough_error
 from millrace.operators.joins import attach
 from millrace.runtime import materialize, materialize_counted, release, spread_if_small, task_count
 
@@ -46,6 +46,10 @@ class Cosines:
     def bounds(self, rows: np.ndarray, cones: Cones) -> np.ndarray:
         return cones.greatest_cosines(self._units[rows])
 
+    def hopeless(self, rows: np.ndarray, bars: np.ndarray, blocks: list[np.ndarray]) -> np.ndarray:
+        margins = rough(self._units[rows], rough_error(self._units.shape[1]) - np.maximum(bars, -1)[:, None])
+        return np.concatenate([(margins @ block.T).max(axis=0) < 0 for block in blocks])
+
 
 @dataclass(frozen=True)
 class VectorIndex:

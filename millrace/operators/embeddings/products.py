@@ -11,7 +11,7 @@ below those of the negative ones. A plane has a single best point in a cone. The
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,15 @@ import pyarrow.compute as pc
 
 from millrace.functions.arrow import to_matrix, to_numpy
 from millrace.operators.embeddings.cones import Cones
-from millrace.operators.embeddings.tiles import in_slices
+from millrace.operators.embeddings.tiles import in_slices, rough, rough_error
 
 # Keeps the multiplicative score finite when a word is the exact opposite of a negative example.
 _DIVISOR_OFFSET = 0.000001
 # Below this similarity the logarithm is too steep for a plane to be of use.
 _LEAST_SIMILARITY = 1e-3
 _LEAST_CHORD = 1e-6
+# A product that reaches a lower bar than this may underflow in single precision.
+_LEAST_ROUGH_BAR = 1e-30
 
 
 class Products:
@@ -45,15 +47,32 @@ class Products:
     def bounds(self, rows: np.ndarray, cones: Cones) -> np.ndarray:
         return self._by_size(rows, len(cones.centres), lambda terms, weights: _bounds(terms, weights, cones))
 
+    def hopeless(self, rows: np.ndarray, bars: np.ndarray, blocks: list[np.ndarray]) -> np.ndarray:
+        """Each similarity and bar is moved in the vector's favour, by more than rounding can move it back."""
+        hopeless, error = np.ones(sum(map(len, blocks)), bool), rough_error(self._units.shape[1])
+        bars = np.where(bars > _LEAST_ROUGH_BAR, bars / (1 + error * self._sizes[rows]), 0).astype(np.float32)
+        for some, terms, weights in self._alike(rows, len(blocks[0])):
+            halves, weights = rough(0.5 * terms, 0.5 + error * np.sign(weights)), weights.astype(np.float32)
+            factors = (_factors(_cosines(halves, block), weights) for block in blocks)
+            with np.errstate(over="ignore", invalid="ignore"):
+                hopeless &= np.concatenate([(above < bars[some, None] * below).all(axis=0) for above, below in factors])
+        return hopeless
+
     def _by_size(self, rows: np.ndarray, width: int, work: Callable[..., np.ndarray]) -> np.ndarray:
-        """Hand queries with equally many terms to ``work``, as ``[query, term, :]`` arrays of units and weights."""
-        results, sizes = np.empty((len(rows), width)), self._sizes[rows]
+        """The ``width`` numbers that ``work`` makes of each query's units and weights."""
+        results = np.empty((len(rows), width))
+        for some, terms, weights in self._alike(rows, width):
+            results[some] = work(terms, weights)
+        return results
+
+    def _alike(self, rows: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Queries with equally many terms: their places in ``rows``, and ``[query, term, :]`` units and weights."""
+        sizes = self._sizes[rows]
         for size in np.unique(sizes).tolist():
             alike = np.flatnonzero(sizes == size)
             for some in map(alike.take, in_slices(len(alike), size * width)):
                 terms = self._firsts[rows[some], None] + np.arange(size)
-                results[some] = work(self._units[terms], self._weights[terms, None])
-        return results
+                yield some, self._units[terms], self._weights[terms, None]
 
 
 def _cosines(terms: np.ndarray, units: np.ndarray) -> np.ndarray:
@@ -62,13 +81,19 @@ def _cosines(terms: np.ndarray, units: np.ndarray) -> np.ndarray:
 
 def _product(cosines: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The scores that follow from ``cosines``, which are overwritten."""
-    powers = np.multiply(cosines, 0.5, out=cosines)
-    powers += 0.5
+    similarities = np.multiply(cosines, 0.5, out=cosines)
+    similarities += 0.5
+    above, below = _factors(similarities, weights)
+    return above / (below + _DIVISOR_OFFSET)
+
+
+def _factors(powers: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Raise similarities to their weights, in place, and multiply those of the positive and of the negative terms."""
     if powers.min() < 0:
         np.maximum(powers, 0, out=powers)
     if (np.abs(weights) != 1).any():
         powers **= np.abs(weights)
-    return _multiplied(powers, weights > 0) / (_multiplied(powers, weights < 0) + _DIVISOR_OFFSET)
+    return _multiplied(powers, weights > 0), _multiplied(powers, weights < 0)
 
 
 def _multiplied(powers: np.ndarray, chosen: np.ndarray) -> np.ndarray:

@@ -142,6 +142,63 @@ def test_scattered_vectors_are_scored_in_few_large_blocks_with_exact_results():
     assert sum(size for size in calls if size > 15_000) > 0.8 * sum(calls)
 
 
+def analogy_tile(units, asked):
+    targets = unit(units[asked[:, 1]] + units[asked[:, 2]] - units[asked[:, 0]])
+    terms = {"units": units[asked].tolist(), "weights": [[-1.0, 1.0, 1.0]] * len(asked), "vector": targets.tolist()}
+    queries = pa.table({"query_id": range(len(asked)), "depth": [5] * len(asked), "excluded": asked.tolist(), **terms})
+    items = pa.table({"item_id": np.arange(len(units)), "vector": units.tolist(), "cell": cells_in_task(units, 12)})
+    return queries, items
+
+
+@pytest.mark.parametrize("measure", [index.Cosines, Products])
+def test_exact_scoring_grows_far_slower_than_a_scattered_vocabulary(measure):
+    rng = np.random.default_rng(8)
+    units, asked, n_exact = unit(rng.normal(size=(16_000, 32))), rng.integers(4000, size=(300, 3)), []
+
+    class Watched(measure):
+        def scores(self, rows, units):
+            n_exact[-1] += len(rows) * len(units)
+            return super().scores(rows, units)
+
+    for n_words in 4000, 16_000:
+        queries, items = analogy_tile(units[:n_words], asked)
+        n_exact.append(0)
+        tiles.by_item_cells(tiles.Leaderboard(queries, items), Watched(queries))
+    assert n_exact[1] < 2 * n_exact[0]
+
+
+@pytest.mark.parametrize("measure", [index.Cosines, Products])
+def test_screening_keeps_ties_and_differences_below_single_precision(measure):
+    """Each word has a twin that single precision cannot tell from it, and a fifth of all words share one vector."""
+    rng = np.random.default_rng(9)
+    units = unit(np.tile(rng.normal(size=(2500, 32)), (2, 1)) + 1e-7 * rng.normal(size=(5000, 32)))
+    units[::5], asked = units[0], rng.integers(5000, size=(300, 3))
+    queries, items = analogy_tile(units, asked)
+    board = tiles.Leaderboard(queries, items)
+    tiles.by_item_cells(board, measure(queries))
+    everything, rows = tiles.Leaderboard(queries, items), np.arange(300)
+    everything.enter(rows, np.arange(5000), lambda some, _: measure(queries).scores(some, units))
+    everything.raise_bars()
+    assert board.best()["item_id"].equals(everything.best()["item_id"])
+
+
+@pytest.mark.parametrize("dims", [2, 32, 300])
+def test_no_vector_that_reaches_a_bar_is_screened_out(dims):
+    """Terms may be the vector itself or its opposite, and so many or so heavy that single precision underflows."""
+    rng = np.random.default_rng(10)
+    units = unit(rng.normal(size=(20, dims)))
+    sizes, pool = rng.choice([1, 2, 3, 12, 200], 1500), np.concatenate([units, -units])
+    terms = [rng.choice(pool, size) for size in sizes]
+    scales = rng.choice([1e-4, 1, 1, 1, 60, 1e9], len(sizes))
+    weights = [scale * rng.choice([-3, -1, -0.2, 0, 0.5, 1, 4], size) for size, scale in zip(sizes, scales)]
+    queries = pa.table({"units": list(map(list, terms)), "weights": weights, "vector": [own[0] for own in terms]})
+    for measure in Products(queries), index.Cosines(queries):
+        for row in np.arange(len(sizes))[:, None]:
+            [scores] = measure.scores(row, units)
+            bar = rng.choice([*scores, -np.inf], 1)
+            assert not measure.hopeless(row, bar, [tiles.rough(units)])[scores >= bar].any()
+
+
 def test_no_task_gets_more_than_its_share_of_tiles(spark):
     n_blocks = 40 * search.TILES_PER_TASK
     queries = spark.range(n_blocks).selectExpr("id AS query_id", "id AS block", "1 AS depth", "array(1D) AS vector")
