defect_segmentation_dice: score each photograph in one pixel array

Symptom: Scoring took 3852 CPU seconds per GB of input, 3675 of them in Python.
Evidence: The scoring stage took 51 of 54 task seconds. Its time went into resizing and the model, where every step filled a new 512 by 512 array, even for a blank mask.
Fix: Resizing works band by band inside its result, the contrast model overwrites that array, and only the rows of a mask that can hold a mark are resized. Every pixel keeps its exact value.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 935 -> 370 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 72 -> 25 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2710 -> 1241 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 224 -> 92 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 1 GB of input CPU 894 -> 328 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 67 -> 20 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -22,6 +22,8 @@ _PASSES = {
     0: [(0, 0, 1, 1)],
     1: [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)],
 }
+# A band of so many pixels stays in the processor's cache.
+_BAND_PIXELS = 32_768
 
 
 def decode_gray(content: bytes | None) -> np.ndarray | None:
@@ -95,16 +97,36 @@ def _unfilter(filters: np.ndarray, differences: np.ndarray) -> np.ndarray:
     return pixels[1:, 1:]
 
 
-def resize(image: np.ndarray, shape: int | tuple[int, int]) -> np.ndarray:
-    """Bilinear resizing to a shape or a square, with pixel centres at half steps, clamped edges and no smoothing."""
+def resize(image: np.ndarray, shape: int | tuple[int, int], rows: slice = slice(None)) -> np.ndarray:
+    """Bilinear resizing to a shape or a square, with pixel centres at half steps, clamped edges and no smoothing.
+
+    The result is a new array, which holds only the given ``rows`` of the resized image.
+    """
     height, width = np.broadcast_to(shape, 2)
+    if image.shape == (height, width):
+        return image[rows].copy()
+    widened = _rows_at(image.T, _positions(image.shape[1], width)).T
+    return _rows_at(np.ascontiguousarray(widened), _positions(len(image), height)[rows])
+
+
+def nonzero_rows(image: np.ndarray, height: int) -> slice:
+    """The rows outside which an image is all zero once it is resized to ``height``."""
+    filled = np.flatnonzero(image.any(axis=1))
+    if not len(filled):
+        return slice(0, 0)
+    return slice(*np.searchsorted(_positions(len(image), height), [filled[0] - 1, filled[-1] + 1]))
+
+
+def _positions(length: int, size: int) -> np.ndarray:
+    """Where the centres of ``size`` new pixels lie among ``length`` old ones."""
+    return np.clip((np.arange(size) + 0.5) * length / size - 0.5, 0, length - 1)
 
-    def stretch_rows(rows: np.ndarray, size: int) -> np.ndarray:
-        positions = np.clip((np.arange(size) + 0.5) * len(rows) / size - 0.5, 0, len(rows) - 1)
-        before = positions.astype(np.intp)
-        stretched = np.diff(rows, axis=0, append=rows[-1:])[before]
-        stretched *= (positions - before)[:, None]
-        stretched += rows[before]
-        return stretched
 
-    return stretch_rows(np.ascontiguousarray(stretch_rows(image.T, width).T), height)
+def _rows_at(image: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The rows at fractional ``positions``, made band by band so that no second array is as large as the result."""
+    before = positions.astype(np.intp)
+    slopes, fractions = np.diff(image, axis=0, append=image[-1:]), positions - before
+    rows, step = image[before], max(_BAND_PIXELS // image.shape[1], 1)
+    for band in (slice(at, at + step) for at in range(0, len(rows), step)):
+        rows[band] += np.einsum("ij,i->ij", slopes[before[band]], fractions[band])
+    return rows

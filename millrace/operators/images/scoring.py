@@ -17,10 +17,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.functions.scalars import ColumnOrName, as_column
-from millrace.operators.images.pixels import decode_gray, resize
+from millrace.operators.images.pixels import decode_gray, nonzero_rows, resize
 
 # A model turns a square of gray values from 0 to 1 into a defect probability for every pixel. One that has a true
-# ``takes_any_size`` attribute is given the image as it is.
+# ``takes_any_size`` attribute is given the image as it is. One with a true ``takes_out`` gets its input as ``out`` too.
 Model = Callable[[np.ndarray], np.ndarray]
 
 SIZE = 512
@@ -33,9 +33,16 @@ class ContrastModel:
 
     threshold: float = 0.18
     steepness: float = 60.0
+    takes_out = True
 
-    def __call__(self, image: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(self.steepness * (self.threshold - np.abs(image - image.mean()))))
+    def __call__(self, image: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+        """``1 / (1 + exp(steepness * (threshold - |image - mean|)))``, with all steps in one array."""
+        out = np.subtract(image, image.mean(), out=out)
+        np.subtract(self.threshold, np.abs(out, out=out), out=out)
+        out *= self.steepness
+        np.exp(out, out=out)
+        out += 1
+        return np.reciprocal(out, out=out)
 
 
 class OnnxModel:
@@ -123,18 +130,17 @@ def segment_images(pairs: DataFrame, model: Model, size: int | None = SIZE, with
     """
 
     def describe(image: np.ndarray, mask: np.ndarray) -> dict:
-        truth = resize(mask, size or mask.shape)
-        if getattr(model, "takes_any_size", False):
-            probabilities = resize(model(image).astype(np.float64), truth.shape)
-        else:
-            probabilities = model(resize(image, truth.shape)).astype(np.float64, copy=False)
+        shape = (size, size) if size else mask.shape
+        # Blank rows of the mask add nothing to any sum.
+        marked = nonzero_rows(mask, shape[0])
+        truth, probabilities = resize(mask, shape, marked), _probabilities(model, image, shape)
         predicted = probabilities >= 0.5
         return {
             "true_area": truth.sum(),
             "soft_area": probabilities.sum(),
-            "soft_overlap": np.vdot(truth, probabilities),
+            "soft_overlap": np.vdot(truth, probabilities[marked]),
             "hard_area": float(np.count_nonzero(predicted)),
-            "hard_overlap": truth[predicted].sum(),
+            "hard_overlap": truth[predicted[marked]].sum(),
             "predicted_mask": np.packbits(predicted).tobytes() if with_masks else None,
         }
 
@@ -144,6 +150,14 @@ def segment_images(pairs: DataFrame, model: Model, size: int | None = SIZE, with
     return _map_images(pairs, ["image_bytes", "mask_bytes"], describe, schema)
 
 
+def _probabilities(model: Model, image: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    if getattr(model, "takes_any_size", False):
+        return resize(model(image).astype(np.float64), shape)
+    resized = resize(image, shape)
+    found = model(resized, out=resized) if getattr(model, "takes_out", False) else model(resized)
+    return found.astype(np.float64, copy=False)
+
+
 def pooled_dice(segmented: DataFrame, by: str) -> DataFrame:
     """``n_images``, ``dice`` and ``loss`` over all pixels of each group, and of all groups under a null key."""
     pooled = segmented.where("readable").rollup(by).agg(F.count("*").alias("n_images"), overall_dice().alias("dice"))

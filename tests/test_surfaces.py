@@ -1,5 +1,6 @@
 import math
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -152,6 +153,35 @@ def test_resizing_is_bilinear(shape):
     assert np.allclose(resize(image, 16), resize_by_interpolation(image, 16))
 
 
+@pytest.mark.parametrize("side", [40, 512])
+def test_resizing_and_the_contrast_model_make_no_second_array_of_full_size(side):
+    image = np.random.default_rng(0).random((side, side))
+    for step in (lambda pixels: resize(pixels, 512)), scoring.ContrastModel():
+        original = image.copy()
+        tracemalloc.start()
+        result, (_, peak) = step(image), tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < 1.6 * result.nbytes
+        assert np.array_equal(image, original) and not np.shares_memory(image, result)
+        image = result
+
+
+@pytest.mark.parametrize("size", [512, 5, None])
+def test_leaving_out_blank_mask_rows_changes_no_sum(spark, size):
+    """Made-up pairs: blank, full and one-row masks, every row twice, and null or deliberately damaged contents."""
+    rng = np.random.default_rng(1)
+    masks = [np.zeros((9, 9)), np.ones((9, 9)), np.ones((1, 1)), *(np.outer(row, rng.random(9)) for row in np.eye(9))]
+    pairs = [(n, encode_png(rng.integers(256, size=(6, 11))), encode_png(255 * mask)) for n, mask in enumerate(masks)]
+    expected = [(None, False, *[None] * 5)] * 2
+    for n, image, mask in pairs:
+        x, t = (resize_by_interpolation(decode_gray(content), size or len(masks[n])) for content in (image, mask))
+        p = 1 / (1 + np.exp(-60 * (np.abs(x - x.mean()) - 0.18)))
+        expected.append((n, True, t.sum(), p.sum(), np.sum(t * p), float(np.sum(p >= 0.5)), t[p >= 0.5].sum()))
+    pairs += [(None, None, pairs[0][2]), (None, pairs[0][1], b"")]
+    table = small_table(spark, 2 * pairs, "n int, image_bytes binary, mask_bytes binary")
+    assert_rows(scoring.segment_images(table, scoring.ContrastModel(), size, with_masks=False), 2 * expected)
+
+
 @pytest.mark.parametrize("tables", ["large", "odd"])
 def test_manifest(spark, request, tables):
     folder = request.getfixturevalue(tables)
