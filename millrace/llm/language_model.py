@@ -40,7 +40,8 @@ from millrace.llm.blocks import (
 from millrace.llm.corpus import texts_of
 from millrace.llm.maxent import ClassTree, Tokens
 from millrace.llm.words import Words
-from millrace.runtime import core_count, materialize, sum_over_tasks
+from millrace.runtime import core_count, materialize, sum_over_tasks, task_count
+from millrace.sources.files import source_path
 
 SHARD_BYTES = 12 * 1024 * 1024
 
@@ -48,6 +49,7 @@ _END = b""
 _UNKNOWN = 256
 _ROWS_PER_TOKEN = 4
 _ROWS_PER_LEAF = 64
+_BLOCKS_PER_TASK = 4
 
 
 def tokenize(docs: DataFrame, held_out: Column | bool = False, min_shards: int = 12) -> BlockTable:
@@ -208,29 +210,47 @@ def _train_wave(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Let every block learn from the same start. A row's changes add up while it is rare and average out otherwise.
 
-    A task's changes are as large as the model, so each core adds up those of all its blocks and sends them once.
+    A task's changes are as large as the model, so it adds up those of several blocks and sends them once.
     """
     spark, n_weights, n_rows = shards.sparkSession, weights.size, len(weights)
     start = spark.sparkContext.broadcast((weights, evidence))
 
+    def learn_block(text: Block, changes: np.ndarray) -> None:
+        own_weights, own_evidence = (array.copy() for array in start.value)
+        tokens = leaves.tokens(text, leaves.outcomes(text.dictionary, True), _training_slots(text))
+        maxent.learn(tree, own_weights, own_evidence, tokens)
+        own_weights -= start.value[0]
+        own_weights *= own_evidence.astype(np.float32)[:, None]
+        changes[:n_weights] += own_weights.ravel()
+        changes[n_weights:] += own_evidence - start.value[1]
+
     def learn_blocks(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         changes = np.zeros(n_weights + n_rows, np.float32)
         for text in map(_with_end_marks, Block.read(batches)):
-            own_weights, own_evidence = (array.copy() for array in start.value)
-            tokens = leaves.tokens(text, leaves.outcomes(text.dictionary, True), _training_slots(text))
-            maxent.learn(tree, own_weights, own_evidence, tokens)
-            own_weights -= start.value[0]
-            changes[:n_weights] += maxent.scaled_rows(own_weights, own_evidence).ravel()
-            changes[n_weights:] += own_evidence - start.value[1]
+            learn_block(text, changes)
         return changes
 
-    changes = sum_over_tasks(shards.coalesce(core_count(spark)), learn_blocks, n_weights + n_rows, np.float32)
+    blocks, tasks = _in_tasks(shards)
+    changes = sum_over_tasks(blocks, learn_blocks, n_weights + n_rows, np.float32, max_tasks=tasks)
     start.destroy()
     evidence, steps = evidence + changes[n_weights:], changes[:n_weights].reshape(weights.shape)
     steps /= evidence[:, None]
     return np.add(weights, steps, dtype=np.float32), evidence
 
 
+def _in_tasks(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """Stored blocks, and a number of tasks that gives each a few of them once every core has one.
+
+    Hash buckets hold very unequal numbers of blocks. Read as plain files, the blocks are dealt out by size instead.
+    """
+    spark = blocks.sparkSession
+    paths = sorted({path for [path] in blocks.select(source_path()).collect()})
+    if len(paths) <= core_count(spark):
+        return blocks, task_count(spark)
+    tasks = max(math.ceil(len(paths) / _BLOCKS_PER_TASK), core_count(spark))
+    return spark.read.schema(blocks.schema).parquet(*paths), tasks
+
+
 def _with_end_marks(block: Block) -> Block:
     """The block's tokens. The end mark is the empty word, which no text can hold."""
     words, _ = block.trimmed()

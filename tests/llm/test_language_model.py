@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import maxent, queries, queries_sql
+from millrace.llm import language_model, maxent, queries, queries_sql
 from millrace.llm.arrays import GOLDEN_RATIO, mix
 from millrace.llm.language_model import LanguageModel, tokenize
 from millrace.llm.words import Words
@@ -68,6 +68,35 @@ def test_empty_table_gives_an_empty_model(spark):
     assert_rows(model.score(tokenize(documents(spark, [(1, "a b")]), min_shards=1)), [(1, False, 3, 0, 0.0, 0.0)])
 
 
+def test_blocks_share_tasks_evenly_and_train_the_same_model(spark, monkeypatch):
+    rng, words = random.Random(4), invented_words(4, 200)
+    rows = [(n, " ".join(rng.choices(words, k=20))) for n in range(600)]
+    corpus = tokenize(documents(spark, [*rows, *rows[:5], (None, "a b"), (7, None), (8, "")]), min_shards=16)
+    n_sent, n_squared = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    sum_over_tasks = language_model.sum_over_tasks
+
+    def watched(blocks, partial, *arguments, **options):
+        def counted(batches):
+            batches = list(batches)
+            n_sent.add(1)
+            n_squared.add(sum(map(len, batches)) ** 2)
+            return partial(batches)
+
+        return sum_over_tasks(blocks, counted, *arguments, **options)
+
+    monkeypatch.setattr(language_model, "core_count", lambda _: 16)
+    apart = LanguageModel.fit(corpus, table_bits=12, waves=1)
+    monkeypatch.setattr(language_model, "core_count", lambda _: 2)
+    monkeypatch.setattr(language_model, "sum_over_tasks", watched)
+    spark.conf.set("spark.sql.files.minPartitionNum", "16")
+    try:
+        together = LanguageModel.fit(corpus, table_bits=12, waves=1)
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert (n_sent.value, n_squared.value) == (4, 4 * 4**2)
+    assert apart.weights.any() and np.allclose(together.weights, apart.weights, rtol=1e-6, atol=1e-6)
+
+
 def test_trained_scores_equal_a_walk_of_the_tree_token_by_token(spark):
     rng, words = random.Random(2), invented_words(2, 300)
     texts = [rng.choices(words, [1 / rank for rank in range(1, 301)], k=n % 12) for n in range(200)]
