@@ -50,6 +50,7 @@ _UNKNOWN = 256
 _ROWS_PER_TOKEN = 4
 _ROWS_PER_LEAF = 64
 _BLOCKS_PER_TASK = 4
+_REPLIES = "block long, bucket long, counts array<long>"
 
 
 def tokenize(docs: DataFrame, held_out: Column | bool = False, min_shards: int = 12) -> BlockTable:
@@ -103,7 +104,10 @@ class _Leaves(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has the ``bucket``, ``word`` and ``count`` of every distinct training token."""
+    """``vocabulary`` has the ``bucket``, ``word`` and ``count`` of every distinct training token.
+
+    ``replies`` already holds those counts for the words of each block of the ``corpus`` that was learned from.
+    """
 
     vocabulary: DataFrame
     n_buckets: int
@@ -111,6 +115,8 @@ class LanguageModel:
     leaves: _Leaves
     tree: ClassTree
     weights: np.ndarray
+    corpus: BlockTable
+    replies: DataFrame
 
     @classmethod
     def fit(
@@ -131,7 +137,7 @@ class LanguageModel:
         learned from beyond that, and more contexts share a row.
         """
         n_buckets = bucket_count(corpus.rows.sparkSession, corpus.n_entries)
-        vocabulary = materialize(_count_words(corpus, n_buckets))
+        vocabulary, replies = _count_words(corpus, n_buckets)
         endings = vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
         ending_masses = np.zeros(256, np.int64)
         for ending, n_occurrences, n_words in endings:
@@ -149,7 +155,7 @@ class LanguageModel:
             first, last = wave * corpus.n_shards // waves, (wave + 1) * corpus.n_shards // waves - 1
             shards = corpus.rows.where(F.col("shard").between(first, last))
             weights, evidence = _train_wave(shards, leaves, tree, weights, evidence)
-        return cls(vocabulary.drop("ending"), n_buckets, n_tokens, leaves, tree, weights)
+        return cls(vocabulary.drop("ending"), n_buckets, n_tokens, leaves, tree, weights, corpus, replies)
 
     def score(self, corpus: BlockTable) -> DataFrame:
         """One row per row of a :func:`tokenize` result, which need not be the one that was learned from.
@@ -161,11 +167,6 @@ class LanguageModel:
         n_buckets, leaves, tree = self.n_buckets, self.leaves, self.tree
         weights = corpus.rows.sparkSession.sparkContext.broadcast(self.weights)
 
-        def look_up(requests: pa.Table, counted: pa.Table) -> pa.Table:
-            words, bounds = requested_words(requests)
-            counts = counted["count"].take(pc.index_in(words, counted["word"].combine_chunks())).fill_null(0)
-            return requests.select(["block", "bucket"]).append_column("counts", to_lists(to_numpy(counts), bounds))
-
         def score_block(block: Block, replies: pa.Table) -> dict:
             text = _with_end_marks(block)
             counts = from_lists(replies.sort_by("bucket")["counts"])[0][reply_places(text.dictionary, n_buckets)]
@@ -181,28 +182,48 @@ class LanguageModel:
                 "score": sums_between(scores, text.bounds),
             }
 
-        requests = corpus.map(lambda block: word_requests(_with_end_marks(block).dictionary, n_buckets), WORD_REQUESTS)
-        paired = requests.groupBy("bucket").cogroup(self.vocabulary.groupBy("bucket"))
-        replies = paired.applyInArrow(look_up, "block long, bucket long, counts array<long>")
+        replies = self.replies if corpus is self.corpus else _look_up_words(corpus, self.vocabulary, n_buckets)
         schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
         return corpus.join(replies, score_block, schema).drop("block")
 
 
-def _count_words(corpus: BlockTable, n_buckets: int) -> DataFrame:
+def _count_words(corpus: BlockTable, n_buckets: int) -> tuple[DataFrame, DataFrame]:
+    """The stored vocabulary, and from the same exchange of words what :func:`_look_up_words` would reply."""
+
     def count_block(block: Block) -> dict:
         text = _with_end_marks(block)
         counts = np.bincount(_training_slots(text), minlength=len(text.dictionary))
-        return word_requests(text.dictionary.filter(counts > 0), n_buckets, counts=counts[counts > 0].astype(np.int32))
+        return word_requests(text.dictionary, n_buckets, counts=counts.astype(np.int32))
 
     def add_up(requests: pa.Table) -> pa.Table:
-        coded = requested_words(requests)[0].dictionary_encode()
-        words, counts = coded.dictionary, np.zeros(len(coded.dictionary), np.int64)
-        np.add.at(counts, to_numpy(coded.indices), from_lists(requests["counts"])[0].astype(np.int64))
+        requested, bounds = requested_words(requests)
+        coded = requested.dictionary_encode()
+        words, places, counts = coded.dictionary, to_numpy(coded.indices), np.zeros(len(coded.dictionary), np.int64)
+        np.add.at(counts, places, from_lists(requests["counts"])[0].astype(np.int64))
         bucket = pa.repeat(requests["bucket"][0], len(words))
-        return pa.table({"bucket": bucket, "word": words, "ending": _endings(words), "count": counts})
+        totals = pa.table({"bucket": bucket, "word": words, "ending": _endings(words), "count": counts})
+        replies = _replies(requests, counts[places], bounds)
+        return pa.concat_tables([replies, totals.filter(counts > 0)], promote_options="default")
 
     requests = corpus.map(count_block, f"{WORD_REQUESTS}, counts array<int>")
-    return requests.groupBy("bucket").applyInArrow(add_up, "bucket long, word binary, ending long, count long")
+    schema = f"{_REPLIES}, word binary, ending long, count long"
+    counted = materialize(requests.groupBy("bucket").applyInArrow(add_up, schema))
+    vocabulary = counted.where("block IS NULL").drop("block", "counts")
+    return vocabulary, counted.where("block IS NOT NULL").select("block", "bucket", "counts")
+
+
+def _look_up_words(corpus: BlockTable, vocabulary: DataFrame, n_buckets: int) -> DataFrame:
+    def look_up(requests: pa.Table, counted: pa.Table) -> pa.Table:
+        words, bounds = requested_words(requests)
+        counts = counted["count"].take(pc.index_in(words, counted["word"].combine_chunks())).fill_null(0)
+        return _replies(requests, to_numpy(counts), bounds)
+
+    requests = corpus.map(lambda block: word_requests(_with_end_marks(block).dictionary, n_buckets), WORD_REQUESTS)
+    return requests.groupBy("bucket").cogroup(vocabulary.groupBy("bucket")).applyInArrow(look_up, _REPLIES)
+
+
+def _replies(requests: pa.Table, counts: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    return requests.select(["block", "bucket"]).append_column("counts", to_lists(counts, bounds))
 
 
 def _train_wave(

@@ -1,3 +1,4 @@
+import copy
 import math
 import random
 from collections import Counter
@@ -12,7 +13,7 @@ from millrace.llm.arrays import GOLDEN_RATIO, mix
 from millrace.llm.language_model import LanguageModel, tokenize
 from millrace.llm.words import Words
 from tests.llm.support import documents, invented_words
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, plan_of
 
 
 def test_counts_match_sql_and_context_helps_on_held_out_documents(spark, small):
@@ -68,6 +69,16 @@ def test_empty_table_gives_an_empty_model(spark):
     assert_rows(model.score(tokenize(documents(spark, [(1, "a b")]), min_shards=1)), [(1, False, 3, 0, 0.0, 0.0)])
 
 
+def test_the_training_corpus_is_scored_without_sending_its_words_again(spark):
+    rows = [(1, "A a  b\n"), (1, "A a  b\n"), (None, " \t"), (2, None), (3, ""), (-1, "a unseen B")]
+    corpus = tokenize(documents(spark, rows), F.col("doc_id") < 0, min_shards=3)
+    model = LanguageModel.fit(corpus, waves=1)
+    scored = model.score(corpus)
+    assert plan_of(scored).count("Exchange") == 1
+    assert Counter(scored.collect()) == Counter(model.score(copy.copy(corpus)).collect())
+    assert_rows(model.vocabulary.selectExpr("string(word)", "count"), [("", 5), ("a", 4), ("b", 2)])
+
+
 def test_blocks_share_tasks_evenly_and_train_the_same_model(spark, monkeypatch):
     rng, words = random.Random(4), invented_words(4, 200)
     rows = [(n, " ".join(rng.choices(words, k=20))) for n in range(600)]
